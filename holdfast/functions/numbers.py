@@ -1,6 +1,6 @@
 """Strict reading of numbers from text. Whatever is not a number becomes null, never an error."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,17 +11,19 @@ _SMALL_WHOLE_NUMBER = r"\A[0-9]{1,9}+\z"
 _NOT_PART_OF_AMOUNT = r"[^0-9.\-]"
 
 
+def _decimal(text: Column) -> Column:
+    return F.when(F.rlike(text, F.lit(_DECIMAL_CHARACTERS)), text.try_cast("double"))
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign and exponent, as a double."""
-    number = F.when(F.rlike(text, F.lit(_DECIMAL_CHARACTERS)), text.try_cast("double"))
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    return F.nullif(F.nullif(_decimal(text), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_int(text: Column) -> Column:
     """A number rounded half away from zero; null if it does not fit an int."""
     is_plain = F.rlike(text, F.lit(_SMALL_WHOLE_NUMBER))
-    rounded = F.round(parse_number(text)).try_cast("int")
-    return F.when(is_plain, text.try_cast("int")).otherwise(rounded)
+    return F.when(is_plain, text.cast("int")).otherwise(F.round(_decimal(text)).try_cast("int"))
 
 
 def parse_money(text: Column) -> Column:
@@ -48,4 +50,4 @@ def null_where(value: Column, condition: Column) -> Column:
 
 def finite_or_zero(value: Column) -> Column:
     """The value, with 0 for null, NaN and the infinities."""
-    return F.when(F.abs(value) <= sys.float_info.max, value).otherwise(0.0)
+    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)

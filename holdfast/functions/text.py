@@ -1,6 +1,7 @@
 """Missing-value words and label tidying."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@cache
 def blank_to_null(name: str) -> Column:
     """The column with its null words turned into nulls; other values keep their outer spaces."""
     return F.expr(f"IF(trim({quoted(name)}) IN ({_NULL_WORD_LIST}), NULL, {quoted(name)})")
 
 
+@cache
 def strip_to_null(name: str) -> Column:
     """The column without outer spaces, and with its null words turned into nulls."""
     return F.trim(blank_to_null(name))

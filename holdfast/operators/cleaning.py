@@ -6,6 +6,7 @@ columns before it, and a caller that names the columns it needs spares reading t
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,10 +92,16 @@ def strip_texts(raw: DataFrame) -> DataFrame:
     return business.withColumns({name: strip_to_null(name) for name in texts})
 
 
+@cache
+def _ruled(rule: Callable[[Column], Column], name: str) -> Column:
+    """Built once per process, since every node of an expression costs a call into the JVM."""
+    return rule(F.col(name))
+
+
 def apply_rules(frame: DataFrame, rules: Rules) -> DataFrame:
     """Replace each column that has a rule by the rule's result."""
     present = [name for name in frame.columns if name in rules]
-    return frame.withColumns({name: rules[name](F.col(name)) for name in present})
+    return frame.withColumns({name: _ruled(rules[name], name) for name in present})
 
 
 def _leading(columns: Sequence[str], needed: Sequence[str]) -> Sequence[str]:
@@ -102,7 +109,8 @@ def _leading(columns: Sequence[str], needed: Sequence[str]) -> Sequence[str]:
     return columns[: max(columns.index(name) for name in needed) + 1]
 
 
-def _impossible_values() -> dict[str, Column]:
+@cache
+def _impossible_values() -> Mapping[str, Column]:
     return {
         "mrr_at_signup": is_outside(F.col("mrr_at_signup"), low=0),
         "seats": is_outside(F.col("seats"), high=MAX_SEATS),
@@ -113,7 +121,7 @@ def _impossible_values() -> dict[str, Column]:
 def choose_customer_rows(raw: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
     """Each customer's row, still as text: the earliest signup wins, then the smallest texts."""
     key, *others = _leading(CUSTOMER_COLUMNS, ["signup_date", *columns])
-    signup_day = parse_date(F.col("signup_date")).cast("string").alias("_signup_day")
+    signup_day = _ruled(parse_date, "signup_date").cast("string").alias("_signup_day")
     candidates = strip_texts(raw).where(F.isnotnull(key)).select(key, signup_day, *others)
     return keep_smallest_text(candidates, CUSTOMER_KEY).drop("_signup_day")
 
@@ -149,17 +157,20 @@ def _count_filled(columns: Rules) -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in columns))
 
 
+def _parse_month(raw_text: Column) -> Column:
+    return month_of(parse_date(F.trim(raw_text)))
+
+
 def keyed_activity_rows(raw: DataFrame) -> DataFrame:
     """The stripped monthly rows that have an id and a month, the latter added as `month`."""
-    texts = strip_texts(raw.withColumn("month", month_of(parse_date(F.trim("month_start")))))
+    texts = strip_texts(raw.withColumn("month", _ruled(_parse_month, "month_start")))
     return texts.where("customer_id IS NOT NULL AND month IS NOT NULL")
 
 
 def choose_activity_rows(raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
     """The row of each customer and `month`, still as text: the smallest texts win."""
     deciding = _leading(ACTIVITY_COLUMNS, [*ACTIVITY_KEY, *columns])
-    candidates = keyed_activity_rows(raw).select("month", *deciding)
-    return keep_smallest_text(candidates, ["customer_id", "month"])
+    return keep_smallest_text(keyed_activity_rows(raw.select(*deciding)), ["customer_id", "month"])
 
 
 def type_activity(texts: DataFrame) -> DataFrame:

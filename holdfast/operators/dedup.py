@@ -14,7 +14,7 @@ from holdfast.functions.text import quoted
 COPIES = "_copies"
 
 # This byte never occurs in UTF-8, so it sorts after every text.
-_AFTER_ALL_TEXT = "X'FF'"
+_AFTER_ALL_TEXT = "CAST(X'FF' AS STRING)"
 
 
 def keep_smallest_text(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,16 +24,16 @@ def keep_smallest_text(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts the rows that the key had.
     """
     texts = [quoted(name) for name in frame.columns if name not in keys]
-    sortable = [f"coalesce(CAST({name} AS BINARY), {_AFTER_ALL_TEXT}) AS {name}" for name in texts]
+    sortable = [f"coalesce({name}, {_AFTER_ALL_TEXT}) AS {name}" for name in texts]
+    # Unpacking within the aggregate keeps the next stage's generated code small enough for the JIT.
     restored = [
-        f"CAST(nullif(_row.{name}, {_AFTER_ALL_TEXT}) AS STRING) AS {name}" for name in texts
+        F.expr(f"IF(min(_row).{name} = {_AFTER_ALL_TEXT}, NULL, min(_row).{name}) AS {name}")
+        for name in texts
     ]
-    key_names = [quoted(name) for name in keys]
     return (
-        frame.selectExpr(*key_names, f"struct({', '.join(sortable)}) AS _row")
+        frame.selectExpr(*map(quoted, keys), f"struct({', '.join(sortable)}) AS _row")
         .groupBy(*keys)
-        .agg(F.min("_row").alias("_row"), F.count("*").alias(COPIES))
-        .selectExpr(*key_names, *restored, COPIES)
+        .agg(*restored, F.count("*").alias(COPIES))
     )
 
 

@@ -1,7 +1,7 @@
 """Projections of the present base.
 
-Spark reduces the accounts to counts by engagement level or by month of tenure. Only those few
-rows are collected, to be multiplied out.
+The accounts are first reduced to counts by engagement level or by month of tenure, and the
+probabilities are multiplied out over those few rows.
 """
 
 import numpy as np
@@ -84,32 +84,40 @@ def expected_lifetimes(activity: DataFrame) -> DataFrame:
     return small_table(activity.sparkSession, rows, _LIFETIME_SCHEMA)
 
 
-def mrr_runoff(
-    customers: DataFrame, activity: DataFrame, horizon: int = RUNOFF_HORIZON
-) -> DataFrame:
-    """What is left of today's accounts and revenue in each coming month, at the observed hazards.
-
-    Beyond the longest tenure seen so far, the overall hazard applies.
-    """
+def _base_by_tenure(customers: DataFrame, activity: DataFrame) -> DataFrame:
+    """The tenure histogram, with the `accounts` still there in `this_month` and their `revenue`."""
     last_rows = activity.groupBy("customer_id").agg(
         F.count("*").cast("int").alias("tenure_months"),
         F.max("month_start").alias("last_month"),
         F.max_by("mrr", "month_start").alias("last_mrr"),
     )
-    accounts = (
-        customers.select("customer_id", features.churn_flag().alias("churn_flag"))
-        .join(last_rows, "customer_id")
-        .withColumn("this_month", features.latest_month(activity))
+    # Unknown ids are carried to the aggregate, as they too may hold the latest month.
+    flags = customers.select("customer_id", features.churn_flag().alias("churn_flag"))
+    groups = (
+        last_rows.join(flags, "customer_id", "left")
+        .groupBy("tenure_months", "last_month", "churn_flag")
+        .agg(F.count("*").alias("size"), F.sum("last_mrr").alias("last_mrr"))
+        .withColumn("this_month", F.max("last_month").over(Window.partitionBy()))
+        .where(F.isnotnull("churn_flag"))
     )
-    is_current = (F.col("churn_flag") == 0) & (F.col("last_month") == F.col("this_month"))
-    histogram = checkpoint(
-        survival.tenure_histogram(
-            accounts,
-            ["this_month"],
-            F.count_if(is_current).alias("accounts"),
-            total("last_mrr", where=is_current).alias("revenue"),
-        )
+    has_churned = F.col("churn_flag") == 1
+    is_current = ~has_churned & (F.col("last_month") == F.col("this_month"))
+    return groups.groupBy("this_month", "tenure_months").agg(
+        total("size").alias("customers"),
+        total("size", where=has_churned).alias("churned"),
+        total("size", where=is_current).alias("accounts"),
+        total("last_mrr", where=is_current).alias("revenue"),
     )
+
+
+def mrr_runoff(
+    customers: DataFrame, activity: DataFrame, horizon: int = RUNOFF_HORIZON
+) -> DataFrame:
+    """What is left of today's accounts and revenue in each coming month, at the observed hazards.
+
+    Beyond the longest tenure seen so far, the overall hazard applies.
+    """
+    histogram = checkpoint(_base_by_tenure(customers, activity))
     table = survival.life_table(histogram)
     hazards = table.select("tenure_month", F.try_divide("cancelled", "at_risk").alias("hazard"))
     overall_hazard = table.agg(F.try_divide(F.sum("cancelled"), F.sum("at_risk"))).scalar()

@@ -114,15 +114,18 @@ def post_clean_checks(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Seven checks of stored clean tables; none of them takes unique keys for granted."""
     months = activity.groupBy("customer_id", "month_start").agg(F.count("*").alias("rows"))
     spans = checkpoint(
-        activity_spans(
-            months, F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 1).alias("repeated")
+        months.groupBy("customer_id").agg(
+            F.sum("rows").alias("activity_months"),
+            F.min("month_start").alias("first_month"),
+            F.max("month_start").alias("last_month"),
+            F.count_if(F.col("rows") > 1).alias("repeated"),
         )
     )
     ids = customers.groupBy("customer_id").agg(F.count("*").alias("master_rows"))
     keys = ids.join(spans, "customer_id", "full").agg(
         total("master_rows").alias("customer_rows"),
-        total("rows").alias("activity_rows"),
-        F.count("rows").alias("activity_ids"),
+        total("activity_months").alias("activity_rows"),
+        F.count("activity_months").alias("activity_ids"),
         F.count_if(F.col("master_rows") > 1).alias("duplicate_customer_ids"),
         total("repeated").alias("duplicate_activity_keys"),
         F.count_if(F.isnull("master_rows")).alias("orphan_activity_ids"),

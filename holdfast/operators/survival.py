@@ -21,10 +21,10 @@ EARLY_MONTHS = 3
 RENEWAL_MONTHS = (12, 18)
 
 
-def tenure_histogram(accounts: DataFrame, groups: Sequence[str] = (), *more: Column) -> DataFrame:
-    """Customers and cancellations, and `more` aggregates, for each group and length of tenure."""
+def tenure_histogram(accounts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Customers and cancellations for each group and length of tenure."""
     return accounts.groupBy(*groups, "tenure_months").agg(
-        F.count("*").alias("customers"), F.sum("churn_flag").alias("churned"), *more
+        F.count("*").alias("customers"), F.sum("churn_flag").alias("churned")
     )
 
 

@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs together, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,10 +13,15 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 6
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The jobs' results. All of them run to their end before the first error is raised."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
+
+
 def for_each(
-    spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
+    spark: SparkSession, names: Collection[str], job: Callable[[str], Result]
 ) -> dict[str, Result]:
-    """Run the job for every name. All of them run to their end before the first error is raised."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: future.result() for name, future in futures.items()}
+    """Run the same job `together` for every name."""
+    return dict(zip(names, together(spark, *[partial(job, name) for name in names])))

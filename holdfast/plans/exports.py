@@ -4,8 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import cleaning, features, kpis, risk, survival, trends
-from holdfast.plans.concurrency import for_each
+from holdfast.operators import cleaning, cohorts, features, kpis, risk, survival, trends
+from holdfast.plans.concurrency import for_each, together
 from holdfast.sources import inputs
 from holdfast.sources.csv_text import write_text_table
 from holdfast.sources.schemas import (
@@ -56,7 +56,9 @@ class Exports:
     def copy_as_csv(self, folder: str) -> "Exports":
         """Write both exports to another folder in the form that the source systems deliver."""
         tables = self.raw_tables()
-        for_each(self.spark, tables, lambda name: write_text_table(tables[name], f"{folder}/{name}.csv"))
+        for_each(
+            self.spark, tables, lambda name: write_text_table(tables[name], f"{folder}/{name}.csv")
+        )
         return Exports(self.spark, folder)
 
     def cleaned_once(self) -> "Exports":
@@ -84,6 +86,10 @@ class Exports:
         customers = self.customers("signup_date", "status", "churn_date")
         return trends.monthly_trend(customers, self.activity("mrr"))
 
+    def cohort_grid(self) -> DataFrame:
+        """Retention by signup cohort and month of tenure."""
+        return cohorts.cohort_grid(self.customers("signup_date"), self.activity("tenure_month"))
+
     def survival_table(self) -> DataFrame:
         """Customers at risk and cancellations by month of tenure."""
         return survival.survival_table(self.accounts())
@@ -98,12 +104,14 @@ class Exports:
 
     def kpi_summary(self) -> DataFrame:
         """The sixteen headline figures."""
-        frames = {
-            "accounts": self.accounts("mrr_at_signup", "nps_score").select(*kpis.ACCOUNT_COLUMNS),
-            "trend": self.monthly_trend(),
-        }
-        accounts, trend = for_each(self.spark, frames, lambda name: checkpoint(frames[name])).values()
-        return kpis.summary(accounts, trend, survival.survival_table(accounts), self.count_raw_rows())
+        behaviour = self.accounts("mrr_at_signup", "nps_score")
+        accounts, trend, raw_rows = together(
+            self.spark,
+            lambda: checkpoint(behaviour.select(*kpis.ACCOUNT_COLUMNS)),
+            lambda: checkpoint(self.monthly_trend()),
+            self.count_raw_rows,
+        )
+        return kpis.summary(accounts, trend, survival.survival_table(accounts), raw_rows)
 
 
 class _CleanedExports(Exports):
@@ -112,16 +120,19 @@ class _CleanedExports(Exports):
     def __init__(self, source: Exports):
         super().__init__(source.spark, source.folder)
         warehouse = Warehouse.temporary(self.spark)
-        cleaned = {"customers": source.customers(), "activity": source.activity()}
-        self._stored = for_each(self.spark, cleaned, lambda name: warehouse.write(name, cleaned[name]))
+        self._customers, self._activity = together(
+            self.spark,
+            lambda: warehouse.write("customers", source.customers()),
+            lambda: warehouse.write("activity", source.activity()),
+        )
 
     def cleaned_once(self) -> Exports:
         return self
 
     def customers(self, *columns: str) -> DataFrame:
         wanted = dict.fromkeys([*cleaning.CUSTOMER_KEY, *(columns or CUSTOMER_COLUMNS)])
-        return self._stored["customers"].select(*wanted)
+        return self._customers.select(*wanted)
 
     def activity(self, *columns: str) -> DataFrame:
         wanted = dict.fromkeys([*cleaning.ACTIVITY_KEY, *(columns or ACTIVITY_COLUMNS)])
-        return self._stored["activity"].select(*wanted)
+        return self._activity.select(*wanted)

@@ -110,9 +110,9 @@ def check_cohort_cells(matrix: DataFrame) -> DataFrame:
     return checks
 
 
-def check_cohort_eligibility(customers: DataFrame, activity: DataFrame) -> DataFrame:
+def check_cohort_eligibility(grid: DataFrame) -> DataFrame:
     """Whether as many cohorts are seen at each key month as the calendar says there are."""
-    reaching = cohorts.cohorts_reaching(cohorts.cohort_grid(customers, activity))
+    reaching = cohorts.cohorts_reaching(grid)
     return reaching.withColumn("ok", F.col("by_calendar") == F.col("observed"))
 
 
@@ -173,7 +173,7 @@ def _check_groups(exports: Exports, warehouse: Warehouse) -> dict[str, Callable[
         "recon_headline_kpis": lambda: check_headline_kpis(read("kpi_summary")),
         "recon_cohort_cells": lambda: check_cohort_cells(read("cohort_retention_matrix")),
         "recon_cohort_eligibility": lambda: check_cohort_eligibility(
-            view(sql_layer.CUSTOMER_VIEW), view(sql_layer.MONTHLY_VIEW)
+            cohorts.cohort_grid(view(sql_layer.CUSTOMER_VIEW), view(sql_layer.MONTHLY_VIEW))
         ),
         "recon_survival": lambda: check_survival(read("survival_table")),
         "recon_plan_churn": lambda: check_plan_churn(read("churn_by_plan")),

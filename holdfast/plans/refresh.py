@@ -43,7 +43,7 @@ class UpdatedTable:
 
     def apply(self, feed: DataFrame) -> list:
         """Merge raw updates, which may repeat earlier ones; returns the partitions rewritten."""
-        columns = [name for name in self.table.read().columns if name != "action"]
+        columns = [name for name in self.table.columns() if name != "action"]
         changes = self._latest_updates(feed).select(*columns)
         return self.table.merge(changes, partial(updates.apply_updates, keys=self.table.keys))
 

@@ -38,11 +38,11 @@ def publish_customer_view(customers: DataFrame) -> DataFrame:
     return _publish(CUSTOMER_VIEW, view)
 
 
-def publish_base_views(customers: DataFrame, activity: DataFrame) -> None:
+def publish_base_views(exports: Exports) -> None:
     """Create or replace all views but `v_risk_bands`. Nothing is computed until they are used."""
-    publish_customer_view(customers)
-    _publish(MONTHLY_VIEW, activity)
-    _publish(NRR_VIEW, activity.sparkSession.sql(_text("views", "net_revenue_retention")))
+    publish_customer_view(exports.customers())
+    _publish(MONTHLY_VIEW, exports.activity())
+    _publish(NRR_VIEW, exports.spark.sql(_text("views", "net_revenue_retention")))
 
 
 def publish_risk_view(spark: SparkSession) -> DataFrame:
@@ -53,8 +53,7 @@ def publish_risk_view(spark: SparkSession) -> DataFrame:
 
 def publish_views(exports: Exports) -> None:
     """Create or replace all four views. The exports are cleaned once, not by every report."""
-    cleaned = exports.cleaned_once()
-    publish_base_views(cleaned.customers(), cleaned.activity())
+    publish_base_views(exports.cleaned_once())
     publish_risk_view(exports.spark)
 
 

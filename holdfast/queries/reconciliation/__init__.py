@@ -4,43 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import cohorts, risk, segments, trends
 from holdfast.plans import reconciliation, sql_layer
-from holdfast.plans.concurrency import for_each
+from holdfast.plans.concurrency import together
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import AnalysisRun
 from holdfast.sources.warehouse import Warehouse
 
 
-def _with_base_views(spark: SparkSession, folder: str) -> Exports:
-    """The exports, cleaned once for both layers, with the views published over them."""
-    exports = Exports(spark, folder).cleaned_once()
-    sql_layer.publish_base_views(exports.customers(), exports.activity())
-    return exports
-
-
 def _score_both_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the risk view, and return the other layer's scores."""
-    exports = _with_base_views(spark, folder)
-    layers = {"published": exports.scored, "sql": lambda: sql_layer.publish_risk_view(spark)}
-    return for_each(spark, layers, lambda name: layers[name]())["published"]
+    """Publish the views, and return the other layer's scores."""
+    exports = Exports(spark, folder).cleaned_once()
+    scores, _ = together(spark, exports.scored, lambda: sql_layer.publish_views(exports))
+    return scores
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the analysis, run every check on it, and give a verdict per group and overall."""
-    exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
+    exports, warehouse = Exports(spark, folder).cleaned_once(), Warehouse.temporary(spark)
     AnalysisRun(exports, warehouse).run()
     return reconciliation.reconcile_layers(exports, warehouse)
 
 
 def recon_headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed headline figures against fresh ones from the views."""
-    kpi_table = _with_base_views(spark, folder).kpi_summary()
-    published = Warehouse.temporary(spark).write("kpi_summary", kpi_table)
+    exports = Exports(spark, folder).cleaned_once()
+    sql_layer.publish_base_views(exports)
+    published = Warehouse.temporary(spark).write("kpi_summary", exports.kpi_summary())
     return reconciliation.check_headline_kpis(published)
 
 
 def recon_survival(spark: SparkSession, folder: str) -> DataFrame:
     """The two layers' survival counts, month by month."""
-    return reconciliation.check_survival(_with_base_views(spark, folder).survival_table())
+    exports = Exports(spark, folder)
+    sql_layer.publish_base_views(exports)
+    return reconciliation.check_survival(exports.survival_table())
 
 
 def recon_plan_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,17 +55,16 @@ def recon_mrr_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def recon_cohort_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the written cohort matrix against retention by calendar months."""
-    exports = _with_base_views(spark, folder)
-    grid = cohorts.cohort_grid(exports.customers("signup_date"), exports.activity("tenure_month"))
-    matrix = Warehouse.temporary(spark).write("cohort_retention_matrix", cohorts.cohort_matrix(grid))
-    return reconciliation.check_cohort_cells(matrix)
+    exports = Exports(spark, folder)
+    sql_layer.publish_base_views(exports)
+    matrix = cohorts.cohort_matrix(exports.cohort_grid())
+    published = Warehouse.temporary(spark).write("cohort_retention_matrix", matrix)
+    return reconciliation.check_cohort_cells(published)
 
 
 def recon_cohort_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """The cohorts seen at each key month against the number that the calendar gives."""
-    exports = Exports(spark, folder)
-    customers, activity = exports.customers("signup_date"), exports.activity("tenure_month")
-    return reconciliation.check_cohort_eligibility(customers, activity)
+    return reconciliation.check_cohort_eligibility(Exports(spark, folder).cohort_grid())
 
 
 def recon_risk_bands(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,7 @@ from holdfast.sources.inputs import read_input
 
 def cohort_retention_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Retention by signup cohort and month of tenure, with the cells not yet observable marked."""
-    exports = Exports(spark, folder)
-    return cohorts.cohort_grid(exports.customers("signup_date"), exports.activity("tenure_month"))
+    return Exports(spark, folder).cohort_grid()
 
 
 def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,8 @@ def pre_churn_trajectory(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every active account with its risk score and one of three bands."""
-    return Exports(spark, folder).scored(*risk.ACCOUNT_ATTRIBUTES)
+    scored = Exports(spark, folder).scored(*risk.ACCOUNT_ATTRIBUTES)
+    return Warehouse.temporary(spark).write(RISK_SCORES, scored)
 
 
 def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,7 @@ def risk_score_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The 200 riskiest active accounts, worst first."""
-    return risk.top_accounts(risk_scores(spark, folder))
+    return risk.top_accounts(Exports(spark, folder).scored(*risk.ACCOUNT_ATTRIBUTES))
 
 
 def active_account_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,14 @@ from holdfast.plans.exports import Exports
 from holdfast.sources.warehouse import Warehouse
 
 
-def _publish_base_views(spark: SparkSession, folder: str) -> None:
-    exports = Exports(spark, folder)
-    sql_layer.publish_base_views(exports.customers(), exports.activity())
+def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    sql_layer.publish_base_views(Exports(spark, folder))
+    return sql_layer.report(spark, name)
+
+
+def _customer_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    sql_customer_view(spark, folder)
+    return sql_layer.report(spark, name)
 
 
 def sql_layer_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,11 +29,46 @@ def sql_customer_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The survival curve with tenure taken from the highest tenure month reached."""
-    _publish_base_views(spark, folder)
-    return sql_layer.report(spark, "survival_curve")
+    return _report(spark, folder, "survival_curve")
 
 
 def sql_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Risk scores over a final window set by reported tenure, in three bands of equal size."""
-    _publish_base_views(spark, folder)
+    sql_layer.publish_base_views(Exports(spark, folder))
     return sql_layer.publish_risk_view(spark)
+
+
+def sql_revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts, revenue and mean signals of the three equal-sized risk bands."""
+    sql_risk_bands(spark, folder)
+    return sql_layer.report(spark, "revenue_at_risk")
+
+
+def sql_headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The business in one row, with tenure as reported."""
+    return _report(spark, folder, "headline_kpis")
+
+
+def sql_warning_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour and seats in the months around the reported tenure's end, by churn flag."""
+    return _report(spark, folder, "warning_signals")
+
+
+def sql_churn_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and revenue lost on every plan, closed ones included."""
+    return _customer_report(spark, folder, "churn_by_plan")
+
+
+def sql_channel_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's churn and worth, with lifetime value from the reported tenure."""
+    return _customer_report(spark, folder, "channel_value")
+
+
+def sql_deal_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The deals won in each month, with unknown seats estimated from revenue."""
+    return _customer_report(spark, folder, "deal_quality")
+
+
+def sql_deal_quality_by_half_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The deals of every half year against those of the first."""
+    return _customer_report(spark, folder, "deal_quality_by_half_year")

@@ -1,22 +1,43 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on.
+
+The library gives the same results on any session; these settings only make it faster.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The exports' short, repetitive texts take some thirty times less room in Parquet than in
+    # memory. Splits of the usual size would spill when sorted, and file sizes mislead the planner
+    # about what it can broadcast.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # The JVM interprets longer methods, which is slower than not fusing the stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session; master, memory and shuffle width are left to `spark-submit`."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("holdfast").config(map=settings).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("holdfast").config(map=settings).getOrCreate()
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark

@@ -22,6 +22,11 @@ class Deliveries:
     path: str
     files_per_batch: int = 1000
 
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str, table: str) -> "Deliveries":
+        """The deliveries in the subfolder `<table>.parquet` of an input folder."""
+        return cls(spark, table, f"{folder}/{table}.parquet")
+
     @classmethod
     def replay(
         cls, spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES

@@ -1,6 +1,7 @@
 """A partitioned Parquet table into which batches of changes are merged by key."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +42,21 @@ class KeyedTable:
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Store the first rows of a table that does not exist yet."""
-        if self.exists():
-            raise FileExistsError(f"{self.data_path} already holds a table")
+        was_begun = files.exists(self.spark, self._layout_note)
+        is_taken = any(files.exists(self.spark, path) for path in (self.data_path, self._journal_path))
+        if self.exists() or (is_taken and not was_begun):
+            raise FileExistsError(f"{self.data_path} is in use and is left alone")
+        files.write_note(self.spark, self._layout_note, {})
         buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         placed = self._placed(rows, buckets)
         self._write_partitions(placed.hint("rebalance", self.partition_by), "static")
         layout = {"schema": placed.schema.jsonValue(), "buckets": buckets}
         files.write_note(self.spark, self._layout_note, layout)
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return [name for name in self._schema().names if name != BUCKET]
+
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
         rows = self._load(self.data_path)
@@ -63,7 +71,7 @@ class KeyedTable:
         row of every changed key. A batch may be repeated if resolving it again changes nothing.
         """
         self._apply_journal()
-        buckets = self._layout()["buckets"]
+        buckets = self._layout["buckets"]
         changes = checkpoint(changes)
         touched = self._placed(changes, buckets).select(self.partition_by).distinct()
         partitions = [row[0] for row in touched.collect()]
@@ -93,12 +101,16 @@ class KeyedTable:
             return rows
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(buckets)))
 
+    @cached_property
     def _layout(self) -> dict:
         layout = files.read_note(self.spark, self._layout_note)
         if not layout:
             raise FileNotFoundError(f"{self.data_path} holds no table")
         return layout
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._layout["schema"])
+
     def _load(self, path: str) -> DataFrame:
-        schema = StructType.fromJson(self._layout()["schema"])
+        schema = self._schema()
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -35,6 +35,13 @@ class Warehouse:
         """The folder of a table's data files."""
         return f"{self.folder}/{name}"
 
+    def begin(self, name: str) -> None:
+        """Mark a table as being written. A folder that no warehouse made is never taken over."""
+        is_ours = files.exists(self.spark, self._receipt_path(name))
+        if not is_ours and files.exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} is not a published table and is left alone")
+        files.write_note(self.spark, self._receipt_path(name), {})
+
     def write(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), stamp: str = ""
     ) -> DataFrame:
@@ -42,7 +49,7 @@ class Warehouse:
         if partition_by:
             # Rebalancing splits an oversized partition over tasks and merges the small ones.
             frame = frame.hint("rebalance", *partition_by)
-        files.write_note(self.spark, self._receipt_path(name), {})
+        self.begin(name)
         writer = frame.write.format(self.file_format).options(**FORMATS[self.file_format])
         writer.mode("overwrite").partitionBy(*partition_by).save(self.path(name))
         receipt = {

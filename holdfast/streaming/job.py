@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.session import set_defaults
 from holdfast.sources.warehouse import Warehouse
 
 # State grows with the data, so it lives on the executors' disks and not on their heaps.
@@ -22,13 +23,11 @@ STATE_SETTINGS = {
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    applied = set_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 

@@ -32,9 +32,9 @@ LABELS = {
     "billing_cycle": ["Annual", "Monthly"],
     "acquisition_channel": ["Self Serve", "Reseller", "Webinars"],
 }
-# Two years of months, with no rows at all in June 2024.
+# Two years of months, with no rows at all in April 2024.
 MONTHS = [date(year, month, 1) for year in (2023, 2024) for month in range(1, 13)]
-LOST_MONTH = date(2024, 6, 1)
+LOST_MONTH = date(2024, 4, 1)
 
 
 class _Maker:

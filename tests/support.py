@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -88,3 +88,13 @@ def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
     for got, wanted in zip(sorted(actual, key=identity), sorted(expected, key=identity)):
         assert list(got) == list(wanted)
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
+
+
+def month(text: str) -> date:
+    """The first day of a month written as `yyyy-MM`."""
+    return date.fromisoformat(f"{text}-01")
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The data files under a folder, with the times at which they were written."""
+    return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
