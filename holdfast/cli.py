@@ -100,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(handler=handler)
         options.add_argument("--input", required=True, help="folder of the input tables")
         if formats:
-            options.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
+            options.add_argument(
+                "--format", choices=FORMATS, default="parquet", help="of the output"
+            )
         return options
 
     run = command("run", _run)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The accepted spellings: yyyy-MM-dd with an optional HH:mm:ss, and dd/MM/yyyy.
 _ISO = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DAY_FIRST = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
+_ISO_FIRST_OF_MONTH = r"\A[12]\d\d\d-\d\d-01\z"
 
 
 def _iso_text(text: Column) -> Column:
@@ -32,6 +33,12 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def parse_month(text: Column) -> Column:
+    """`month_of` the parsed date. Nearly all values are that day already and take a shortcut."""
+    is_month = F.rlike(text, F.lit(_ISO_FIRST_OF_MONTH))
+    return F.when(is_month, text.try_cast("date")).otherwise(month_of(parse_date(text)))
+
+
 def month_label(day: Column | str) -> Column:
     """A date's month as `yyyy-MM`."""
     return F.date_format(day, "yyyy-MM")

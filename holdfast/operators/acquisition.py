@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_label, month_of
 from holdfast.functions.measures import max_where, percent, percent_change, total
+from holdfast.joins import join_large
 from holdfast.operators.features import latest_month, seat_estimate
 from holdfast.operators.segments import PLAN_TIERS
 from holdfast.sources.scratch import checkpoint
@@ -71,7 +72,7 @@ def onboarding_check(
     )
     present = activity.select("customer_id", "month_start", "mrr", F.lit(True).alias("_present"))
     cells = checkpoint(
-        due.join(present, ["customer_id", "month_start"], "left")
+        join_large(due, present, ["customer_id", "month_start"], "left")
         .groupBy("acquisition_channel", month_label("signup_date").alias("signup_cohort"))
         .agg(
             F.count("*").alias("customers"),

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import month_of, parse_date, parse_timestamp
+from holdfast.functions.dates import parse_date, parse_month, parse_timestamp
 from holdfast.functions.measures import total
 from holdfast.functions.numbers import (
     is_outside,
@@ -157,13 +157,14 @@ def _count_filled(columns: Rules) -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in columns))
 
 
-def _parse_month(raw_text: Column) -> Column:
-    return month_of(parse_date(F.trim(raw_text)))
+def _month_key(raw_text: Column) -> Column:
+    # Filters are not pushed through a generator, so they cannot make Spark parse the date again.
+    return F.explode(F.array(parse_month(F.trim(raw_text))))
 
 
 def keyed_activity_rows(raw: DataFrame) -> DataFrame:
     """The stripped monthly rows that have an id and a month, the latter added as `month`."""
-    texts = strip_texts(raw.withColumn("month", _ruled(_parse_month, "month_start")))
+    texts = strip_texts(raw.withColumn("month", _ruled(_month_key, "month_start")))
     return texts.where("customer_id IS NOT NULL AND month IS NOT NULL")
 
 

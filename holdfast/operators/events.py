@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_label, month_of, months_apart
 from holdfast.functions.measures import flag, total
+from holdfast.joins import broadcast_if_small
 from holdfast.operators import reconcile
 from holdfast.operators.frames import as_rows, named
 from holdfast.sources.scratch import checkpoint
@@ -141,7 +142,9 @@ def disagreements(from_events: DataFrame, from_export: DataFrame) -> DataFrame:
     keys = ["customer_id", "month_start"]
     figures = F.struct(*[F.col(name).cast("double").alias(name) for name in SHARED_MEASURES])
     logged = checkpoint(from_events.select(*keys, figures.alias("logged")))
-    exported = from_export.join(logged.select("customer_id").distinct(), "customer_id", "left_semi")
+    # Spark moves a broadcast filter down to the scan, so uncovered accounts are never cleaned.
+    covered = broadcast_if_small(logged.select("customer_id").distinct())
+    exported = from_export.join(covered, "customer_id", "left_semi")
     both = logged.join(exported.select(*keys, figures.alias("exported")), keys, "full")
 
     in_log, in_export = F.isnotnull("logged"), F.isnotnull("exported")

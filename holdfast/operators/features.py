@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.bands import band
 from holdfast.functions.dates import month_label
 from holdfast.functions.measures import THRESHOLD_DECIMALS, flag, mean_where, or_zero
+from holdfast.joins import join_large
 from holdfast.operators.frames import named
 
 ACTIVE = "Active"
@@ -78,7 +79,7 @@ def with_behaviour(
     Tenure is rebuilt as the number of active months, because the reported one is unreliable.
     """
     adoption = F.round("avg_adoption", THRESHOLD_DECIMALS)
-    joined = customers.join(summarise_activity(activity, months), "customer_id", "left")
+    joined = join_large(customers, summarise_activity(activity, months), "customer_id", "left")
     return joined.withColumns(
         {
             "tenure_months": or_zero("tenure_months_calc"),
@@ -119,6 +120,6 @@ def enrich_activity(customers: DataFrame, activity: DataFrame) -> DataFrame:
         *SEGMENT_ATTRIBUTES,
         churn_flag().alias("churn_flag"),
     )
-    return activity.join(attributes, "customer_id", "left").withColumns(
+    return join_large(activity, attributes, "customer_id", "left").withColumns(
         {"month": month_label("month_start"), "arr_run_rate": F.col("mrr") * 12}
     )

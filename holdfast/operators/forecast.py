@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.bands import band
 from holdfast.functions.measures import THRESHOLD_DECIMALS, total
+from holdfast.joins import join_large
 from holdfast.operators import features, survival
 from holdfast.operators.frames import small_table
 from holdfast.sources.scratch import checkpoint
@@ -34,10 +35,11 @@ def engagement_moves(activity: DataFrame) -> DataFrame:
     """
     edges = (features.LOW_ADOPTION, features.MEDIUM_ADOPTION)
     level = band(F.round("adoption_rate", THRESHOLD_DECIMALS), edges, LEVELS)
+    state = F.coalesce(level, F.lit(UNKNOWN)).alias("state")
     own_months = Window.partitionBy("customer_id").orderBy("month_start")
     continues = F.lead("month_start").over(own_months) == F.add_months("month_start", 1)
     by_month = (
-        activity.select("customer_id", "month_start", F.coalesce(level, F.lit(UNKNOWN)).alias("state"))
+        activity.select("customer_id", "month_start", state)
         .withColumn("next_state", F.when(continues, F.lead("state").over(own_months)))
         .groupBy("month_start", "state", "next_state")
         .count()
@@ -94,7 +96,7 @@ def _base_by_tenure(customers: DataFrame, activity: DataFrame) -> DataFrame:
     # Unknown ids are carried to the aggregate, as they too may hold the latest month.
     flags = customers.select("customer_id", features.churn_flag().alias("churn_flag"))
     groups = (
-        last_rows.join(flags, "customer_id", "left")
+        join_large(last_rows, flags, "customer_id", "left")
         .groupBy("tenure_months", "last_month", "churn_flag")
         .agg(F.count("*").alias("size"), F.sum("last_mrr").alias("last_mrr"))
         .withColumn("this_month", F.max("last_month").over(Window.partitionBy()))

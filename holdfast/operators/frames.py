@@ -55,7 +55,9 @@ def reindex(frame: DataFrame, domain: DataFrame, zero: Sequence[str] = ()) -> Da
     return domain.join(frame, keys, "left").withColumns({name: or_zero(name) for name in zero})
 
 
-def with_shares(frame: DataFrame, shares: Mapping[str, str], within: str | None = None) -> DataFrame:
+def with_shares(
+    frame: DataFrame, shares: Mapping[str, str], within: str | None = None
+) -> DataFrame:
     """Add each row's percentage of a column's total; `shares` maps new names to those columns.
 
     Totals are aggregated apart and brought back, so the frame may have any number of rows.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import months_apart
 from holdfast.functions.measures import is_true, or_zero, total
+from holdfast.joins import join_large
 from holdfast.operators.features import ACTIVE, CHURNED
 from holdfast.operators.frames import as_rows, side_by_side
 from holdfast.sources.scratch import checkpoint
@@ -67,8 +68,7 @@ def _check_churn_dates(customers: DataFrame, spans: DataFrame) -> DataFrame:
     months_off = months_apart("churn_date", "last_month") - 1
     in_period = F.col("churn_date").between(F.col("_period.first"), F.col("_period.last"))
     return (
-        customers.where(F.col("status") == CHURNED)
-        .join(spans, "customer_id", "left")
+        join_large(customers.where(F.col("status") == CHURNED), spans, "customer_id", "left")
         .withColumn("_period", _period(spans, "first_month", "last_month"))
         .select(
             "customer_id",
@@ -95,10 +95,10 @@ def _tenure_differs() -> Column:
 
 def tenure_mismatches(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """The customers whose reported tenure is not their number of active months."""
-    reached = F.max("tenure_month").cast("bigint") + 1
+    spans = activity_spans(activity, (F.max("tenure_month").cast("bigint") + 1).alias("reached"))
     gaps = months_apart("last_month", "first_month") + 1 - F.col("activity_months")
     return (
-        customers.join(activity_spans(activity, reached.alias("reached")), "customer_id", "left")
+        join_large(customers, spans, "customer_id", "left")
         .where(_tenure_differs())
         .select(
             "customer_id",
@@ -130,7 +130,7 @@ def post_clean_checks(customers: DataFrame, activity: DataFrame) -> DataFrame:
         total("repeated").alias("duplicate_activity_keys"),
         F.count_if(F.isnull("master_rows")).alias("orphan_activity_ids"),
     )
-    values = customers.join(spans, "customer_id", "left").agg(
+    values = join_large(customers, spans, "customer_id", "left").agg(
         F.count_if(F.col("mrr_at_signup") < 0).alias("negative_mrr_left"),
         F.count_if(_tenure_differs()).alias("tenure_differs"),
     )
@@ -152,4 +152,5 @@ def post_clean_checks(customers: DataFrame, activity: DataFrame) -> DataFrame:
         {"check_name": F.lit(check), "checked": checked, "violations": check}
         for check, checked in examined.items()
     )
-    return side_by_side(keys, values, dates).select(checks).withColumn("ok", F.col("violations") == 0)
+    results = side_by_side(keys, values, dates).select(checks)
+    return results.withColumn("ok", F.col("violations") == 0)

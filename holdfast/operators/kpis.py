@@ -116,4 +116,6 @@ def summary(accounts: DataFrame, trend: DataFrame, survival: DataFrame, raw_rows
 
 def numbers_from_display(kpi_table: DataFrame) -> DataFrame:
     """The KPI table with each number taken from its display text, rounding and all."""
-    return kpi_table.select("kpi", "display", parse_figure(F.col("display")).alias("number"), "unit")
+    return kpi_table.select(
+        "kpi", "display", parse_figure(F.col("display")).alias("number"), "unit"
+    )

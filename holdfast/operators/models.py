@@ -4,6 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import months_apart
 from holdfast.functions.measures import flag, total
+from holdfast.joins import join_large
 from holdfast.operators import features
 from holdfast.operators.acquisition import ENTRY_PLAN
 from holdfast.operators.frames import named, small_table
@@ -46,11 +49,10 @@ class LogisticModel:
     cancellations: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, terms: Sequence[str], ridge: float = 0.0) -> "LogisticModel":
-        """Fit on stored or checkpointed examples; without both outcomes there is nothing to fit.
-
-        Reweighted least squares converges in about seven passes, each a tree aggregation.
-        """
+    def fit(
+        cls, examples: DataFrame, terms: Sequence[str], estimator: Estimator
+    ) -> "LogisticModel":
+        """Fit on stored or checkpointed examples; without both outcomes there is nothing to fit."""
         varies = {term: F.min(term) < F.max(term) for term in terms}
         facts = examples.agg(F.count("*"), total(OUTCOME), *named(varies)).first()
         count, cancellations = facts[:2]
@@ -58,9 +60,7 @@ class LogisticModel:
         if not (varying and 0 < cancellations < count):
             return cls({}, count, cancellations)
         vectors = VectorAssembler(inputCols=varying, outputCol="features").transform(examples)
-        fitted = GeneralizedLinearRegression(
-            family="binomial", labelCol=OUTCOME, regParam=ridge, tol=1e-6
-        ).fit(vectors)
+        fitted = estimator.fit(vectors)
         coefficients = dict(zip(varying, fitted.coefficients.toArray().tolist()))
         return cls({**coefficients, INTERCEPT: fitted.intercept}, count, cancellations)
 
@@ -82,11 +82,21 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(weighted)))
 
 
+def maximum_likelihood() -> Estimator:
+    """Reweighted least squares, which reaches the unpenalised optimum in about eight passes."""
+    return GeneralizedLinearRegression(family="binomial", labelCol=OUTCOME)
+
+
+def ridge_regression() -> Estimator:
+    """A quasi-Newton fit on cached blocks: less precise, but much cheaper for many terms."""
+    return LogisticRegression(labelCol=OUTCOME, regParam=RIDGE, tol=1e-5)
+
+
 def _customer_months(customers: DataFrame, rows: DataFrame, data_end: Column) -> DataFrame:
     """The monthly rows of known customers with their outcome, which is open in the latest month."""
     cancels = (features.churn_flag() == 1) & (months_apart("churn_date", "month_start") == 1)
     return (
-        rows.join(customers.select("customer_id", *CUSTOMER_INPUTS), "customer_id")
+        join_large(rows, customers.select("customer_id", *CUSTOMER_INPUTS), "customer_id")
         .withColumn("data_end", data_end)
         .withColumn("months_to_end", months_apart("data_end", "month_start"))
         .withColumn(OUTCOME, F.when(F.col("months_to_end") > 0, flag(cancels)))
@@ -103,7 +113,7 @@ def odds_ratios(customers: DataFrame, activity: DataFrame) -> DataFrame:
     rows = activity.select("customer_id", "month_start", *ACTIVITY_INPUTS)
     months = _customer_months(customers, rows, features.latest_month(activity))
     examples = checkpoint(months.select(OUTCOME, *named(terms))).dropna()
-    model = LogisticModel.fit(examples, list(terms))
+    model = LogisticModel.fit(examples, list(terms), maximum_likelihood())
     return small_table(
         customers.sparkSession,
         [
@@ -165,7 +175,7 @@ def predict_churn(
             "customer_id", "month_start", OUTCOME, is_held_out.alias("held_out"), *named(predictors)
         )
     )
-    model = LogisticModel.fit(rows.where("NOT held_out"), list(predictors), RIDGE)
+    model = LogisticModel.fit(rows.where("NOT held_out"), list(predictors), ridge_regression())
     return rows.where("held_out").select(
         "customer_id", "month_start", OUTCOME, model.probability().alias("churn_probability")
     )

@@ -245,7 +245,9 @@ def label_profile(raw_customers: DataFrame, examples: int = 8) -> DataFrame:
 def parse_losses(raw: DataFrame, parsers: cleaning.Rules) -> DataFrame:
     """For each number and date column: values that parse, values lost, and mixed-in spellings."""
     texts = cleaning.strip_texts(raw.select(*parsers))
-    both = texts.withColumns({f"{name}_parsed": read(F.col(name)) for name, read in parsers.items()})
+    both = texts.withColumns(
+        {f"{name}_parsed": read(F.col(name)) for name, read in parsers.items()}
+    )
     not_counted = F.lit(None).cast("bigint")
 
     def figures(name: str) -> dict[str, Column]:

@@ -22,7 +22,7 @@ Quantiles = dict[str, list[float | None]]
 # A sketch's rank is off by at most one in this many values.
 SKETCH_ACCURACY = 10_000
 # The most values of one range that are sorted in a single task.
-SORT_LIMIT = 200_000
+SORT_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,9 @@ class _Range:
         """Aggregate: values that lie just below and just above each wanted rank."""
         margin = 2 / SKETCH_ACCURACY
         shares = [(rank - self.start + 0.5) / self.size for rank in self.ranks]
-        around = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-margin, margin)]
+        around = [
+            min(max(share + side, 0.0), 1.0) for share in shares for side in (-margin, margin)
+        ]
         return F.percentile_approx(self.values(), around, SKETCH_ACCURACY)
 
     def wanted_values(self) -> Column:
@@ -90,12 +92,16 @@ def _narrow(frame: DataFrame, ranges: Sequence[_Range], found: dict) -> list[_Ra
             between = tuple(rank for rank in part.ranks if start <= rank < first)
             if between:
                 narrower.append(_Range(part.column, between, start, first - start, above, pivot))
-            found.update({(part.column, rank): pivot for rank in part.ranks if first <= rank < after})
+            found.update(
+                {(part.column, rank): pivot for rank in part.ranks if first <= rank < after}
+            )
             start, above = after, pivot
     return narrower
 
 
-def _select(frame: DataFrame, ranges: list[_Range], sort_limit: int) -> dict[tuple[str, int], float]:
+def _select(
+    frame: DataFrame, ranges: list[_Range], sort_limit: int
+) -> dict[tuple[str, int], float]:
     """The value at every wanted rank, by column and rank."""
     found = {}
     while large := [part for part in ranges if part.size > sort_limit]:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.joins import join_large
 from holdfast.sources.scratch import checkpoint
 
 # Tables of up to this many rows are ranked by a plain window.
@@ -36,7 +37,7 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) ->
 def _first_positions(numbered: DataFrame, key: str) -> DataFrame:
     """Add `_first`, the smallest `_position` among the rows with the same non-null key."""
     firsts = numbered.groupBy(key).agg(F.min("_position").alias("_first"))
-    return numbered.join(firsts, key, "left")
+    return join_large(numbered, firsts, key, "left")
 
 
 def with_ranks(

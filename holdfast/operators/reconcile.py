@@ -28,7 +28,9 @@ def outcome(published: Column, recomputed: Column, tolerance: Column | float) ->
 
 def with_outcome(pairs: DataFrame, tolerance: Column | float) -> DataFrame:
     """Add `outcome` and `ok` to rows that hold a `published` and a `recomputed` figure."""
-    judged = pairs.withColumn("outcome", outcome(F.col("published"), F.col("recomputed"), tolerance))
+    judged = pairs.withColumn(
+        "outcome", outcome(F.col("published"), F.col("recomputed"), tolerance)
+    )
     return judged.withColumn("ok", F.col("outcome") == MATCH)
 
 
@@ -68,7 +70,9 @@ def compare_series(
     """Compare two monthly series by period, and in the added rows `total` and `months`."""
 
     def with_totals(series: DataFrame) -> DataFrame:
-        rows = F.collect_list(F.struct(F.col(period).alias("period"), F.col(measure).alias("value")))
+        rows = F.collect_list(
+            F.struct(F.col(period).alias("period"), F.col(measure).alias("value"))
+        )
         totals = F.expr(
             f"""array(
                 named_struct('period', 'total', 'value', coalesce(sum({measure}), 0D)),

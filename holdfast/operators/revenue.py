@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_from_index, month_index
 from holdfast.functions.display import NOT_AVAILABLE
 from holdfast.functions.measures import is_true, max_where, or_zero, percent, total
+from holdfast.joins import join_large
 from holdfast.operators.features import latest_month
 from holdfast.operators.frames import fill_periods
 from holdfast.sources.scratch import checkpoint
@@ -51,10 +52,11 @@ def nrr_by_month(
 ) -> DataFrame:
     """Net revenue retention for every month with activity and every value of a customer column."""
     later = Window.partitionBy("customer_id").orderBy("_month").rangeBetween(months, months)
+    pairs = activity.withColumn("_month", month_index("month_start")).select(
+        "customer_id", "month_start", "mrr", F.max("mrr").over(later).alias("after")
+    )
     by_start = checkpoint(
-        activity.withColumn("_month", month_index("month_start"))
-        .select("customer_id", "month_start", "mrr", F.max("mrr").over(later).alias("after"))
-        .join(customers.select("customer_id", segment), "customer_id", "left")
+        join_large(pairs, customers.select("customer_id", segment), "customer_id", "left")
         .groupBy("month_start", F.coalesce(segment, F.lit(NOT_AVAILABLE)).alias(segment))
         .agg(
             F.count("*").alias("base_customers"),
@@ -67,7 +69,9 @@ def nrr_by_month(
     return (
         by_start.withColumn("end_month", F.add_months("month_start", months))
         .join(months_with_activity, "end_month", "left_semi")
-        .select("end_month", *by_start.columns[1:], percent("end_mrr", "start_mrr").alias("nrr_pct"))
+        .select(
+            "end_month", *by_start.columns[1:], percent("end_mrr", "start_mrr").alias("nrr_pct")
+        )
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.bands import band, ordinal
 from holdfast.functions.dates import months_apart
 from holdfast.functions.measures import THRESHOLD_DECIMALS, comparable, percent, total
+from holdfast.joins import join_large
 from holdfast.operators import features
 from holdfast.operators.frames import as_rows
 from holdfast.operators.quantiles import Probability, Quantiles, exact_quantiles, sketched
@@ -221,7 +222,7 @@ def top_accounts(scored: DataFrame, count: int = 200) -> DataFrame:
 def attach_bands(accounts: DataFrame, scored: DataFrame) -> DataFrame:
     """The active accounts, each with its band from the scored table."""
     bands = scored.select("customer_id", "risk_band")
-    return accounts.where("churn_flag = 0").join(bands, "customer_id", "left")
+    return join_large(accounts.where("churn_flag = 0"), bands, "customer_id", "left")
 
 
 def renewal_watchlist(scored: DataFrame, today: Column, days: int = 90) -> DataFrame:
@@ -257,7 +258,9 @@ def backtest(customers: DataFrame, activity: DataFrame, months: int = 6) -> Data
     accounts = features.with_behaviour(customers, activity.where(F.col("month_start") <= cutoff))
     cancelled_after = months_apart("churn_date", "last_month")
     has_left = (F.col("churn_flag") == 1) & cancelled_after.between(1, months)
-    base = accounts.where(F.col("last_month") == cutoff).select(*WEIGHTS, has_left.alias("has_left"))
+    base = accounts.where(F.col("last_month") == cutoff).select(
+        *WEIGHTS, has_left.alias("has_left")
+    )
     bands = (
         score_and_band(base)
         .groupBy("risk_band")

@@ -1,4 +1,4 @@
-"""How customers that left behaved, against those that stayed. These are associations, not causes."""
+"""How customers that left behaved, against those that stayed: associations, not causes."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import months_apart
 from holdfast.functions.measures import percent_change
+from holdfast.joins import join_large
 from holdfast.operators.describe import numeric_summary
 from holdfast.operators.features import churn_flag
 from holdfast.operators.frames import as_rows, named
@@ -57,11 +58,12 @@ def signal_distribution(
 def pre_churn_trajectory(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Mean behaviour by calendar months before each customer's last active month."""
     last_month = F.max("month_start").over(Window.partitionBy("customer_id"))
-    measures = ["adoption_rate", "support_tickets", "nps_score", "seats", "mrr"]
+    flags = customers.select("customer_id", churn_flag().alias("churn_flag"))
+    rows = activity.drop("churn_flag").withColumn("last_month", last_month)
+    months_before_last = months_apart("last_month", "month_start").alias("months_before_last")
     return (
-        activity.select("customer_id", "month_start", *measures, last_month.alias("last_month"))
-        .join(customers.select("customer_id", churn_flag().alias("churn_flag")), "customer_id")
-        .groupBy("churn_flag", months_apart("last_month", "month_start").alias("months_before_last"))
+        join_large(rows, flags, "customer_id")
+        .groupBy("churn_flag", months_before_last)
         .agg(
             F.count("*").alias("customers"),
             F.avg("adoption_rate").alias("avg_adoption"),

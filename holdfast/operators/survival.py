@@ -29,7 +29,7 @@ def tenure_histogram(accounts: DataFrame, groups: Sequence[str] = ()) -> DataFra
 
 
 def life_table(histogram: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group and month of tenure from 0: `at_risk`, `cancelled` and all the group's `signups`."""
+    """Per group and month of tenure from 0: `at_risk`, `cancelled` and the group's `signups`."""
     group = Window.partitionBy(*groups)
     by_tenure = group.orderBy("tenure_months")
     this_and_longer = by_tenure.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -43,7 +43,9 @@ def life_table(histogram: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     ).where("tenure_months > 0")
     months = steps.withColumn("tenure_month", F.explode(F.sequence("_from", "_to")))
     cancelled = F.when(F.col("tenure_month") == F.col("_to"), F.col("churned")).otherwise(0)
-    return months.select(*groups, "tenure_month", "at_risk", cancelled.alias("cancelled"), "signups")
+    return months.select(
+        *groups, "tenure_month", "at_risk", cancelled.alias("cancelled"), "signups"
+    )
 
 
 def survival_table(accounts: DataFrame) -> DataFrame:

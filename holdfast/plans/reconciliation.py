@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_label
 from holdfast.functions.measures import max_where, total
+from holdfast.joins import join_large
 from holdfast.operators import cleaning, cohorts, integrity, kpis, reconcile, risk, trends
 from holdfast.operators.frames import labelled, named, side_by_side, small_table
 from holdfast.operators.reconcile import COUNT_TOLERANCE
@@ -159,7 +160,7 @@ def check_clean_tables(features: DataFrame, activity: DataFrame) -> DataFrame:
     """The post-cleaning checks on the published tables; only the view still has reported tenure."""
     view = features.sparkSession.table(sql_layer.CUSTOMER_VIEW)
     reported = view.select("customer_id", "tenure_months")
-    customers = features.drop("tenure_months").join(reported, "customer_id", "left")
+    customers = join_large(features.drop("tenure_months"), reported, "customer_id", "left")
     return integrity.post_clean_checks(customers, activity)
 
 

@@ -83,7 +83,9 @@ class MonthlyRefresh:
         feeds = {name: read_input(self.spark, feed_folder, feed) for name, feed in FEEDS.items()}
         label = fingerprint(self.spark, feed_folder, FEEDS.values())
         if not self.warehouse.is_finished(PREVIOUS_SCORES, label):
-            before = self.warehouse.read(RISK_SCORES).select("customer_id", "risk_score", "risk_band")
+            before = self.warehouse.read(RISK_SCORES).select(
+                "customer_id", "risk_score", "risk_band"
+            )
             self.warehouse.write(PREVIOUS_SCORES, before, stamp=label)
         for_each(self.spark, feeds, lambda name: self.tables[name].apply(feeds[name]))
         return risk.band_movements(self.warehouse.read(PREVIOUS_SCORES), self._score())

@@ -68,5 +68,7 @@ def run(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Publish the views, write every report, and return each view's row count and revenue."""
     spark = exports.spark
     publish_views(exports)
-    written = for_each(spark, REPORTS, lambda name: warehouse.write(f"sql_{name}", report(spark, name)))
+    written = for_each(
+        spark, REPORTS, lambda name: warehouse.write(f"sql_{name}", report(spark, name))
+    )
     return written["view_totals"]

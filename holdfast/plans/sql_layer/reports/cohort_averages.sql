@@ -5,7 +5,8 @@ WITH cells AS (
     GROUP BY signup_cohort
 ),
 present AS (
-    SELECT signup_cohort, tenure_month, count(DISTINCT customer_id) AS customers
+    SELECT /*+ MERGE(v_monthly_clean) */
+        signup_cohort, tenure_month, count(DISTINCT customer_id) AS customers
     FROM v_monthly_clean JOIN v_customers_clean USING (customer_id)
     WHERE tenure_month IN (1, 3, 6, 12, 18)
     GROUP BY signup_cohort, tenure_month

@@ -11,7 +11,7 @@ cells AS (
     FROM cohorts LATERAL VIEW explode(sequence(0, 24)) AS tenure_month
 ),
 present AS (
-    SELECT signup_cohort, month_start, count(*) AS customers
+    SELECT /*+ MERGE(v_monthly_clean) */ signup_cohort, month_start, count(*) AS customers
     FROM v_monthly_clean JOIN v_customers_clean USING (customer_id)
     GROUP BY signup_cohort, month_start
 )

@@ -3,7 +3,11 @@ WITH entries AS (
     SELECT month_start, 'active' AS kind, mrr FROM v_monthly_clean
     UNION ALL
     SELECT
-        stack(2, signup_cohort, 'new', trunc(if(churn_flag = 1, churn_date, NULL), 'month'), 'lost'),
+        stack(
+            2,
+            signup_cohort, 'new',
+            trunc(if(churn_flag = 1, churn_date, NULL), 'month'), 'lost'
+        ),
         NULL
     FROM v_customers_clean
 ),

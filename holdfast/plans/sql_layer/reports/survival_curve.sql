@@ -4,7 +4,8 @@ WITH furthest AS (
     SELECT customer_id, max(tenure_month) AS last_tenure FROM v_monthly_clean GROUP BY customer_id
 ),
 histogram AS (
-    SELECT least(last_tenure, 24) AS last_tenure, count(*) AS customers, sum(churn_flag) AS churned
+    SELECT /*+ MERGE(furthest) */
+        least(last_tenure, 24) AS last_tenure, count(*) AS customers, sum(churn_flag) AS churned
     FROM furthest JOIN v_customers_clean USING (customer_id)
     WHERE last_tenure >= 0
     GROUP BY 1

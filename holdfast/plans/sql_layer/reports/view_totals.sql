@@ -1,5 +1,8 @@
 -- The size of each view and the revenue that it holds.
-SELECT 'v_customers_clean' AS view_name, count(*) AS row_count, coalesce(sum(mrr_at_signup), 0) AS mrr_total
+SELECT
+    'v_customers_clean' AS view_name,
+    count(*) AS row_count,
+    coalesce(sum(mrr_at_signup), 0) AS mrr_total
 FROM v_customers_clean
 UNION ALL
 SELECT 'v_monthly_clean', count(*), coalesce(sum(mrr), 0) FROM v_monthly_clean

@@ -1,7 +1,7 @@
 -- Behaviour in the months within three of the reported tenure, for churned and remaining customers.
 -- Every customer weighs the same, however many such months it has.
 WITH accounts AS (
-    SELECT
+    SELECT /*+ MERGE(month) */
         customer_id,
         churn_flag,
         discount_pct,

@@ -1,5 +1,5 @@
 -- The signals of each active account, over the months within three of its reported tenure.
-SELECT
+SELECT /*+ MERGE(month) */
     account.customer_id,
     account.plan_tier,
     account.region,

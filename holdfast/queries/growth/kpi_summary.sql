@@ -39,7 +39,9 @@ SELECT
     kpi,
     number,
     coalesce(if(kpi = 'end_vs_peak_pct' AND number >= 0, '+', '') || format(
-        pattern, number, (SELECT coalesce(strftime(max(peak_month), '%b %Y'), '') FROM growth_diagnosis)
+        pattern,
+        number,
+        (SELECT coalesce(strftime(max(peak_month), '%b %Y'), '') FROM growth_diagnosis)
     ), 'n/a') AS display,
     unit
 FROM layout LEFT JOIN numbers USING (kpi)

@@ -13,7 +13,7 @@ from holdfast.sources.warehouse import Warehouse
 
 
 def ingest_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Send both exports through CSV files and profile what arrives, to show that nothing is lost."""
+    """Send both exports through CSV files and profile the text that arrives."""
     delivered = Exports(spark, folder).copy_as_csv(scratch_folder(spark, "exports"))
     loaded = {name: cleaning.blanks_to_nulls(raw) for name, raw in delivered.raw_tables().items()}
     log_rows("customer preview", loaded[CUSTOMER_EXPORT], limit=3)

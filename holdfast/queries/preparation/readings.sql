@@ -1,7 +1,8 @@
 -- Every distinct text, read as each of the types that a column can have.
 -- uses: customer_texts, activity_texts
 WITH texts AS (
-    SELECT unnest([*COLUMNS(* EXCLUDE (row_id, update_id, exported_at))]) AS text FROM customer_texts
+    SELECT unnest([*COLUMNS(* EXCLUDE (row_id, update_id, exported_at))]) AS text
+    FROM customer_texts
     UNION
     SELECT unnest([*COLUMNS(* EXCLUDE (row_id, update_id, exported_at))]) FROM activity_texts
 ),
@@ -21,7 +22,9 @@ SELECT
     CASE WHEN regexp_full_match(bare, decimal_form) AND isfinite(TRY_CAST(bare AS DOUBLE))
         THEN TRY_CAST(bare AS DOUBLE) END AS amount,
     CASE WHEN year(guess) >= 1 AND text IN (
-        strftime(guess, '%Y-%m-%d'), strftime(guess, '%Y-%m-%d %H:%M:%S'), strftime(guess, '%d/%m/%Y')
+        strftime(guess, '%Y-%m-%d'),
+        strftime(guess, '%Y-%m-%d %H:%M:%S'),
+        strftime(guess, '%d/%m/%Y')
     ) THEN guess END AS moment,
     moment::DATE AS day
 FROM prepared

@@ -20,7 +20,9 @@ def quality_issue_log(spark: SparkSession, folder: str) -> DataFrame:
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in every raw column, also among active and among churned customers."""
     tables = Exports(spark, folder).raw_tables()
-    return labelled({name: quality.missing_values(raw) for name, raw in tables.items()}, "table_name")
+    return labelled(
+        {name: quality.missing_values(raw) for name, raw in tables.items()}, "table_name"
+    )
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH checks (check_name, checked, violations) AS (
     UNION ALL
     SELECT 'tenure_differs', count(*), (SELECT count(*) FROM tenure_mismatches) FROM clean_customers
     UNION ALL
-    SELECT 'duplicate_activity_keys', count(*), count(*) - count(DISTINCT (customer_id, month_start))
+    SELECT
+        'duplicate_activity_keys', count(*), count(*) - count(DISTINCT (customer_id, month_start))
     FROM clean_activity
     UNION ALL
     SELECT
@@ -17,7 +18,8 @@ WITH checks (check_name, checked, violations) AS (
         (SELECT count(*) FROM orphan_accounts WHERE found_in = 'activity')
     FROM clean_activity
     UNION ALL
-    SELECT 'churn_month_mismatches', count(*), count(*) FILTER (NOT agrees) FROM churn_date_crosscheck
+    SELECT 'churn_month_mismatches', count(*), count(*) FILTER (NOT agrees)
+    FROM churn_date_crosscheck
     UNION ALL
     SELECT 'churn_dates_out_of_range', count(*), count(*) FILTER (NOT in_period)
     FROM churn_date_crosscheck

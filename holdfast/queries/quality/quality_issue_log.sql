@@ -5,9 +5,12 @@ WITH issues (issue, area, treatment) AS (VALUES
     ('plan_tier_untidy', 'Customers', 'The label is stripped and capitalised'),
     ('mrr_not_numeric', 'Customers',
         'Currency signs and separators are dropped; what is still no number becomes null'),
-    ('seats_not_numeric', 'Customers', 'Becomes null; the seat estimate falls back on current seats'),
-    ('churn_date_slashed', 'Customers', 'Read day first, then checked against the last active month'),
-    ('active_without_reason', 'Customers', 'None needed: an active customer has no reason for leaving'),
+    ('seats_not_numeric', 'Customers',
+        'Becomes null; the seat estimate falls back on current seats'),
+    ('churn_date_slashed', 'Customers',
+        'Read day first, then checked against the last active month'),
+    ('active_without_reason', 'Customers',
+        'None needed: an active customer has no reason for leaving'),
     ('nps_missing', 'Customers', 'Stays null and is skipped by means'),
     ('last_login_missing', 'Customers', 'Stays null'),
     ('negative_mrr', 'Customers', 'Becomes null, since no subscription has a negative price'),
@@ -27,7 +30,8 @@ counts AS (
     GROUP BY ALL
     UNION ALL
     SELECT issue, count(*) - count(DISTINCT list_transform(
-        cells, lambda cell: if(trim(cell, ' ') IN ('', 'n/a', 'N/A', 'NA', 'null', 'None'), NULL, cell)
+        cells,
+        lambda cell: if(trim(cell, ' ') IN ('', 'n/a', 'N/A', 'NA', 'null', 'None'), NULL, cell)
     ))
     FROM raw_rows
     GROUP BY ALL

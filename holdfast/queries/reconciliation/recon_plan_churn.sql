@@ -1,7 +1,8 @@
 -- The two layers' plans by measure.
 -- uses: churn_by_plan, sql_customer_view
 WITH listed AS (
-    SELECT upper(plan_tier) AS plan_tier, [customers, churned, churn_pct] AS figures FROM churn_by_plan
+    SELECT upper(plan_tier) AS plan_tier, [customers, churned, churn_pct] AS figures
+    FROM churn_by_plan
 ),
 found AS (
     SELECT plan_tier, [count(*), sum(churn_flag), 100 * avg(churn_flag)] AS figures

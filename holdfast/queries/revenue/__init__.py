@@ -14,9 +14,11 @@ def net_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
 def nrr_by_month_and_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-month net revenue retention for every month and plan."""
     exports = Exports(spark, folder)
-    return revenue.nrr_by_month(exports.customers("plan_tier"), exports.activity("mrr"), "plan_tier")
+    return revenue.nrr_by_month(
+        exports.customers("plan_tier"), exports.activity("mrr"), "plan_tier"
+    )
 
 
 def mrr_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's change in revenue as new, returning, expanding, contracting and lost business."""
+    """Each month's revenue change as new, returning, expanding, contracting and lost business."""
     return revenue.mrr_bridge(Exports(spark, folder).activity("mrr"))

@@ -86,7 +86,9 @@ def renewal_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """Annual contracts that renew within 90 days of the period's end, with their risk."""
     exports = Exports(spark, folder)
     today = F.last_day(features.latest_month(exports.activity("month_start")))
-    return risk.renewal_watchlist(exports.scored("plan_tier", "billing_cycle", "signup_date"), today)
+    return risk.renewal_watchlist(
+        exports.scored("plan_tier", "billing_cycle", "signup_date"), today
+    )
 
 
 def risk_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,16 @@
 -- Annual contracts with an anniversary, this year or next, in the 90 days after the period.
 -- uses: risk_scores, clean_activity
 WITH annual AS (
-    SELECT *, (SELECT last_day(max(month_start)) FROM clean_activity) AS today, unnest([0, 1]) AS ahead
+    SELECT
+        *,
+        (SELECT last_day(max(month_start)) FROM clean_activity) AS today,
+        unnest([0, 1]) AS ahead
     FROM risk_scores
     WHERE billing_cycle = 'Annual'
 ),
-numbered AS (SELECT *, (year(today) + ahead - year(signup_date))::INTEGER AS renewal_number FROM annual)
+numbered AS (
+    SELECT *, (year(today) + ahead - year(signup_date))::INTEGER AS renewal_number FROM annual
+)
 SELECT
     customer_id,
     (signup_date + to_years(renewal_number))::DATE AS renewal_date,

@@ -6,7 +6,9 @@ histories AS (
     SELECT 'backtest' AS population, a.*, discount_pct
     FROM clean_activity AS a JOIN clean_customers USING (customer_id)
     WHERE month_start <= (FROM cutoff)
-        AND customer_id IN (SELECT customer_id FROM clean_activity WHERE month_start = (FROM cutoff))
+        AND customer_id IN (
+            SELECT customer_id FROM clean_activity WHERE month_start = (FROM cutoff)
+        )
     UNION ALL BY NAME
     SELECT 'refreshed' AS population, customer_id, a.* EXCLUDE (customer_id), discount_pct
     FROM customer_upsert LEFT JOIN activity_upsert AS a USING (customer_id)

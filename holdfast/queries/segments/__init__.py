@@ -21,7 +21,9 @@ _LABELS = ("plan_tier", "billing_cycle", "region", "acquisition_channel", "compa
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the key measures; logs a rounded copy."""
-    accounts = Exports(spark, folder).accounts("mrr_at_signup", "seats", "discount_pct", "nps_score")
+    accounts = Exports(spark, folder).accounts(
+        "mrr_at_signup", "seats", "discount_pct", "nps_score"
+    )
     summary = describe.numeric_summary(features.with_lifetime_value(accounts), KEY_MEASURES)
     log_rows("summary", round_numeric(summary))
     return summary
@@ -47,7 +49,9 @@ def churn_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_value(spark: SparkSession, folder: str) -> DataFrame:
     """Churn, deal size, discount and lifetime value of each channel, with ranks."""
-    accounts = Exports(spark, folder).accounts("acquisition_channel", "mrr_at_signup", "discount_pct")
+    accounts = Exports(spark, folder).accounts(
+        "acquisition_channel", "mrr_at_signup", "discount_pct"
+    )
     return segments.channel_value(features.with_lifetime_value(accounts))
 
 

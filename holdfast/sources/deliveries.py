@@ -11,6 +11,14 @@ from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
+_SMALLEST_FILE_ROWS = 20_000
+
+
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """A file size that gives each batch a file per core, unless the files would be tiny."""
+    rows_per_batch = rows.count() / batches
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(rows_per_batch / max(1, min(cores, rows_per_batch // _SMALLEST_FILE_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -24,8 +32,8 @@ class Deliveries:
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str, table: str) -> "Deliveries":
-        """The deliveries in the subfolder `<table>.parquet` of an input folder."""
-        return cls(spark, table, f"{folder}/{table}.parquet")
+        """The deliveries of an input folder: files or subfolders named `<table>*.parquet`."""
+        return cls(spark, table, f"{folder}/{table}*.parquet")
 
     @classmethod
     def replay(
@@ -38,8 +46,7 @@ class Deliveries:
         rows, path = read_input(spark, folder, table), locate(spark, folder, table)
         if len(rows.inputFiles()) < max(batches, 2) or not path.endswith(".parquet"):
             path = f"{scratch_folder(spark, 'replay')}/{table}"
-            rows_per_file = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(path)
         file_count = len(cls(spark, table, path)._files())
         return cls(spark, table, path, max(1, math.ceil(file_count / batches)))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.joins import broadcast_if_small
 from holdfast.sources import files
 from holdfast.sources.scratch import checkpoint
 
@@ -43,7 +44,9 @@ class KeyedTable:
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Store the first rows of a table that does not exist yet."""
         was_begun = files.exists(self.spark, self._layout_note)
-        is_taken = any(files.exists(self.spark, path) for path in (self.data_path, self._journal_path))
+        is_taken = any(
+            files.exists(self.spark, path) for path in (self.data_path, self._journal_path)
+        )
         if self.exists() or (is_taken and not was_begun):
             raise FileExistsError(f"{self.data_path} is in use and is left alone")
         files.write_note(self.spark, self._layout_note, {})
@@ -78,7 +81,7 @@ class KeyedTable:
         if not partitions:
             return []
 
-        stored, changed_keys = self.read(partitions), changes.select(*self.keys)
+        stored, changed_keys = self.read(partitions), broadcast_if_small(changes.select(*self.keys))
         resolved = resolve(stored.join(changed_keys, self.keys, "left_semi"), changes)
         merged = stored.join(changed_keys, self.keys, "left_anti").unionByName(resolved)
         journal = self._placed(merged, buckets).hint("rebalance", self.partition_by)

@@ -20,7 +20,9 @@ def _account_rows(months: DataFrame) -> DataFrame:
     texts = F.struct(*[name for name in months.columns if name not in ("customer_id", "month")])
     ranked = months.withColumn("recency", features.recency("month"))
     entry = F.struct("month", F.when(is_recent, texts).alias("texts"))
-    signals = {name: mean_where(column, is_recent) for name, column in features.FINAL_SIGNALS.items()}
+    signals = {
+        name: mean_where(column, is_recent) for name, column in features.FINAL_SIGNALS.items()
+    }
     is_low = F.round(signals["final_adoption"], THRESHOLD_DECIMALS) <= features.LOW_ADOPTION
     return (
         cleaning.type_activity(ranked.withColumn("entry", entry))
@@ -36,7 +38,9 @@ def _account_rows(months: DataFrame) -> DataFrame:
 
 
 def _advance(accounts: DataFrame, arrivals: DataFrame) -> DataFrame:
-    known = accounts.select("customer_id", F.inline(HISTORY)).select("customer_id", "month", "texts.*")
+    known = accounts.select("customer_id", F.inline(HISTORY)).select(
+        "customer_id", "month", "texts.*"
+    )
     chosen = keep_smallest_text(arrivals.unionByName(known), ["customer_id", "month"])
     return _account_rows(chosen.drop(COPIES))
 

@@ -27,7 +27,9 @@ class InactivitySpells(AggregateJob):
 
     def transform(self, events: DataFrame) -> DataFrame:
         # Cut to days, a busy account's logins shrink to one row a day before the shuffle.
-        days = events.where(is_type(LOGIN)).select("customer_id", F.to_date("event_ts").alias("day"))
+        days = events.where(is_type(LOGIN)).select(
+            "customer_id", F.to_date("event_ts").alias("day")
+        )
         midnight = F.col("day").cast("timestamp_ntz")
         session = F.session_window(midnight, f"{self.silent_days} days 12 hours")
         return (
@@ -41,8 +43,9 @@ class InactivitySpells(AggregateJob):
         today = sessions.agg(F.max("last_login_day")).scalar()
         in_order = Window.partitionBy("customer_id").orderBy("last_login_day")
         returned_day = F.lead("first_login_day").over(in_order)
+        silence = F.datediff(F.coalesce("returned_day", today), "last_login_day")
         return (
             sessions.select("customer_id", "last_login_day", returned_day.alias("returned_day"))
-            .withColumn("silent_days", F.datediff(F.coalesce("returned_day", today), "last_login_day"))
+            .withColumn("silent_days", silence)
             .where(F.col("silent_days") > self.silent_days)
         )

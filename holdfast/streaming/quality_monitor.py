@@ -29,8 +29,9 @@ class QualityMonitor(AggregateJob):
 
     def transform(self, customer_feed: DataFrame, activity_feed: DataFrame) -> DataFrame:
         rows = stacked(map(_tested, (customer_feed, activity_feed), AUDITS))
-        # A stream cannot count distinct values, so each update's first delivery is added as a marker.
-        markers = rows.select("area", "update_id", "export_day").dropDuplicates(["area", "update_id"])
+        # A stream cannot count distinct values, so a marker row is added for each new update.
+        update = ["area", "update_id"]
+        markers = rows.select(*update, "export_day").dropDuplicates(update)
         issues = [defect.issue for audit in AUDITS for defect in audit.defects]
         return (
             stacked([rows, markers.withColumn("is_marker", F.lit(True))])

@@ -1,4 +1,4 @@
-"""A small, hostile input folder. All of it is made up for the tests, the corrupted text included."""
+"""A small, hostile input folder. All of it, the corrupted text too, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -14,12 +14,14 @@ ODD_NUMBERS = [
     *["1,5", "1.2.3", "-", ".", "e5", "1e", "--1", "12 seats", "42%", "$5", "none", "10000.4"],
 ]
 OVERFLOWING = ["2147483647", "2147483648", "-2147483648", "-2147483648.5", "99999999999"]
-ODD_AMOUNTS = ["$1,204.50", "USD 80.00", "-$9.99", "100-200", "tbd", "1.204.50", "200", "800", "2000"]
+ODD_AMOUNTS = [
+    "$1,204.50", "USD 80.00", "-$9.99", "100-200", "tbd", "1.204.50", "200", "800", "2000"
+]
 ODD_DATES = [
-    *["2024-02-29", "2023-02-29", "29/02/2020", "31/04/2024", "12/31/2023", "1/2/2024", "2024-3-01"],
+    *["2024-02-29", "2023-02-29", "29/02/2020", "31/04/2024", "12/31/2023", "1/2/2024"],
     *["2024-03", "2024", "20240301", "2024-03-01T10:00:00", "2024-03-01 24:00:00", "never"],
     *["2024-03-01 23:59:60", "2024-03-01 10:00", "2024-03-01\n", "0000-00-00", "0000-01-01"],
-    *["2022-06-15 23:59:59", " 2024-11-30 ", "2024-13-01", "+2024-03-01"],
+    *["2022-06-15 23:59:59", " 2024-11-30 ", "2024-13-01", "+2024-03-01", "2024-3-01"],
 ]
 ODD_LABELS = ["past  due", "o'neil-PLAN", "ÉLAN", "\tTab", "青嶺国", "\U0001f600", "～", "Null"]
 ODD_REASONS = ['said "no", twice\r\nthen left \\', "price", "Price", "é", "é", "x" * 20_000]
@@ -74,7 +76,9 @@ class _Maker:
             "discount_pct": self.number(0, 3),
             "mrr_at_signup": self.number(50, 2500, ODD_AMOUNTS + ODD_NUMBERS),
             "churn_date": self.day(MONTHS[last + 1] if has_left else None),
-            "churn_reason": self.spoil(self.random.choice(ODD_REASONS) if has_left else None, ODD_LABELS),
+            "churn_reason": self.spoil(
+                self.random.choice(ODD_REASONS) if has_left else None, ODD_LABELS
+            ),
             "tenure_months": self.spoil(last - first + 1, ODD_NUMBERS + OVERFLOWING),
             "nps_score": self.number(0, 10),
             "last_login_date": self.day(MONTHS[last]),
@@ -83,7 +87,9 @@ class _Maker:
         }
 
     def month(self, number: int, month: date, tenure: int) -> dict:
-        adoption = self.random.choice(["0.1", "0.3", "0.45", "0.6", "1", "30", "45.0", "101", "250"])
+        adoption = self.random.choice(
+            ["0.1", "0.3", "0.45", "0.6", "1", "30", "45.0", "101", "250"]
+        )
         return {
             "customer_id": self.account(number),
             "month_start": self.day(month + timedelta(14 * self.chance(0.1))),
@@ -111,7 +117,9 @@ class _Maker:
             "customer_id": maybe(self.random.choice([f"A-{account}"] * 20 + ["", "A-1 ", "a-2"])),
             "event_ts": maybe(moment),
             "received_ts": moment + timedelta(self.random.randrange(60)),
-            "event_type": self.random.choice(["login"] * 4 + ["charge", "ticket", "survey", "Login"]),
+            "event_type": self.random.choice(
+                ["login"] * 4 + ["charge", "ticket", "survey", "Login"]
+            ),
             "user_id": maybe(self.random.randrange(5)),
             "amount": maybe(Decimal(self.random.randint(-5000, 90_000)) / 100),
             "seats": maybe(self.random.randrange(4)),
@@ -123,7 +131,9 @@ class _Maker:
         return {
             "o_orderkey": key,
             "o_custkey": self.random.choice([None, *range(30)]),
-            "o_totalprice": self.random.choice([None, float("nan"), float("-inf"), -5.0, 0.0, 9.5, 120.0]),
+            "o_totalprice": self.random.choice(
+                [None, float("nan"), float("-inf"), -5.0, 0.0, 9.5, 120.0]
+            ),
             "o_orderdate": year and datetime(year, 12, 31, 23, 59),
         }
 
@@ -147,7 +157,9 @@ def odd_tables(seed: int = 7, accounts: int = 90) -> dict[str, list[dict]]:
     for number in range(accounts):
         first = pick.randrange(len(MONTHS))
         last = min(first + pick.randrange(30), len(MONTHS) - 1)
-        customers += [maker.customer(number, first, last) for _ in range(pick.choice([0, 1, 1, 2, 4]))]
+        customers += [
+            maker.customer(number, first, last) for _ in range(pick.choice([0, 1, 1, 2, 4]))
+        ]
         for index in range(first, last + 1):
             versions = 0 if MONTHS[index] == LOST_MONTH else pick.choice([0, 1, 1, 1, 1, 2, 3])
             months += [maker.month(number, MONTHS[index], index - first) for _ in range(versions)]
@@ -157,8 +169,12 @@ def odd_tables(seed: int = 7, accounts: int = 90) -> dict[str, list[dict]]:
     tables = {
         "customers_raw": customers,
         "customer_monthly_raw": months,
-        "customer_updates": maker.feed([maker.customer(n, 20, pick.choice([22, 23])) for n in updated]),
-        "monthly_updates": maker.feed([maker.month(n, pick.choice(updated_months), 3) for n in updated * 2]),
+        "customer_updates": maker.feed(
+            [maker.customer(n, 20, pick.choice([22, 23])) for n in updated]
+        ),
+        "monthly_updates": maker.feed(
+            [maker.month(n, pick.choice(updated_months), 3) for n in updated * 2]
+        ),
         "account_events": [maker.event(event_id) for event_id in range(900)],
     }
     orders = [maker.order(key) for key in range(120)]

@@ -102,7 +102,9 @@ def test_a_cohort_that_lost_everyone_is_zero_and_a_young_one_is_blank(spark):
     signups = [("gone", date(2024, 1, 9)), ("young", date(2024, 3, 9))]
     customers = small_table(spark, signups, "customer_id string, signup_date date")
     activity = revenue_rows(spark, gone={"2024-01": 1.0}, unknown={"2024-03": 1.0})
-    grid = cohorts.cohort_grid(customers, activity.withColumn("tenure_month", F.lit(0)), max_tenure=3)
+    grid = cohorts.cohort_grid(
+        customers, activity.withColumn("tenure_month", F.lit(0)), max_tenure=3
+    )
     assert tuples(cohorts.cohort_matrix(grid, max_tenure=3)) == [
         ("2024-01", 100.0, 0.0, 0.0, None),
         ("2024-03", 0.0, None, None, None),
@@ -145,7 +147,9 @@ def test_an_unlisted_plan_has_no_row_but_a_share_of_the_losses(spark):
 
 
 def test_post_clean_checks_catch_faulty_cleaning(spark):
-    schema = "customer_id string, mrr_at_signup double, tenure_months int, status string, churn_date date"
+    schema = """
+        customer_id string, mrr_at_signup double, tenure_months int, status string, churn_date date
+    """
     rows = [("A", -1.0, 2, "Churned", month("2024-09")), ("A", 1.0, None, "Active", None)]
     once = revenue_rows(spark, A={"2024-01": 1.0}, stray={"2024-01": 1.0})
     checks = integrity.post_clean_checks(small_table(spark, rows, schema), once.union(once))

@@ -51,7 +51,8 @@ def test_earliest_parsed_signup_beats_the_smallest_text(spark):
         {"customer_id": "a", "country": "another id"},
         {"customer_id": " n/a ", "country": "no id"},
     )
-    assert tuples(cleaning.clean_customers(raw, ["country"])) == [("A", "earliest"), ("a", "another id")]
+    cleaned = cleaning.clean_customers(raw, ["country"])
+    assert tuples(cleaned) == [("A", "earliest"), ("a", "another id")]
 
 
 def test_labels_are_tidied_and_free_text_is_not(spark):
@@ -97,7 +98,9 @@ def test_spellings_of_one_month_are_one_key(spark):
     cleaned = cleaning.clean_activity(raw, ["mrr", "adoption_rate"])
     assert tuples(cleaned) == [("A", month("2024-03"), -2.0, 0.5)]
     report = cleaning.activity_cleaning_report(raw, cleaning.choose_activity_rows(raw))
-    assert rows_of(report) == [{"rows_in": 4, "missing_key": 2, "repeats_removed": 1, "rows_out": 1}]
+    assert rows_of(report) == [
+        {"rows_in": 4, "missing_key": 2, "repeats_removed": 1, "rows_out": 1}
+    ]
 
 
 def test_helper_columns_are_dropped(spark):

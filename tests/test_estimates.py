@@ -18,12 +18,15 @@ def folder(request):
 
 def allowed_range(values: list[float], share: float) -> tuple[float, float]:
     count = len(values)
-    positions = math.floor((share - RANK_ERROR) * count), math.ceil((share + RANK_ERROR) * count) + 1
-    return tuple(values[min(max(position, 1), count) - 1] for position in positions)
+    first = math.floor((share - RANK_ERROR) * count)
+    last = math.ceil((share + RANK_ERROR) * count) + 1
+    return tuple(values[min(max(position, 1), count) - 1] for position in (first, last))
 
 
 def signal_values(accounts: list[dict]) -> dict[str, list[float]]:
-    return {name: sorted(row[name] for row in accounts if row[name] is not None) for name in WEIGHTS}
+    return {
+        name: sorted(row[name] for row in accounts if row[name] is not None) for name in WEIGHTS
+    }
 
 
 def assert_counts_close(actual, expected, estimated: set[str]):
@@ -40,7 +43,9 @@ def assert_counts_close(actual, expected, estimated: set[str]):
 def test_estimated_bounds_lie_within_the_rank_error(spark, folder):
     values = signal_values(expected_rows("risk_scores", folder))
     bounds = rows_of(risk.approx_signal_bounds(spark, folder))
-    assert {row["signal"]: row["n"] for row in bounds} == {name: len(values[name]) for name in values}
+    assert {row["signal"]: row["n"] for row in bounds} == {
+        name: len(values[name]) for name in values
+    }
     for row in bounds:
         for estimate, share in ((row["lo"], 0.05), (row["hi"], 0.95)):
             if row["n"]:
@@ -52,14 +57,16 @@ def test_estimated_bounds_lie_within_the_rank_error(spark, folder):
 
 def test_estimated_scores_and_bands_stay_near_the_exact_ones(spark, folder):
     exact = {row["customer_id"]: row for row in expected_rows("risk_scores", folder)}
-    scored = sorted(rows_of(risk.approx_risk_bands(spark, folder)), key=lambda row: row["risk_score"])
+    scored = sorted(
+        rows_of(risk.approx_risk_bands(spark, folder)), key=lambda row: row["risk_score"]
+    )
     assert sorted(row["customer_id"] for row in scored) == sorted(exact)
     values = signal_values(list(exact.values()))
 
     def possible_parts(account: dict, signal: str) -> list[float]:
-        value, known = account[signal], values[signal]
+        value, known, weight = account[signal], values[signal], WEIGHTS[signal]
         return [
-            WEIGHTS[signal] * (0.5 if value is None else min(max((value - low) / (high - low), 0), 1))
+            weight * (0.5 if value is None else min(max((value - low) / (high - low), 0), 1))
             for low in allowed_range(known, 0.05)
             for high in allowed_range(known, 0.95)
         ]

@@ -33,7 +33,9 @@ def customer_months(folder: str) -> list[dict]:
     customers = {row["customer_id"]: row for row in expected_rows("clean_customers", folder)}
     activity = expected_rows("clean_activity", folder)
     latest = max((row["month_start"] for row in activity), default=None)
-    rows = [customers[row["customer_id"]] | row for row in activity if row["customer_id"] in customers]
+    rows = [
+        customers[row["customer_id"]] | row for row in activity if row["customer_id"] in customers
+    ]
     for row in rows:
         gone = row["status"] == "Churned" and row["churn_date"] and months_on(row["churn_date"], -1)
         row["left"] = None if row["month_start"] == latest else int(gone == row["month_start"])
@@ -73,10 +75,11 @@ def test_without_examples_the_odds_are_open(spark, empty_folder):
     assert len(fitted) == 8 and {row[1:] for row in fitted} == {(None, 0, 0)}
 
 
-def test_separable_collinear_and_constant_terms_do_not_fail(spark):
+@pytest.mark.parametrize("estimator", [models.maximum_likelihood, models.ridge_regression])
+def test_separable_collinear_and_constant_terms_do_not_fail(spark, estimator):
     rows = [(int(x > 4), x, 2 * x, 1.0) for x in map(float, range(10))]
     examples = small_table(spark, rows, f"{models.OUTCOME} int, x double, twice double, one double")
-    model = models.LogisticModel.fit(examples, ["x", "twice", "one"])
+    model = models.LogisticModel.fit(examples, ["x", "twice", "one"], estimator())
     assert model.odds_ratio("one") is None
     assert all(0 <= chance <= 1 for (chance,) in examples.select(model.probability()).collect())
 
@@ -92,7 +95,9 @@ def test_every_held_out_row_gets_its_outcome_and_a_probability(spark, folder):
 def test_predictions_outrank_adoption_alone_and_are_calibrated(spark, larger_folder):
     predictions = queries.churn_prediction(spark, larger_folder)
     chance_of = {row[:2]: row[3] for row in tuples(predictions)}
-    rows = [row for row in customer_months(larger_folder) if row["held_out"] and row["left"] is not None]
+    rows = [
+        row for row in customer_months(larger_folder) if row["held_out"] and row["left"] is not None
+    ]
     left = [row["left"] for row in rows]
     chances = [chance_of[row["customer_id"], row["month_start"]] for row in rows]
     by_adoption = [-0.5 if row["adoption_rate"] is None else -row["adoption_rate"] for row in rows]
@@ -131,7 +136,9 @@ def test_expected_lifetimes_equal_a_month_by_month_walk(spark, folder):
         return "low" if round(rate, 9) <= 0.30 else "medium" if round(rate, 9) <= 0.45 else "high"
 
     activity = expected_rows("clean_activity", folder)
-    states = {(row["customer_id"], row["month_start"]): state(row["adoption_rate"]) for row in activity}
+    states = {
+        (row["customer_id"], row["month_start"]): state(row["adoption_rate"]) for row in activity
+    }
     latest = max((day for _, day in states), default=None)
     moves = {name: Counter() for name in states.values()}
     for (customer, day), name in states.items():
@@ -161,8 +168,12 @@ def test_expected_lifetimes_equal_a_month_by_month_walk(spark, folder):
 
 
 def test_a_state_without_moves_is_never_left(spark):
-    rows = [("A", month("2024-01"), 0.1), ("A", month("2024-02"), 0.9), ("B", month("2024-01"), 0.1)]
-    activity = small_table(spark, rows, "customer_id string, month_start date, adoption_rate double")
+    rows = [
+        ("A", month("2024-01"), 0.1), ("A", month("2024-02"), 0.9), ("B", month("2024-01"), 0.1)
+    ]
+    activity = small_table(
+        spark, rows, "customer_id string, month_start date, adoption_rate double"
+    )
     assert tuples(forecast.expected_lifetimes(activity)) == [
         ("high", 0, None, 1, 100.0, 24.0),
         ("low", 2, 50.0, 0, 50.0, 12.0),

@@ -71,12 +71,16 @@ def consistent_inputs(folder: Path) -> str:
 
 
 def test_a_run_publishes_the_thirteen_tables(published, first_run, expected):
-    assert first_run[1] == [(name, "built", len(rows), len(rows[0])) for name, rows in expected.items()]
+    assert first_run[1] == [
+        (name, "built", len(rows), len(rows[0])) for name, rows in expected.items()
+    ]
     for name, rows in expected.items():
         assert_same_rows(rows_of(published.read(name)), rows)
 
 
-def test_a_second_run_replaces_the_tables_and_warns(spark, csv_folder, published, first_run, caplog):
+def test_a_second_run_replaces_the_tables_and_warns(
+    spark, csv_folder, published, first_run, caplog
+):
     before = data_files(published.folder)
     with caplog.at_level(logging.INFO, "holdfast"):
         assert tuples(publish.run_analysis(spark, csv_folder, published.folder)) == first_run[1]
@@ -140,6 +144,7 @@ def test_the_command_line_names_a_missing_input(spark, tmp_path, capsys):
 def test_the_command_line_lists_and_writes_queries(spark, odd_folder, expected, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "yearly_growth: New business against churn" in capsys.readouterr().out
-    assert cli.main(["query", "yearly_growth", "--input", odd_folder, "--output", str(tmp_path)]) == 0
+    folders = ["--input", odd_folder, "--output", str(tmp_path)]
+    assert cli.main(["query", "yearly_growth", *folders]) == 0
     written = Warehouse(spark, str(tmp_path)).read("yearly_growth")
     assert_same_rows(rows_of(written), expected["yearly_growth"])

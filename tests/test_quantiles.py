@@ -43,7 +43,9 @@ def test_quantiles_equal_those_of_a_full_sort(frame, columns, sort_limit):
 
 def test_a_coarse_sketch_costs_passes_but_no_exactness(frame, columns, monkeypatch):
     monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 50)
-    assert_exact(quantiles.exact_quantiles(frame, list(columns), PROBABILITIES, sort_limit=20), columns)
+    assert_exact(
+        quantiles.exact_quantiles(frame, list(columns), PROBABILITIES, sort_limit=20), columns
+    )
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
@@ -60,4 +62,5 @@ def test_estimates_are_close_in_rank(frame, columns):
     error = 2 / quantiles.SKETCH_ACCURACY
     for name, values in columns.items():
         for estimate, share in zip(found[name], [0.05, 0.95]):
-            assert np.quantile(values, share - error) <= estimate <= np.quantile(values, share + error)
+            lowest, highest = np.quantile(values, [share - error, share + error])
+            assert lowest <= estimate <= highest

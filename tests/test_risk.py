@@ -11,7 +11,9 @@ from tests.support import tuples
 
 
 def accounts(spark, column: str, values):
-    return small_table(spark, zip("abcdefghijklmnopqrstuv", values), f"customer_id string, {column}")
+    return small_table(
+        spark, zip("abcdefghijklmnopqrstuv", values), f"customer_id string, {column}"
+    )
 
 
 def scores(frame):
@@ -46,8 +48,9 @@ def test_top_accounts_break_ties_by_id(spark):
 
 def test_renewals_fall_after_today_and_at_least_a_year_after_signup(spark):
     signups = [date(2020, 2, 29), date(2023, 12, 31), date(2025, 1, 5), date(2024, 3, 31), None]
+    copied = dict.fromkeys(["plan_tier", "final_mrr", "risk_score", "risk_band"], F.lit(0))
     scored = accounts(spark, "signup_date date", signups).withColumns(
-        dict.fromkeys(["billing_cycle", "plan_tier", "final_mrr", "risk_score", "risk_band"], F.lit("Annual"))
+        {"billing_cycle": F.lit("Annual"), **copied}
     )
     due = risk.renewal_watchlist(scored, F.lit(date(2024, 12, 31)))
     assert [row[:4] for row in tuples(due)] == [

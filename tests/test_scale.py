@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.joins import broadcast_if_small
 from holdfast.operators import cleaning, events
 from holdfast.queries import catalog
 from holdfast.sources.inputs import read_input
@@ -83,6 +84,22 @@ def test_unneeded_columns_are_not_read(session, sample_folder, plan_of, name, un
     assert "customer_id" in read and not read & unread
 
 
+@pytest.mark.parametrize(
+    "name", ["km_survival", "pre_churn_trajectory", "sql_survival_curve", "sql_warning_signals"]
+)
+def test_growing_tables_are_not_broadcast_however_small_they_look(
+    spark, sample_folder, plan_of, name
+):
+    plan = plan_of(QUERIES[name](spark.newSession(), sample_folder))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_keys_are_broadcast_only_within_their_measured_limit(spark, plan_of):
+    rows, keys = spark.range(1000), spark.range(100)
+    assert "Broadcast" in plan_of(rows.join(broadcast_if_small(keys), "id"))
+    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(keys, limit=1000), "id"))
+
+
 def test_login_filters_reach_the_scan(session, sample_folder, plan_of):
     plan = plan_of(QUERIES["approx_active_counts"](session, sample_folder))
     assert "EqualTo(event_type,login)" in plan

@@ -20,11 +20,14 @@ from tests.support import assert_same_rows, data_files, rows_of, tuples
 
 def test_csv_keeps_every_combination_of_troublesome_characters(spark, tmp_path):
     characters = ['"', "\\", ",", "\n", "\r", " ", "#", "\0", "é", "\U0001f600"]
-    texts = ["".join(chars) for size in (1, 2, 3) for chars in itertools.product(characters, repeat=size)]
+    texts = [
+        "".join(chars) for size in (1, 2, 3) for chars in itertools.product(characters, repeat=size)
+    ]
     rows = [*zip(texts, reversed(texts)), (None, None), ("x" * 50_000, None)]
     frame = small_table(spark, rows, "first string, last string")
     csv_text.write_text_table(frame, f"{tmp_path}/table", rows_per_file=100)
-    assert tuples(csv_text.read_text_table(spark, f"{tmp_path}/table", frame.columns)) == tuples(frame)
+    read_back = csv_text.read_text_table(spark, f"{tmp_path}/table", frame.columns)
+    assert tuples(read_back) == tuples(frame)
 
 
 def test_a_windows_export_without_helper_columns_is_read(spark, tmp_path):
@@ -75,7 +78,8 @@ def test_published_tables_come_back_with_their_types(spark, tmp_path, file_forma
 def test_a_table_is_finished_only_while_whole_and_rightly_stamped(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write("table", spark.range(10), stamp="monday")
-    assert warehouse.is_finished("table", "monday") and not warehouse.is_finished("table", "tuesday")
+    assert warehouse.is_finished("table", "monday")
+    assert not warehouse.is_finished("table", "tuesday")
     Path(min(data_files(tmp_path))).write_bytes(b"")
     assert not warehouse.is_finished("table")
 

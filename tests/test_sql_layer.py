@@ -46,7 +46,9 @@ def test_publishing_again_changes_nothing_and_leaves_only_the_four_views(session
     before = rows_of(sql_layer.report(session, "view_totals"))
     sql_layer.publish_views(Exports(session, odd_folder))
     assert_same_rows(rows_of(sql_layer.report(session, "view_totals")), before)
-    assert {view.name for view in session.catalog.listTables()} == {row["view_name"] for row in before}
+    assert {
+        view.name for view in session.catalog.listTables()
+    } == {row["view_name"] for row in before}
 
 
 def test_unknown_reports_are_refused(session):

@@ -30,12 +30,16 @@ class Harness:
         for table in self.new_job().inputs:
             target = self.folder / f"{table}.parquet"
             target.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(table, tables.get(table, [])), target / f"{uuid.uuid4()}.parquet")
+            pq.write_table(
+                arrow_table(table, tables.get(table, [])), target / f"{uuid.uuid4()}.parquet"
+            )
 
     def run(self, job=None, **tables):
         job = job or self.new_job()
         self.deliver(**tables)
-        streams = [Deliveries.under(self.spark, str(self.folder), name).stream() for name in job.inputs]
+        streams = [
+            Deliveries.under(self.spark, str(self.folder), name).stream() for name in job.inputs
+        ]
         return job.catch_up(*streams)
 
     def run_and_stop_before_commit(self, **tables):
@@ -117,12 +121,16 @@ def test_monthly_revenue_drops_replaced_versions(spark, tmp_path):
         version = {"update_id": update_id, "exported_at": datetime(2025, 1, night)}
         return version | {"customer_id": "A", "month_start": f"{start}-01", "mrr": mrr}
 
-    rows = [("A", month("2024-11"), 5.0), ("A", month("2024-12"), 10.0), ("B", month("2024-12"), 1.0)]
+    rows = [
+        ("A", month("2024-11"), 5.0), ("A", month("2024-12"), 10.0), ("B", month("2024-12"), 1.0)
+    ]
     published = small_table(spark, rows, "customer_id string, month_start date, mrr double")
     harness = Harness(spark, tmp_path, MonthlyMrr, published)
     first = [update(1, 5, "2024-12", "20"), update(2, 5, "2025-01", "7")]
     harness.run_and_stop_before_commit(monthly_updates=first)
-    result = harness.run(monthly_updates=[update(3, 4, "2024-12", "99"), update(4, 6, "2025-01", "8")])
+    result = harness.run(
+        monthly_updates=[update(3, 4, "2024-12", "99"), update(4, 6, "2025-01", "8")]
+    )
     assert tuples(result) == [
         (month("2024-11"), 5.0, 1, 5.0, 0, 0),
         (month("2024-12"), 21.0, 2, 11.0, 0, 1),
@@ -136,7 +144,8 @@ def test_the_monitor_finds_repeats_across_batches_but_not_across_feeds(spark, tm
     percent = version | {"adoption_rate": "41.7"}
     harness.run_and_stop_before_commit(monthly_updates=[percent])
     harness.deliver(monthly_updates=[percent], customer_updates=[version])
-    assert cli.main(["stream", "quality_monitor", "--input", str(tmp_path), "--output", f"{tmp_path}/job"]) == 0
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/job"]
+    assert cli.main(["stream", "quality_monitor", *folders]) == 0
 
     counts = {row.issue: tuple(row[2:]) for row in harness.new_job().result().collect()}
     assert len(counts) == 12

@@ -8,7 +8,15 @@ from holdfast import cli
 from holdfast.operators import cleaning
 from holdfast.plans.exports import Exports
 from holdfast.plans.refresh import MonthlyRefresh, UpdatedTable
-from tests.support import assert_same_rows, data_files, expected_rows, input_frame, month, rows_of, tuples
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    expected_rows,
+    input_frame,
+    month,
+    rows_of,
+    tuples,
+)
 
 
 def update(update_id: int, night: int, **values) -> dict:
@@ -23,7 +31,9 @@ def test_an_older_or_repeated_update_never_replaces_a_newer_one(spark, tmp_path)
     later = [update(3, 8, customer_id="A", seats="3"), update(4, 9, customer_id=" C", seats="4")]
     for batch in (newer, later, newer):
         table.apply(input_frame(spark, "customer_updates", batch))
-    assert tuples(table.with_history(), "customer_id", "seats", "country", "update_id", "action") == [
+    assert tuples(
+        table.with_history(), "customer_id", "seats", "country", "update_id", "action"
+    ) == [
         ("A", 2, None, 1, "updated"),
         ("B", 1, "X", None, "kept"),
         ("C", 4, None, 4, "inserted"),
@@ -32,7 +42,9 @@ def test_an_older_or_repeated_update_never_replaces_a_newer_one(spark, tmp_path)
 
 def test_months_without_updates_are_left_untouched(spark, tmp_path):
     table = UpdatedTable.of_activity(spark, str(tmp_path))
-    export = [{"customer_id": "A", "month_start": day, "mrr": "1"} for day in ("2024-01-01", "2024-02-01")]
+    export = [
+        {"customer_id": "A", "month_start": day, "mrr": "1"} for day in ("2024-01-01", "2024-02-01")
+    ]
     table.load_once(cleaning.clean_activity(input_frame(spark, "customer_monthly_raw", export)))
     january = f"{table.table.data_path}/month_start=2024-01-01"
     before = data_files(january)
@@ -42,7 +54,9 @@ def test_months_without_updates_are_left_untouched(spark, tmp_path):
     ]
     assert table.apply(input_frame(spark, "monthly_updates", batch)) == [month("2024-02")]
     assert before and data_files(january) == before
-    assert tuples(table.cleaned(), "month_start", "mrr") == [(month("2024-01"), 1), (month("2024-02"), 2)]
+    assert tuples(table.cleaned(), "month_start", "mrr") == [
+        (month("2024-01"), 1), (month("2024-02"), 2)
+    ]
 
 
 def test_a_refresh_stopped_while_scoring_ends_the_same_when_run_again(
