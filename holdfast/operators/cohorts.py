@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_label, month_of, months_apart
-from holdfast.functions.measures import is_true, max_where, percent, total
-from holdfast.functions.numbers import finite_or_zero
-from holdfast.operators.frames import fill_periods, named, reindex, small_table
+from holdfast.functions.measures import is_true, max_where, percent
+from holdfast.operators.frames import named, reindex, small_table
 
 MAX_TENURE = 24
 KEY_MONTHS = (1, 3, 6, 12, 18)
@@ -89,38 +88,3 @@ def cohorts_reaching(grid: DataFrame, months: Sequence[int] = KEY_MONTHS) -> Dat
         "observed": F.count_if(F.col("retained") > 0),
     }
     return _at_key_months(grid, months, figures)
-
-
-def yearly_cohorts(purchases: DataFrame, customer: str, day: str, amount: str) -> DataFrame:
-    """Customer and revenue retention by year of first purchase, for any table of purchases.
-
-    Years are the right grain where customers buy with gaps, so that single months are noise.
-    """
-    own_years = Window.partitionBy(customer).orderBy("year")
-    customer_years = (
-        purchases.dropna(subset=[customer, day])
-        .groupBy(customer, F.year(day).alias("year"))
-        .agg(F.sum(finite_or_zero(F.col(amount).cast("double"))).alias("revenue"))
-        .withColumns(
-            {
-                "cohort_year": F.first("year").over(own_years),
-                "bought_last_year": F.lag("year").over(own_years) == F.col("year") - 1,
-            }
-        )
-    )
-    cells = customer_years.groupBy("cohort_year", "year").agg(
-        F.count("*").alias("active_customers"),
-        total("revenue").alias("revenue"),
-        total("revenue", where=F.col("bought_last_year")).alias("repeat_revenue"),
-    )
-    cohort_years = Window.partitionBy("cohort_year").orderBy("year")
-    cohort_size = F.first("active_customers").over(cohort_years)
-    return fill_periods(cells, "year", within=["cohort_year"]).select(
-        "cohort_year",
-        (F.col("year") - F.col("cohort_year")).alias("years_since"),
-        cohort_size.alias("cohort_size"),
-        "active_customers",
-        "revenue",
-        percent("active_customers", cohort_size).alias("retention_pct"),
-        percent("repeat_revenue", F.lag("revenue").over(cohort_years)).alias("nrr_pct"),
-    )

@@ -12,12 +12,12 @@ from holdfast.functions.dates import month_label, month_of, months_apart
 from holdfast.functions.measures import flag, total
 from holdfast.joins import broadcast_if_small
 from holdfast.operators import reconcile
+from holdfast.operators.features import SILENT_MONTHS
 from holdfast.operators.frames import as_rows, named
 from holdfast.sources.scratch import checkpoint
 
 LOGIN, CHARGE, TICKET, SURVEY = "login", "charge", "ticket", "survey"
 MONEY = "decimal(18,2)"
-SILENT_MONTHS = 6
 # A sketch has 2 to this power buckets, which gives a standard error of 0.6%.
 SKETCH_BITS = 15
 SHARED_MEASURES = ("mrr", "seats", "active_users", "support_tickets", "nps_score")

@@ -14,6 +14,8 @@ from holdfast.operators.frames import named
 ACTIVE = "Active"
 CHURNED = "Churned"
 ANNUAL = "Annual"
+# Where a source has no status, this many months without a sign of life count as churn.
+SILENT_MONTHS = 6
 
 FINAL_WINDOW_MONTHS = 3
 # Each final-window signal and the monthly column that it averages.

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import __version__
 from holdfast.operators import (
     cohorts,
     features,
@@ -40,7 +41,7 @@ class AnalysisRun:
     """One run over a pair of exports.
 
     With `resume`, tables that an earlier run finished from the same input files are kept. A table
-    that is partly written, damaged or made from other input is built again.
+    that is partly written, damaged, or of another input, format or release is built again.
     """
 
     def __init__(self, exports: Exports, warehouse: Warehouse, resume: bool = False):
@@ -48,7 +49,7 @@ class AnalysisRun:
         self.exports = exports
         self.warehouse = warehouse
         self.resume = resume
-        self._stamp = exports.fingerprint()
+        self._stamp = f"{__version__} {warehouse.file_format} {exports.fingerprint()}"
 
     def run(self) -> DataFrame:
         """Publish all tables, and list what was done with each and its size as read back."""

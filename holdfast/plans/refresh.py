@@ -41,7 +41,7 @@ class UpdatedTable:
         if not self.table.exists():
             self.table.create(updates.as_first_version(cleaned))
 
-    def apply(self, feed: DataFrame) -> list:
+    def apply(self, feed: DataFrame) -> list[str]:
         """Merge raw updates, which may repeat earlier ones; returns the partitions rewritten."""
         columns = [name for name in self.table.columns() if name != "action"]
         changes = self._latest_updates(feed).select(*columns)

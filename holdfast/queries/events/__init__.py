@@ -1,8 +1,9 @@
 """Retention facts from the product and billing log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.operators import events
+from holdfast.operators import events, features, risk
 from holdfast.plans.exports import Exports
 from holdfast.sources.inputs import read_input
 from holdfast.sources.schemas import EVENT_LOG
@@ -15,6 +16,15 @@ def activity_from_events(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.temporary(spark).write("activity_from_events", table)
 
 
+def risk_scores_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The active accounts that the log covers, scored on it without waiting for an export."""
+    logged = events.monthly_activity(read_input(spark, folder, EVENT_LOG))
+    activity = logged.withColumn("mrr", F.col("mrr").cast("double"))
+    customers = Exports(spark, folder).customers("status", "discount_pct")
+    accounts = features.with_behaviour(customers, activity).where("tenure_months > 0")
+    return risk.score_and_band(risk.active_base(accounts))
+
+
 def inactivity_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's lifecycle from its logins, with six silent months counted as churn."""
     return events.lifecycles(read_input(spark, folder, EVENT_LOG))

@@ -7,7 +7,7 @@ from holdfast.operators.frames import labelled
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import ACTIVITY, FEATURES, PARTITIONS
 from holdfast.plans.reporting import log_rows
-from holdfast.sources.schemas import CUSTOMER_EXPORT
+from holdfast.sources.schemas import ACTIVITY_EXPORT, CUSTOMER_EXPORT
 from holdfast.sources.scratch import checkpoint, scratch_folder
 from holdfast.sources.warehouse import Warehouse
 
@@ -37,6 +37,21 @@ def clean_activity(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.type_activity(chosen)
 
 
+def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What cleaning does to each export: rows in and out, rows dropped, values set to null."""
+    customers, activity = Exports(spark, folder).raw_tables().values()
+    reports = {
+        CUSTOMER_EXPORT: cleaning.customer_cleaning_report(
+            customers, cleaning.choose_customer_rows(customers)
+        ),
+        ACTIVITY_EXPORT: cleaning.activity_cleaning_report(
+            activity, cleaning.choose_activity_rows(activity)
+        ),
+    }
+    counts = {name: row.unpivot([], None, "measure", "count") for name, row in reports.items()}
+    return labelled(counts, "table_name")
+
+
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with rebuilt tenure, cohort, unit economics and final-months behaviour."""
     exports = Exports(spark, folder)

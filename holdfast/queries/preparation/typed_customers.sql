@@ -30,6 +30,7 @@ SELECT
     login.moment AS last_login_date,
     held.whole AS seats_current,
     t.update_id,
+    row_id,
     row_number() OVER (
         PARTITION BY t.customer_id, t.update_id IS NULL
         ORDER BY t.exported_at DESC, t.update_id DESC, signup.day NULLS LAST, t.signup_date,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import cohorts, survival
 from holdfast.plans.exports import Exports
-from holdfast.sources.inputs import read_input
 
 
 def cohort_retention_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,12 +21,6 @@ def cohort_average_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.average_retention(cohort_retention_grid(spark, folder))
 
 
-def order_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer and revenue retention by year for a plain table of orders."""
-    orders = read_input(spark, folder, "orders")
-    return cohorts.yearly_cohorts(orders, "o_custkey", "o_orderdate", "o_totalprice")
-
-
 def survival_table(spark: SparkSession, folder: str) -> DataFrame:
     """Customers at risk, cancellations and their rate for each month of tenure."""
     return Exports(spark, folder).survival_table()

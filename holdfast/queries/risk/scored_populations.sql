@@ -1,5 +1,6 @@
--- The four sets of accounts that are scored among themselves, with their signals: the published
--- one, that of the SQL layer, that of six months ago, and that after the update feeds.
+-- The sets of accounts that are scored among themselves, with their signals: the published one,
+-- that of the SQL layer, of six months ago, after the update feeds, and on the event log.
+-- uses: activity_from_events
 -- uses: customer_features, clean_customers, clean_activity, customer_upsert, activity_upsert
 WITH cutoff AS (SELECT max(month_start) - INTERVAL 6 MONTH FROM clean_activity),
 histories AS (
@@ -13,6 +14,10 @@ histories AS (
     SELECT 'refreshed' AS population, customer_id, a.* EXCLUDE (customer_id), discount_pct
     FROM customer_upsert LEFT JOIN activity_upsert AS a USING (customer_id)
     WHERE status IS DISTINCT FROM 'Churned'
+    UNION ALL BY NAME
+    SELECT 'logged' AS population, a.*, discount_pct
+    FROM activity_from_events AS a JOIN clean_customers USING (customer_id)
+    WHERE status IS DISTINCT FROM 'Churned'
 ),
 windows AS (
     SELECT *, count(month_start) OVER (PARTITION BY population, customer_id) AS tenure_months

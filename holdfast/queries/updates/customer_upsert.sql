@@ -1,7 +1,7 @@
 -- The latest update of each customer, and the customers without one.
 -- uses: typed_customers
 SELECT
-    * EXCLUDE (place),
+    * EXCLUDE (row_id, place),
     CASE
         WHEN update_id IS NULL THEN 'kept'
         WHEN count(*) OVER (PARTITION BY customer_id) = 2 THEN 'updated'

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
@@ -35,6 +36,11 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The shuffle partitions that the session was given, or else one for each core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session; master, memory and shuffle width are left to `spark-submit`."""
     settings = {**STARTUP_SETTINGS, **(overrides or {})}

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.joins import broadcast_if_small
+from holdfast.session import shuffle_width
 from holdfast.sources import files
 from holdfast.sources.scratch import checkpoint
 
@@ -50,7 +51,7 @@ class KeyedTable:
         if self.exists() or (is_taken and not was_begun):
             raise FileExistsError(f"{self.data_path} is in use and is left alone")
         files.write_note(self.spark, self._layout_note, {})
-        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or shuffle_width(self.spark)
         placed = self._placed(rows, buckets)
         self._write_partitions(placed.hint("rebalance", self.partition_by), "static")
         layout = {"schema": placed.schema.jsonValue(), "buckets": buckets}
@@ -60,15 +61,21 @@ class KeyedTable:
         """The names of the stored columns."""
         return [name for name in self._schema().names if name != BUCKET]
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the given ones."""
+    def partition_name(self) -> Column:
+        """A row's partition as text. PySpark cannot pass a date with a mistyped year like 0224."""
+        return F.col(self.partition_by).cast("string")
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, of all partitions or of those that `merge` has named."""
+        if self._is_pending():
+            raise RuntimeError(f"a merge into {self.data_path} was stopped; run it again")
         rows = self._load(self.data_path)
         if partitions is not None:
-            rows = rows.where(F.col(self.partition_by).isin(list(partitions)))
+            rows = rows.where(self.partition_name().isin(list(partitions)))
         return rows.drop(BUCKET)
 
-    def merge(self, changes: DataFrame, resolve: Resolver) -> list:
-        """Apply a batch of changes and return the partitions that were rewritten.
+    def merge(self, changes: DataFrame, resolve: Resolver) -> list[str]:
+        """Apply a batch of changes and name the partitions that were rewritten.
 
         `resolve(current, changes)` gets the stored rows of the changed keys and returns the new
         row of every changed key. A batch may be repeated if resolving it again changes nothing.
@@ -76,7 +83,7 @@ class KeyedTable:
         self._apply_journal()
         buckets = self._layout["buckets"]
         changes = checkpoint(changes)
-        touched = self._placed(changes, buckets).select(self.partition_by).distinct()
+        touched = self._placed(changes, buckets).select(self.partition_name()).distinct()
         partitions = [row[0] for row in touched.collect()]
         if not partitions:
             return []
@@ -90,8 +97,11 @@ class KeyedTable:
         self._apply_journal()
         return partitions
 
+    def _is_pending(self) -> bool:
+        return files.read_note(self.spark, self._journal_note).get("pending", False)
+
     def _apply_journal(self) -> None:
-        if files.read_note(self.spark, self._journal_note).get("pending"):
+        if self._is_pending():
             self._write_partitions(self._load(self._journal_path), "dynamic")
             files.write_note(self.spark, self._journal_note, {"pending": False})
 

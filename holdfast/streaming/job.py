@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.session import set_defaults
+from holdfast.session import SHUFFLE_PARTITIONS, set_defaults, shuffle_width
 from holdfast.sources.warehouse import Warehouse
 
 # State grows with the data, so it lives on the executors' disks and not on their heaps.
@@ -23,7 +23,7 @@ STATE_SETTINGS = {
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    applied = set_defaults(spark, STATE_SETTINGS)
+    applied = set_defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))})
     try:
         yield
     finally:

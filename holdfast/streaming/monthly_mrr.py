@@ -6,23 +6,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.measures import or_zero, total
 from holdfast.operators import updates
 from holdfast.plans.refresh import UpdatedTable
-from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import ACTIVITY_FEED
+from holdfast.sources.scratch import checkpoint
+from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.job import StreamJob
 
-
-def _month_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month_start").agg(
-        total("mrr").alias("mrr"),
-        F.count("*").alias("active_customers"),
-        F.count_if(F.col("action") == updates.INSERTED).alias("rows_added"),
-        F.count_if(F.col("action") == updates.UPDATED).alias("rows_replaced"),
-    )
-
-
-def _restate(current: DataFrame, totals: DataFrame) -> DataFrame:
-    restated = totals.join(current.select("month_start", "published_mrr"), "month_start", "left")
-    return restated.withColumn("published_mrr", or_zero("published_mrr"))
+PUBLISHED = "published_mrr"
+TREND = "monthly_mrr"
 
 
 class MonthlyMrr(StreamJob):
@@ -34,22 +24,40 @@ class MonthlyMrr(StreamJob):
         super().__init__(spark, folder)
         self._published = published.select("customer_id", "month_start", "mrr")
         self._revenue = UpdatedTable.of_activity(spark, f"{folder}/revenue")
-        self._trend = KeyedTable(spark, f"{folder}/trend", ["month_start"])
+        self._warehouse = Warehouse(spark, folder)
 
     def transform(self, activity_feed: DataFrame) -> DataFrame:
         return activity_feed.select(*updates.VERSION, *self._published.columns)
 
     def prepare(self, no_rows: DataFrame) -> None:
         self._revenue.load_once(self._published)
-        if not self._trend.exists():
-            totals = _month_totals(self._revenue.table.read())
-            self._trend.create(totals.withColumn("published_mrr", F.col("mrr")), buckets=1)
+        if not self._warehouse.is_finished(PUBLISHED):
+            months = self._revenue.table.read().groupBy("month_start")
+            self._warehouse.write(PUBLISHED, months.agg(F.sum("mrr").alias("published_mrr")))
+        if not self._warehouse.is_finished(TREND):
+            self._warehouse.write(TREND, self._summed_up(self._revenue.table.read()))
 
     def write_batch(self, batch: DataFrame) -> None:
         months = self._revenue.apply(batch)
-        self._trend.merge(_month_totals(self._revenue.table.read(months)), _restate)
+        unchanged = self.result().where(~self._revenue.table.partition_name().isin(months))
+        restated = self._summed_up(self._revenue.table.read(months))
+        self._warehouse.write(TREND, checkpoint(unchanged.unionByName(restated)))
 
     def result(self) -> DataFrame:
-        return self._trend.read().select(
-            "month_start", "mrr", "active_customers", "published_mrr", "rows_added", "rows_replaced"
+        return self._warehouse.read(TREND)
+
+    def _summed_up(self, rows: DataFrame) -> DataFrame:
+        months = rows.groupBy("month_start").agg(
+            total("mrr").alias("mrr"),
+            F.count("*").alias("active_customers"),
+            F.count_if(F.col("action") == updates.INSERTED).alias("rows_added"),
+            F.count_if(F.col("action") == updates.UPDATED).alias("rows_replaced"),
+        )
+        return months.join(self._warehouse.read(PUBLISHED), "month_start", "left").select(
+            "month_start",
+            "mrr",
+            "active_customers",
+            or_zero("published_mrr").alias("published_mrr"),
+            "rows_added",
+            "rows_replaced",
         )

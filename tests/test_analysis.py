@@ -11,6 +11,7 @@ from holdfast.operators import (
     features,
     integrity,
     kpis,
+    purchases,
     reconcile,
     revenue,
     segments,
@@ -136,6 +137,19 @@ def test_the_bridge_spans_months_without_rows(spark):
     ]
 
 
+def test_purchases_become_the_two_tables_of_the_analysis(spark):
+    rows = [(1, date(2024, 1, 9), 5.0), (1, date(2024, 3, 9), None), (2, date(2024, 9, 1), 2.0)]
+    bought = purchases.standardise(small_table(spark, rows, "c int, d date, a double"), *"cda")
+    activity = purchases.monthly_activity(bought)
+    assert tuples(
+        activity, "customer_id", "tenure_month", "mrr"
+    ) == [(1, 0, 5), (1, 2, 0), (2, 0, 2)]
+    assert tuples(purchases.implied_customers(activity)) == [
+        (1, month("2024-01"), 5.0, "Churned", month("2024-04")),
+        (2, month("2024-09"), 2.0, "Active", None),
+    ]
+
+
 def test_an_unlisted_plan_has_no_row_but_a_share_of_the_losses(spark):
     rows = [("Growth", "Churned", 30.0), ("Pilot", "Churned", 10.0), (None, "Churned", 99.0)]
     customers = small_table(spark, rows, "plan_tier string, status string, mrr_at_signup double")

@@ -123,6 +123,8 @@ def test_a_merge_stopped_while_replacing_partitions_loses_nothing(spark, tmp_pat
         table.merge(rows((2, "new")), take_changes)
 
     restarted = KeyedTable(spark, str(tmp_path), ["id"])
+    with pytest.raises(RuntimeError, match="run it again"):
+        restarted.read()
     restarted.merge(rows((3, "new")), take_changes)
     assert tuples(restarted.read()) == [(1, "old"), (2, "new"), (3, "new")]
 

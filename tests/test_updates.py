@@ -52,13 +52,22 @@ def test_months_without_updates_are_left_untouched(spark, tmp_path):
         update(1, 2, customer_id="A", month_start="15/02/2024", mrr="2"),
         update(2, 2, customer_id=None, month_start="2024-01-01", mrr="9"),
     ]
-    assert table.apply(input_frame(spark, "monthly_updates", batch)) == [month("2024-02")]
+    assert table.apply(input_frame(spark, "monthly_updates", batch)) == ["2024-02-01"]
     assert before and data_files(january) == before
     assert tuples(table.cleaned(), "month_start", "mrr") == [
         (month("2024-01"), 1), (month("2024-02"), 2)
     ]
 
 
+def test_a_mistyped_year_is_merged_like_any_other(spark, tmp_path):
+    row = {"customer_id": "A", "month_start": "0224-03-01"}
+    table = UpdatedTable.of_activity(spark, str(tmp_path))
+    table.load_once(cleaning.clean_activity(input_frame(spark, "customer_monthly_raw", [row])))
+    table.apply(input_frame(spark, "monthly_updates", [update(1, 2, mrr="5", **row)]))
+    merged = tuples(table.with_history(), "month_start", "mrr", "action")
+    assert merged == [(month("0224-03"), 5.0, "updated")]
+
+
 def test_a_refresh_stopped_while_scoring_ends_the_same_when_run_again(
     spark, odd_folder, tmp_path, monkeypatch
 ):
