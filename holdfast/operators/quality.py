@@ -94,9 +94,10 @@ ACTIVITY_AUDIT = Audit(
 
 
 def audit_export(raw: DataFrame, audit: Audit) -> DataFrame:
-    """One row per issue of the audit, with the raw rows it affects, repeats included."""
+    """One row per issue of the audit, with the raw rows examined and affected, repeats too."""
     distinct_rows = count_copies(cleaning.blanks_to_nulls(raw))
     counts = distinct_rows.agg(
+        total(COPIES).alias("rows_examined"),
         total(F.col(COPIES) - 1).alias(audit.duplicate_issue),
         *named({defect.issue: total(COPIES, where=defect.test()) for defect in audit.defects}),
     )
@@ -107,6 +108,7 @@ def audit_export(raw: DataFrame, audit: Audit) -> DataFrame:
             {
                 "issue": F.lit(issue),
                 "area": F.lit(audit.area),
+                "rows_examined": "rows_examined",
                 "rows_affected": issue,
                 "treatment": F.lit(treatment),
             }

@@ -12,8 +12,8 @@ from holdfast.sources.scratch import checkpoint
 ONE_TASK_ROWS = 200_000
 
 
-def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1. The order must be total, which also keeps its ranges balanced.
+def _numbered(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `_position`, from 1 to `_total`. The order must be total, which keeps ranges balanced.
 
     The rows are sorted into ranges once. A row's position is its place in its range plus the
     sizes of the ranges before, and only those sizes meet in one task.
@@ -27,11 +27,15 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) ->
     shifts = (
         placed.groupBy("_range")
         .agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first_slot"))
-        .select("_range", (rows_before + 1 - F.col("_first_slot")).alias("_shift"))
+        .select(
+            "_range",
+            (rows_before + 1 - F.col("_first_slot")).alias("_shift"),
+            F.sum("_rows").over(Window.partitionBy()).alias("_total"),
+        )
     )
     # One row per shuffle partition, whatever the size of the data.
-    numbered = placed.join(F.broadcast(shifts), "_range")
-    return numbered.select(*frame.columns, (F.col("_slot") + F.col("_shift")).alias(name))
+    shifted = placed.join(F.broadcast(shifts), "_range")
+    return shifted.withColumn("_position", F.col("_slot") + F.col("_shift"))
 
 
 def _first_positions(numbered: DataFrame, key: str) -> DataFrame:
@@ -56,7 +60,7 @@ def with_ranks(
             rank = F.rank().over(Window.orderBy(order))
             rows = rows.withColumn("_first", F.when(F.isnotnull("_figure"), rank))
         else:
-            rows = _first_positions(with_position(rows, [order, key], "_position"), "_figure")
+            rows = _first_positions(_numbered(rows, [order, key]), "_figure")
         ranked = rows.select(*columns, F.col("_first").cast("int").alias(name))
     return ranked
 
@@ -72,17 +76,17 @@ def with_position_in_group(
     rows = checkpoint(frame)
     if rows.count() <= one_task_rows:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    numbered = _first_positions(with_position(rows, [group, *order], "_position"), group)
+    numbered = _first_positions(_numbered(rows, [group, *order]), group)
     position = (F.col("_position") - F.col("_first") + 1).cast("int")
     return numbered.select(*frame.columns, position.alias(name))
 
 
 def with_tile(frame: DataFrame, order: Sequence[Column | str], tiles: int, name: str) -> DataFrame:
     """SQL's NTILE: runs, numbered from 1, whose sizes differ by at most one, larger ones first."""
-    numbered = with_position(frame, order, "_position")
-    size, larger = divmod(numbered.count(), tiles)
     tile = F.lit(1)
     for finished in range(1, tiles):
-        rows_so_far = finished * size + min(finished, larger)
+        rows_so_far = F.expr(
+            f"{finished} * (_total DIV {tiles}) + least({finished}, _total % {tiles})"
+        )
         tile = tile + (F.col("_position") > rows_so_far).cast("int")
-    return numbered.select(*frame.columns, tile.alias(name))
+    return _numbered(frame, order).select(*frame.columns, tile.alias(name))

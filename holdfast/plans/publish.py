@@ -5,9 +5,10 @@ reads the published tables, and only the columns it needs.
 """
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import __version__
 from holdfast.operators import (
@@ -22,21 +23,42 @@ from holdfast.operators import (
     trends,
 )
 from holdfast.operators.frames import small_table
-from holdfast.plans.concurrency import for_each
+from holdfast.plans.concurrency import for_each, together
 from holdfast.plans.exports import Exports
-from holdfast.plans.reporting import log, log_rows
+from holdfast.plans.reporting import describe, log
 from holdfast.sources.scratch import checkpoint
 from holdfast.sources.warehouse import Warehouse
 
+Builders = Mapping[str, Callable[[], DataFrame]]
+
 FEATURES = "customer_features"
 ACTIVITY = "activity_enriched"
 RISK_SCORES = "risk_scores"
 PARTITIONS = {ACTIVITY: ["month_start"]}
+# The reports that people open directly are written in this order, then by their first column.
+READING_ORDER = {
+    "churn_by_plan": "tier_order",
+    "churn_by_channel": "-churn_pct",
+    "channel_value": "churn_rank",
+    "churn_reasons": "-customers",
+    "cohort_retention_matrix": "cohort",
+    "yearly_growth": "year",
+    "risk_summary": "avg_score",
+}
 KEPT, BUILT = "kept", "built"
 
 _LISTING_SCHEMA = "table_name string, action string, row_count bigint, column_count int"
 
 
+class Entry(NamedTuple):
+    """What a run did with one table, and the table's size as read back."""
+
+    table_name: str
+    action: str
+    row_count: int
+    column_count: int
+
+
 class AnalysisRun:
     """One run over a pair of exports.
 
@@ -50,6 +72,7 @@ class AnalysisRun:
         self.warehouse = warehouse
         self.resume = resume
         self._stamp = f"{__version__} {warehouse.file_format} {exports.fingerprint()}"
+        self._raw_rows: int | None = None
 
     def run(self) -> DataFrame:
         """Publish all tables, and list what was done with each and its size as read back."""
@@ -58,28 +81,29 @@ class AnalysisRun:
         listing += self._publish(self._summaries())
         return small_table(self.spark, listing, _LISTING_SCHEMA)
 
-    def publish_cleaned_tables(self) -> list[tuple]:
+    def publish_cleaned_tables(self) -> list[Entry]:
         """Audit, clean and verify the exports, and publish the two tables that the rest reads."""
-        cleans = not (self._is_kept(ACTIVITY) and self._is_kept(FEATURES))
-        if cleans:
-            log_rows("audit", quality.issue_log(*self.exports.raw_tables().values()))
-        listing = self._publish({ACTIVITY: self._enriched_activity})
-        listing += self._publish({FEATURES: self._customer_features})
-        if cleans:
-            self._verify_cleaning()
-        return listing
-
-    @cached_property
-    def _customers(self) -> DataFrame:
-        return checkpoint(self.exports.customers())
-
-    def _enriched_activity(self) -> DataFrame:
-        return features.enrich_activity(self._customers, self.exports.activity())
-
-    def _customer_features(self) -> DataFrame:
-        return features.customer_features(self._customers, self.warehouse.read(ACTIVITY))
-
-    def _reports(self) -> dict[str, Callable[[], DataFrame]]:
+        if self._is_kept(ACTIVITY) and self._is_kept(FEATURES):
+            return [self._list(name, KEPT) for name in (ACTIVITY, FEATURES)]
+        self._audit()
+        customers = checkpoint(self.exports.customers())
+        listing = self._publish(
+            {ACTIVITY: lambda: features.enrich_activity(customers, self.exports.activity())}
+        )
+        activity = self.warehouse.read(ACTIVITY)
+        builders = {FEATURES: lambda: features.customer_features(customers, activity)}
+        more, _ = together(
+            self.spark, lambda: self._publish(builders), lambda: _verify(customers, activity)
+        )
+        return listing + more
+
+    def _audit(self) -> None:
+        issues = quality.issue_log(*self.exports.raw_tables().values()).collect()
+        for issue in issues:
+            log.info("audit: %s", describe(issue.asDict()))
+        self._raw_rows = sum({issue.area: issue.rows_examined for issue in issues}.values())
+
+    def _reports(self) -> Builders:
         customers, activity = self.warehouse.read(FEATURES), self.warehouse.read(ACTIVITY)
         return {
             RISK_SCORES: lambda: risk.risk_scores(customers),
@@ -95,7 +119,7 @@ class AnalysisRun:
             "yearly_growth": lambda: trends.yearly_growth(customers),
         }
 
-    def _summaries(self) -> dict[str, Callable[[], DataFrame]]:
+    def _summaries(self) -> Builders:
         read = self.warehouse.read
         return {
             "risk_summary": lambda: risk.band_summary(read(RISK_SCORES)),
@@ -103,31 +127,37 @@ class AnalysisRun:
                 read(FEATURES),
                 read("monthly_trend"),
                 read("survival_table"),
-                self.exports.count_raw_rows(),
+                self._raw_rows or self.exports.count_raw_rows(),
             ),
         }
 
     def _is_kept(self, name: str) -> bool:
         return self.resume and self.warehouse.is_finished(name, self._stamp)
 
-    def _publish(self, builders: Mapping[str, Callable[[], DataFrame]]) -> list[tuple]:
-        def publish(name: str) -> tuple:
-            action = KEPT if self._is_kept(name) else BUILT
-            if action == BUILT:
-                self.warehouse.write(name, builders[name](), PARTITIONS.get(name, ()), self._stamp)
-            table = self.warehouse.read(name)
-            entry = (name, action, table.count(), len(table.columns))
-            log.info("%s: %s, %d rows, %d columns", *entry)
-            return entry
+    def _publish(self, builders: Builders) -> list[Entry]:
+        def publish(name: str) -> Entry:
+            if self._is_kept(name):
+                return self._list(name, KEPT)
+            table = builders[name]()
+            if name in READING_ORDER:
+                table = table.orderBy(F.expr(READING_ORDER[name]), table.columns[0])
+            self.warehouse.write(name, table, PARTITIONS.get(name, ()), self._stamp)
+            return self._list(name, BUILT)
 
         return list(for_each(self.spark, builders, publish).values())
 
-    def _verify_cleaning(self) -> None:
-        """Failed checks are warnings: they call for a fix at the source, not for stopping."""
-        checks = integrity.post_clean_checks(self._customers, self.warehouse.read(ACTIVITY))
-        for name, checked, violations, ok in checks.collect():
-            report = log.info if ok else log.warning
-            report("check %s: %d of %d at fault", name, violations, checked)
+    def _list(self, name: str, action: str) -> Entry:
+        table = self.warehouse.read(name)
+        entry = Entry(name, action, table.count(), len(table.columns))
+        log.info("%s: %s, %d rows, %d columns", *entry)
+        return entry
+
+
+def _verify(customers: DataFrame, activity: DataFrame) -> None:
+    """Failed checks are warnings: they call for a fix at the source, not for stopping."""
+    for name, checked, violations, ok in integrity.post_clean_checks(customers, activity).collect():
+        report = log.info if ok else log.warning
+        report("check %s: %d of %d at fault", name, violations, checked)
 
 
 def run_analysis(

@@ -14,7 +14,7 @@ from holdfast.sources.scratch import checkpoint
 def quality_issue_log(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve known kinds of defect, with the raw rows that each affects and its treatment."""
     exports = Exports(spark, folder)
-    return quality.issue_log(exports.raw_customers, exports.raw_activity)
+    return quality.issue_log(exports.raw_customers, exports.raw_activity).drop("rows_examined")
 
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import rows_per_file
 from holdfast.sources.schemas import text_schema
 
 # RFC 4180: quotes are doubled, backslashes are ordinary characters, values may span lines.
@@ -18,9 +19,6 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 
-# A file whose values may span lines is read by one task, so exports are cut into moderate files.
-ROWS_PER_FILE = 100_000
-
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder, taken from its first line alone."""
@@ -32,6 +30,9 @@ def read_text_table(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     return spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).csv(path)
 
 
-def write_text_table(frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write a new folder of CSV files, each with a header."""
-    frame.write.options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
+def write_text_table(frame: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files, each with a header.
+
+    A file whose values may span lines is read by one task, so the files are kept moderate.
+    """
+    frame.write.options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file(frame)).csv(path)

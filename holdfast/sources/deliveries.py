@@ -6,19 +6,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import rows_per_file
 from holdfast.sources.inputs import locate, read_input
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
-_SMALLEST_FILE_ROWS = 20_000
-
-
-def _rows_per_file(rows: DataFrame, batches: int) -> int:
-    """A file size that gives each batch a file per core, unless the files would be tiny."""
-    rows_per_batch = rows.count() / batches
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(rows_per_batch / max(1, min(cores, rows_per_batch // _SMALLEST_FILE_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -46,7 +39,7 @@ class Deliveries:
         rows, path = read_input(spark, folder, table), locate(spark, folder, table)
         if len(rows.inputFiles()) < max(batches, 2) or not path.endswith(".parquet"):
             path = f"{scratch_folder(spark, 'replay')}/{table}"
-            rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(path)
+            rows.write.option("maxRecordsPerFile", rows_per_file(rows, batches)).parquet(path)
         file_count = len(cls(spark, table, path)._files())
         return cls(spark, table, path, max(1, math.ceil(file_count / batches)))
 

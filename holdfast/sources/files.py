@@ -1,8 +1,11 @@
-"""Small notes and folder facts on whichever file system Spark is configured for."""
+"""Small notes, folder facts and file sizes, on whichever file system Spark is configured for."""
 
 import json
+import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+FEWEST_FILE_ROWS, MOST_FILE_ROWS = 20_000, 2_000_000
 
 
 def _locate(spark: SparkSession, path: str):
@@ -55,3 +58,11 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def rows_per_file(frame: DataFrame, batches: int = 1) -> int:
+    """A file size that gives every core a file in each batch, unless that is tiny or huge."""
+    rows_per_batch = frame.count() / batches
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, rows_per_batch // FEWEST_FILE_ROWS))
+    return min(math.ceil(rows_per_batch / files_per_batch), MOST_FILE_ROWS)

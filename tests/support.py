@@ -46,7 +46,7 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def expected_rows(name: str, folder: str) -> list[dict]:
     """What DuckDB gets from the statement of that name."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for table in ARROW_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         result = connection.sql(catalog.expected_sql(name))

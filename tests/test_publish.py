@@ -78,6 +78,14 @@ def test_a_run_publishes_the_thirteen_tables(published, first_run, expected):
         assert_same_rows(rows_of(published.read(name)), rows)
 
 
+def test_reports_are_written_in_reading_order(published):
+    rates = [row["churn_pct"] for row in rows_of(published.read("churn_by_channel"))]
+    assert rates == sorted(rates, reverse=True)
+    for name in ("monthly_trend", "survival_table", "cohort_retention_matrix"):
+        periods = [row[0] for row in published.read(name).collect()]
+        assert periods == sorted(periods)
+
+
 def test_a_second_run_replaces_the_tables_and_warns(
     spark, csv_folder, published, first_run, caplog
 ):

@@ -25,7 +25,7 @@ def test_csv_keeps_every_combination_of_troublesome_characters(spark, tmp_path):
     ]
     rows = [*zip(texts, reversed(texts)), (None, None), ("x" * 50_000, None)]
     frame = small_table(spark, rows, "first string, last string")
-    csv_text.write_text_table(frame, f"{tmp_path}/table", rows_per_file=100)
+    csv_text.write_text_table(frame.repartition(12), f"{tmp_path}/table")
     read_back = csv_text.read_text_table(spark, f"{tmp_path}/table", frame.columns)
     assert tuples(read_back) == tuples(frame)
 
