@@ -24,11 +24,15 @@ def join_large(
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure stored or checkpointed keys: within the limit they are broadcast, else merged."""
+def fits_broadcast(keys: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether stored or checkpointed keys are within the limit, by measuring them."""
     sizes = [
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _BYTES_PER_VALUE
         for name in keys.columns
     ]
-    size = keys.agg(F.sum(sum(sizes))).first()[0] or 0
-    return keys.hint("broadcast" if size <= limit else "merge")
+    return (keys.agg(F.sum(sum(sizes))).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The keys, marked to be broadcast if they fit and to be merged otherwise."""
+    return keys.hint("broadcast" if fits_broadcast(keys, limit) else "merge")

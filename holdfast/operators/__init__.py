@@ -2,6 +2,6 @@
 
 `customers` is a table with one row per customer, and `activity` one with one row per customer
 and month, both as `cleaning` returns them. `accounts` is `customers` with the columns that
-`features.with_behaviour` adds. After cleaning, a customer's rows are bounded by the calendar,
-so no window or join by customer meets a hot key.
+`features.with_tenure` or `features.with_behaviour` adds. After cleaning, a customer's rows are
+bounded by the calendar, so no window or join by customer meets a hot key.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_label, month_of
 from holdfast.functions.measures import max_where, percent, percent_change, total
 from holdfast.joins import join_large
-from holdfast.operators.features import latest_month, seat_estimate
+from holdfast.operators.features import seat_estimate
 from holdfast.operators.segments import PLAN_TIERS
 from holdfast.sources.scratch import checkpoint
 
@@ -67,12 +67,11 @@ def onboarding_check(
 
     Cohorts too young for the check are left out instead of being counted as lost.
     """
-    due = customers.withColumn("month_start", F.add_months(month_of("signup_date"), months)).where(
-        F.isnotnull("acquisition_channel") & (F.col("month_start") <= latest_month(activity))
-    )
+    due = customers.withColumn("month_start", F.add_months(month_of("signup_date"), months))
     present = activity.select("customer_id", "month_start", "mrr", F.lit(True).alias("_present"))
-    cells = checkpoint(
-        join_large(due, present, ["customer_id", "month_start"], "left")
+    # Unmatched monthly rows are carried to the aggregate, which so finds the latest month as well.
+    groups = checkpoint(
+        join_large(due, present, ["customer_id", "month_start"], "full")
         .groupBy("acquisition_channel", month_label("signup_date").alias("signup_cohort"))
         .agg(
             F.count("*").alias("customers"),
@@ -80,8 +79,15 @@ def onboarding_check(
             percent(F.count("_present"), F.count("*")).alias("retained_pct"),
             total("mrr_at_signup").alias("mrr_won"),
             total("mrr").alias("mrr_kept"),
+            F.max("month_start").alias("_check_month"),
+            max_where("month_start", F.col("_present")).alias("_last_active"),
         )
     )
+    cells = (
+        groups.where(F.col("_check_month") <= groups.agg(F.max("_last_active")).scalar())
+        .dropna(subset=["acquisition_channel", "signup_cohort"])
+        .drop("_check_month", "_last_active")
+    )
     cohorts = cells.groupBy("signup_cohort").agg(
         percent(F.sum("retained"), F.sum("customers")).alias("cohort_retained_pct")
     )

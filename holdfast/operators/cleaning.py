@@ -22,6 +22,7 @@ from holdfast.functions.numbers import (
     rescale_percent,
 )
 from holdfast.functions.text import blank_to_null, map_labels, strip_to_null
+from holdfast.joins import BROADCAST_LIMIT_BYTES, fits_broadcast, join_large
 from holdfast.operators.dedup import COPIES, keep_smallest_text
 from holdfast.operators.frames import named, side_by_side
 from holdfast.sources.schemas import ACTIVITY_COLUMNS, CUSTOMER_COLUMNS
@@ -186,6 +187,24 @@ def clean_activity(raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) ->
     return typed.select(*dict.fromkeys([*ACTIVITY_KEY, *columns]))
 
 
+def clean_activity_of(
+    raw: DataFrame,
+    accounts: DataFrame,
+    columns: Sequence[str] = ACTIVITY_COLUMNS,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """`clean_activity` for the ids of a stored or checkpointed table.
+
+    Few ids filter the export as it is read. Many are joined after cleaning, when no id is hot.
+    """
+    ids = accounts.select("customer_id").distinct()
+    if not fits_broadcast(ids, broadcast_limit):
+        return join_large(clean_activity(raw, columns), ids, "customer_id", "left_semi")
+    is_wanted = F.trim("customer_id") == F.col("wanted_id")
+    wanted_rows = raw.join(F.broadcast(ids.toDF("wanted_id")), is_wanted, "left_semi")
+    return clean_activity(wanted_rows, columns)
+
+
 def distinct_activity(raw: DataFrame) -> DataFrame:
     """Typed monthly rows without exact repeats; differing versions of a month all stay."""
     return type_activity(keyed_activity_rows(raw).distinct())

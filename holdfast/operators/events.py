@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_label, month_of, months_apart
 from holdfast.functions.measures import flag, total
-from holdfast.joins import broadcast_if_small
 from holdfast.operators import reconcile
 from holdfast.operators.features import SILENT_MONTHS
 from holdfast.operators.frames import as_rows, named
@@ -76,7 +75,7 @@ def monthly_activity(events: DataFrame) -> DataFrame:
 def lifecycles(events: DataFrame, silent_months: int = SILENT_MONTHS) -> DataFrame:
     """Each account's life as its logins tell it: silence through the latest months is churn."""
     logins = _attributable(events).where(is_type(LOGIN))
-    accounts = (
+    accounts = checkpoint(
         logins.select("event_id", "customer_id", "month_start", "user_id")
         .distinct()
         .groupBy("customer_id")
@@ -87,9 +86,9 @@ def lifecycles(events: DataFrame, silent_months: int = SILENT_MONTHS) -> DataFra
             F.count("*").alias("logins"),
             F.count_distinct("user_id").alias("users"),
         )
-        .withColumn("end_month", logins.agg(F.max("event_ts")).scalar())
     )
-    has_churned = months_apart("end_month", "last_month") >= silent_months
+    end_month = accounts.agg(F.max("last_month")).scalar()
+    has_churned = months_apart(end_month, "last_month") >= silent_months
     return accounts.select(
         "customer_id",
         "first_month",
@@ -135,17 +134,14 @@ def estimated_active_counts(events: DataFrame) -> DataFrame:
 
 
 def disagreements(from_events: DataFrame, from_export: DataFrame) -> DataFrame:
-    """Where two customer-month tables disagree, for the accounts that the log covers.
+    """Where two customer-month tables of the same accounts disagree.
 
     A month on one side only is reported once, as measure `row`.
     """
     keys = ["customer_id", "month_start"]
     figures = F.struct(*[F.col(name).cast("double").alias(name) for name in SHARED_MEASURES])
-    logged = checkpoint(from_events.select(*keys, figures.alias("logged")))
-    # Spark moves a broadcast filter down to the scan, so uncovered accounts are never cleaned.
-    covered = broadcast_if_small(logged.select("customer_id").distinct())
-    exported = from_export.join(covered, "customer_id", "left_semi")
-    both = logged.join(exported.select(*keys, figures.alias("exported")), keys, "full")
+    logged = from_events.select(*keys, figures.alias("logged"))
+    both = logged.join(from_export.select(*keys, figures.alias("exported")), keys, "full")
 
     in_log, in_export = F.isnotnull("logged"), F.isnotnull("exported")
     pairs = {"row": (in_log.cast("double"), in_export.cast("double"))}

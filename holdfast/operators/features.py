@@ -54,6 +54,10 @@ def recency(month: str = "month_start") -> Column:
     return F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc(month)))
 
 
+def _months_active() -> Column:
+    return F.count("*").cast("int").alias("tenure_months_calc")
+
+
 def summarise_activity(
     activity: DataFrame,
     months: int = FINAL_WINDOW_MONTHS,
@@ -65,7 +69,7 @@ def summarise_activity(
         activity.withColumn("_recency", recency())
         .groupBy("customer_id")
         .agg(
-            F.count("*").cast("int").alias("tenure_months_calc"),
+            _months_active(),
             F.max("month_start").alias("last_month"),
             F.avg("adoption_rate").alias("avg_adoption"),
             *named({signal: mean_where(column, in_window) for signal, column in signals.items()}),
@@ -73,21 +77,26 @@ def summarise_activity(
     )
 
 
+def with_tenure(customers: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add the churn flag, and replace the unreliable reported tenure by the months active."""
+    months = activity.groupBy("customer_id").agg(_months_active())
+    return _with_summary(customers, months)
+
+
+def _with_summary(customers: DataFrame, summary: DataFrame) -> DataFrame:
+    return join_large(customers, summary, "customer_id", "left").withColumns(
+        {"tenure_months": or_zero("tenure_months_calc"), "churn_flag": churn_flag()}
+    )
+
+
 def with_behaviour(
     customers: DataFrame, activity: DataFrame, months: int = FINAL_WINDOW_MONTHS
 ) -> DataFrame:
-    """Add the churn flag and what the monthly rows say about each customer.
-
-    Tenure is rebuilt as the number of active months, because the reported one is unreliable.
-    """
+    """`with_tenure`, and with mean adoption, its engagement band and the final-window signals."""
     adoption = F.round("avg_adoption", THRESHOLD_DECIMALS)
-    joined = join_large(customers, summarise_activity(activity, months), "customer_id", "left")
-    return joined.withColumns(
-        {
-            "tenure_months": or_zero("tenure_months_calc"),
-            "churn_flag": churn_flag(),
-            "engagement_band": band(adoption, ENGAGEMENT_EDGES, ENGAGEMENT_BANDS),
-        }
+    accounts = _with_summary(customers, summarise_activity(activity, months))
+    return accounts.withColumn(
+        "engagement_band", band(adoption, ENGAGEMENT_EDGES, ENGAGEMENT_BANDS)
     )
 
 

@@ -10,8 +10,8 @@ from holdfast.functions.measures import max_where, or_zero, percent, total
 from holdfast.operators import quality, trends
 from holdfast.operators.frames import as_rows, side_by_side
 
-# The columns of `accounts` that the figures are made from.
-ACCOUNT_COLUMNS = ("churn_flag", "mrr_at_signup", "nps_score", "tenure_months")
+# The columns of the customer master that the figures are made from.
+CUSTOMER_INPUTS = ("signup_date", "status", "churn_date", "mrr_at_signup", "nps_score")
 
 
 @dataclass(frozen=True)

@@ -92,14 +92,24 @@ def ridge_regression() -> Estimator:
     return LogisticRegression(labelCol=OUTCOME, regParam=RIDGE, tol=1e-5)
 
 
-def _customer_months(customers: DataFrame, rows: DataFrame, data_end: Column) -> DataFrame:
-    """The monthly rows of known customers with their outcome, which is open in the latest month."""
+def _customer_months(
+    customers: DataFrame, rows: DataFrame, terms: Mapping[str, Column | str]
+) -> DataFrame:
+    """Known customers' monthly rows with their terms and outcome, which is open in the last month.
+
+    The rows are checkpointed before unknown ids are dropped, as those may hold that month.
+    """
     cancels = (features.churn_flag() == 1) & (months_apart("churn_date", "month_start") == 1)
+    known = customers.select("customer_id", *CUSTOMER_INPUTS, F.lit(True).alias("is_known"))
+    stored = checkpoint(
+        join_large(rows, known, "customer_id", "left").select(
+            "customer_id", "month_start", "is_known", flag(cancels).alias(OUTCOME), *named(terms)
+        )
+    )
     return (
-        join_large(rows, customers.select("customer_id", *CUSTOMER_INPUTS), "customer_id")
-        .withColumn("data_end", data_end)
-        .withColumn("months_to_end", months_apart("data_end", "month_start"))
-        .withColumn(OUTCOME, F.when(F.col("months_to_end") > 0, flag(cancels)))
+        stored.where("is_known")
+        .withColumn("months_to_end", months_apart(features.latest_month(stored), "month_start"))
+        .withColumn(OUTCOME, F.when(F.col("months_to_end") > 0, F.col(OUTCOME)))
     )
 
 
@@ -111,8 +121,7 @@ def odds_ratios(customers: DataFrame, activity: DataFrame) -> DataFrame:
         "starter": flag(F.col("plan_tier") == ENTRY_PLAN),
     }
     rows = activity.select("customer_id", "month_start", *ACTIVITY_INPUTS)
-    months = _customer_months(customers, rows, features.latest_month(activity))
-    examples = checkpoint(months.select(OUTCOME, *named(terms))).dropna()
+    examples = _customer_months(customers, rows, terms).dropna(subset=[OUTCOME, *terms])
     model = LogisticModel.fit(examples, list(terms), maximum_likelihood())
     return small_table(
         customers.sparkSession,
@@ -168,15 +177,10 @@ def predict_churn(
 ) -> DataFrame:
     """Learn from the earlier months, and give every row of the latest ones its probability."""
     predictors = _predictors()
-    months = _customer_months(customers, _with_history(activity), features.latest_month(activity))
+    rows = _customer_months(customers, _with_history(activity), predictors)
     is_held_out = F.col("months_to_end") < held_out_months
-    rows = checkpoint(
-        months.select(
-            "customer_id", "month_start", OUTCOME, is_held_out.alias("held_out"), *named(predictors)
-        )
-    )
-    model = LogisticModel.fit(rows.where("NOT held_out"), list(predictors), ridge_regression())
-    return rows.where("held_out").select(
+    model = LogisticModel.fit(rows.where(~is_held_out), list(predictors), ridge_regression())
+    return rows.where(is_held_out).select(
         "customer_id", "month_start", OUTCOME, model.probability().alias("churn_probability")
     )
 

@@ -77,6 +77,12 @@ class Exports:
         """The monthly columns that behaviour features are made from."""
         return self.activity(*features.FINAL_SIGNALS.values())
 
+    def tenures(self, *columns: str) -> DataFrame:
+        """Status and the named customer columns, with churn flag and rebuilt tenure."""
+        return features.with_tenure(
+            self.customers("status", *columns), self.activity("month_start")
+        )
+
     def accounts(self, *columns: str) -> DataFrame:
         """Status and the named customer columns, with churn flag, tenure and behaviour."""
         return features.with_behaviour(self.customers("status", *columns), self.signals())
@@ -92,7 +98,7 @@ class Exports:
 
     def survival_table(self) -> DataFrame:
         """Customers at risk and cancellations by month of tenure."""
-        return survival.survival_table(self.accounts())
+        return survival.survival_table(self.tenures())
 
     def active_base(self, *attributes: str) -> DataFrame:
         """The active accounts with their risk signals and the named customer columns."""
@@ -104,13 +110,14 @@ class Exports:
 
     def kpi_summary(self) -> DataFrame:
         """The sixteen headline figures."""
-        behaviour = self.accounts("mrr_at_signup", "nps_score")
-        accounts, trend, raw_rows = together(
+        customers, activity, raw_rows = together(
             self.spark,
-            lambda: checkpoint(behaviour.select(*kpis.ACCOUNT_COLUMNS)),
-            lambda: checkpoint(self.monthly_trend()),
+            lambda: checkpoint(self.customers(*kpis.CUSTOMER_INPUTS)),
+            lambda: checkpoint(self.activity("mrr")),
             self.count_raw_rows,
         )
+        accounts = features.with_tenure(customers, activity)
+        trend = checkpoint(trends.monthly_trend(customers, activity))
         return kpis.summary(accounts, trend, survival.survival_table(accounts), raw_rows)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import events, features, risk
+from holdfast.operators import cleaning, events, features, risk
 from holdfast.plans.exports import Exports
 from holdfast.sources.inputs import read_input
 from holdfast.sources.schemas import EVENT_LOG
+from holdfast.sources.scratch import checkpoint
 from holdfast.sources.warehouse import Warehouse
 
 
@@ -32,8 +33,10 @@ def inactivity_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def recon_events_vs_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer-month figure on which the log and the monthly export disagree."""
-    logged = events.monthly_activity(read_input(spark, folder, EVENT_LOG))
-    return events.disagreements(logged, Exports(spark, folder).activity(*events.SHARED_MEASURES))
+    logged = checkpoint(events.monthly_activity(read_input(spark, folder, EVENT_LOG)))
+    raw = Exports(spark, folder).raw_activity
+    exported = cleaning.clean_activity_of(raw, logged, events.SHARED_MEASURES)
+    return events.disagreements(logged, exported)
 
 
 def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,10 +38,10 @@ def survival_window_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_timing(spark: SparkSession, folder: str) -> DataFrame:
     """The share of churned customers gone within three and six months, and their median tenure."""
-    return survival.churn_timing(Exports(spark, folder).accounts())
+    return survival.churn_timing(Exports(spark, folder).tenures())
 
 
 def km_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Survival corrected for censoring, overall and by plan, billing cycle and channel."""
-    accounts = Exports(spark, folder).accounts(*survival.CURVE_DIMENSIONS)
+    accounts = Exports(spark, folder).tenures(*survival.CURVE_DIMENSIONS)
     return survival.product_limit_curves(accounts)

@@ -114,6 +114,16 @@ def test_reading_fewer_columns_changes_no_value(spark, odd_folder, table, column
     assert_same_rows(rows_of(narrow), rows_of(read().select(*narrow.columns)))
 
 
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_some_accounts_are_cleaned_alike_with_and_without_a_broadcast(spark, odd_folder, limit):
+    exports, wanted = Exports(spark, odd_folder), ["A-1", "A-1", "A-2", "a-2", "A-3 ", "n/a", None]
+    accounts = small_table(spark, zip(wanted), "customer_id string")
+    found = cleaning.clean_activity_of(exports.raw_activity, accounts, broadcast_limit=limit)
+    expected = [row for row in rows_of(exports.activity()) if row["customer_id"] in wanted]
+    assert expected
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_row_order_and_repeats_change_nothing(spark, odd_folder):
     exports = Exports(spark, odd_folder)
     cleaners = (cleaning.clean_customers, cleaning.clean_activity)

@@ -11,7 +11,7 @@ from holdfast.queries import catalog
 from holdfast.sources.inputs import read_input
 
 QUERIES = catalog.all_queries()
-LAZY_QUERIES = [
+PLAN_SHAPES = [
     "business_rule_violations",
     "churn_by_channel",
     "churn_reasons",
@@ -21,9 +21,11 @@ LAZY_QUERIES = [
     "kpi_headline",
     "mrr_bridge",
     "net_revenue_retention",
+    "onboarding_check_by_channel",
     "order_cohort_retention",
     "quality_issue_log",
     "recon_survival",
+    "risk_backtest",
     "sql_headline_kpis",
 ]
 
@@ -39,11 +41,20 @@ def session(spark):
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(spark, capsys, monkeypatch):
+    """A frame's plan, after those of all that was checkpointed on the way to it."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def explain_and_checkpoint(frame):
+        frame.explain()
+        return checkpoint(frame)
+
     def explained(frame) -> str:
         frame.explain()
         return capsys.readouterr().out
 
+    monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
     return explained
 
 
@@ -64,7 +75,7 @@ def shuffled_rows(frame) -> int:
     return total
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
+@pytest.mark.parametrize("name", PLAN_SHAPES)
 def test_no_cross_joins_forced_broadcasts_or_python_workers(session, sample_folder, plan_of, name):
     plan = plan_of(QUERIES[name](session, sample_folder))
     assert "FileScan" in plan
@@ -105,6 +116,11 @@ def test_login_filters_reach_the_scan(session, sample_folder, plan_of):
     assert "EqualTo(event_type,login)" in plan
 
 
+def test_only_the_two_months_of_revenue_retention_are_shuffled(session, larger_folder):
+    rows = read_input(session, larger_folder, "customer_monthly_raw").count()
+    assert 0 < shuffled_rows(QUERIES["net_revenue_retention"](session, larger_folder)) < rows / 4
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(session, larger_folder):
     hot = {"customer_id": F.lit("A"), "month_start": F.lit("2024-01-01")}
     raw = read_input(session, larger_folder, "customer_monthly_raw").withColumns(hot)
