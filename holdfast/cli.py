@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.frames import round_numeric
-from holdfast.plans import publish, reconciliation, sql_layer
+from holdfast.plans import findings, publish, reconciliation, sql_layer
 from holdfast.plans.exports import Exports
 from holdfast.plans.refresh import MonthlyRefresh
 from holdfast.queries.catalog import all_queries
@@ -32,8 +32,8 @@ STREAM_JOBS = {
 }
 
 
-def _show(frame: DataFrame) -> None:
-    round_numeric(frame).show(SHOWN_ROWS, truncate=60)
+def _show(frame: DataFrame, rows: int = SHOWN_ROWS) -> None:
+    round_numeric(frame).show(rows, truncate=60)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,6 +41,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(publish.run_analysis(spark, args.input, args.output, args.resume, args.format))
 
 
+def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the business questions from the published tables, and write the answers there."""
+    warehouse = Warehouse(spark, args.input, args.format)
+    for question, answers in findings.publish_findings(warehouse).items():
+        print(question)
+        for answer in answers.values():
+            _show(answer, rows=10)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the SQL views, and write all SQL reports or show the result of one statement."""
     exports = Exports(spark, args.input)
@@ -109,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for the published tables")
     run.add_argument("--resume", action="store_true", help="keep the tables that are finished")
 
+    command("findings", _findings)
+
     sql = command("sql", _sql).add_mutually_exclusive_group(required=True)
     sql.add_argument("--output", help="folder for the reports")
     sql.add_argument("--statement", help="SQL over the views")
@@ -142,5 +153,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
         return args.handler(build_session(), args) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.error(str(error))

@@ -105,6 +105,11 @@ def apply_rules(frame: DataFrame, rules: Rules) -> DataFrame:
     return frame.withColumns({name: _ruled(rules[name], name) for name in present})
 
 
+def with_key(key: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """The key columns, then the others, each once."""
+    return list(dict.fromkeys([*key, *columns]))
+
+
 def _leading(columns: Sequence[str], needed: Sequence[str]) -> Sequence[str]:
     """The columns up to the last one that is needed."""
     return columns[: max(columns.index(name) for name in needed) + 1]
@@ -138,7 +143,7 @@ def type_customers(texts: DataFrame) -> DataFrame:
 def clean_customers(raw: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
     """The customer master, or its key and the named columns. Rows without an id are dropped."""
     typed = type_customers(choose_customer_rows(raw, columns))
-    return typed.select(*dict.fromkeys([*CUSTOMER_KEY, *columns]))
+    return typed.select(*with_key(CUSTOMER_KEY, columns))
 
 
 def customer_cleaning_report(raw: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -184,7 +189,7 @@ def type_activity(texts: DataFrame) -> DataFrame:
 def clean_activity(raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
     """The monthly fact table, or its key and the named columns."""
     typed = type_activity(choose_activity_rows(raw, columns))
-    return typed.select(*dict.fromkeys([*ACTIVITY_KEY, *columns]))
+    return typed.select(*with_key(ACTIVITY_KEY, columns))
 
 
 def clean_activity_of(

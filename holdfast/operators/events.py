@@ -17,8 +17,10 @@ from holdfast.sources.scratch import checkpoint
 
 LOGIN, CHARGE, TICKET, SURVEY = "login", "charge", "ticket", "survey"
 MONEY = "decimal(18,2)"
-# A sketch has 2 to this power buckets, which gives a standard error of 0.6%.
-SKETCH_BITS = 15
+# A sketch has 2 to this power buckets, which gives a standard error of 0.8%.
+SKETCH_BITS = 14
+# The sketches that all tasks make of one month are merged in this many groups first.
+MERGE_GROUPS = 256
 SHARED_MEASURES = ("mrr", "seats", "active_users", "support_tickets", "nps_score")
 
 
@@ -114,7 +116,8 @@ def estimated_active_counts(events: DataFrame) -> DataFrame:
     """
     sketches = (
         events.where(is_type(LOGIN) & F.isnotnull("event_ts"))
-        .groupBy(month_of("event_ts").alias("month"))
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(month_of("event_ts").alias("month"), "merge_group")
         .agg(
             distinct_sketch("customer_id").alias("active_accounts"),
             distinct_sketch("user_id").alias("active_users"),
@@ -128,7 +131,7 @@ def estimated_active_counts(events: DataFrame) -> DataFrame:
     }
     grains = as_rows({"grain": F.lit(grain), "period": period} for grain, period in periods.items())
     estimates = {
-        name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in sketches.columns[1:]
+        name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in sketches.columns[2:]
     }
     return sketches.select(grains, *estimates).groupBy("grain", "period").agg(*named(estimates))
 

@@ -3,7 +3,7 @@
 Spark's exact `percentile` gathers every distinct value in one task. Here a sketch proposes two
 pivots close around each wanted rank, a counting pass tells exactly between which pivots the rank
 lies, and this repeats until so few values are left that they can be sorted. A step shrinks the
-range about a thousandfold, all columns share the same passes, and no rows are shuffled.
+range several hundredfold, all columns share the same passes, and no rows are shuffled.
 """
 
 import math
@@ -19,8 +19,9 @@ from holdfast.functions.text import quoted
 Probability = float | Fraction
 Quantiles = dict[str, list[float | None]]
 
-# A sketch's rank is off by at most one in this many values.
-SKETCH_ACCURACY = 10_000
+# A sketch's rank is off by at most one in this many values. The sketches of all partitions are
+# merged in one task, so they should be no finer than needed.
+SKETCH_ACCURACY = 2_000
 # The most values of one range that are sorted in a single task.
 SORT_LIMIT = 100_000
 

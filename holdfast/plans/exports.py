@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import cleaning, cohorts, features, kpis, risk, survival, trends
+from holdfast.plans.clean_store import stored_tables
 from holdfast.plans.concurrency import for_each, together
 from holdfast.sources import inputs
 from holdfast.sources.csv_text import write_text_table
@@ -21,7 +22,9 @@ EXPORT_TABLES = (CUSTOMER_EXPORT, ACTIVITY_EXPORT)
 
 
 class Exports:
-    """Gives one-off reports their inputs straight from the raw files.
+    """Gives reports their inputs, cleaning the raw files on the way.
+
+    If the folder is one that the monthly refresh keeps, its stored tables are read instead.
 
     Where a method takes column names, it returns the key and those columns, and reads no more of
     the export than it needs for them. Without names it returns all columns.
@@ -61,17 +64,34 @@ class Exports:
         )
         return Exports(self.spark, folder)
 
+    @cached_property
+    def _stored(self) -> dict[str, DataFrame]:
+        tables = stored_tables(self.spark, self.folder)
+        if all(stored.table.exists() for stored in tables.values()):
+            return {name: stored.cleaned() for name, stored in tables.items()}
+        return {}
+
     def cleaned_once(self) -> "Exports":
-        """The same exports with both cleaned tables stored, for work that reads them repeatedly."""
-        return _CleanedExports(self)
+        """Store both cleaned tables in the scratch folder, for work that reads them repeatedly."""
+        if not self._stored:
+            write = Warehouse.temporary(self.spark).write
+            cleaned = {"customers": self.customers(), "activity": self.activity()}
+            self._stored = for_each(self.spark, cleaned, lambda name: write(name, cleaned[name]))
+        return self
 
     def customers(self, *columns: str) -> DataFrame:
         """The cleaned customer master."""
-        return cleaning.clean_customers(self.raw_customers, columns or CUSTOMER_COLUMNS)
+        wanted = cleaning.with_key(cleaning.CUSTOMER_KEY, columns or CUSTOMER_COLUMNS)
+        if self._stored:
+            return self._stored["customers"].select(*wanted)
+        return cleaning.clean_customers(self.raw_customers, wanted)
 
     def activity(self, *columns: str) -> DataFrame:
         """The cleaned monthly fact table."""
-        return cleaning.clean_activity(self.raw_activity, columns or ACTIVITY_COLUMNS)
+        wanted = cleaning.with_key(cleaning.ACTIVITY_KEY, columns or ACTIVITY_COLUMNS)
+        if self._stored:
+            return self._stored["activity"].select(*wanted)
+        return cleaning.clean_activity(self.raw_activity, wanted)
 
     def signals(self) -> DataFrame:
         """The monthly columns that behaviour features are made from."""
@@ -119,27 +139,3 @@ class Exports:
         accounts = features.with_tenure(customers, activity)
         trend = checkpoint(trends.monthly_trend(customers, activity))
         return kpis.summary(accounts, trend, survival.survival_table(accounts), raw_rows)
-
-
-class _CleanedExports(Exports):
-    """Serves the cleaned tables from Parquet in the shared scratch folder."""
-
-    def __init__(self, source: Exports):
-        super().__init__(source.spark, source.folder)
-        warehouse = Warehouse.temporary(self.spark)
-        self._customers, self._activity = together(
-            self.spark,
-            lambda: warehouse.write("customers", source.customers()),
-            lambda: warehouse.write("activity", source.activity()),
-        )
-
-    def cleaned_once(self) -> Exports:
-        return self
-
-    def customers(self, *columns: str) -> DataFrame:
-        wanted = dict.fromkeys([*cleaning.CUSTOMER_KEY, *(columns or CUSTOMER_COLUMNS)])
-        return self._customers.select(*wanted)
-
-    def activity(self, *columns: str) -> DataFrame:
-        wanted = dict.fromkeys([*cleaning.ACTIVITY_KEY, *(columns or ACTIVITY_COLUMNS)])
-        return self._activity.select(*wanted)

@@ -1,16 +1,13 @@
-"""Keeping the cleaned tables current from the update feeds, and scoring the base again."""
-
-from collections.abc import Callable
-from functools import partial
+"""The monthly refresh: apply both update feeds, and score the active base again."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import cleaning, features, risk, updates
+from holdfast.operators import features, risk
+from holdfast.plans.clean_store import stored_tables
 from holdfast.plans.concurrency import for_each
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import FEATURES, RISK_SCORES
 from holdfast.sources.inputs import fingerprint, read_input
-from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import ACTIVITY_FEED, CUSTOMER_FEED
 from holdfast.sources.warehouse import Warehouse
 
@@ -18,54 +15,13 @@ PREVIOUS_SCORES = "previous_risk_scores"
 FEEDS = {"customers": CUSTOMER_FEED, "activity": ACTIVITY_FEED}
 
 
-class UpdatedTable:
-    """A stored cleaned table, with the way to clean the feed that updates it."""
-
-    def __init__(self, table: KeyedTable, latest_updates: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self._latest_updates = latest_updates
-
-    @classmethod
-    def of_customers(cls, spark: SparkSession, path: str) -> "UpdatedTable":
-        """The customer master, in hash buckets."""
-        return cls(KeyedTable(spark, path, cleaning.CUSTOMER_KEY), updates.latest_customer_updates)
-
-    @classmethod
-    def of_activity(cls, spark: SparkSession, path: str) -> "UpdatedTable":
-        """The monthly fact table, partitioned so that months without updates stay untouched."""
-        table = KeyedTable(spark, path, cleaning.ACTIVITY_KEY, partition_by="month_start")
-        return cls(table, updates.latest_activity_updates)
-
-    def load_once(self, cleaned: DataFrame) -> None:
-        """Store the cleaned main export, unless that has been done."""
-        if not self.table.exists():
-            self.table.create(updates.as_first_version(cleaned))
-
-    def apply(self, feed: DataFrame) -> list[str]:
-        """Merge raw updates, which may repeat earlier ones; returns the partitions rewritten."""
-        columns = [name for name in self.table.columns() if name != "action"]
-        changes = self._latest_updates(feed).select(*columns)
-        return self.table.merge(changes, partial(updates.apply_updates, keys=self.table.keys))
-
-    def with_history(self) -> DataFrame:
-        """The current rows, each with its winning `update_id` and its `action`."""
-        return self.table.read().drop("exported_at")
-
-    def cleaned(self) -> DataFrame:
-        """The current rows, in the form of the cleaned main export."""
-        return self.table.read().drop(*updates.VERSION, "action")
-
-
 class MonthlyRefresh:
     """The stored cleaned tables of one folder, with the features and scores made from them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.warehouse = Warehouse(spark, folder)
-        self.tables = {
-            "customers": UpdatedTable.of_customers(spark, f"{folder}/customers_clean"),
-            "activity": UpdatedTable.of_activity(spark, f"{folder}/activity_clean"),
-        }
+        self.tables = stored_tables(spark, folder)
 
     def load_once(self, exports: Exports) -> None:
         """Store and score the main exports. Whatever an earlier call finished is left alone."""

@@ -107,7 +107,7 @@ def recommendation_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_signal_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """The signals' 5th and 95th percentiles from a sketch, within 0.01% of their true rank."""
+    """The signals' 5th and 95th percentiles from a sketch, within 0.05% of their true rank."""
     return risk.estimated_signal_bounds(Exports(spark, folder).active_base())
 
 

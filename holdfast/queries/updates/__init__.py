@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans.clean_store import UpdatedTable
 from holdfast.plans.exports import Exports
-from holdfast.plans.refresh import MonthlyRefresh, UpdatedTable
+from holdfast.plans.refresh import MonthlyRefresh
 from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.schemas import ACTIVITY_FEED, CUSTOMER_FEED
 from holdfast.sources.scratch import scratch_folder

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.measures import or_zero, total
 from holdfast.operators import updates
-from holdfast.plans.refresh import UpdatedTable
+from holdfast.plans.clean_store import UpdatedTable
 from holdfast.sources.schemas import ACTIVITY_FEED
 from holdfast.sources.scratch import checkpoint
 from holdfast.sources.warehouse import Warehouse

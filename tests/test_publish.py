@@ -86,6 +86,15 @@ def test_reports_are_written_in_reading_order(published):
         assert periods == sorted(periods)
 
 
+def test_findings_follow_from_the_published_tables(published, odd_folder, capsys):
+    assert cli.main(["findings", "--input", published.folder]) == 0
+    assert "Is the business growing?" in capsys.readouterr().out
+    written = {path.name for path in Path(published.folder).glob("[a-z]*")} - set(TABLES)
+    assert len(written) == 11
+    for name in written:
+        assert_same_rows(rows_of(published.read(name)), expected_rows(name, odd_folder))
+
+
 def test_a_second_run_replaces_the_tables_and_warns(
     spark, csv_folder, published, first_run, caplog
 ):

@@ -6,8 +6,10 @@ import pytest
 
 from holdfast import cli
 from holdfast.operators import cleaning
+from holdfast.plans.clean_store import UpdatedTable
 from holdfast.plans.exports import Exports
-from holdfast.plans.refresh import MonthlyRefresh, UpdatedTable
+from holdfast.plans.refresh import MonthlyRefresh
+from holdfast.queries import growth, revenue
 from tests.support import (
     assert_same_rows,
     data_files,
@@ -87,3 +89,15 @@ def test_a_refresh_stopped_while_scoring_ends_the_same_when_run_again(
     assert_same_rows(movements, expected_rows("monthly_risk_refresh", odd_folder))
     merged = rows_of(refresh.tables["activity"].with_history())
     assert_same_rows(merged, expected_rows("activity_upsert", odd_folder))
+
+
+def test_queries_read_the_stored_tables_of_a_refresh_folder(spark, odd_folder, tmp_path):
+    refresh = MonthlyRefresh(spark, str(tmp_path))
+    refresh.load_once(Exports(spark, odd_folder))
+    for query in (growth.monthly_trend, revenue.net_revenue_retention):
+        found = rows_of(query(spark, str(tmp_path)))
+        assert_same_rows(found, expected_rows(query.__name__, odd_folder))
+
+    january = update(1, 2, customer_id="A", month_start="2025-01-01", mrr="5")
+    refresh.tables["activity"].apply(input_frame(spark, "monthly_updates", [january]))
+    assert tuples(growth.monthly_trend(spark, str(tmp_path)))[-1][:3] == (month("2025-01"), 5.0, 1)
