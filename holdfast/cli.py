@@ -108,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         options.set_defaults(handler=handler)
         options.add_argument("--input", required=True, help="folder of the input tables")
+        # At WARN, Spark objects to every window over the few rows of a monthly aggregate.
+        options.add_argument("--spark-log-level", default="ERROR", help="for Spark's own messages")
         if formats:
             options.add_argument(
                 "--format", choices=FORMATS, default="parquet", help="of the output"
@@ -151,7 +153,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
-        return args.handler(build_session(), args) or 0
+        return args.handler(spark, args) or 0
     except (FileNotFoundError, FileExistsError) as error:
         parser.error(str(error))

@@ -114,7 +114,10 @@ def _customer_months(
 
 
 def odds_ratios(customers: DataFrame, activity: DataFrame) -> DataFrame:
-    """The unpenalised odds ratio of each warning signal, from the complete examples."""
+    """The unpenalised odds ratio of each warning signal, from the complete examples.
+
+    Where a term separates the outcomes there is no finite answer, and its ratio is merely extreme.
+    """
     terms = {
         **{name: name for name in (*ACTIVITY_INPUTS, "discount_pct")},
         "annual": flag(F.col("billing_cycle") == features.ANNUAL),

@@ -39,9 +39,13 @@ def _numbered(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _first_positions(numbered: DataFrame, key: str) -> DataFrame:
-    """Add `_first`, the smallest `_position` among the rows with the same non-null key."""
-    firsts = numbered.groupBy(key).agg(F.min("_position").alias("_first"))
-    return join_large(numbered, firsts, key, "left")
+    """Add `_first`, the smallest `_position` among the rows with the same non-null key.
+
+    Most rows may share one key, so they are joined by key and range.
+    """
+    first = F.min(F.min("_position")).over(Window.partitionBy(key))
+    firsts = numbered.groupBy(key, "_range").agg(first.alias("_first"))
+    return join_large(numbered, firsts, [key, "_range"], "left")
 
 
 def with_ranks(

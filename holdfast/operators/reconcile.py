@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.measures import comparable, is_true, max_where
+from holdfast.functions.measures import comparable, is_true, max_where, total
 from holdfast.operators.frames import as_rows, named, side_by_side
 
 # Wide enough for a count that went through display rounding, too narrow for one customer.
@@ -69,20 +69,12 @@ def compare_series(
 ) -> DataFrame:
     """Compare two monthly series by period, and in the added rows `total` and `months`."""
 
-    def with_totals(series: DataFrame) -> DataFrame:
-        rows = F.collect_list(
-            F.struct(F.col(period).alias("period"), F.col(measure).alias("value"))
-        )
-        totals = F.expr(
-            f"""array(
-                named_struct('period', 'total', 'value', coalesce(sum({measure}), 0D)),
-                named_struct('period', 'months', 'value', double(count(*)))
-            )"""
-        )
-        return series.agg(F.inline(F.concat(rows, totals)))
-
-    left = with_totals(published).withColumnRenamed("value", "published")
-    right = with_totals(recomputed).withColumnRenamed("value", "recomputed")
+    def with_totals(series: DataFrame, side: str) -> DataFrame:
+        figures = {"total": total(measure), "months": F.count("*").cast("double")}
+        totals = as_rows({"period": F.lit(name), side: figure} for name, figure in figures.items())
+        return series.agg(totals).union(series.select(period, measure))
+
+    left, right = with_totals(published, "published"), with_totals(recomputed, "recomputed")
     limit = F.when(F.col("period") == "months", COUNT_TOLERANCE).otherwise(float(tolerance))
     return with_outcome(left.join(right, "period", "full"), limit)
 

@@ -166,10 +166,9 @@ def check_clean_tables(features: DataFrame, activity: DataFrame) -> DataFrame:
 
 def _check_groups(exports: Exports, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     read, view = warehouse.read, exports.spark.table
+    features, activity = read(publish.FEATURES), read(publish.ACTIVITY)
     return {
-        "post_clean_checks": lambda: check_clean_tables(
-            read(publish.FEATURES), read(publish.ACTIVITY)
-        ),
+        "post_clean_checks": lambda: check_clean_tables(features, activity),
         "recon_mrr_series": lambda: check_mrr_series(read("monthly_trend"), exports.raw_activity),
         "recon_headline_kpis": lambda: check_headline_kpis(read("kpi_summary")),
         "recon_cohort_cells": lambda: check_cohort_cells(read("cohort_retention_matrix")),
@@ -191,8 +190,8 @@ def reconcile_layers(exports: Exports, warehouse: Warehouse) -> DataFrame:
     the first of each group are logged.
     """
     spark = exports.spark
-    sql_layer.publish_views(exports)
     groups = _check_groups(exports, warehouse)
+    sql_layer.publish_views(exports)
 
     def run_group(name: str) -> tuple[tuple, DataFrame]:
         checks = checkpoint(groups[name]())

@@ -38,9 +38,8 @@ def _account_rows(months: DataFrame) -> DataFrame:
 
 
 def _advance(accounts: DataFrame, arrivals: DataFrame) -> DataFrame:
-    known = accounts.select("customer_id", F.inline(HISTORY)).select(
-        "customer_id", "month", "texts.*"
-    )
+    history = accounts.select("customer_id", F.inline(HISTORY))
+    known = history.select("customer_id", "month", "texts.*")
     chosen = keep_smallest_text(arrivals.unionByName(known), ["customer_id", "month"])
     return _account_rows(chosen.drop(COPIES))
 

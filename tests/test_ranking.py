@@ -1,5 +1,7 @@
 """The range-partitioned numberings against plain windows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -44,3 +46,12 @@ def test_positions_start_again_in_each_group(rows, one_task_rows):
     numbered = ranking.with_position_in_group(rows, "team", order, "place", one_task_rows)
     place = F.row_number().over(Window.partitionBy("team").orderBy(*order))
     assert tuples(numbered) == tuples(rows.withColumn("place", place))
+
+
+def test_one_large_group_stays_spread_over_tasks(rows):
+    one_team = rows.withColumn("team", F.lit("all"))
+    numbered = ranking.with_position_in_group(one_team, "team", ["id"], "place", one_task_rows=0)
+    tasks = Counter(
+        row.task for row in numbered.withColumn("task", F.spark_partition_id()).collect()
+    )
+    assert max(tasks.values()) <= 250
