@@ -9,6 +9,7 @@ from holdfast.joins import broadcast_if_small
 from holdfast.operators import cleaning, events
 from holdfast.queries import catalog
 from holdfast.sources.inputs import read_input
+from tests.support import assert_same_rows, expected_rows, rows_of
 
 QUERIES = catalog.all_queries()
 PLAN_SHAPES = [
@@ -131,3 +132,13 @@ def test_a_busy_user_is_reduced_before_the_shuffle(session, larger_folder):
     hot = {"customer_id": F.lit("A"), "user_id": F.lit(1), "event_type": F.lit("login")}
     log = read_input(session, larger_folder, "account_events").withColumns(hot)
     assert 0 < shuffled_rows(events.monthly_activity(log)) < log.count() / 100
+
+
+def test_a_result_outlives_everything_that_executors_hold(spark, sample_folder):
+    bands = QUERIES["sql_revenue_at_risk"](spark.newSession(), sample_folder)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached)
+    assert_same_rows(rows_of(bands), expected_rows("sql_revenue_at_risk", sample_folder))
