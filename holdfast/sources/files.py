@@ -27,16 +27,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int | None:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """A document stored by `write_note`; empty if it is absent or its writing was cut short."""
     file_system, location = _locate(spark, path)
