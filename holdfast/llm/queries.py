@@ -6,7 +6,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import bpe, language, packing, quality, simhash, vector_search
+from holdfast.llm import (
+    bpe,
+    extraction,
+    language,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    spans,
+    vector_search,
+)
 from holdfast.sources.inputs import read_input
 from holdfast.sources.scratch import checkpoint
 
@@ -67,6 +78,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.search(vector_search.build_index(vectors), queries, NEIGHBOURS)
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The passwords, tokens and keys in every document, by place and not by content."""
+    return spans.report(secret_scan.scan(read_input(spark, folder, "documents")), secret_scan.RULES)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_input(spark, folder, "pages")
+    articles = extraction.extract(pages, extraction.host_paths(pages))
+    return articles.select("page_id", "url", "text", "n_chars")
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document, by place and not by content."""
+    docs = read_input(spark, folder, "documents")
+    return spans.report(pii.scan(docs, pii.fit_unlabelled(docs)), pii.rules.RULE_KINDS)
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of their decoded text."""
     docs = read_input(spark, folder, "documents")
