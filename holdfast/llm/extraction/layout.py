@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 from itertools import accumulate, groupby
 
-from holdfast.llm.extraction.markup import CONTAINERS, HEADINGS, Element, Markup
+from holdfast.llm.extraction.markup import CONTAINERS, Element, Markup
 
 # A path names this many containers, from the inside out, however deeply a page is nested.
 PATH_STEPS = 12
@@ -81,8 +81,8 @@ class Layout:
         dropped = [is_furniture(number, element) for number, element in enumerate(elements)]
         for number, element in enumerate(elements):
             around = elements[element.parent]
-            # The heading in an article's own header is the article's.
-            is_title = element.tag in HEADINGS and around.tag == "header" and self._in_article[number]
+            # The headline in an article's own header is the article's.
+            is_title = element.tag == "h1" and around.tag == "header" and self._in_article[number]
             dropped[number] |= dropped[around.parent if is_title else element.parent]
         return dropped
 

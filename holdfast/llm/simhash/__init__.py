@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from holdfast.functions.text import quoted
 from holdfast.joins import broadcast_if_small, join_large
 from holdfast.llm import runtime
 from holdfast.llm.components import connected_components
@@ -171,6 +172,6 @@ def keep_one_per_group(
     name = runtime.spare_name(docs, "key")
     firsts = groups.select(F.col("first").alias(name)).distinct()
     kept = join_large(docs.withColumn(name, key), firsts, name, "left_semi")
-    others = [kept[place] for place, column in enumerate(kept.columns) if column != "text"]
+    others = [quoted(column) for column in docs.columns if column != "text"]
     repeat = F.row_number().over(Window.partitionBy(name).orderBy(F.struct(*others).cast("string")))
     return kept.withColumn(name, repeat).where(F.col(name) == 1).drop(name)

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.runtime import spare_name
+
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, score: double, by_rule: boolean>>"
 _ARROW_SPAN = pa.struct(
     {
@@ -56,10 +58,11 @@ def masked(text: str, spans: Iterable[Span]) -> str:
 
 def replace_text(docs: DataFrame, changed: Column) -> DataFrame:
     """Take the changed text where it is not null, and keep any `n_chars` column true to it."""
-    replaced = docs.withColumn("text", F.coalesce(changed, "text"))
-    if "n_chars" not in docs.columns:
-        return replaced
-    return replaced.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    name = spare_name(docs, "changed")
+    columns = {"text": F.coalesce(name, "text")}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.coalesce(F.length(name).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumn(name, changed).withColumns(columns).drop(name)
 
 
 def as_text(spans: Column) -> Column:

@@ -46,7 +46,7 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix[:, :dimensions]
 
 
-def _approximate(members: pa.Table) -> pa.Table:
+def approximate(members: pa.Table) -> pa.Table:
     """One block of the index. Cell c of a dimension holds the values from mark c to before c + 1."""
     lists = members["vector"].combine_chunks()
     vectors = _matrix(lists, int(lists.value_lengths().to_numpy().max(initial=1)))
@@ -149,7 +149,7 @@ def build_index(vectors: DataFrame, block_values: int = BLOCK_VALUES) -> DataFra
     """
     runtime.prepare(vectors.sparkSession)
     members, _ = _in_blocks(vectors, block_values)
-    return members.drop("row").groupBy("block").applyInArrow(_approximate, _BLOCK)
+    return members.drop("row").groupBy("block").applyInArrow(approximate, _BLOCK)
 
 
 def search(
