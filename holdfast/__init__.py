@@ -1,3 +1,3 @@
 """Subscription retention and revenue analytics on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.frames import round_numeric
 from holdfast.plans import findings, publish, reconciliation, sql_layer
-from holdfast.plans.exports import Exports
+from holdfast.plans.exports import Exports, Stored
+from holdfast.plans.history_store import HistoryStore
+from holdfast.plans.quarantine_run import clean_with_quarantine
 from holdfast.plans.refresh import MonthlyRefresh
+from holdfast.plans.releases import Releases
+from holdfast.plans.report_pack import write_report_pack
 from holdfast.queries.catalog import all_queries
 from holdfast.session import build_session
 from holdfast.sources.deliveries import Deliveries
+from holdfast.sources.inputs import read_input
+from holdfast.sources.schemas import CUSTOMER_FEED
+from holdfast.sources.versions import DamagedTableError
 from holdfast.sources.warehouse import FORMATS, Warehouse
 from holdfast.streaming.daily_activity import DailyActivity
 from holdfast.streaming.final_window import FinalWindowSignals
@@ -36,9 +43,50 @@ def _show(frame: DataFrame, rows: int = SHOWN_ROWS) -> None:
     round_numeric(frame).show(rows, truncate=60)
 
 
+def _input_folder(args: argparse.Namespace) -> str:
+    return Stored(args.input) if args.stored else args.input
+
+
+def _exports(spark: SparkSession, args: argparse.Namespace) -> Exports:
+    return Exports(spark, _input_folder(args), args.single_line)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the exports and publish the thirteen analysis tables."""
-    _show(publish.run_analysis(spark, args.input, args.output, args.resume, args.format))
+    warehouse = Warehouse(spark, args.output, args.format)
+    _show(publish.AnalysisRun(_exports(spark, args), warehouse, args.resume).run())
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the cleaned tables, with every dropped row and lost value and its reason."""
+    losses = clean_with_quarantine(_exports(spark, args), Warehouse(spark, args.output))
+    _show(losses.groupBy("table_name", "reason").agg(F.sum("row_count").alias("rows")))
+
+
+def _pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the published tables as CSV reports in reading order."""
+    records = write_report_pack(Warehouse(spark, args.input), args.output)
+    _show(records.groupBy("report").agg(F.count("*").alias("records")))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply both update feeds and publish all tables as one release."""
+    releases = Releases(spark, args.output)
+    releases.start_once(_exports(spark, args))
+    _show(releases.close_month(args.feeds or args.input))
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the customer feed to the stored history of plans, billing cycles, statuses and seats."""
+    history = HistoryStore(spark, args.output)
+    history.load_once(_exports(spark, args))
+    history.apply(read_input(spark, args.feeds or args.input, CUSTOMER_FEED))
+    _show(history.publish().groupBy("plan_move").agg(F.count("*").alias("periods")))
+
+
+def _path(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folder that holds a published table's present data files."""
+    print(Warehouse(spark, args.input).path(args.table))
 
 
 def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,10 +100,9 @@ def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the SQL views, and write all SQL reports or show the result of one statement."""
-    exports = Exports(spark, args.input)
+    exports = _exports(spark, args)
     if args.statement:
-        sql_layer.publish_views(exports)
-        _show(spark.sql(args.statement))
+        _show(sql_layer.PublishedLayer(exports).sql(args.statement))
     else:
         _show(sql_layer.run(exports, Warehouse(spark, args.output, args.format)))
 
@@ -63,7 +110,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the published tables against the SQL layer; the exit status is 1 on any failure."""
     warehouse = Warehouse(spark, args.output, args.format)
-    verdicts = reconciliation.reconcile_layers(Exports(spark, args.input), warehouse)
+    verdicts = reconciliation.reconcile_layers(_exports(spark, args), warehouse)
     _show(verdicts)
     return 0 if verdicts.where("NOT passed").isEmpty() else 1
 
@@ -71,7 +118,7 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply both update feeds to the stored clean tables and score the active base again."""
     refresh = MonthlyRefresh(spark, args.output)
-    refresh.load_once(Exports(spark, args.input))
+    refresh.load_once(_exports(spark, args))
     movements = refresh.warehouse.write("risk_movements", refresh.run(args.feeds or args.input))
     _show(movements.groupBy("movement").agg(F.count("*").alias("accounts")))
 
@@ -79,7 +126,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job over folders that receive Parquet files."""
     kind = STREAM_JOBS[args.job]
-    published = [Exports(spark, args.input).activity("mrr")] if kind is MonthlyMrr else []
+    published = [_exports(spark, args).activity("mrr")] if kind is MonthlyMrr else []
     job = kind(spark, args.output, *published)
     streams = [Deliveries.under(spark, args.input, table).stream() for table in job.inputs]
     job.start(*streams, interval=args.every).awaitTermination()
@@ -88,7 +135,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show one query's result, and write all of it if an output folder is given."""
-    result = all_queries()[args.name](spark, args.input)
+    result = all_queries()[args.name](spark, _input_folder(args))
     if args.output:
         result = Warehouse(spark, args.output, args.format).write(args.name, result)
     _show(result)
@@ -106,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, handler: Callable, formats: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        options.set_defaults(handler=handler)
+        options.set_defaults(handler=handler, stored=False, single_line=False)
         options.add_argument("--input", required=True, help="folder of the input tables")
         # At WARN, Spark objects to every window over the few rows of a monthly aggregate.
         options.add_argument("--spark-log-level", default="ERROR", help="for Spark's own messages")
@@ -122,16 +169,26 @@ def _parser() -> argparse.ArgumentParser:
 
     command("findings", _findings)
 
-    sql = command("sql", _sql).add_mutually_exclusive_group(required=True)
-    sql.add_argument("--output", help="folder for the reports")
-    sql.add_argument("--statement", help="SQL over the views")
+    command("path", _path, formats=False).add_argument("table", help="name of a published table")
+
+    pack = command("pack", _pack, formats=False)
+    pack.add_argument("--output", required=True, help="folder for the reports")
+
+    quarantine = command("quarantine", _quarantine, formats=False)
+    quarantine.add_argument("--output", required=True, help="folder for the six tables")
+
+    sql = command("sql", _sql)
+    wanted = sql.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--output", help="folder for the reports")
+    wanted.add_argument("--statement", help="SQL over the views")
 
     reconcile = command("reconcile", _reconcile)
     reconcile.add_argument("--output", required=True, help="folder that `run` published to")
 
-    refresh = command("refresh", _refresh, formats=False)
-    refresh.add_argument("--output", required=True, help="folder of the stored tables")
-    refresh.add_argument("--feeds", help="folder of the two feeds, if not the input folder")
+    for name, handler in (("refresh", _refresh), ("release", _release), ("history", _history)):
+        update = command(name, handler, formats=False)
+        update.add_argument("--output", required=True, help="folder of the stored tables")
+        update.add_argument("--feeds", help="folder of the feeds, if not the input folder")
 
     stream = command("stream", _stream, formats=False)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -141,6 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see `list`")
     query.add_argument("--output", help="folder for the result")
+
+    for options in (run, quarantine, sql, reconcile):
+        promise = "no CSV value spans lines, so that large files can be split"
+        options.add_argument("--single-line", action="store_true", help=promise)
+    for options in (sql, query):
+        source = "read the cleaned tables that `refresh` or `release` keeps in the input folder"
+        options.add_argument("--stored", action="store_true", help=source)
     return parser
 
 
@@ -157,5 +221,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
         return args.handler(spark, args) or 0
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, DamagedTableError) as error:
         parser.error(str(error))

@@ -7,6 +7,7 @@ columns before it, and a caller that names the columns it needs spares reading t
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from holdfast.functions.numbers import (
 from holdfast.functions.text import blank_to_null, map_labels, strip_to_null
 from holdfast.joins import BROADCAST_LIMIT_BYTES, fits_broadcast, join_large
 from holdfast.operators.dedup import COPIES, keep_smallest_text
-from holdfast.operators.frames import named, side_by_side
 from holdfast.sources.schemas import ACTIVITY_COLUMNS, CUSTOMER_COLUMNS
 
 Rules = Mapping[str, Callable[[Column], Column]]
@@ -60,8 +60,7 @@ CUSTOMER_PARSERS: Rules = {
     "last_login_date": parse_timestamp,
     "seats_current": parse_int,
 }
-ACTIVITY_PARSERS: Rules = {
-    "month_start": parse_date,
+ACTIVITY_VALUES: Rules = {
     "month_number": parse_int,
     "year": parse_int,
     "tenure_month": parse_int,
@@ -73,6 +72,7 @@ ACTIVITY_PARSERS: Rules = {
     "nps_score": parse_number,
     "is_active": parse_int,
 }
+ACTIVITY_PARSERS: Rules = {"month_start": parse_date, **ACTIVITY_VALUES}
 
 
 def drop_helper_columns(frame: DataFrame, prefix: str = "_") -> DataFrame:
@@ -116,7 +116,8 @@ def _leading(columns: Sequence[str], needed: Sequence[str]) -> Sequence[str]:
 
 
 @cache
-def _impossible_values() -> Mapping[str, Column]:
+def impossible_values() -> Mapping[str, Column]:
+    """For columns of the parsed customer master, when their value cannot be true."""
     return {
         "mrr_at_signup": is_outside(F.col("mrr_at_signup"), low=0),
         "seats": is_outside(F.col("seats"), high=MAX_SEATS),
@@ -124,20 +125,28 @@ def _impossible_values() -> Mapping[str, Column]:
     }
 
 
-def choose_customer_rows(raw: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
-    """Each customer's row, still as text: the earliest signup wins, then the smallest texts."""
+def choose_customer_rows(
+    raw: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each customer's row, still as text: the earliest signup wins, then the smallest texts.
+
+    `carried` names further text columns, which come along and decide only between equal rows.
+    """
     key, *others = _leading(CUSTOMER_COLUMNS, ["signup_date", *columns])
     signup_day = _ruled(parse_date, "signup_date").cast("string").alias("_signup_day")
-    candidates = strip_texts(raw).where(F.isnotnull(key)).select(key, signup_day, *others)
+    candidates = strip_texts(raw).where(F.isnotnull(key)).select(key, signup_day, *others, *carried)
     return keep_smallest_text(candidates, CUSTOMER_KEY).drop("_signup_day")
 
 
+def _tidy_customers(parsed: DataFrame) -> DataFrame:
+    checks = {name: test for name, test in impossible_values().items() if name in parsed.columns}
+    possible = {name: null_where(F.col(name), test) for name, test in checks.items()}
+    return apply_rules(parsed.withColumns(possible), CUSTOMER_LABELS)
+
+
 def type_customers(texts: DataFrame) -> DataFrame:
     """Type stripped customer rows, tidy their labels and null the values that cannot be true."""
-    typed = apply_rules(texts, {**CUSTOMER_LABELS, **CUSTOMER_PARSERS})
-    checks = {name: test for name, test in _impossible_values().items() if name in typed.columns}
-    possible = {name: null_where(F.col(name), test) for name, test in checks.items()}
-    return drop_helper_columns(typed.withColumns(possible))
+    return drop_helper_columns(_tidy_customers(apply_rules(texts, CUSTOMER_PARSERS)))
 
 
 def clean_customers(raw: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
@@ -146,23 +155,6 @@ def clean_customers(raw: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -
     return typed.select(*with_key(CUSTOMER_KEY, columns))
 
 
-def customer_cleaning_report(raw: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row: rows in, rows out, and the values of the chosen rows that typing sets to null."""
-    parsed = chosen.withColumn("_filled", _count_filled(CUSTOMER_PARSERS))
-    parsed = apply_rules(parsed, CUSTOMER_PARSERS)
-    impossible = {f"impossible_{name}": test for name, test in _impossible_values().items()}
-    outcome = parsed.agg(
-        F.count("*").alias("rows_out"),
-        total(F.col("_filled") - _count_filled(CUSTOMER_PARSERS)).alias("unreadable_values"),
-        *named({name: F.count_if(test) for name, test in impossible.items()}),
-    )
-    return side_by_side(raw.agg(F.count("*").alias("rows_in")), outcome)
-
-
-def _count_filled(columns: Rules) -> Column:
-    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in columns))
-
-
 def _month_key(raw_text: Column) -> Column:
     # Filters are not pushed through a generator, so they cannot make Spark parse the date again.
     return F.explode(F.array(parse_month(F.trim(raw_text))))
@@ -174,16 +166,28 @@ def keyed_activity_rows(raw: DataFrame) -> DataFrame:
     return texts.where("customer_id IS NOT NULL AND month IS NOT NULL")
 
 
-def choose_activity_rows(raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
+def activity_keys(raw: DataFrame) -> DataFrame:
+    """The customer and `month_start` of every monthly row that has both, repeats included."""
+    keyed = keyed_activity_rows(raw.select(*ACTIVITY_KEY))
+    return keyed.select("customer_id", F.col("month").alias("month_start"))
+
+
+def choose_activity_rows(
+    raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS, carried: Sequence[str] = ()
+) -> DataFrame:
     """The row of each customer and `month`, still as text: the smallest texts win."""
-    deciding = _leading(ACTIVITY_COLUMNS, [*ACTIVITY_KEY, *columns])
-    return keep_smallest_text(keyed_activity_rows(raw.select(*deciding)), ["customer_id", "month"])
+    deciding = raw.select(*_leading(ACTIVITY_COLUMNS, [*ACTIVITY_KEY, *columns]), *carried)
+    return keep_smallest_text(keyed_activity_rows(deciding), ["customer_id", "month"])
+
+
+def _tidy_activity(parsed: DataFrame) -> DataFrame:
+    rescaled = apply_rules(parsed, {"adoption_rate": rescale_percent})
+    return rescaled.withColumn("month_start", F.col("month")).drop("month")
 
 
 def type_activity(texts: DataFrame) -> DataFrame:
     """Type keyed monthly rows and put adoption on the 0-1 scale."""
-    typed = apply_rules(apply_rules(texts, ACTIVITY_PARSERS), {"adoption_rate": rescale_percent})
-    return drop_helper_columns(typed.withColumn("month_start", F.col("month")).drop("month"))
+    return drop_helper_columns(_tidy_activity(apply_rules(texts, ACTIVITY_VALUES)))
 
 
 def clean_activity(raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
@@ -215,15 +219,43 @@ def distinct_activity(raw: DataFrame) -> DataFrame:
     return type_activity(keyed_activity_rows(raw).distinct())
 
 
-def activity_cleaning_report(raw: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row: rows in, rows dropped for a missing key, repeats removed and rows out."""
-    counts = side_by_side(
-        raw.agg(F.count("*").alias("rows_in")),
-        chosen.agg(total(COPIES).alias("keyed"), F.count("*").alias("rows_out")),
-    )
-    return counts.selectExpr(
-        "rows_in",
-        "rows_in - keyed AS missing_key",
-        "keyed - rows_out AS repeats_removed",
-        "rows_out",
+class Assessment(NamedTuple):
+    """A cleaned table's `columns` among helper columns, and aggregates that say what cleaning did."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+    measures: dict[str, Column]
+
+
+def _assess(
+    chosen: DataFrame, parsers: Rules, checks: Mapping[str, Column], rows_in: int
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The chosen rows parsed, and the measures over them."""
+    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in parsers))
+    parsed = apply_rules(chosen.withColumn("_filled", filled), parsers).withColumns(
+        {"_unreadable": F.col("_filled") - filled}
+        | {f"_impossible_{name}": test for name, test in checks.items()}
     )
+    impossible = {f"impossible_{name}": F.count_if(f"_impossible_{name}") for name in checks}
+    return parsed, {
+        "rows_in": F.lit(rows_in).cast("long"),
+        "missing_key": rows_in - total(COPIES),
+        "repeats_removed": total(COPIES) - F.count("*"),
+        "rows_out": F.count("*"),
+        "unreadable_values": total("_unreadable"),
+        "impossible_values": sum(impossible.values(), F.lit(0).cast("long")),
+        **impossible,
+    }
+
+
+def assess_customers(raw: DataFrame) -> Assessment:
+    """`clean_customers`, with the rows that it drops and the values that it sets to null."""
+    chosen = choose_customer_rows(raw)
+    parsed, measures = _assess(chosen, CUSTOMER_PARSERS, impossible_values(), raw.count())
+    return Assessment(_tidy_customers(parsed), CUSTOMER_COLUMNS, measures)
+
+
+def assess_activity(raw: DataFrame) -> Assessment:
+    """`clean_activity`, with the rows that it drops and the values that it sets to null."""
+    parsed, measures = _assess(choose_activity_rows(raw), ACTIVITY_VALUES, {}, raw.count())
+    return Assessment(_tidy_activity(parsed), ACTIVITY_COLUMNS, measures)

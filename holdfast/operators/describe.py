@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.display import NOT_AVAILABLE
-from holdfast.operators.frames import named, small_table
+from holdfast.functions.measures import THRESHOLD_DECIMALS, total
+from holdfast.operators.frames import as_rows, named, reindex, small_table
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.ranking import with_position_in_group
 from holdfast.sources.scratch import checkpoint
@@ -42,3 +43,39 @@ def category_counts(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("customers"))
     )
     return with_position_in_group(counts, "column_name", [F.desc("customers"), "label"], "position")
+
+
+def value_ranges(customers: DataFrame, activity: DataFrame) -> DataFrame:
+    """The extremes of the months, adoption, signup dates and tenures, and the rows that hold them.
+
+    A few rows far beyond all others point to a typing error. Each table is read once.
+    """
+
+    def extremes(table: DataFrame, date: str, number: str) -> DataFrame:
+        no_date, no_number = F.lit(None).cast("date"), F.lit(None).cast("double")
+        values = [
+            {"column_name": F.lit(date), "date": F.col(date), "number": no_number},
+            {"column_name": F.lit(number), "date": no_date, "number": F.col(number).cast("double")},
+        ]
+        level = F.coalesce(F.unix_date("date"), F.round("number", THRESHOLD_DECIMALS))
+        return (
+            table.select(as_rows(values))
+            .groupBy("column_name", "date", level.alias("level"))
+            .agg(F.count("*").alias("rows"), F.min("number").alias("low"), F.max("number").alias("high"))
+            .groupBy("column_name")
+            .agg(
+                total("rows", where=F.isnotnull("level")).alias("filled"),
+                total("rows", where=F.isnull("level")).alias("missing"),
+                F.min("date").alias("min_date"),
+                F.max("date").alias("max_date"),
+                F.min("low").alias("min_number"),
+                F.max("high").alias("max_number"),
+                F.min_by("rows", "level").alias("rows_at_min"),
+                F.max_by("rows", "level").alias("rows_at_max"),
+            )
+        )
+
+    of_activity, of_customers = ("month_start", "adoption_rate"), ("signup_date", "tenure_months")
+    found = extremes(activity, *of_activity).union(extremes(customers, *of_customers))
+    names = small_table(found.sparkSession, zip(of_activity + of_customers), "column_name string")
+    return reindex(found, names, zero=["filled", "missing", "rows_at_min", "rows_at_max"])

@@ -54,10 +54,6 @@ def recency(month: str = "month_start") -> Column:
     return F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc(month)))
 
 
-def _months_active() -> Column:
-    return F.count("*").cast("int").alias("tenure_months_calc")
-
-
 def summarise_activity(
     activity: DataFrame,
     months: int = FINAL_WINDOW_MONTHS,
@@ -69,7 +65,7 @@ def summarise_activity(
         activity.withColumn("_recency", recency())
         .groupBy("customer_id")
         .agg(
-            _months_active(),
+            F.count("*").cast("int").alias("tenure_months_calc"),
             F.max("month_start").alias("last_month"),
             F.avg("adoption_rate").alias("avg_adoption"),
             *named({signal: mean_where(column, in_window) for signal, column in signals.items()}),
@@ -78,12 +74,16 @@ def summarise_activity(
 
 
 def with_tenure(customers: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add the churn flag, and replace the unreliable reported tenure by the months active."""
-    months = activity.groupBy("customer_id").agg(_months_active())
-    return _with_summary(customers, months)
+    """Add the churn flag, and replace the unreliable reported tenure by the months active.
+
+    The activity may repeat a month. Each task sends one set per customer, which the calendar bounds.
+    """
+    months = F.size(F.collect_set("month_start")).alias("tenure_months_calc")
+    return with_summary(customers, activity.groupBy("customer_id").agg(months))
 
 
-def _with_summary(customers: DataFrame, summary: DataFrame) -> DataFrame:
+def with_summary(customers: DataFrame, summary: DataFrame) -> DataFrame:
+    """`with_tenure` from a table with one row per customer and its `tenure_months_calc`."""
     return join_large(customers, summary, "customer_id", "left").withColumns(
         {"tenure_months": or_zero("tenure_months_calc"), "churn_flag": churn_flag()}
     )
@@ -94,7 +94,7 @@ def with_behaviour(
 ) -> DataFrame:
     """`with_tenure`, and with mean adoption, its engagement band and the final-window signals."""
     adoption = F.round("avg_adoption", THRESHOLD_DECIMALS)
-    accounts = _with_summary(customers, summarise_activity(activity, months))
+    accounts = with_summary(customers, summarise_activity(activity, months))
     return accounts.withColumn(
         "engagement_band", band(adoption, ENGAGEMENT_EDGES, ENGAGEMENT_BANDS)
     )

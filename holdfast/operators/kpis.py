@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.display import NOT_AVAILABLE, format_figure, parse_figure
 from holdfast.functions.measures import max_where, or_zero, percent, total
-from holdfast.operators import quality, trends
+from holdfast.operators import features, quality, trends
 from holdfast.operators.frames import as_rows, side_by_side
 
 # The columns of the customer master that the figures are made from.
@@ -52,6 +52,24 @@ KPIS = (
 )
 
 
+def accounts_and_months(customers: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customers with their tenure, and the revenue by month, from stored `activity_totals`."""
+    tenures = totals.where(F.isnotnull("customer_id")).selectExpr(
+        "customer_id", "int(customer_months) AS tenure_months_calc"
+    )
+    months = totals.where(F.isnotnull("month_start")).selectExpr(
+        "month_start", "mrr", "customer_months AS active_customers"
+    )
+    return features.with_summary(customers, tenures), months
+
+
+def activity_totals(activity: DataFrame) -> DataFrame:
+    """All that the figures need of the fact table, in one pass: totals by customer and by month."""
+    return activity.groupingSets([["customer_id"], ["month_start"]], "customer_id", "month_start").agg(
+        total("mrr").alias("mrr"), F.count("*").alias("customer_months")
+    )
+
+
 def _customer_figures(accounts: DataFrame) -> DataFrame:
     churned = F.col("churn_flag") == 1
     return accounts.agg(

@@ -191,7 +191,7 @@ def predict_churn(
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row on the known outcomes: area under the ROC curve, and predicted against observed rate.
 
-    The area comes from a histogram of rounded probabilities, so the rows are never sorted.
+    The area is estimated from a histogram of rounded probabilities, so the rows are never sorted.
     """
     bins = (
         predictions.where(F.isnotnull(OUTCOME))
@@ -208,7 +208,7 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     return bins.withColumn("outranked", outranked).agg(
         (left + stayed).alias("examples"),
         left.alias("cancellations"),
-        F.try_divide(pairs_in_order, left.cast("double") * stayed).alias("roc_auc"),
+        F.try_divide(pairs_in_order, left.cast("double") * stayed).alias("estimated_roc_auc"),
         F.try_divide(F.sum("expected"), left + stayed).alias("mean_probability"),
         F.try_divide(left, left + stayed).alias("observed_rate"),
     )

@@ -3,14 +3,16 @@
 `purchases` has the columns `customer_id`, `day` and `amount`, as `standardise` returns them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_of, months_apart
 from holdfast.functions.measures import percent, total
 from holdfast.functions.numbers import finite_or_zero
+from holdfast.operators import trends
 from holdfast.operators.features import ACTIVE, CHURNED, SILENT_MONTHS, latest_month
 from holdfast.operators.frames import fill_periods
+from holdfast.sources.scratch import checkpoint
 
 
 def standardise(table: DataFrame, customer: str, day: str, amount: str) -> DataFrame:
@@ -27,19 +29,22 @@ def monthly_activity(purchases: DataFrame) -> DataFrame:
     first_month = F.min("month_start").over(Window.partitionBy("customer_id"))
     return (
         purchases.groupBy("customer_id", month_of("day").alias("month_start"))
-        .agg(F.sum("amount").alias("mrr"))
+        .agg(F.sum("amount").alias("mrr"), F.max("day").alias("last_day"))
         .withColumn("tenure_month", months_apart("month_start", first_month))
     )
 
 
-def implied_customers(activity: DataFrame, silent_months: int = SILENT_MONTHS) -> DataFrame:
-    """A customer table to go with it, in which silence through the latest months is churn."""
+def implied_customers(
+    activity: DataFrame, silent_months: int = SILENT_MONTHS, until: Column | None = None
+) -> DataFrame:
+    """A customer table to go with it, in which silence up to `until` or the latest month is churn."""
     spans = activity.groupBy("customer_id").agg(
         F.min("month_start").alias("signup_date"),
         F.min_by("mrr", "month_start").alias("mrr_at_signup"),
         F.max("month_start").alias("last_month"),
     )
-    has_churned = months_apart(latest_month(activity), "last_month") >= silent_months
+    until = latest_month(activity) if until is None else until
+    has_churned = months_apart(until, "last_month") >= silent_months
     return spans.select(
         "customer_id",
         "signup_date",
@@ -49,6 +54,19 @@ def implied_customers(activity: DataFrame, silent_months: int = SILENT_MONTHS) -
     )
 
 
+def monthly_trend(purchases: DataFrame) -> DataFrame:
+    """Spending, buyers, new and lapsed customers by month.
+
+    A month `is_complete` unless the purchases end before its last day. A month that is not has no
+    growth figure and does not count as a month of silence.
+    """
+    activity = checkpoint(monthly_activity(purchases).drop("tenure_month"))
+    last_complete = activity.agg(F.add_months(month_of(F.max("last_day") + 1), -1)).scalar()
+    trend = trends.monthly_trend(implied_customers(activity, until=last_complete), activity)
+    marked = trend.withColumn("is_complete", F.col("month_start") <= last_complete)
+    return marked.withColumn("mom_growth_pct", F.when(F.col("is_complete"), F.col("mom_growth_pct")))
+
+
 def yearly_cohorts(purchases: DataFrame) -> DataFrame:
     """Customer and revenue retention by year of first purchase.
 

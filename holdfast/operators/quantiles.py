@@ -67,6 +67,11 @@ def _values(column: str) -> Column:
     return F.expr(f"nanvl(CAST({quoted(column)} AS DOUBLE), NULL)")
 
 
+def count_values(column: str) -> Column:
+    """Aggregate: how many values of a column have a rank, being neither null nor NaN."""
+    return F.count(_values(column))
+
+
 def _aggregate(frame: DataFrame, aggregates: Sequence[Column]) -> list:
     """The results of several aggregates of one type, from a single pass."""
     return frame.agg(F.array(*aggregates)).first()[0] if aggregates else []
@@ -125,7 +130,7 @@ def exact_quantiles(
     knows each column's number of values saves a pass by giving `counts`.
     """
     if counts is None:
-        counts = dict(zip(columns, _aggregate(frame, [F.count(_values(name)) for name in columns])))
+        counts = dict(zip(columns, _aggregate(frame, [count_values(name) for name in columns])))
     shares = [Fraction(str(probability)) for probability in probabilities]
     positions = {
         name: [share * (counts[name] - 1) for share in shares] for name in columns if counts[name]
@@ -150,8 +155,11 @@ def sketched(column: str, probabilities: Sequence[Probability]) -> Column:
 
 
 def approximate_quantiles(
-    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[Probability]
+    frame: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[Probability],
+    counts: Mapping[str, int] | None = None,
 ) -> Quantiles:
-    """Like `exact_quantiles`, but estimated in a single pass."""
+    """Like `exact_quantiles`, but estimated in a single pass, which has no use for `counts`."""
     estimates = _aggregate(frame, [sketched(name, probabilities) for name in columns])
     return {name: found or [None] * len(probabilities) for name, found in zip(columns, estimates)}

@@ -100,3 +100,32 @@ def check_order(
 def tally(checks: DataFrame) -> DataFrame:
     """One row: how many checks there are, and how many failed."""
     return checks.agg(F.count("*").alias("checks"), F.count_if(~F.col("ok")).alias("failed"))
+
+
+def count_changes(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], tolerance: float
+) -> DataFrame:
+    """One row: the sizes of two versions of a table, and the keys added, removed and changed.
+
+    Doubles may differ by the tolerance; all else must be equal, and null equals only null.
+    """
+    values = {name: kind for name, kind in after.dtypes if name not in keys}
+    old, new = (
+        table.select(*keys, F.struct(*values).alias(side))
+        for side, table in (("old", before), ("new", after))
+    )
+
+    def is_same(name: str) -> Column:
+        one, other = F.col("old")[name], F.col("new")[name]
+        if values[name] != "double":
+            return one.eqNullSafe(other)
+        return one.eqNullSafe(other) | is_true(comparable(F.abs(one - other)) <= tolerance)
+
+    differs = F.array_contains(F.array(*map(is_same, values)), False)
+    return old.join(new, list(keys), "full").agg(
+        F.count("old").alias("rows_before"),
+        F.count("new").alias("rows_after"),
+        F.count_if(F.isnull("old")).alias("added"),
+        F.count_if(F.isnull("new")).alias("removed"),
+        F.count_if(F.isnotnull("old") & F.isnotnull("new") & differs).alias("changed"),
+    )

@@ -17,11 +17,13 @@ from holdfast.functions.measures import THRESHOLD_DECIMALS, comparable, percent,
 from holdfast.joins import join_large
 from holdfast.operators import features
 from holdfast.operators.frames import as_rows
-from holdfast.operators.quantiles import Probability, Quantiles, exact_quantiles, sketched
+from holdfast.operators.quantiles import Quantiles, count_values, exact_quantiles, sketched
 from holdfast.operators.ranking import with_tile
 from holdfast.sources.scratch import checkpoint
+from holdfast.sources.warehouse import store_measured
 
-QuantileMethod = Callable[[DataFrame, Sequence[str], Sequence[Probability]], Quantiles]
+# `exact_quantiles` or `approximate_quantiles`.
+QuantileMethod = Callable[..., Quantiles]
 
 # The signals and their weights. A negative weight means that a high value protects.
 WEIGHTS = {
@@ -71,9 +73,10 @@ class Scale:
         accounts: DataFrame,
         weights: Mapping[str, float] = WEIGHTS,
         quantiles: QuantileMethod = exact_quantiles,
+        counts: Mapping[str, int] | None = None,
     ) -> "Scale":
         """Measure the bounds on stored or checkpointed accounts."""
-        return cls(weights, quantiles(accounts, list(weights), CLIP_PROBABILITIES))
+        return cls(weights, quantiles(accounts, list(weights), CLIP_PROBABILITIES, counts))
 
     def scaled(self, signal: str) -> Column:
         """The signal on the 0-1 scale."""
@@ -95,24 +98,34 @@ def active_base(accounts: DataFrame, attributes: Sequence[str] = ()) -> DataFram
     return accounts.where("churn_flag = 0").select("customer_id", *attributes, *SIGNAL_COLUMNS)
 
 
+def _scored_and_counted(
+    base: DataFrame, weights: Mapping[str, float], quantiles: QuantileMethod
+) -> tuple[DataFrame, int]:
+    """The base is stored by column and counted on the way, so later passes read only signals."""
+    measures = {signal: count_values(signal) for signal in weights} | {"_rows": F.count("*")}
+    stored, counts = store_measured(base, measures)
+    score = Scale.fit(stored, weights, quantiles, counts).score()
+    return stored.withColumn("risk_score", score), counts["_rows"]
+
+
 def with_score(
     base: DataFrame,
     weights: Mapping[str, float] = WEIGHTS,
     quantiles: QuantileMethod = exact_quantiles,
 ) -> DataFrame:
     """Add `risk_score`, scaling the accounts among themselves. The result is cheap to reread."""
-    stored = checkpoint(base)
-    return stored.withColumn("risk_score", Scale.fit(stored, weights, quantiles).score())
+    return _scored_and_counted(base, weights, quantiles)[0]
 
 
 def with_quantile_bands(
     scored: DataFrame,
     labels: Sequence[str] = RISK_BANDS,
     quantiles: QuantileMethod = exact_quantiles,
+    counts: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add `risk_band`, cut at quantiles of the score, so that equal scores share a band."""
     cuts = [Fraction(step, len(labels)) for step in range(1, len(labels))]
-    edges = quantiles(scored, ["risk_score"], cuts)["risk_score"]
+    edges = quantiles(scored, ["risk_score"], cuts, counts)["risk_score"]
     return scored.withColumn("risk_band", band(F.col("risk_score"), edges, labels))
 
 
@@ -128,7 +141,8 @@ def score_and_band(
     quantiles: QuantileMethod = exact_quantiles,
 ) -> DataFrame:
     """Add `risk_score` and `risk_band`; `quantiles` chooses between exact and estimated."""
-    return with_quantile_bands(with_score(base, weights, quantiles), quantiles=quantiles)
+    scored, accounts = _scored_and_counted(base, weights, quantiles)
+    return with_quantile_bands(scored, quantiles=quantiles, counts={"risk_score": accounts})
 
 
 def risk_scores(accounts: DataFrame) -> DataFrame:

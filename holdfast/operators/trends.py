@@ -46,12 +46,17 @@ def with_growth(series: DataFrame) -> DataFrame:
 
 def monthly_trend(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Revenue, active, new and cancelled customers, and growth, for every month with activity."""
+    return trend_of_months(customers, revenue_by_month(activity))
+
+
+def trend_of_months(customers: DataFrame, months: DataFrame) -> DataFrame:
+    """`monthly_trend` from the result of `revenue_by_month`."""
     movements = (
         _signups_and_cancellations(customers)
         .groupBy(month_of("day").alias("month_start"))
         .agg(F.count_if("is_signup").alias("won"), F.count_if(~F.col("is_signup")).alias("lost"))
     )
-    series = revenue_by_month(activity).join(movements, "month_start", "left")
+    series = months.join(movements, "month_start", "left")
     return with_growth(
         series.select(
             "month_start",

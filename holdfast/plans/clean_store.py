@@ -6,7 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import cleaning, updates
+from holdfast.plans.concurrency import for_each
+from holdfast.sources import files
+from holdfast.sources.inputs import read_input
 from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.schemas import ACTIVITY_FEED, CUSTOMER_FEED
+
+FEEDS = {"customers": CUSTOMER_FEED, "activity": ACTIVITY_FEED}
 
 
 class UpdatedTable:
@@ -33,7 +39,7 @@ class UpdatedTable:
             self.table.create(updates.as_first_version(cleaned))
 
     def apply(self, feed: DataFrame) -> list[str]:
-        """Merge raw updates, which may repeat earlier ones; returns the partitions rewritten."""
+        """Merge raw updates, which may repeat earlier ones; returns the partitions touched."""
         columns = [name for name in self.table.columns() if name != "action"]
         changes = self._latest_updates(feed).select(*columns)
         return self.table.merge(changes, partial(updates.apply_updates, keys=self.table.keys))
@@ -47,9 +53,46 @@ class UpdatedTable:
         return self.table.read().drop(*updates.VERSION, "action")
 
 
-def stored_tables(spark: SparkSession, folder: str) -> dict[str, UpdatedTable]:
+class CleanStore:
     """The `customers` and `activity` tables of a folder, whether or not they exist yet."""
-    return {
-        "customers": UpdatedTable.of_customers(spark, f"{folder}/customers_clean"),
-        "activity": UpdatedTable.of_activity(spark, f"{folder}/activity_clean"),
-    }
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.tables = {
+            "customers": UpdatedTable.of_customers(spark, f"{folder}/customers_clean"),
+            "activity": UpdatedTable.of_activity(spark, f"{folder}/activity_clean"),
+        }
+        self._load_note = f"{folder}/_first_load.json"
+
+    def is_loaded(self) -> bool:
+        """Whether `load` has run to its end."""
+        return files.exists(self.spark, self._load_note)
+
+    def load(self, customers: DataFrame, activity: DataFrame, raw_rows: int) -> None:
+        """Store the cleaned main exports, with how many of their rows cleaning removed."""
+        cleaned = {"customers": customers, "activity": activity}
+        for_each(self.spark, cleaned, lambda name: self.tables[name].load_once(cleaned[name]))
+        files.write_note(self.spark, self._load_note, {"rows_removed": raw_rows - self.count_rows()})
+
+    def apply_feeds(self, folder: str) -> None:
+        """Merge both update feeds of an input folder."""
+        feeds = {name: read_input(self.spark, folder, feed) for name, feed in FEEDS.items()}
+        for_each(self.spark, feeds, lambda name: self.tables[name].apply(feeds[name]))
+
+    def cleaned(self) -> dict[str, DataFrame]:
+        """The current rows of both tables."""
+        return {name: table.cleaned() for name, table in self.tables.items()}
+
+    def count_rows(self) -> int:
+        """The current rows of both tables together."""
+        return sum(table.count() for table in self.cleaned().values())
+
+    def rows_removed(self) -> int:
+        """The rows that cleaning removed from the main exports."""
+        if not self.is_loaded():
+            raise FileNotFoundError(f"{self._load_note} is missing; run the refresh again")
+        return files.read_note(self.spark, self._load_note)["rows_removed"]
+
+    def fingerprint(self) -> str:
+        """A text that changes with every merge into either table."""
+        return " ".join(stored.table.fingerprint() for stored in self.tables.values())

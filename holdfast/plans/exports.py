@@ -1,12 +1,14 @@
 """The two raw exports of a folder, and the tables that follow from them directly."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import cleaning, cohorts, features, kpis, risk, survival, trends
-from holdfast.plans.clean_store import stored_tables
+from holdfast.plans.clean_store import CleanStore
 from holdfast.plans.concurrency import for_each, together
+from holdfast.plans.reporting import describe, log
 from holdfast.sources import inputs
 from holdfast.sources.csv_text import write_text_table
 from holdfast.sources.schemas import (
@@ -16,44 +18,73 @@ from holdfast.sources.schemas import (
     CUSTOMER_EXPORT,
 )
 from holdfast.sources.scratch import checkpoint
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import store, store_measured
 
 EXPORT_TABLES = (CUSTOMER_EXPORT, ACTIVITY_EXPORT)
+ASSESSMENTS = {CUSTOMER_EXPORT: cleaning.assess_customers, ACTIVITY_EXPORT: cleaning.assess_activity}
 
 
-class Exports:
-    """Gives reports their inputs, cleaning the raw files on the way.
+class Stored(str):
+    """The name of a folder that the monthly refresh keeps, to be given in place of an input folder.
+
+    Queries then read its cleaned tables, with all updates applied, and never a raw export.
+    """
 
-    If the folder is one that the monthly refresh keeps, its stored tables are read instead.
+
+class Exports:
+    """Gives reports their inputs, cleaning the raw files on the way unless the folder is `Stored`.
 
     Where a method takes column names, it returns the key and those columns, and reads no more of
-    the export than it needs for them. Without names it returns all columns.
+    the export than it needs for them. Without names it returns all columns. `single_line` promises
+    CSV files without line breaks in their values, which several tasks can then share.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, single_line: bool = False):
         self.spark = spark
         self.folder = folder
+        self._single_line = single_line
+        self._store = CleanStore(spark, folder) if isinstance(folder, Stored) else None
+        self._cleaned = self._store.cleaned() if self._store else {}
+
+    @property
+    def is_raw(self) -> bool:
+        """Whether the raw rows are at hand."""
+        return self._store is None
 
     @cached_property
     def raw_customers(self) -> DataFrame:
         """The customer export as text."""
-        return inputs.read_input(self.spark, self.folder, CUSTOMER_EXPORT)
+        return self._read(CUSTOMER_EXPORT)
 
     @cached_property
     def raw_activity(self) -> DataFrame:
         """The monthly export as text."""
-        return inputs.read_input(self.spark, self.folder, ACTIVITY_EXPORT)
+        return self._read(ACTIVITY_EXPORT)
+
+    def _read(self, table: str) -> DataFrame:
+        if not self.is_raw:
+            raise FileNotFoundError(f"{table} is needed, but stored tables have no raw rows")
+        raw = inputs.read_input(self.spark, self.folder, table, self._single_line)
+        # Only a pass over all columns shows whether every line is a whole record.
+        return self._parsed(table, raw) if self._single_line else raw
+
+    def _parsed(self, table: str, raw: DataFrame) -> DataFrame:
+        return store(raw) if inputs.locate(self.spark, self.folder, table).endswith(".csv") else raw
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """Both exports by name."""
         return {CUSTOMER_EXPORT: self.raw_customers, ACTIVITY_EXPORT: self.raw_activity}
 
     def count_raw_rows(self) -> int:
-        """The rows of both exports together."""
+        """The rows of both tables before cleaning."""
+        if self._store:
+            return self._store.count_rows() + self._store.rows_removed()
         return self.raw_customers.select().union(self.raw_activity.select()).count()
 
     def fingerprint(self) -> str:
-        """Identifies the present files of both exports, and fails if either is missing."""
+        """Identifies the present content of both tables, and fails if either is missing."""
+        if self._store:
+            return self._store.fingerprint()
         return inputs.fingerprint(self.spark, self.folder, EXPORT_TABLES)
 
     def copy_as_csv(self, folder: str) -> "Exports":
@@ -64,33 +95,41 @@ class Exports:
         )
         return Exports(self.spark, folder)
 
-    @cached_property
-    def _stored(self) -> dict[str, DataFrame]:
-        tables = stored_tables(self.spark, self.folder)
-        if all(stored.table.exists() for stored in tables.values()):
-            return {name: stored.cleaned() for name, stored in tables.items()}
-        return {}
-
-    def cleaned_once(self) -> "Exports":
-        """Store both cleaned tables in the scratch folder, for work that reads them repeatedly."""
-        if not self._stored:
-            write = Warehouse.temporary(self.spark).write
-            cleaned = {"customers": self.customers(), "activity": self.activity()}
-            self._stored = for_each(self.spark, cleaned, lambda name: write(name, cleaned[name]))
+    def parsed_once(self) -> "Exports":
+        """Store CSV exports as all-text Parquet, for work that reads the raw rows repeatedly."""
+        if self.is_raw and not self._single_line:
+            raw = self.raw_tables()
+            parsed = for_each(self.spark, raw, lambda name: self._parsed(name, raw[name]))
+            self.raw_customers, self.raw_activity = parsed.values()
+        return self
+
+    def cleaned_once(self, customers: Sequence[str] = (), activity: Sequence[str] = ()) -> "Exports":
+        """Store both cleaned tables, or their named columns, for work that reads them repeatedly."""
+        if not self._cleaned:
+            cleaned = {"customers": self.customers(*customers), "activity": self.activity(*activity)}
+            self._cleaned = for_each(self.spark, cleaned, lambda name: store(cleaned[name]))
         return self
 
+    def clean_and_report(self, table: str) -> DataFrame:
+        """Clean one export into a stored table, and log what that pass dropped and set to null."""
+        raw = self.raw_customers if table == CUSTOMER_EXPORT else self.raw_activity
+        rows, columns, measures = ASSESSMENTS[table](raw)
+        cleaned, counts = store_measured(rows, measures, columns)
+        log.info("%s cleaned: %s", table, describe(counts))
+        return cleaned
+
     def customers(self, *columns: str) -> DataFrame:
         """The cleaned customer master."""
         wanted = cleaning.with_key(cleaning.CUSTOMER_KEY, columns or CUSTOMER_COLUMNS)
-        if self._stored:
-            return self._stored["customers"].select(*wanted)
+        if self._cleaned:
+            return self._cleaned["customers"].select(*wanted)
         return cleaning.clean_customers(self.raw_customers, wanted)
 
     def activity(self, *columns: str) -> DataFrame:
         """The cleaned monthly fact table."""
         wanted = cleaning.with_key(cleaning.ACTIVITY_KEY, columns or ACTIVITY_COLUMNS)
-        if self._stored:
-            return self._stored["activity"].select(*wanted)
+        if self._cleaned:
+            return self._cleaned["activity"].select(*wanted)
         return cleaning.clean_activity(self.raw_activity, wanted)
 
     def signals(self) -> DataFrame:
@@ -99,14 +138,18 @@ class Exports:
 
     def tenures(self, *columns: str) -> DataFrame:
         """Status and the named customer columns, with churn flag and rebuilt tenure."""
-        return features.with_tenure(
-            self.customers("status", *columns), self.activity("month_start")
-        )
+        months = self._cleaned.get("activity") or cleaning.activity_keys(self.raw_activity)
+        return features.with_tenure(self.customers("status", *columns), months)
 
     def accounts(self, *columns: str) -> DataFrame:
         """Status and the named customer columns, with churn flag, tenure and behaviour."""
         return features.with_behaviour(self.customers("status", *columns), self.signals())
 
+    def enriched_activity(self, *columns: str) -> DataFrame:
+        """The monthly fact table with each customer's segments."""
+        customers = self.customers("signup_date", "status", *features.SEGMENT_ATTRIBUTES)
+        return features.enrich_activity(customers, self.activity(*columns))
+
     def monthly_trend(self) -> DataFrame:
         """Revenue and customers by month."""
         customers = self.customers("signup_date", "status", "churn_date")
@@ -130,12 +173,12 @@ class Exports:
 
     def kpi_summary(self) -> DataFrame:
         """The sixteen headline figures."""
-        customers, activity, raw_rows = together(
+        customers, totals, raw_rows = together(
             self.spark,
             lambda: checkpoint(self.customers(*kpis.CUSTOMER_INPUTS)),
-            lambda: checkpoint(self.activity("mrr")),
+            lambda: checkpoint(kpis.activity_totals(self.activity("mrr"))),
             self.count_raw_rows,
         )
-        accounts = features.with_tenure(customers, activity)
-        trend = checkpoint(trends.monthly_trend(customers, activity))
+        accounts, months = kpis.accounts_and_months(customers, totals)
+        trend = checkpoint(trends.trend_of_months(customers, months))
         return kpis.summary(accounts, trend, survival.survival_table(accounts), raw_rows)

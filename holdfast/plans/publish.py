@@ -1,7 +1,7 @@
 """The whole analysis: from the two raw exports to the thirteen published tables.
 
-The monthly export is cleaned once, on its way into `activity_enriched`. Everything after that
-reads the published tables, and only the columns it needs.
+CSV exports are parsed once. The monthly export is cleaned once, on its way into
+`activity_enriched`. Everything after that reads the published tables, and only the columns it needs.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast import __version__
 from holdfast.operators import (
     cohorts,
+    describe,
     features,
     integrity,
     kpis,
@@ -25,8 +26,8 @@ from holdfast.operators import (
 from holdfast.operators.frames import small_table
 from holdfast.plans.concurrency import for_each, together
 from holdfast.plans.exports import Exports
-from holdfast.plans.reporting import describe, log
-from holdfast.sources.scratch import checkpoint
+from holdfast.plans.reporting import log, log_rows
+from holdfast.sources.schemas import ACTIVITY_EXPORT, CUSTOMER_EXPORT
 from holdfast.sources.warehouse import Warehouse
 
 Builders = Mapping[str, Callable[[], DataFrame]]
@@ -42,6 +43,8 @@ READING_ORDER = {
     "channel_value": "churn_rank",
     "churn_reasons": "-customers",
     "cohort_retention_matrix": "cohort",
+    "monthly_trend": "month_start",
+    "survival_table": "tenure_month",
     "yearly_growth": "year",
     "risk_summary": "avg_score",
 }
@@ -60,7 +63,7 @@ class Entry(NamedTuple):
 
 
 class AnalysisRun:
-    """One run over a pair of exports.
+    """One run over a pair of exports, or over the stored tables that were cleaned from them.
 
     With `resume`, tables that an earlier run finished from the same input files are kept. A table
     that is partly written, damaged, or of another input, format or release is built again.
@@ -72,12 +75,12 @@ class AnalysisRun:
         self.warehouse = warehouse
         self.resume = resume
         self._stamp = f"{__version__} {warehouse.file_format} {exports.fingerprint()}"
-        self._raw_rows: int | None = None
 
     def run(self) -> DataFrame:
         """Publish all tables, and list what was done with each and its size as read back."""
         listing = self.publish_cleaned_tables()
-        listing += self._publish(self._reports())
+        reports, _ = together(self.spark, lambda: self._publish(self._reports()), self._log_ranges)
+        listing += reports
         listing += self._publish(self._summaries())
         return small_table(self.spark, listing, _LISTING_SCHEMA)
 
@@ -85,11 +88,13 @@ class AnalysisRun:
         """Audit, clean and verify the exports, and publish the two tables that the rest reads."""
         if self._is_kept(ACTIVITY) and self._is_kept(FEATURES):
             return [self._list(name, KEPT) for name in (ACTIVITY, FEATURES)]
-        self._audit()
-        customers = checkpoint(self.exports.customers())
+        customers = self._audit_and_clean() if self.exports.is_raw else self.exports.customers()
         listing = self._publish(
             {ACTIVITY: lambda: features.enrich_activity(customers, self.exports.activity())}
         )
+        if self.exports.is_raw:
+            rows = self.exports.raw_activity.count(), listing[0].row_count
+            log.info("%s cleaned: rows_in=%d, rows_out=%d", ACTIVITY_EXPORT, *rows)
         activity = self.warehouse.read(ACTIVITY)
         builders = {FEATURES: lambda: features.customer_features(customers, activity)}
         more, _ = together(
@@ -97,11 +102,18 @@ class AnalysisRun:
         )
         return listing + more
 
-    def _audit(self) -> None:
-        issues = quality.issue_log(*self.exports.raw_tables().values()).collect()
-        for issue in issues:
-            log.info("audit: %s", describe(issue.asDict()))
-        self._raw_rows = sum({issue.area: issue.rows_examined for issue in issues}.values())
+    def _audit_and_clean(self) -> DataFrame:
+        log_rows("audit", quality.issue_log(*self.exports.parsed_once().raw_tables().values()))
+        return self.exports.clean_and_report(CUSTOMER_EXPORT)
+
+    def _log_ranges(self) -> None:
+        """One mistyped future month moves every figure of the latest month, and shows here."""
+        ranges = describe.value_ranges(self.warehouse.read(FEATURES), self.warehouse.read(ACTIVITY))
+        ends = [f"coalesce(string({end}_date), string({end}_number))" for end in ("min", "max")]
+        shown = ranges.selectExpr("column_name", *ends, "rows_at_min", "rows_at_max", "missing")
+        for name, *figures in shown.collect():
+            title = "reporting period" if name == "month_start" else f"range of {name}"
+            log.info("%s: %s to %s, with %d and %d rows there and %d missing", title, *figures)
 
     def _reports(self) -> Builders:
         customers, activity = self.warehouse.read(FEATURES), self.warehouse.read(ACTIVITY)
@@ -127,7 +139,7 @@ class AnalysisRun:
                 read(FEATURES),
                 read("monthly_trend"),
                 read("survival_table"),
-                self._raw_rows or self.exports.count_raw_rows(),
+                self.exports.count_raw_rows(),
             ),
         }
 

@@ -1,7 +1,6 @@
 """The published tables against the SQL layer, measure by measure.
 
-Each check takes the published side as arguments, and the other side from the views that
-`sql_layer` has published in the same session.
+Each check takes the published side as a table, and the other side from a `Layer` of views.
 """
 
 import logging
@@ -20,11 +19,13 @@ from holdfast.plans import publish, sql_layer
 from holdfast.plans.concurrency import for_each
 from holdfast.plans.exports import Exports
 from holdfast.plans.reporting import log, log_rows
+from holdfast.plans.sql_layer import Layer
 from holdfast.sources.scratch import checkpoint
 from holdfast.sources.warehouse import Warehouse
 
 OVERALL = "overall"
 FAILURES = "reconciliation_failures"
+PREVIEW_ROWS = 20
 
 # By how much the two sides may differ, in each measure's own unit.
 MONEY_TOLERANCE = 1.0
@@ -47,20 +48,19 @@ COHORT_CELL_TOLERANCE = 0.6
 SCORE_TOLERANCE = 0.01
 
 
-def check_headline_kpis(kpi_table: DataFrame) -> DataFrame:
+def check_headline_kpis(kpi_table: DataFrame, layer: Layer) -> DataFrame:
     """The figures as displayed against fresh ones; monthly cancellations must add up as well."""
-    spark = kpi_table.sparkSession
     shown = {name: max_where("number", F.col("kpi") == name) for name in KPI_TOLERANCES}
     shown["monthly_churn_total"] = shown["churned_customers"]
     fresh = side_by_side(
-        sql_layer.report(spark, "headline_kpis").select(*KPI_TOLERANCES),
-        sql_layer.report(spark, "monthly_trend").agg(
+        layer.report("headline_kpis").select(*KPI_TOLERANCES),
+        layer.report("monthly_trend").agg(
             total("churned_this_month").alias("monthly_churn_total")
         ),
     )
     tolerances = {**KPI_TOLERANCES, "monthly_churn_total": COUNT_TOLERANCE}
     displayed = kpis.numbers_from_display(kpi_table).agg(*named(shown))
-    nrr = spark.table(sql_layer.NRR_VIEW).agg(
+    nrr = layer.view(sql_layer.NRR_VIEW).agg(
         F.lit("nrr_pct").alias("measure"),
         F.round(F.max("nrr_pct"), 1).alias("published"),
         F.max("nrr_pct").alias("recomputed"),
@@ -69,19 +69,19 @@ def check_headline_kpis(kpi_table: DataFrame) -> DataFrame:
     return figures.unionByName(reconcile.with_outcome(nrr, NRR_TOLERANCE))
 
 
-def check_survival(survival_table: DataFrame) -> DataFrame:
+def check_survival(survival_table: DataFrame, layer: Layer) -> DataFrame:
     """Tenure counted as active months against tenure taken from the highest month reached."""
     published = survival_table.withColumnsRenamed(
         {"at_risk_subscribed": "at_risk", "cancelled_this_month": "cancellations"}
     )
-    curve = sql_layer.report(survival_table.sparkSession, "survival_curve")
+    curve = layer.report("survival_curve")
     tolerances = dict.fromkeys(["at_risk", "cancellations"], COUNT_TOLERANCE)
     return reconcile.compare(published, curve, ["tenure_month"], tolerances)
 
 
-def check_plan_churn(churn_by_plan: DataFrame) -> DataFrame:
+def check_plan_churn(churn_by_plan: DataFrame, layer: Layer) -> DataFrame:
     """Churn by plan, with the labels matched regardless of case."""
-    plans = sql_layer.report(churn_by_plan.sparkSession, "churn_by_plan")
+    plans = layer.report("churn_by_plan")
     tolerances = dict.fromkeys(["customers", "churned", "churn_pct"], COUNT_TOLERANCE)
     return reconcile.compare(churn_by_plan, plans, ["plan_tier"], tolerances, ignore_case=True)
 
@@ -95,10 +95,10 @@ def check_mrr_series(months: DataFrame, raw_activity: DataFrame) -> DataFrame:
     return reconcile.compare_series(published, recomputed, "period", "mrr", MONEY_TOLERANCE)
 
 
-def check_cohort_cells(matrix: DataFrame) -> DataFrame:
+def check_cohort_cells(matrix: DataFrame, layer: Layer) -> DataFrame:
     """Every filled cell of the heat map against retention by calendar months."""
     keys = ["cohort", "tenure_month"]
-    by_calendar = sql_layer.report(matrix.sparkSession, "cohort_retention")
+    by_calendar = layer.report("cohort_retention")
     cells = (
         cohorts.matrix_cells(matrix)
         .withColumnRenamed("retention_pct", "published")
@@ -117,15 +117,15 @@ def check_cohort_eligibility(grid: DataFrame) -> DataFrame:
     return reaching.withColumn("ok", F.col("by_calendar") == F.col("observed"))
 
 
-def check_risk_bands(risk_summary: DataFrame) -> DataFrame:
+def check_risk_bands(risk_summary: DataFrame, layer: Layer) -> DataFrame:
     """The bands by accounts, revenue and mean signals, which a flipped weight would upset."""
-    bands = sql_layer.report(risk_summary.sparkSession, "revenue_at_risk")
+    bands = layer.report("revenue_at_risk")
     return reconcile.compare(risk_summary, bands, ["risk_band"], BAND_TOLERANCES)
 
 
-def check_risk_scores(risk_scores: DataFrame) -> DataFrame:
+def check_risk_scores(risk_scores: DataFrame, layer: Layer) -> DataFrame:
     """Every account's score and band in the two layers."""
-    view = risk_scores.sparkSession.table(sql_layer.RISK_VIEW)
+    view = layer.view(sql_layer.RISK_VIEW)
     published = risk_scores.selectExpr("customer_id", "risk_score AS published", "risk_band")
     recomputed = view.selectExpr("customer_id", "risk_score AS recomputed", "risk_band AS sql_band")
     checks = checkpoint(
@@ -142,11 +142,11 @@ def check_risk_scores(risk_scores: DataFrame) -> DataFrame:
     return checks
 
 
-def check_band_order(risk_summary: DataFrame) -> DataFrame:
+def check_band_order(risk_summary: DataFrame, layer: Layer) -> DataFrame:
     """In both layers, high risk must mean less adoption, less satisfaction and more revenue."""
     layers = {
         "published": risk_summary,
-        "sql": sql_layer.report(risk_summary.sparkSession, "revenue_at_risk"),
+        "sql": layer.report("revenue_at_risk"),
     }
     rises = {"avg_adoption": False, "avg_nps": False, "total_mrr": True}
     checks = {
@@ -156,56 +156,59 @@ def check_band_order(risk_summary: DataFrame) -> DataFrame:
     return labelled(checks, "layer")
 
 
-def check_clean_tables(features: DataFrame, activity: DataFrame) -> DataFrame:
+def check_clean_tables(features: DataFrame, activity: DataFrame, layer: Layer) -> DataFrame:
     """The post-cleaning checks on the published tables; only the view still has reported tenure."""
-    view = features.sparkSession.table(sql_layer.CUSTOMER_VIEW)
+    view = layer.view(sql_layer.CUSTOMER_VIEW)
     reported = view.select("customer_id", "tenure_months")
     customers = join_large(features.drop("tenure_months"), reported, "customer_id", "left")
     return integrity.post_clean_checks(customers, activity)
 
 
-def _check_groups(exports: Exports, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
-    read, view = warehouse.read, exports.spark.table
+def _check_groups(layer: Layer, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    read, view, exports = warehouse.read, layer.view, layer.exports
     features, activity = read(publish.FEATURES), read(publish.ACTIVITY)
     return {
-        "post_clean_checks": lambda: check_clean_tables(features, activity),
+        "post_clean_checks": lambda: check_clean_tables(features, activity, layer),
         "recon_mrr_series": lambda: check_mrr_series(read("monthly_trend"), exports.raw_activity),
-        "recon_headline_kpis": lambda: check_headline_kpis(read("kpi_summary")),
-        "recon_cohort_cells": lambda: check_cohort_cells(read("cohort_retention_matrix")),
+        "recon_headline_kpis": lambda: check_headline_kpis(read("kpi_summary"), layer),
+        "recon_cohort_cells": lambda: check_cohort_cells(read("cohort_retention_matrix"), layer),
         "recon_cohort_eligibility": lambda: check_cohort_eligibility(
             cohorts.cohort_grid(view(sql_layer.CUSTOMER_VIEW), view(sql_layer.MONTHLY_VIEW))
         ),
-        "recon_survival": lambda: check_survival(read("survival_table")),
-        "recon_plan_churn": lambda: check_plan_churn(read("churn_by_plan")),
-        "recon_risk_scores": lambda: check_risk_scores(read(publish.RISK_SCORES)),
-        "recon_risk_bands": lambda: check_risk_bands(read("risk_summary")),
-        "risk_band_order_check": lambda: check_band_order(read("risk_summary")),
+        "recon_survival": lambda: check_survival(read("survival_table"), layer),
+        "recon_plan_churn": lambda: check_plan_churn(read("churn_by_plan"), layer),
+        "recon_risk_scores": lambda: check_risk_scores(read(publish.RISK_SCORES), layer),
+        "recon_risk_bands": lambda: check_risk_bands(read("risk_summary"), layer),
+        "risk_band_order_check": lambda: check_band_order(read("risk_summary"), layer),
     }
 
 
-def reconcile_layers(exports: Exports, warehouse: Warehouse) -> DataFrame:
+def reconcile_layers(
+    exports: Exports, warehouse: Warehouse, report_to: Warehouse | None = None
+) -> DataFrame:
     """Run every check on the published tables: one verdict per group, and one `overall`.
 
-    All failed checks are written with their values to the table `reconciliation_failures`, and
-    the first of each group are logged.
+    Every failed check is written with its values to the table `reconciliation_failures`, beside the
+    published tables or in `report_to`. The log gives each group's count, that path and a preview.
     """
     spark = exports.spark
-    groups = _check_groups(exports, warehouse)
-    sql_layer.publish_views(exports)
+    groups = _check_groups(sql_layer.PublishedLayer(exports.parsed_once()), warehouse)
 
     def run_group(name: str) -> tuple[tuple, DataFrame]:
         checks = checkpoint(groups[name]())
         checked, failed = reconcile.tally(checks).first()
-        failures = checks.where("NOT ok").drop("ok")
+        return (name, checked, failed, failed == 0), checks.where("NOT ok").drop("ok")
+
+    verdicts, failures = zip(*for_each(spark, groups, run_group).values())
+    values = F.to_json(F.struct("*")).alias("check")
+    listed = {name: rows.select(values) for name, rows in zip(groups, failures)}
+    report_to = report_to or warehouse
+    report_to.write(FAILURES, labelled(listed, "check_group"))
+    for (name, checked, failed, _), rows in zip(verdicts, failures):
         if failed:
-            log_rows(f"{name} failed", failures, level=logging.WARNING)
-        values = failures.select(F.to_json(F.struct("*")).alias("check"))
-        return (name, checked, failed, failed == 0), values
-
-    results = for_each(spark, groups, run_group)
-    failures = {name: values for name, (_, values) in results.items()}
-    warehouse.write(FAILURES, labelled(failures, "check_group"))
-    verdicts = [verdict for verdict, _ in results.values()]
+            path = report_to.path(FAILURES)
+            log.warning("%s: %d of %d checks failed; all are listed in %s", name, failed, checked, path)
+            log_rows(f"{name} preview", rows, PREVIEW_ROWS, logging.WARNING)
     _, checked, failed, passed = zip(*verdicts)
     return small_table(
         spark,

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import features, risk
-from holdfast.plans.clean_store import stored_tables
-from holdfast.plans.concurrency import for_each
+from holdfast.plans.clean_store import FEEDS, CleanStore
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import FEATURES, RISK_SCORES
-from holdfast.sources.inputs import fingerprint, read_input
-from holdfast.sources.schemas import ACTIVITY_FEED, CUSTOMER_FEED
+from holdfast.sources.inputs import fingerprint
 from holdfast.sources.warehouse import Warehouse
 
 PREVIOUS_SCORES = "previous_risk_scores"
-FEEDS = {"customers": CUSTOMER_FEED, "activity": ACTIVITY_FEED}
 
 
 class MonthlyRefresh:
@@ -21,12 +18,12 @@ class MonthlyRefresh:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.warehouse = Warehouse(spark, folder)
-        self.tables = stored_tables(spark, folder)
+        self.store = CleanStore(spark, folder)
 
     def load_once(self, exports: Exports) -> None:
         """Store and score the main exports. Whatever an earlier call finished is left alone."""
-        cleaned = {"customers": exports.customers(), "activity": exports.activity()}
-        for_each(self.spark, cleaned, lambda name: self.tables[name].load_once(cleaned[name]))
+        if not self.store.is_loaded():
+            self.store.load(exports.customers(), exports.activity(), exports.count_raw_rows())
         if not self.warehouse.is_finished(RISK_SCORES):
             self._score()
 
@@ -36,17 +33,15 @@ class MonthlyRefresh:
         The scores from before are put aside with the fingerprint of the feed files. Running the
         same refresh again, after a stop or after its end, gives the same tables and movements.
         """
-        feeds = {name: read_input(self.spark, feed_folder, feed) for name, feed in FEEDS.items()}
         label = fingerprint(self.spark, feed_folder, FEEDS.values())
         if not self.warehouse.is_finished(PREVIOUS_SCORES, label):
             before = self.warehouse.read(RISK_SCORES).select(
                 "customer_id", "risk_score", "risk_band"
             )
             self.warehouse.write(PREVIOUS_SCORES, before, stamp=label)
-        for_each(self.spark, feeds, lambda name: self.tables[name].apply(feeds[name]))
+        self.store.apply_feeds(feed_folder)
         return risk.band_movements(self.warehouse.read(PREVIOUS_SCORES), self._score())
 
     def _score(self) -> DataFrame:
-        cleaned = {name: table.cleaned() for name, table in self.tables.items()}
-        accounts = self.warehouse.write(FEATURES, features.customer_features(**cleaned))
+        accounts = self.warehouse.write(FEATURES, features.customer_features(**self.store.cleaned()))
         return self.warehouse.write(RISK_SCORES, risk.risk_scores(accounts))

@@ -3,21 +3,29 @@
 The layer has conventions of its own: upper-case labels, tenure as reported, seats estimated from
 revenue, and risk bands of equal size. It shares the cleaning and the risk scale with the published
 tables but none of the report logic, which is what makes reconciling the two worthwhile.
+
+Each statement names the cleaned columns that it depends on, after `-- customers:` and `-- monthly:`.
 """
 
+import re
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.functions.measures import comparable
 from holdfast.operators import risk
+from holdfast.operators.ranking import with_ranks
 from holdfast.plans.concurrency import for_each
 from holdfast.plans.exports import Exports
+from holdfast.sources.schemas import CUSTOMER_COLUMNS
 from holdfast.sources.warehouse import Warehouse
 
 CUSTOMER_VIEW = "v_customers_clean"
 MONTHLY_VIEW = "v_monthly_clean"
 NRR_VIEW = "v_nrr"
 RISK_VIEW = "v_risk_bands"
+VIEWS = (CUSTOMER_VIEW, MONTHLY_VIEW, NRR_VIEW, RISK_VIEW)
 
 _FILES = resources.files(__name__)
 REPORTS = tuple(sorted(file.name.removesuffix(".sql") for file in (_FILES / "reports").iterdir()))
@@ -27,48 +35,82 @@ def _text(folder: str, name: str) -> str:
     return (_FILES / folder / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _publish(name: str, frame: DataFrame) -> DataFrame:
-    frame.createOrReplaceTempView(name)
-    return frame.sparkSession.table(name)
+def _needs(statement: str, table: str) -> list[str]:
+    return re.findall(r"\w+", " ".join(re.findall(rf"(?m)^-- {table}:(.*)", statement)))
+
+
+def _customer_view(customers: DataFrame) -> DataFrame:
+    """A column that was not read is an error if a statement turns out to use it."""
+    unread = [name for name in CUSTOMER_COLUMNS if name not in customers.columns]
+    whole = customers.withColumns({name: F.raise_error(f"{name} was not read") for name in unread})
+    return customers.sparkSession.sql(_text("views", "customers"), customers=whole)
+
+
+def _with_channel_ranks(channels: DataFrame) -> DataFrame:
+    """Rank 1 is the worst. Labels are free text, so there may be too many for a plain window."""
+    ranks = {"churn_rank": -comparable("churn_pct"), "ltv_rank": comparable("avg_ltv")}
+    ranked = with_ranks(channels, ranks, key="acquisition_channel")
+    return ranked.orderBy("churn_rank", "acquisition_channel")
+
+
+class Layer:
+    """The views and reports over one pair of exports, each reading only the columns that it needs.
+
+    It leaves the session's views alone, so results for different folders cannot get mixed.
+    """
 
+    def __init__(self, exports: Exports):
+        self.exports = exports
 
-def publish_customer_view(customers: DataFrame) -> DataFrame:
-    """Create or replace `v_customers_clean` over the cleaned customer master."""
-    view = customers.sparkSession.sql(_text("views", "customers"), customers=customers)
-    return _publish(CUSTOMER_VIEW, view)
+    def view(self, name: str, statement: str = "") -> DataFrame:
+        """One of `VIEWS`, whole or as far as the statement depends on it."""
+        if name == CUSTOMER_VIEW:
+            return _customer_view(self.exports.customers(*_needs(statement, "customers")))
+        if name == MONTHLY_VIEW:
+            return self.exports.activity(*_needs(statement, "monthly"))
+        if name == NRR_VIEW:
+            return self.sql(_text("views", "net_revenue_retention"))
+        if name == RISK_VIEW:
+            return risk.with_equal_bands(risk.with_score(self.sql(_text("views", "risk_signals"))))
+        raise ValueError(f"unknown view {name}; choose from {', '.join(VIEWS)}")
 
+    def sql(self, statement: str) -> DataFrame:
+        """The result of a statement over the views."""
+        used = {name: self.view(name, statement) for name in VIEWS if name in statement}
+        bound = ", ".join(f"{name} AS (FROM {{{name}}})" for name in used)
+        return self.exports.spark.sql(f"WITH {bound} (\n{statement})", **used)
 
-def publish_base_views(exports: Exports) -> None:
-    """Create or replace all views but `v_risk_bands`. Nothing is computed until they are used."""
-    publish_customer_view(exports.customers())
-    _publish(MONTHLY_VIEW, exports.activity())
-    _publish(NRR_VIEW, exports.spark.sql(_text("views", "net_revenue_retention")))
+    def report(self, name: str) -> DataFrame:
+        """One of `REPORTS`, in reading order."""
+        if name not in REPORTS:
+            raise ValueError(f"unknown report {name}; choose from {', '.join(REPORTS)}")
+        rows = self.sql(_text("reports", name))
+        return _with_channel_ranks(rows) if name == "channel_value" else rows
 
 
-def publish_risk_view(spark: SparkSession) -> DataFrame:
-    """Score the accounts of the base views, and create or replace `v_risk_bands`."""
-    scored = risk.with_score(spark.sql(_text("views", "risk_signals")))
-    return _publish(RISK_VIEW, risk.with_equal_bands(scored))
+class PublishedLayer(Layer):
+    """Creates or replaces all four views of the session, and reads from them.
 
+    The exports are cleaned once, not by every statement.
+    """
 
-def publish_views(exports: Exports) -> None:
-    """Create or replace all four views. The exports are cleaned once, not by every report."""
-    publish_base_views(exports.cleaned_once())
-    publish_risk_view(exports.spark)
+    def __init__(self, exports: Exports):
+        super().__init__(exports.cleaned_once())
+        views = {name: Layer(exports).view(name) for name in VIEWS}
+        for name, view in views.items():
+            view.createOrReplaceTempView(name)
 
+    def view(self, name: str, statement: str = "") -> DataFrame:
+        return self.exports.spark.table(name)
 
-def report(spark: SparkSession, name: str) -> DataFrame:
-    """One of `REPORTS`, over the views as they are published in this session."""
-    if name not in REPORTS:
-        raise ValueError(f"unknown report {name}; choose from {', '.join(REPORTS)}")
-    return spark.sql(_text("reports", name))
+    def sql(self, statement: str) -> DataFrame:
+        return self.exports.spark.sql(statement)
 
 
 def run(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Publish the views, write every report, and return each view's row count and revenue."""
-    spark = exports.spark
-    publish_views(exports)
+    layer = PublishedLayer(exports)
     written = for_each(
-        spark, REPORTS, lambda name: warehouse.write(f"sql_{name}", report(spark, name))
+        exports.spark, REPORTS, lambda name: warehouse.write(f"sql_{name}", layer.report(name))
     )
     return written["view_totals"]

@@ -1,19 +1,13 @@
--- Each channel's churn and worth. Rank 1 is the worst: the highest churn, the lowest value.
-WITH channels AS (
-    SELECT
-        acquisition_channel,
-        count(*) AS customers,
-        count_if(churn_flag = 1) AS churned,
-        100 * avg(churn_flag) AS churn_pct,
-        avg(mrr_at_signup) AS avg_mrr,
-        avg(discount_pct) AS avg_discount,
-        avg(lifetime_value) AS avg_ltv
-    FROM v_customers_clean
-    WHERE acquisition_channel IS NOT NULL
-    GROUP BY acquisition_channel
-)
+-- Each channel's churn and worth. The layer adds the ranks and sorts by them.
+-- customers: acquisition_channel, status, mrr_at_signup, discount_pct, tenure_months
 SELECT
-    *,
-    rank() OVER (ORDER BY round(churn_pct, 6) DESC) AS churn_rank,
-    rank() OVER (ORDER BY round(avg_ltv, 6) NULLS LAST) AS ltv_rank
-FROM channels
+    acquisition_channel,
+    count(*) AS customers,
+    count_if(churn_flag = 1) AS churned,
+    100 * avg(churn_flag) AS churn_pct,
+    avg(mrr_at_signup) AS avg_mrr,
+    avg(discount_pct) AS avg_discount,
+    avg(lifetime_value) AS avg_ltv
+FROM v_customers_clean
+WHERE acquisition_channel IS NOT NULL
+GROUP BY acquisition_channel

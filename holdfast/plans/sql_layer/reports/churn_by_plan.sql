@@ -1,4 +1,5 @@
 -- Customers and revenue lost on every plan, closed ones included.
+-- customers: plan_tier, status, mrr_at_signup
 WITH plans AS (
     SELECT
         plan_tier,
@@ -13,3 +14,4 @@ WITH plans AS (
 )
 SELECT *, try_divide(100 * mrr_lost, (SELECT sum(mrr_lost) FROM plans)) AS share_of_all_losses
 FROM plans
+ORDER BY round(churn_pct, 6) DESC, plan_tier

@@ -1,4 +1,6 @@
 -- Mean retention at the key months of reported tenure, over the cohorts old enough to show it.
+-- customers: signup_date
+-- monthly: tenure_month
 WITH cells AS (
     SELECT signup_cohort, count(*) AS cohort_size, explode(array(1, 3, 6, 12, 18)) AS tenure_month
     FROM v_customers_clean
@@ -18,3 +20,4 @@ SELECT
 FROM cells LEFT JOIN present USING (signup_cohort, tenure_month)
 WHERE add_months(signup_cohort, tenure_month) <= (SELECT max(month_start) FROM v_monthly_clean)
 GROUP BY tenure_month
+ORDER BY tenure_month

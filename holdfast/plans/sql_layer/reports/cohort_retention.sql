@@ -1,5 +1,7 @@
 -- Retention by cohort and calendar months since signup, for the cells that can be observed.
 -- The reported tenure_month plays no part, so this is an independent check of it.
+-- customers: signup_date
+-- monthly: month_start
 WITH cohorts AS (
     SELECT signup_cohort, count(*) AS cohort_size
     FROM v_customers_clean
@@ -23,3 +25,4 @@ SELECT
     100 * retained / cohort_size AS retention_pct
 FROM cells LEFT JOIN present USING (signup_cohort, month_start)
 WHERE month_start <= (SELECT max(month_start) FROM v_monthly_clean)
+ORDER BY cohort, tenure_month

@@ -1,4 +1,5 @@
 -- Number, size and plan mix of the deals won in each month.
+-- customers: signup_date, plan_tier, seats, mrr_at_signup
 SELECT
     signup_cohort,
     count(*) AS new_customers,
@@ -8,3 +9,4 @@ SELECT
 FROM v_customers_clean
 WHERE signup_cohort IS NOT NULL
 GROUP BY signup_cohort
+ORDER BY signup_cohort

@@ -1,4 +1,5 @@
 -- The deals of each half year, and how their mean size compares with that of the first.
+-- customers: signup_date, seats, mrr_at_signup
 WITH halves AS (
     SELECT
         year(signup_date) AS year,
@@ -16,3 +17,4 @@ SELECT
     100 * try_divide(avg_mrr_per_customer, first(avg_mrr_per_customer) OVER (ORDER BY year, half))
         - 100 AS mrr_change_pct
 FROM halves
+ORDER BY year, half

@@ -1,4 +1,6 @@
 -- The business in one row. Revenue is that of the latest month alone; tenure is as reported.
+-- customers: status, tenure_months, nps_score
+-- monthly: mrr
 WITH months AS (
     SELECT month_start, sum(mrr) AS mrr, count(*) AS customers
     FROM v_monthly_clean

@@ -1,4 +1,6 @@
 -- Revenue, customers and growth of every month with activity.
+-- customers: signup_date, status, churn_date
+-- monthly: mrr
 WITH entries AS (
     SELECT month_start, 'active' AS kind, mrr FROM v_monthly_clean
     UNION ALL
@@ -27,3 +29,4 @@ SELECT
     new_customers - churned_this_month AS net_new_customers,
     100 * (try_divide(mrr, lag(mrr) OVER (ORDER BY month_start)) - 1) AS mom_growth_pct
 FROM months
+ORDER BY month_start

@@ -12,3 +12,4 @@ WITH bands AS (
     GROUP BY risk_band
 )
 SELECT *, try_divide(100 * total_mrr, sum(total_mrr) OVER ()) AS share_of_active_mrr FROM bands
+ORDER BY array_position(array('Low risk', 'Medium risk', 'High risk'), risk_band)

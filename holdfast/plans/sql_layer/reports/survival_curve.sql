@@ -1,5 +1,7 @@
 -- Customers at risk and cancellations in the first 24 months, by the highest tenure month reached.
 -- Customers are counted by that month first, so only 25 rows are spread over the curve.
+-- customers: status
+-- monthly: tenure_month
 WITH furthest AS (
     SELECT customer_id, max(tenure_month) AS last_tenure FROM v_monthly_clean GROUP BY customer_id
 ),
@@ -23,3 +25,4 @@ SELECT
     100 * cancellations / at_risk AS monthly_churn_pct,
     100 - monthly_churn_pct AS monthly_survival_pct
 FROM curve
+ORDER BY tenure_month

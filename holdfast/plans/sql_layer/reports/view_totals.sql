@@ -1,4 +1,6 @@
 -- The size of each view and the revenue that it holds.
+-- customers: mrr_at_signup
+-- monthly: mrr
 SELECT
     'v_customers_clean' AS view_name,
     count(*) AS row_count,
@@ -10,3 +12,4 @@ UNION ALL
 SELECT 'v_nrr', count(*), coalesce(sum(end_mrr), 0) FROM v_nrr
 UNION ALL
 SELECT 'v_risk_bands', count(*), coalesce(sum(final_mrr), 0) FROM v_risk_bands
+ORDER BY view_name

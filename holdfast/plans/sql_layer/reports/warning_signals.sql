@@ -1,5 +1,7 @@
 -- Behaviour in the months within three of the reported tenure, for churned and remaining customers.
 -- Every customer weighs the same, however many such months it has.
+-- customers: status, discount_pct, tenure_months
+-- monthly: tenure_month, seats, adoption_rate, support_tickets, nps_score
 WITH accounts AS (
     SELECT /*+ MERGE(month) */
         customer_id,
@@ -23,3 +25,4 @@ SELECT
     avg(discount_pct) AS avg_discount
 FROM accounts
 GROUP BY churn_flag
+ORDER BY churn_flag

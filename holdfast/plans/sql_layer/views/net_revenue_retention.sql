@@ -1,4 +1,5 @@
 -- What the customers of twelve months ago pay in the latest month. No row if there were none.
+-- monthly: mrr
 WITH latest AS (
     SELECT max(month_start) AS month FROM v_monthly_clean
 ),

@@ -1,4 +1,7 @@
 -- The signals of each active account, over the months within three of its reported tenure.
+-- customers: plan_tier, region, acquisition_channel, status
+-- customers: tenure_months, mrr_at_signup, discount_pct
+-- monthly: tenure_month, mrr, adoption_rate, support_tickets, nps_score
 SELECT /*+ MERGE(month) */
     account.customer_id,
     account.plan_tier,

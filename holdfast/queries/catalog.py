@@ -3,7 +3,7 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -36,8 +36,8 @@ def _sql_files() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in _FOLDER.glob("*/*.sql")}
 
 
-def _used_by(name: str) -> list[str]:
-    lines = [line for line in _sql_files()[name].splitlines() if line.startswith(_USES)]
+def _used_by(statement: str) -> list[str]:
+    lines = [line for line in statement.splitlines() if line.startswith(_USES)]
     return [used.strip() for line in lines for used in line.removeprefix(_USES).split(",")]
 
 
@@ -46,13 +46,17 @@ def has_expected_sql(name: str) -> bool:
     return name in _sql_files()
 
 
-def expected_sql(name: str) -> str:
-    """One statement over the input tables; the files named after `-- uses:` become its CTEs."""
+def expected_sql(name: str, replaced: Mapping[str, str] | None = None) -> str:
+    """One statement over the input tables; the files named after `-- uses:` become its CTEs.
+
+    `replaced` gives other statements for some of those files.
+    """
+    statements = {**_sql_files(), **(replaced or {})}
     graph, waiting = {}, [name]
     while waiting:
         step = waiting.pop()
-        graph[step] = _used_by(step)
+        graph[step] = _used_by(statements[step])
         waiting += [used for used in graph[step] if used not in graph]
     steps = TopologicalSorter(graph).static_order()
-    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{_sql_files()[step]})" for step in steps)
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{statements[step]})" for step in steps)
     return f"WITH {tables}\nSELECT * FROM {name}"

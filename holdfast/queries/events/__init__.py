@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import cleaning, events, features, risk
+from holdfast.operators import cleaning, events, features, onboarding, risk
 from holdfast.plans.exports import Exports
 from holdfast.sources.inputs import read_input
 from holdfast.sources.schemas import EVENT_LOG
@@ -31,6 +31,12 @@ def inactivity_churn(spark: SparkSession, folder: str) -> DataFrame:
     return events.lifecycles(read_input(spark, folder, EVENT_LOG))
 
 
+def onboarding_activation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged account's first 90 days: first login, seats in use and first support contact."""
+    customers = Exports(spark, folder).customers(*onboarding.CUSTOMER_INPUTS)
+    return onboarding.activation(customers, read_input(spark, folder, EVENT_LOG))
+
+
 def recon_events_vs_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer-month figure on which the log and the monthly export disagree."""
     logged = checkpoint(events.monthly_activity(read_input(spark, folder, EVENT_LOG)))

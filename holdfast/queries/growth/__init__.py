@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import acquisition, features, kpis, trends
+from holdfast.operators import acquisition, kpis, trends
 from holdfast.plans.exports import Exports
 from holdfast.sources.scratch import checkpoint
 from holdfast.sources.warehouse import Warehouse
@@ -13,9 +13,8 @@ _DEAL_COLUMNS = ("signup_date", "plan_tier", "mrr_at_signup", "seats", "seats_cu
 def kpi_headline(spark: SparkSession, folder: str) -> DataFrame:
     """The business in one row: customers, churn, latest revenue, run rate and averages."""
     exports = Exports(spark, folder)
-    activity = checkpoint(exports.activity("mrr"))
-    accounts = features.with_tenure(exports.customers(*kpis.CUSTOMER_INPUTS), activity)
-    return kpis.headline(accounts, trends.revenue_by_month(activity))
+    totals = checkpoint(kpis.activity_totals(exports.activity("mrr")))
+    return kpis.headline(*kpis.accounts_and_months(exports.customers(*kpis.CUSTOMER_INPUTS), totals))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import purchases, trends
+from holdfast.operators import purchases
 from holdfast.sources.inputs import read_input
-from holdfast.sources.scratch import checkpoint
 
 
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,5 +18,4 @@ def order_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Spending, buyers, new and lapsed customers by month; six months of final silence is churn."""
-    activity = checkpoint(purchases.monthly_activity(_purchases(spark, folder)))
-    return trends.monthly_trend(purchases.implied_customers(activity), activity)
+    return purchases.monthly_trend(_purchases(spark, folder))

@@ -2,6 +2,7 @@
 WITH bought AS (
     SELECT
         o_custkey AS buyer,
+        o_orderdate::DATE AS day,
         date_trunc('month', o_orderdate)::DATE AS month_start,
         if(isfinite(o_totalprice), o_totalprice, 0) AS amount
     FROM orders
@@ -10,7 +11,7 @@ WITH bought AS (
 buyers AS (
     SELECT
         min(month_start) AS came,
-        CASE WHEN max(month_start) + INTERVAL 6 MONTH <= (SELECT max(month_start) FROM bought)
+        CASE WHEN last_day(max(month_start) + INTERVAL 6 MONTH) <= (SELECT max(day) FROM bought)
             THEN max(month_start) + INTERVAL 1 MONTH END AS lapsed
     FROM bought
     GROUP BY buyer
@@ -28,5 +29,8 @@ months AS (
 SELECT
     *,
     new_customers - churned_this_month AS net_new_customers,
-    100 * (mrr / nullif(lag(mrr) OVER (ORDER BY month_start), 0) - 1) AS mom_growth_pct
+    CASE WHEN last_day(month_start) <= (SELECT max(day) FROM bought)
+        THEN 100 * (mrr / nullif(lag(mrr) OVER (ORDER BY month_start), 0) - 1)
+    END AS mom_growth_pct,
+    last_day(month_start) <= (SELECT max(day) FROM bought) AS is_complete
 FROM months

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import cleaning, features, quality
-from holdfast.operators.frames import labelled
-from holdfast.plans.exports import Exports
+from holdfast.operators import cleaning, dashboard, describe, features, quality
+from holdfast.operators.frames import labelled, named
+from holdfast.plans.exports import ASSESSMENTS, Exports
 from holdfast.plans.publish import ACTIVITY, FEATURES, PARTITIONS
+from holdfast.plans.quarantine_run import clean_with_quarantine
 from holdfast.plans.reporting import log_rows
 from holdfast.sources.schemas import ACTIVITY_EXPORT, CUSTOMER_EXPORT
-from holdfast.sources.scratch import checkpoint, scratch_folder
+from holdfast.sources.scratch import scratch_folder
 from holdfast.sources.warehouse import Warehouse
 
 
@@ -23,35 +24,34 @@ def ingest_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The typed customer master with one row per id; logs what cleaning removed."""
-    raw = Exports(spark, folder).raw_customers
-    chosen = checkpoint(cleaning.choose_customer_rows(raw))
-    log_rows("customers cleaned", cleaning.customer_cleaning_report(raw, chosen))
-    return cleaning.type_customers(chosen)
+    return Exports(spark, folder).clean_and_report(CUSTOMER_EXPORT)
 
 
 def clean_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The typed fact table with one row per customer and month; logs what cleaning removed."""
-    raw = Exports(spark, folder).raw_activity
-    chosen = checkpoint(cleaning.choose_activity_rows(raw))
-    log_rows("activity cleaned", cleaning.activity_cleaning_report(raw, chosen))
-    return cleaning.type_activity(chosen)
+    return Exports(spark, folder).clean_and_report(ACTIVITY_EXPORT)
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning does to each export: rows in and out, rows dropped, values set to null."""
-    customers, activity = Exports(spark, folder).raw_tables().values()
-    reports = {
-        CUSTOMER_EXPORT: cleaning.customer_cleaning_report(
-            customers, cleaning.choose_customer_rows(customers)
-        ),
-        ACTIVITY_EXPORT: cleaning.activity_cleaning_report(
-            activity, cleaning.choose_activity_rows(activity)
-        ),
-    }
-    counts = {name: row.unpivot([], None, "measure", "count") for name, row in reports.items()}
+    counts = {}
+    for name, raw in Exports(spark, folder).raw_tables().items():
+        rows, _, measures = ASSESSMENTS[name](raw)
+        counts[name] = rows.agg(*named(measures)).unpivot([], None, "measure", "count")
     return labelled(counts, "table_name")
 
 
+def cleaning_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that cleaning drops and every value that it loses, by key and reason."""
+    return clean_with_quarantine(Exports(spark, folder), Warehouse.temporary(spark))
+
+
+def reporting_period_and_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting period and the ranges that cleaning leaves, with the rows at each end."""
+    exports = Exports(spark, folder)
+    return describe.value_ranges(exports.tenures("signup_date"), exports.activity("adoption_rate"))
+
+
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with rebuilt tenure, cohort, unit economics and final-months behaviour."""
     exports = Exports(spark, folder)
@@ -61,7 +61,11 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly fact table with each customer's segments attached, for dashboards."""
-    exports = Exports(spark, folder)
-    customers = exports.customers("signup_date", "status", *features.SEGMENT_ATTRIBUTES)
-    table = features.enrich_activity(customers, exports.activity())
+    table = Exports(spark, folder).enriched_activity()
     return Warehouse.temporary(spark).write(ACTIVITY, table, PARTITIONS[ACTIVITY])
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly figures for every mix of plan, region, channel and billing cycle, with subtotals."""
+    enriched = Exports(spark, folder).enriched_activity("mrr", *dashboard.MEANS.values())
+    return Warehouse.temporary(spark).write("dashboard_cube", dashboard.cube(enriched))

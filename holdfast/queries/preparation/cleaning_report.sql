@@ -1,47 +1,28 @@
--- The raw rows against the cleaned ones, and the chosen customers' texts against their values.
--- uses: customer_texts, typed_customers, typed_activity, readings
-WITH chosen AS (
-    SELECT
-        unnest(['signup_date', 'seats', 'discount_pct', 'mrr_at_signup', 'churn_date',
-            'tenure_months', 'nps_score', 'last_login_date', 'seats_current']) AS column_name,
-        unnest([t.signup_date, t.seats, t.discount_pct, t.mrr_at_signup, t.churn_date,
-            t.tenure_months, t.nps_score, t.last_login_date, t.seats_current]) AS text,
-        unnest([c.signup_date::TEXT, c.seats::TEXT, c.discount_pct::TEXT, c.mrr_at_signup::TEXT,
-            c.churn_date::TEXT, c.tenure_months::TEXT, c.nps_score::TEXT, c.last_login_date::TEXT,
-            c.seats_current::TEXT]) AS cleaned
-    FROM typed_customers AS c JOIN customer_texts AS t USING (row_id)
-    WHERE c.update_id IS NULL AND place = 1
-),
-nulled AS (
-    SELECT CASE
-        WHEN column_name = 'seats' AND whole IS NOT NULL
-            OR column_name = 'mrr_at_signup' AND amount IS NOT NULL
-            OR column_name = 'churn_date' AND day IS NOT NULL
-        THEN 'impossible_' || column_name
-        ELSE 'unreadable_values'
-    END AS cause
-    FROM chosen JOIN readings USING (text)
-    WHERE cleaned IS NULL
+-- The raw rows against the cleaned ones, and the quarantine counted by reason.
+-- uses: cleaning_quarantine, clean_customers, clean_activity
+WITH measures (table_name, measure, reasons, column_pattern) AS (
+    FROM unnest(['customers_raw', 'customer_monthly_raw']), (VALUES
+        ('missing_key', ['missing_key'], '%'),
+        ('repeats_removed', ['repeat', 'conflict'], '%'),
+        ('unreadable_values', ['unreadable'], '%'),
+        ('impossible_values', ['impossible'], '%')
+    )
+    UNION ALL
+    SELECT 'customers_raw', 'impossible_' || name, ['impossible'], name
+    FROM unnest(['mrr_at_signup', 'seats', 'churn_date']) AS listed (name)
 )
-SELECT 'customers_raw' AS table_name, 'rows_in' AS measure, count(*) AS count FROM customers_raw
+SELECT measures.table_name, measure, coalesce(sum(row_count), 0)::BIGINT AS count
+FROM measures
+LEFT JOIN cleaning_quarantine AS found
+    ON found.table_name = measures.table_name
+    AND list_contains(reasons, reason)
+    AND column_name LIKE column_pattern
+GROUP BY ALL
 UNION ALL
-SELECT 'customers_raw', 'rows_out', count(*) FROM chosen WHERE column_name = 'seats'
+SELECT 'customers_raw', 'rows_in', count(*) FROM customers_raw
 UNION ALL
-SELECT 'customers_raw', measure, count(cause)
-FROM unnest([
-    'unreadable_values', 'impossible_mrr_at_signup', 'impossible_seats', 'impossible_churn_date'
-]) AS listed (measure)
-LEFT JOIN nulled ON cause = measure
-GROUP BY measure
+SELECT 'customers_raw', 'rows_out', count(*) FROM clean_customers
 UNION ALL
-SELECT 'customer_monthly_raw', *
-FROM (
-    SELECT
-        (SELECT count(*) FROM customer_monthly_raw) AS rows_in,
-        (SELECT count(*) FROM customer_monthly_raw) - count(*) AS missing_key,
-        count(*) FILTER (place > 1) AS repeats_removed,
-        count(*) FILTER (place = 1) AS rows_out
-    FROM typed_activity
-    WHERE update_id IS NULL
-)
-UNPIVOT (count FOR measure IN (COLUMNS(*)))
+SELECT 'customer_monthly_raw', 'rows_in', count(*) FROM customer_monthly_raw
+UNION ALL
+SELECT 'customer_monthly_raw', 'rows_out', count(*) FROM clean_activity

@@ -2,48 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import cohorts, risk, segments, trends
-from holdfast.plans import reconciliation, sql_layer
-from holdfast.plans.concurrency import together
+from holdfast.operators import cohorts, kpis, risk, segments, trends
+from holdfast.plans import reconciliation
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import AnalysisRun
+from holdfast.plans.sql_layer import Layer
+from holdfast.sources.scratch import lasting_folder
 from holdfast.sources.warehouse import Warehouse
 
 
-def _score_both_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the views, and return the other layer's scores."""
+def _scores_and_layer(spark: SparkSession, folder: str) -> tuple[DataFrame, Layer]:
     exports = Exports(spark, folder).cleaned_once()
-    scores, _ = together(spark, exports.scored, lambda: sql_layer.publish_views(exports))
-    return scores
+    return exports.scored(), Layer(exports)
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the analysis, run every check on it, and give a verdict per group and overall."""
-    exports, warehouse = Exports(spark, folder).cleaned_once(), Warehouse.temporary(spark)
-    AnalysisRun(exports, warehouse).run()
-    return reconciliation.reconcile_layers(exports, warehouse)
+    """Publish the analysis, run every check on it, and give a verdict per group and overall.
+
+    The table of failed checks outlasts the application; the log gives its path.
+    """
+    exports, published = Exports(spark, folder).cleaned_once(), Warehouse.temporary(spark)
+    AnalysisRun(exports, published).run()
+    report_to = Warehouse(spark, lasting_folder(spark, "reconciliation"))
+    return reconciliation.reconcile_layers(exports, published, report_to)
 
 
 def recon_headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed headline figures against fresh ones from the views."""
-    exports = Exports(spark, folder).cleaned_once()
-    sql_layer.publish_base_views(exports)
+    exports = Exports(spark, folder).cleaned_once([*kpis.CUSTOMER_INPUTS, "tenure_months"], ["mrr"])
     published = Warehouse.temporary(spark).write("kpi_summary", exports.kpi_summary())
-    return reconciliation.check_headline_kpis(published)
+    return reconciliation.check_headline_kpis(published, Layer(exports))
 
 
 def recon_survival(spark: SparkSession, folder: str) -> DataFrame:
     """The two layers' survival counts, month by month."""
-    exports = Exports(spark, folder)
-    sql_layer.publish_base_views(exports)
-    return reconciliation.check_survival(exports.survival_table())
+    exports = Exports(spark, folder).cleaned_once(["status"], ["tenure_month"])
+    return reconciliation.check_survival(exports.survival_table(), Layer(exports))
 
 
 def recon_plan_churn(spark: SparkSession, folder: str) -> DataFrame:
     """The two layers' churn by plan, with the tiers that one of them lacks."""
-    customers = Exports(spark, folder).customers()
-    sql_layer.publish_customer_view(customers)
-    return reconciliation.check_plan_churn(segments.churn_by_plan(customers))
+    exports = Exports(spark, folder)
+    plans = segments.churn_by_plan(exports.customers("plan_tier", "status", "mrr_at_signup"))
+    return reconciliation.check_plan_churn(plans, Layer(exports))
 
 
 def recon_mrr_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,11 +56,10 @@ def recon_mrr_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def recon_cohort_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the written cohort matrix against retention by calendar months."""
-    exports = Exports(spark, folder)
-    sql_layer.publish_base_views(exports)
+    exports = Exports(spark, folder).cleaned_once(["signup_date"], ["tenure_month"])
     matrix = cohorts.cohort_matrix(exports.cohort_grid())
     published = Warehouse.temporary(spark).write("cohort_retention_matrix", matrix)
-    return reconciliation.check_cohort_cells(published)
+    return reconciliation.check_cohort_cells(published, Layer(exports))
 
 
 def recon_cohort_eligibility(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,14 +69,17 @@ def recon_cohort_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 
 def recon_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The two layers' risk bands by accounts, revenue, adoption and satisfaction."""
-    return reconciliation.check_risk_bands(risk.band_summary(_score_both_layers(spark, folder)))
+    scores, layer = _scores_and_layer(spark, folder)
+    return reconciliation.check_risk_bands(risk.band_summary(scores), layer)
 
 
 def recon_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's risk score in the two layers."""
-    return reconciliation.check_risk_scores(_score_both_layers(spark, folder))
+    scores, layer = _scores_and_layer(spark, folder)
+    return reconciliation.check_risk_scores(scores, layer)
 
 
 def risk_band_order_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the high-risk band is really worse off than the low-risk band, in both layers."""
-    return reconciliation.check_band_order(risk.band_summary(_score_both_layers(spark, folder)))
+    scores, layer = _scores_and_layer(spark, folder)
+    return reconciliation.check_band_order(risk.band_summary(scores), layer)

@@ -1,13 +1,30 @@
-"""The whole analysis as a query."""
+"""Whole jobs as queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.exports import Exports
-from holdfast.plans.publish import run_analysis
+from holdfast.plans.publish import AnalysisRun, run_analysis
+from holdfast.plans.releases import Releases
+from holdfast.plans.report_pack import write_report_pack
 from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.warehouse import Warehouse
 
 
 def retention_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the analysis from CSV exports to the thirteen tables, and list what was written."""
     delivered = Exports(spark, folder).copy_as_csv(scratch_folder(spark, "exports"))
     return run_analysis(spark, delivered.folder, scratch_folder(spark, "published")).drop("action")
+
+
+def month_end_release_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Release the main exports, close the month with both feeds, and report what changed."""
+    releases = Releases(spark, scratch_folder(spark, "releases"))
+    releases.start_once(Exports(spark, folder))
+    return releases.close_month(folder)
+
+
+def report_pack_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the analysis, write it as CSV reports in reading order, and list their records."""
+    published = Warehouse.temporary(spark)
+    AnalysisRun(Exports(spark, folder), published).run()
+    return write_report_pack(published, scratch_folder(spark, "reports"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import acquisition, describe, features, segments, signals
+from holdfast.operators import acquisition, describe, features, peers, segments, signals
 from holdfast.operators.frames import round_numeric
 from holdfast.plans.exports import Exports
 from holdfast.plans.reporting import log_rows
@@ -49,9 +49,7 @@ def churn_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_value(spark: SparkSession, folder: str) -> DataFrame:
     """Churn, deal size, discount and lifetime value of each channel, with ranks."""
-    accounts = Exports(spark, folder).accounts(
-        "acquisition_channel", "mrr_at_signup", "discount_pct"
-    )
+    accounts = Exports(spark, folder).tenures("acquisition_channel", "mrr_at_signup", "discount_pct")
     return segments.channel_value(features.with_lifetime_value(accounts))
 
 
@@ -71,6 +69,11 @@ def segment_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_extremes(churn_by_dimension(spark, folder))
 
 
+def like_for_like_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's churn against that of accounts with the same tenure and other attributes."""
+    return peers.like_for_like_churn(Exports(spark, folder).tenures(*peers.DIMENSIONS))
+
+
 def onboarding_check_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Retention after 90 days for each channel and signup month."""
     exports = Exports(spark, folder)

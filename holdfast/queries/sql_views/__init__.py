@@ -8,13 +8,7 @@ from holdfast.sources.warehouse import Warehouse
 
 
 def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    sql_layer.publish_base_views(Exports(spark, folder))
-    return sql_layer.report(spark, name)
-
-
-def _customer_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    sql_customer_view(spark, folder)
-    return sql_layer.report(spark, name)
+    return sql_layer.Layer(Exports(spark, folder)).report(name)
 
 
 def sql_layer_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +18,7 @@ def sql_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_customer_view(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned customers by the SQL layer's conventions."""
-    return sql_layer.publish_customer_view(Exports(spark, folder).customers())
+    return sql_layer.Layer(Exports(spark, folder)).view(sql_layer.CUSTOMER_VIEW)
 
 
 def sql_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +26,19 @@ def sql_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "survival_curve")
 
 
+def sql_cohort_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention by cohort and reported month of tenure, with the observable cells marked."""
+    return _report(spark, folder, "cohort_grid")
+
+
 def sql_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Risk scores over a final window set by reported tenure, in three bands of equal size."""
-    sql_layer.publish_base_views(Exports(spark, folder))
-    return sql_layer.publish_risk_view(spark)
+    return sql_layer.Layer(Exports(spark, folder)).view(sql_layer.RISK_VIEW)
 
 
 def sql_revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts, revenue and mean signals of the three equal-sized risk bands."""
-    sql_risk_bands(spark, folder)
-    return sql_layer.report(spark, "revenue_at_risk")
+    return _report(spark, folder, "revenue_at_risk")
 
 
 def sql_headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,19 +53,19 @@ def sql_warning_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_churn_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and revenue lost on every plan, closed ones included."""
-    return _customer_report(spark, folder, "churn_by_plan")
+    return _report(spark, folder, "churn_by_plan")
 
 
 def sql_channel_value(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's churn and worth, with lifetime value from the reported tenure."""
-    return _customer_report(spark, folder, "channel_value")
+    return _report(spark, folder, "channel_value")
 
 
 def sql_deal_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The deals won in each month, with unknown seats estimated from revenue."""
-    return _customer_report(spark, folder, "deal_quality")
+    return _report(spark, folder, "deal_quality")
 
 
 def sql_deal_quality_by_half_year(spark: SparkSession, folder: str) -> DataFrame:
     """The deals of every half year against those of the first."""
-    return _customer_report(spark, folder, "deal_quality_by_half_year")
+    return _report(spark, folder, "deal_quality_by_half_year")

@@ -1,4 +1,4 @@
--- Each upper-case channel's worth, ranked; a channel without a value comes last.
+-- Each upper-case channel's worth, ranked; a channel without a value has no rank by value.
 -- uses: sql_customer_view
 WITH channels AS (
     SELECT
@@ -17,8 +17,7 @@ SELECT
     *,
     (SELECT 1 + count(*) FROM channels WHERE round(churn_pct, 6) > round(own.churn_pct, 6))::INTEGER
         AS churn_rank,
-    (
-        SELECT 1 + count(avg_ltv) FROM channels
-        WHERE own.avg_ltv IS NULL OR round(avg_ltv, 6) < round(own.avg_ltv, 6)
-    )::INTEGER AS ltv_rank
+    CASE WHEN avg_ltv IS NOT NULL THEN
+        (SELECT 1 + count(*) FROM channels WHERE round(avg_ltv, 6) < round(own.avg_ltv, 6))::INTEGER
+    END AS ltv_rank
 FROM channels AS own

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.clean_store import UpdatedTable
 from holdfast.plans.exports import Exports
+from holdfast.plans.history_store import HistoryStore
 from holdfast.plans.refresh import MonthlyRefresh
 from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.schemas import ACTIVITY_FEED, CUSTOMER_FEED
@@ -31,6 +32,15 @@ def activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _merged(table, Exports(spark, folder).activity(), feed)
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's periods of plan, billing cycle, status and seats, with up- and downgrades."""
+    history = HistoryStore(spark, scratch_folder(spark, "history"))
+    history.load_once(Exports(spark, folder))
+    for batch in Deliveries.replay(spark, folder, CUSTOMER_FEED).batches():
+        history.apply(batch)
+    return history.publish()
+
+
 def monthly_risk_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """How each account's risk band moves once both feeds are applied."""
     refresh = MonthlyRefresh(spark, scratch_folder(spark, "refresh"))

@@ -18,6 +18,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
 }
+# Files without line breaks in values can be split over tasks. A broken record is then an error.
+_SINGLE_LINE = {"multiLine": "false", "mode": "FAILFAST"}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -25,9 +27,16 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
 
 
-def read_text_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a CSV file or folder as text. A file with other columns than these is an error."""
-    return spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).csv(path)
+def read_text_table(
+    spark: SparkSession, path: str, columns: Sequence[str], single_line: bool = False
+) -> DataFrame:
+    """Read a CSV file or folder as text. A file with other columns than these is an error.
+
+    Each file is read by one task, unless `single_line` promises that no value spans lines. Spark
+    notices a broken promise only if all columns are read.
+    """
+    options = CSV_OPTIONS | (_SINGLE_LINE if single_line else {})
+    return spark.read.schema(text_schema(columns)).options(**options).csv(path)
 
 
 def write_text_table(frame: DataFrame, path: str) -> None:

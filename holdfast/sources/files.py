@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,18 +20,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int | None:
-    """The size of a file or of everything in a folder; None if there is nothing at the path."""
+def _entries(spark: SparkSession, path: str) -> dict:
+    """A folder's files and subfolders by name, without those that Spark's readers skip."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    return file_system.getContentSummary(location).getLength()
+    listing = file_system.listStatus(location) if file_system.exists(location) else []
+    named = ((entry.getPath().getName(), entry) for entry in listing)
+    return {name: entry for name, entry in named if not name.startswith(("_", "."))}
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The visible names in a folder; none if it does not exist."""
+    return list(_entries(spark, path))
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of every file that Spark would read from a folder, by its path there."""
+    sizes = {}
+    for name, entry in _entries(spark, path).items():
+        if entry.isDirectory():
+            inner = data_files(spark, f"{path}/{name}")
+            sizes |= {f"{name}/{rest}": size for rest, size in inner.items()}
+        else:
+            sizes[name] = entry.getLen()
+    return sizes
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Store a small file, replacing an earlier one."""
+    """Store a small, new file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
@@ -38,12 +56,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document, replacing an earlier one."""
-    write_bytes(spark, path, json.dumps(note).encode())
+    """Store a small, new JSON document. It appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(note).encode())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job")
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
-    """A document stored by `write_note`; empty if it is absent or its writing was cut short."""
+    """A document stored by `write_note`; empty if it is absent or cut short."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return {}
@@ -56,6 +78,18 @@ def read_note(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for what the caller has made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed when the application ends."""
     file_system, location = _locate(spark, path)

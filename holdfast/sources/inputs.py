@@ -26,24 +26,24 @@ def locate(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"input missing: expected {' or '.join(candidates)}")
 
 
-def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, table: str, single_line: bool = False) -> DataFrame:
     """Read an input table with its declared schema; types are never inferred from values."""
     path = locate(spark, folder, table)
     if path.endswith(".csv") and table in _REQUIRED_COLUMNS:
-        return _read_csv_export(spark, path, table)
+        return _read_csv_export(spark, path, table, single_line)
     reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
     if path.endswith(".csv"):
         return reader.options(**csv_text.CSV_OPTIONS).csv(path)
     return reader.parquet(path)
 
 
-def _read_csv_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+def _read_csv_export(spark: SparkSession, path: str, table: str, single_line: bool) -> DataFrame:
     """An export may bring helper columns or none, but must have all business columns."""
     header = csv_text.read_header(spark, path) or SCHEMAS[table].names
     missing = [name for name in _REQUIRED_COLUMNS[table] if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return csv_text.read_text_table(spark, path, header)
+    return csv_text.read_text_table(spark, path, header, single_line)
 
 
 def fingerprint(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:

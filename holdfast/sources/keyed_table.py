@@ -1,30 +1,35 @@
-"""A partitioned Parquet table into which batches of changes are merged by key."""
+"""A Parquet table into which batches of changes are merged by key."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.joins import broadcast_if_small
+from holdfast.joins import broadcast_if_small, join_large
 from holdfast.session import shuffle_width
-from holdfast.sources import files
 from holdfast.sources.scratch import checkpoint
+from holdfast.sources.versions import Versions
 
 BUCKET = "key_bucket"
+# So many batches are combined into one part. They are folded into the partitions that they touch
+# only once they hold this share of those partitions' rows.
+MOST_BATCHES = 16
+FOLD_SHARE = 0.25
+
+_SETTLED, _ADDED, _CHANGED = "settled", "added", "changed"
+_AGE = "_age"
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """One row per key, for one writer at a time. A merge rewrites only the partitions it touches.
+    """One row per key. A batch writes only its own rows, and reading picks each key's latest.
 
     `partition_by` is one of the keys, with few values, such as a month. Without it the rows are
-    spread over hash buckets, by default as many as the creating session has shuffle partitions.
-
-    Replacing partitions is not atomic, so their new content goes to a journal first. If a job
-    stops while copying the journal into the table, the next merge finishes the copy.
+    spread over hash buckets, by default as many as the creating session has shuffle partitions. A
+    batch reads only the partitions that it touches. It takes effect whole or, if stopped, not at all.
     """
 
     def __init__(
@@ -33,97 +38,137 @@ class KeyedTable:
         self.spark = spark
         self.keys = list(keys)
         self.partition_by = partition_by
-        self.data_path = f"{path}/data"
-        self._journal_path = f"{path}/journal"
-        self._journal_note = f"{path}/journal.json"
-        self._layout_note = f"{path}/layout.json"
+        self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
         """Whether `create` has run to its end."""
-        return bool(files.read_note(self.spark, self._layout_note))
+        return self.versions.number() > 0
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Store the first rows of a table that does not exist yet."""
-        was_begun = files.exists(self.spark, self._layout_note)
-        is_taken = any(
-            files.exists(self.spark, path) for path in (self.data_path, self._journal_path)
-        )
-        if self.exists() or (is_taken and not was_begun):
-            raise FileExistsError(f"{self.data_path} is in use and is left alone")
-        files.write_note(self.spark, self._layout_note, {})
+        if self.exists():
+            raise FileExistsError(f"{self.versions.folder} is in use and is left alone")
         buckets = buckets or shuffle_width(self.spark)
         placed = self._placed(rows, buckets)
-        self._write_partitions(placed.hint("rebalance", self.partition_by), "static")
         layout = {"schema": placed.schema.jsonValue(), "buckets": buckets}
-        files.write_note(self.spark, self._layout_note, layout)
+        self._commit(layout, [self._settle(placed)])
 
     def columns(self) -> list[str]:
         """The names of the stored columns."""
-        return [name for name in self._schema().names if name != BUCKET]
+        schema = StructType.fromJson(self.versions.current()["schema"])
+        return [name for name in schema.names if name != BUCKET]
 
-    def partition_name(self) -> Column:
-        """A row's partition as text. PySpark cannot pass a date with a mistyped year like 0224."""
-        return F.col(self.partition_by).cast("string")
+    def fingerprint(self) -> str:
+        """A text that no other table and no other version of this one has."""
+        return self.versions.current()["parts"][-1]["name"]
+
+    def is_in(self, partitions: Sequence[str]) -> Column:
+        """Whether a row lies in one of the partitions that `merge` or `insert` has named."""
+        return self._is_in(self.versions.current(), partitions)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of those that `merge` has named."""
-        if self._is_pending():
-            raise RuntimeError(f"a merge into {self.data_path} was stopped; run it again")
-        rows = self._load(self.data_path)
-        if partitions is not None:
-            rows = rows.where(self.partition_name().isin(list(partitions)))
-        return rows.drop(BUCKET)
+        """The current rows, of all partitions or of the named ones."""
+        return self._current(self.versions.current(), partitions).drop(BUCKET)
 
     def merge(self, changes: DataFrame, resolve: Resolver) -> list[str]:
-        """Apply a batch of changes and name the partitions that were rewritten.
+        """Apply a batch of changes and name the partitions that it touches.
 
         `resolve(current, changes)` gets the stored rows of the changed keys and returns the new
         row of every changed key. A batch may be repeated if resolving it again changes nothing.
         """
-        self._apply_journal()
-        buckets = self._layout["buckets"]
-        changes = checkpoint(changes)
-        touched = self._placed(changes, buckets).select(self.partition_name()).distinct()
-        partitions = [row[0] for row in touched.collect()]
+        return self._apply(changes, resolve, _CHANGED)
+
+    def insert(self, rows: DataFrame) -> list[str]:
+        """Add one row for each key that is new, and name the partitions of all the rows."""
+
+        def unknown(current: DataFrame, arrivals: DataFrame) -> DataFrame:
+            return join_large(arrivals, current, self.keys, "left_anti")
+
+        return self._apply(rows.dropDuplicates(self.keys), unknown, _ADDED)
+
+    def _apply(self, changes: DataFrame, resolve: Resolver, kind: str) -> list[str]:
+        layout, changes = self.versions.current(), checkpoint(changes)
+        # As text, since PySpark cannot pass a date with a mistyped year like 0224.
+        name = F.col(self.partition_by).cast("string")
+        touched = self._placed(changes, layout["buckets"]).select(name).distinct()
+        partitions = sorted(row[0] for row in touched.collect())
         if not partitions:
             return []
 
-        stored, changed_keys = self.read(partitions), broadcast_if_small(changes.select(*self.keys))
-        resolved = resolve(stored.join(changed_keys, self.keys, "left_semi"), changes)
-        merged = stored.join(changed_keys, self.keys, "left_anti").unionByName(resolved)
-        journal = self._placed(merged, buckets).hint("rebalance", self.partition_by)
-        journal.write.mode("overwrite").parquet(self._journal_path)
-        files.write_note(self.spark, self._journal_note, {"pending": True})
-        self._apply_journal()
+        changed_keys = broadcast_if_small(changes.select(*self.keys))
+        current = self._load(layout, layout["parts"], partitions).join(changed_keys, self.keys, "semi")
+        resolved = self._placed(resolve(self._latest(current).drop(BUCKET), changes), layout["buckets"])
+        parts = [*layout["parts"], self._append(resolved, kind, partitions)]
+        self._commit(layout, parts)
+        if sum(part["kind"] != _SETTLED for part in parts) >= MOST_BATCHES:
+            self._commit(layout, self._compacted(layout | {"parts": parts}))
         return partitions
 
-    def _is_pending(self) -> bool:
-        return files.read_note(self.spark, self._journal_note).get("pending", False)
-
-    def _apply_journal(self) -> None:
-        if self._is_pending():
-            self._write_partitions(self._load(self._journal_path), "dynamic")
-            files.write_note(self.spark, self._journal_note, {"pending": False})
-
-    def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partition_by).parquet(self.data_path)
+    def _compacted(self, layout: dict) -> list[dict]:
+        """The same rows in fewer parts. Partitions without changes are not rewritten."""
+        settled = [part for part in layout["parts"] if part["kind"] == _SETTLED]
+        batches = layout["parts"][len(settled) :]
+        touched = sorted({name for part in batches for name in part["partitions"]})
+        recent = self._load(layout, batches)
+        if all(part["kind"] == _ADDED for part in batches):
+            return [*settled, self._settle(recent.drop(_AGE))]
+        if recent.count() < FOLD_SHARE * self._load(layout, settled, touched).count():
+            return [*settled, self._append(self._latest(recent), _CHANGED, touched)]
+
+        def others(part: dict) -> list[str]:
+            return sorted(set(part["partitions"]) - set(touched))
+
+        rest = [part | {"partitions": others(part)} for part in settled if others(part)]
+        return [*rest, self._settle(self._current(layout, touched))]
+
+    def _append(self, rows: DataFrame, kind: str, partitions: list[str]) -> dict:
+        """A batch is not split into a file for each partition, but sorted so that reads can skip."""
+        part = self.versions.write_part(rows.sortWithinPartitions(self.partition_by).write)
+        return part | {"kind": kind, "partitions": partitions}
+
+    def _settle(self, rows: DataFrame) -> dict:
+        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        part = self.versions.write_part(writer)
+        partitions = {path.partition("/")[0].partition("=")[2] for path in part["files"]}
+        return part | {"kind": _SETTLED, "partitions": sorted(partitions)}
+
+    def _commit(self, layout: dict, parts: list[dict]) -> None:
+        self.versions.commit(layout | {"parts": parts}, [part["name"] for part in parts])
+
+    def _current(self, layout: dict, partitions: Sequence[str] | None) -> DataFrame:
+        changed = [part for part in layout["parts"] if part["kind"] == _CHANGED]
+        others = [part for part in layout["parts"] if part["kind"] != _CHANGED]
+        rows = self._load(layout, others, partitions).drop(_AGE)
+        if not changed:
+            return rows
+        changes = self._load(layout, changed, partitions)
+        unchanged = rows.join(broadcast_if_small(changes.select(*self.keys)), self.keys, "anti")
+        return self._latest(changes).unionByName(unchanged)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest = F.min_by(F.struct(*versions.drop(_AGE).columns), _AGE).alias("row")
+        return versions.groupBy(*self.keys).agg(newest).select("row.*")
+
+    def _load(
+        self, layout: dict, parts: list[dict], partitions: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows of the parts, each with its part's `_age`; the last part is the youngest."""
+        schema = StructType.fromJson(layout["schema"])
+        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        frames = [self.spark.range(0).select(*nothing, F.lit(0).alias(_AGE)).limit(0)]
+        for age, part in enumerate(reversed(parts)):
+            held = part["partitions"]
+            if wanted := held if partitions is None else sorted(set(held) & set(partitions)):
+                rows = self.spark.read.schema(schema).parquet(self.versions.locate(part))
+                frames.append(rows.where(self._is_in(layout, wanted)).withColumn(_AGE, F.lit(age)))
+        return reduce(lambda top, bottom: top.unionByName(bottom), frames)
+
+    def _is_in(self, layout: dict, partitions: Sequence[str]) -> Column:
+        kind = StructType.fromJson(layout["schema"])[self.partition_by].dataType.simpleString()
+        values = ", ".join(f"CAST('{name}' AS {kind})" for name in partitions)
+        return F.expr(f"{self.partition_by} IN ({values})" if partitions else "false")
 
     def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
         if self.partition_by != BUCKET:
             return rows
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(buckets)))
-
-    @cached_property
-    def _layout(self) -> dict:
-        layout = files.read_note(self.spark, self._layout_note)
-        if not layout:
-            raise FileNotFoundError(f"{self.data_path} holds no table")
-        return layout
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._layout["schema"])
-
-    def _load(self, path: str) -> DataFrame:
-        schema = self._schema()
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)

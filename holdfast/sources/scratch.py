@@ -32,6 +32,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = lasting_folder(spark, purpose)
     files.make_temporary_folder(spark, path)
     return path
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, for what must still be there after the application ends."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

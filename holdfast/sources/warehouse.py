@@ -1,13 +1,14 @@
-"""A folder of published tables, each either finished or as good as absent."""
+"""A folder of published tables, each of which is replaced in one step or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.sources import files
+from holdfast.functions.text import quoted
 from holdfast.sources.csv_text import CSV_OPTIONS
 from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.versions import DamagedTableError, Versions
 
 FORMATS = {"parquet": {}, "csv": CSV_OPTIONS}
 
@@ -15,8 +16,8 @@ FORMATS = {"parquet": {}, "csv": CSV_OPTIONS}
 class Warehouse:
     """Writes named tables under one folder and reads them back with their types.
 
-    A table's receipt is written after its last row. It records the schema, the size on disk and
-    a stamp of the writer's choice, which tells what the table was made from.
+    A table's receipt records the schema, the data files and a stamp of the writer's choice, which
+    tells what the table was made from. Until a new one is whole, readers get the old table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
@@ -25,6 +26,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self._tables: dict[str, Versions] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -32,55 +34,62 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "tables"))
 
     def path(self, name: str) -> str:
-        """The folder of a table's data files."""
-        return f"{self.folder}/{name}"
-
-    def begin(self, name: str) -> None:
-        """Mark a table as being written. A folder that no warehouse made is never taken over."""
-        is_ours = files.exists(self.spark, self._receipt_path(name))
-        if not is_ours and files.exists(self.spark, self.path(name)):
-            raise FileExistsError(f"{self.path(name)} is not a published table and is left alone")
-        files.write_note(self.spark, self._receipt_path(name), {})
+        """The folder that holds the table's present data files."""
+        return self._versions(name).locate(self._versions(name).current())
 
     def write(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), stamp: str = ""
     ) -> DataFrame:
-        """Write a table in place of any earlier one, and return it as read back."""
+        """Write a table in place of any earlier one, which it may read, and return it as read back."""
         if partition_by:
             # Rebalancing splits an oversized partition over tasks and merges the small ones.
             frame = frame.hint("rebalance", *partition_by)
-        self.begin(name)
         writer = frame.write.format(self.file_format).options(**FORMATS[self.file_format])
-        writer.mode("overwrite").partitionBy(*partition_by).save(self.path(name))
-        receipt = {
-            "format": self.file_format,
-            "schema": frame.schema.jsonValue(),
-            "bytes": files.size_in_bytes(self.spark, self.path(name)),
-            "stamp": stamp,
-        }
-        files.write_note(self.spark, self._receipt_path(name), receipt)
-        return self._load(name, receipt)
+        part = self._versions(name).write_part(writer.partitionBy(*partition_by))
+        receipt = {"format": self.file_format, "schema": frame.schema.jsonValue(), "stamp": stamp}
+        self._versions(name).commit(receipt | part, [part["name"]])
+        return self._load(name, receipt | part)
 
     def read(self, name: str) -> DataFrame:
-        """A finished table, with the column order and types it was written with."""
-        receipt = files.read_note(self.spark, self._receipt_path(name))
-        if not receipt:
-            raise FileNotFoundError(f"{self.folder} holds no finished table {name}")
-        return self._load(name, receipt)
+        """A table with the column order and types it was written with. A damaged one is an error."""
+        return self._load(name, self._versions(name).current())
+
+    def exists(self, name: str) -> bool:
+        """Whether the table was ever written to its end."""
+        return self._versions(name).number() > 0
 
     def is_finished(self, name: str, stamp: str | None = None) -> bool:
         """Whether the table was written to its end, is still whole, and bears the given stamp."""
-        receipt = files.read_note(self.spark, self._receipt_path(name))
-        return (
-            bool(receipt)
-            and stamp in (None, receipt["stamp"])
-            and receipt["bytes"] == files.size_in_bytes(self.spark, self.path(name))
-        )
+        try:
+            receipt = self._versions(name).current()
+            self._versions(name).locate(receipt)
+        except (FileNotFoundError, DamagedTableError):
+            return False
+        return stamp in (None, receipt["stamp"])
+
+    def _versions(self, name: str) -> Versions:
+        return self._tables.setdefault(name, Versions(self.spark, f"{self.folder}/{name}"))
 
     def _load(self, name: str, receipt: dict) -> DataFrame:
         schema = StructType.fromJson(receipt["schema"])
         reader = self.spark.read.format(receipt["format"]).options(**FORMATS[receipt["format"]])
-        return reader.schema(schema).load(self.path(name)).select(*schema.names)
-
-    def _receipt_path(self, name: str) -> str:
-        return f"{self.folder}/_receipts/{name}.json"
+        table = reader.schema(schema).load(self._versions(name).locate(receipt))
+        return table.selectExpr(*map(quoted, schema.names))
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into Parquet, for steps that each reread only some of its columns."""
+    path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def store_measured(
+    frame: DataFrame, measures: Mapping[str, Column], columns: Sequence[str] = ("*",)
+) -> tuple[DataFrame, dict]:
+    """`store` the named columns, and take aggregates of the frame from that same pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    stored = store(observed.select(*columns))
+    found = observation.get
+    return stored, {name: found[name] for name in measures}

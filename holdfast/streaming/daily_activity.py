@@ -5,44 +5,42 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.measures import total
 from holdfast.operators.events import CHARGE, LOGIN, MONEY, TICKET, distinct_sketch, is_type
+from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import EVENT_LOG
-from holdfast.streaming.job import AggregateJob
+from holdfast.streaming.job import RestatingJob
 
 
-class DailyActivity(AggregateJob):
+class DailyActivity(RestatingJob):
     """Counts every event once, on the day it happened. Active accounts are estimated.
 
-    A copy may come at any time, so all event ids are remembered. Where events arrive in order of
-    receipt and copies follow within a known time, `redelivery_limit` (such as "14 days") bounds
-    that state; a row that arrives later than this after its receipt is then ignored.
+    A copy may come at any time, but it shares its day with the first delivery, so it is looked up
+    among that day's events only.
     """
 
     inputs = (EVENT_LOG,)
     table = "daily_activity"
 
-    def __init__(self, spark: SparkSession, folder: str, redelivery_limit: str | None = None):
-        super().__init__(spark, folder)
-        self.redelivery_limit = redelivery_limit
+    def __init__(self, spark: SparkSession, folder: str):
+        seen = KeyedTable(spark, f"{folder}/events", ["day", "event_id"], partition_by="day")
+        super().__init__(spark, folder, seen)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return (
-            self._once(events.where(F.isnotnull("event_ts")))
-            .groupBy(F.to_date("event_ts").alias("day"))
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if(is_type(LOGIN)).alias("logins"),
-                F.count_if(is_type(TICKET)).alias("tickets"),
-                total("amount", where=is_type(CHARGE)).cast(MONEY).alias("billed"),
-                F.hll_sketch_estimate(distinct_sketch("customer_id")).alias("active_accounts"),
-            )
+        return events.where(F.isnotnull("event_ts")).select(
+            F.to_date("event_ts").alias("day"), "event_id", "event_type", "customer_id", "amount"
         )
 
-    def _once(self, events: DataFrame) -> DataFrame:
-        needed = ["event_id", "event_ts", "event_type", "customer_id", "amount"]
-        if self.redelivery_limit is None:
-            return events.select(*needed).dropDuplicates(["event_id"])
-        return (
-            events.select(*needed, F.col("received_ts").cast("timestamp"))
-            .withWatermark("received_ts", self.redelivery_limit)
-            .dropDuplicatesWithinWatermark(["event_id"])
+    def prepare(self, no_rows: DataFrame) -> None:
+        if not self.state.exists():
+            self.state.create(no_rows)
+
+    def remember(self, batch: DataFrame, number: int) -> list[str]:
+        return self.state.insert(batch)
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(
+            F.count("*").alias("events"),
+            F.count_if(is_type(LOGIN)).alias("logins"),
+            F.count_if(is_type(TICKET)).alias("tickets"),
+            total("amount", where=is_type(CHARGE)).cast(MONEY).alias("billed"),
+            F.hll_sketch_estimate(distinct_sketch("customer_id")).alias("active_accounts"),
         )

@@ -40,7 +40,7 @@ def _account_rows(months: DataFrame) -> DataFrame:
 def _advance(accounts: DataFrame, arrivals: DataFrame) -> DataFrame:
     history = accounts.select("customer_id", F.inline(HISTORY))
     known = history.select("customer_id", "month", "texts.*")
-    chosen = keep_smallest_text(arrivals.unionByName(known), ["customer_id", "month"])
+    chosen = keep_smallest_text(known.unionByName(arrivals), ["customer_id", "month"])
     return _account_rows(chosen.drop(COPIES))
 
 
@@ -54,21 +54,20 @@ class FinalWindowSignals(StreamJob):
     inputs = (ACTIVITY_EXPORT,)
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._accounts = KeyedTable(spark, f"{folder}/accounts", ["customer_id"])
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/accounts", ["customer_id"]))
 
     def transform(self, raw_activity: DataFrame) -> DataFrame:
         return raw_activity
 
     def prepare(self, no_rows: DataFrame) -> None:
-        if not self._accounts.exists():
-            self._accounts.create(_account_rows(self._arrivals(no_rows)))
+        if not self.state.exists():
+            self.state.create(_account_rows(self._arrivals(no_rows)))
 
-    def write_batch(self, batch: DataFrame) -> None:
-        self._accounts.merge(self._arrivals(batch), _advance)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        self.state.merge(self._arrivals(batch), _advance)
 
     def result(self) -> DataFrame:
-        return self._accounts.read().drop(HISTORY)
+        return self.state.read().drop(HISTORY)
 
     @staticmethod
     def _arrivals(batch: DataFrame) -> DataFrame:

@@ -4,48 +4,67 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.events import LOGIN, is_type
+from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import EVENT_LOG
-from holdfast.sources.scratch import checkpoint
-from holdfast.streaming.job import AggregateJob
+from holdfast.streaming.job import StreamJob
 
 SILENT_DAYS = 30
 
 
-class InactivitySpells(AggregateJob):
+class InactivitySpells(StreamJob):
     """Lists every gap of more than `silent_days` between logins, and those still open.
 
     The state is not the logins but each account's sessions: runs of logins without such a gap.
-    A late login extends or joins sessions, which splits or removes the spell between them.
+    A late login extends or joins sessions, which splits or removes the spell between them. A batch
+    writes only its own accounts; open spells grow with every day and are worked out on reading.
     """
 
     inputs = (EVENT_LOG,)
-    table = "inactivity_spells"
 
     def __init__(self, spark: SparkSession, folder: str, silent_days: int = SILENT_DAYS):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/accounts", ["customer_id"]))
         self.silent_days = silent_days
 
     def transform(self, events: DataFrame) -> DataFrame:
+        day = F.to_date("event_ts")
+        logins = events.where(is_type(LOGIN)).dropna(subset=["customer_id", "event_ts"])
+        return logins.select("customer_id", day.alias("first_day"), day.alias("last_day"))
+
+    def prepare(self, no_rows: DataFrame) -> None:
+        if not self.state.exists():
+            self.state.create(self._joined_up(no_rows))
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        def advance(accounts: DataFrame, days: DataFrame) -> DataFrame:
+            return self._joined_up(accounts.select("customer_id", F.inline("sessions")).union(days))
+
         # Cut to days, a busy account's logins shrink to one row a day before the shuffle.
-        days = events.where(is_type(LOGIN)).select(
-            "customer_id", F.to_date("event_ts").alias("day")
-        )
-        midnight = F.col("day").cast("timestamp_ntz")
-        session = F.session_window(midnight, f"{self.silent_days} days 12 hours")
+        self.state.merge(batch.distinct(), advance)
+
+    def result(self) -> DataFrame:
+        accounts = self.state.read()
+        today = accounts.agg(F.max(F.array_max("sessions.last_day"))).scalar()
+
+        def spell_after(session, place):
+            returned_day = F.get("sessions", place + 1)["first_day"]
+            return F.struct(session.last_day.alias("last_login_day"), returned_day.alias("returned_day"))
+
         return (
-            days.dropna()
-            .groupBy("customer_id", session)
-            .agg(F.min("day").alias("first_login_day"), F.max("day").alias("last_login_day"))
+            accounts.select("customer_id", F.inline(F.transform("sessions", spell_after)))
+            .withColumn("silent_days", F.datediff(F.coalesce("returned_day", today), "last_login_day"))
+            .where(F.col("silent_days") > self.silent_days)
         )
 
-    def present(self, aggregate: DataFrame) -> DataFrame:
-        sessions = checkpoint(aggregate.drop("session_window"))
-        today = sessions.agg(F.max("last_login_day")).scalar()
-        in_order = Window.partitionBy("customer_id").orderBy("last_login_day")
-        returned_day = F.lead("first_login_day").over(in_order)
-        silence = F.datediff(F.coalesce("returned_day", today), "last_login_day")
+    def _joined_up(self, stretches: DataFrame) -> DataFrame:
+        """Each account's `sessions`, from stretches of logins that may overlap or lie close."""
+        in_order = Window.partitionBy("customer_id").orderBy("first_day", "last_day")
+        reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        span = F.struct(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
         return (
-            sessions.select("customer_id", "last_login_day", returned_day.alias("returned_day"))
-            .withColumn("silent_days", silence)
-            .where(F.col("silent_days") > self.silent_days)
+            stretches.withColumn("is_new", F.datediff("first_day", reached) > self.silent_days)
+            .withColumn("session", F.count_if("is_new").over(in_order))
+            .groupBy("customer_id", "session")
+            .agg(span.alias("span"))
+            .groupBy("customer_id")
+            .agg(F.sort_array(F.collect_list("span")).alias("sessions"))
         )

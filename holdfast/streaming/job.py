@@ -7,23 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.plans.reporting import log
 from holdfast.session import SHUFFLE_PARTITIONS, set_defaults, shuffle_width
+from holdfast.sources import files
+from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.warehouse import Warehouse
 
-# State grows with the data, so it lives on the executors' disks and not on their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    applied = set_defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))})
+def _sized_for_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """Set the shuffle width if the session leaves it open; a query copies it as it starts."""
+    applied = set_defaults(spark, {SHUFFLE_PARTITIONS: str(shuffle_width(spark))})
     try:
         yield
     finally:
@@ -34,16 +28,18 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class StreamJob(ABC):
     """A streaming query with its progress and its tables in one folder.
 
-    After a stop, Spark repeats the last unfinished batch, so `write_batch` must be idempotent.
+    No row is ever too late, so a job must remember for good. It does so in the table `state`, of
+    which a batch reads only its own partitions; executors hold nothing between batches. After a
+    stop, Spark repeats the last unfinished batch, so `write_batch` must be idempotent.
     """
 
-    output_mode = "append"
     # The input tables whose streams `transform` takes, in that order.
     inputs: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state: KeyedTable):
         self.spark = spark
         self.folder = folder
+        self.state = state
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -51,29 +47,30 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, no_rows: DataFrame) -> None:
-        """Create the job's tables unless they exist; `no_rows` is an empty batch."""
+        """Before the first batch, create the tables that do not exist; `no_rows` is an empty batch."""
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame) -> None:
+    def write_batch(self, batch: DataFrame, number: int) -> None:
         """Bring the job's tables up to date with one batch of `transform`'s output."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The result table as it is now."""
+        """The result table as of the last finished batch."""
+
+    def recover(self) -> None:
+        """Before every start, fail unless the job's tables still hold all that it has read."""
+        self.state.read()
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: with an `interval` for good, otherwise until the input is used up."""
-        output = self.transform(*streams)
-        self.prepare(self.spark.createDataFrame([], output.schema).limit(0))
+        output, progress = self.transform(*streams), f"{self.folder}/progress"
+        if not files.names_in(self.spark, f"{progress}/offsets"):
+            self.prepare(self.spark.createDataFrame([], output.schema).limit(0))
+        self.recover()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_on_disk(self.spark):
-            return (
-                output.writeStream.outputMode(self.output_mode)
-                .foreachBatch(lambda batch, _: self.write_batch(batch))
-                .option("checkpointLocation", f"{self.folder}/progress")
-                .trigger(**trigger)
-                .start()
-            )
+        with _sized_for_the_cluster(self.spark):
+            writer = output.writeStream.foreachBatch(self.write_batch).trigger(**trigger)
+            return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has not been processed yet, and return the result table."""
@@ -85,26 +82,36 @@ class StreamJob(ABC):
         return self.result()
 
 
-class AggregateJob(StreamJob):
-    """A job whose state is a streaming aggregate, from which each batch rewrites `table`."""
+class RestatingJob(StreamJob):
+    """A job whose `table` sums up the state by period. A batch restates the periods it touches."""
 
-    output_mode = "complete"
     table: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._warehouse = Warehouse(spark, folder)
-
-    def present(self, aggregate: DataFrame) -> DataFrame:
-        """The result table for the present state of the aggregate."""
-        return aggregate
+    def __init__(self, spark: SparkSession, folder: str, state: KeyedTable):
+        super().__init__(spark, folder, state)
+        self.warehouse = Warehouse(spark, folder)
 
-    def prepare(self, no_rows: DataFrame) -> None:
-        if not self._warehouse.is_finished(self.table):
-            self.write_batch(no_rows)
+    @abstractmethod
+    def remember(self, batch: DataFrame, number: int) -> list[str]:
+        """Add a batch to the state, and name the periods that it touches."""
 
-    def write_batch(self, batch: DataFrame) -> None:
-        self._warehouse.write(self.table, self.present(batch))
+    @abstractmethod
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """The result for the state's rows of whole periods."""
+
+    def recover(self) -> None:
+        """A result table that is missing or damaged is built again from the state."""
+        rows = self.state.read()
+        if not self.warehouse.is_finished(self.table):
+            if self.warehouse.exists(self.table):
+                log.warning("%s is damaged and is built again from the job's state", self.table)
+            self.warehouse.write(self.table, self.summarise(rows))
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        if periods := self.remember(batch, number):
+            unchanged = self.result().where(~self.state.is_in(periods))
+            restated = self.summarise(self.state.read(periods))
+            self.warehouse.write(self.table, unchanged.unionByName(restated).hint("rebalance"))
 
     def result(self) -> DataFrame:
-        return self._warehouse.read(self.table)
+        return self.warehouse.read(self.table)

@@ -7,53 +7,48 @@ from holdfast.functions.measures import or_zero, total
 from holdfast.operators import updates
 from holdfast.plans.clean_store import UpdatedTable
 from holdfast.sources.schemas import ACTIVITY_FEED
-from holdfast.sources.scratch import checkpoint
-from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.job import StreamJob
+from holdfast.streaming.job import RestatingJob
 
 PUBLISHED = "published_mrr"
-TREND = "monthly_mrr"
 
 
-class MonthlyMrr(StreamJob):
+class MonthlyMrr(RestatingJob):
     """Merges the monthly feed into the `published` activity and sums up the months it touches."""
 
     inputs = (ACTIVITY_FEED,)
+    table = "monthly_mrr"
 
     def __init__(self, spark: SparkSession, folder: str, published: DataFrame):
-        super().__init__(spark, folder)
         self._published = published.select("customer_id", "month_start", "mrr")
         self._revenue = UpdatedTable.of_activity(spark, f"{folder}/revenue")
-        self._warehouse = Warehouse(spark, folder)
+        super().__init__(spark, folder, self._revenue.table)
 
     def transform(self, activity_feed: DataFrame) -> DataFrame:
         return activity_feed.select(*updates.VERSION, *self._published.columns)
 
     def prepare(self, no_rows: DataFrame) -> None:
         self._revenue.load_once(self._published)
-        if not self._warehouse.is_finished(PUBLISHED):
-            months = self._revenue.table.read().groupBy("month_start")
-            self._warehouse.write(PUBLISHED, months.agg(F.sum("mrr").alias("published_mrr")))
-        if not self._warehouse.is_finished(TREND):
-            self._warehouse.write(TREND, self._summed_up(self._revenue.table.read()))
-
-    def write_batch(self, batch: DataFrame) -> None:
-        months = self._revenue.apply(batch)
-        unchanged = self.result().where(~self._revenue.table.partition_name().isin(months))
-        restated = self._summed_up(self._revenue.table.read(months))
-        self._warehouse.write(TREND, checkpoint(unchanged.unionByName(restated)))
-
-    def result(self) -> DataFrame:
-        return self._warehouse.read(TREND)
-
-    def _summed_up(self, rows: DataFrame) -> DataFrame:
+        is_as_published = self.state.versions.number() == 1
+        if is_as_published and not self.warehouse.is_finished(PUBLISHED):
+            months = self.state.read().groupBy("month_start")
+            self.warehouse.write(PUBLISHED, months.agg(F.sum("mrr").alias("published_mrr")))
+
+    def recover(self) -> None:
+        """The published sums cannot be had again from merged rows, so losing them is an error."""
+        self.warehouse.read(PUBLISHED)
+        super().recover()
+
+    def remember(self, batch: DataFrame, number: int) -> list[str]:
+        return self._revenue.apply(batch)
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
         months = rows.groupBy("month_start").agg(
             total("mrr").alias("mrr"),
             F.count("*").alias("active_customers"),
             F.count_if(F.col("action") == updates.INSERTED).alias("rows_added"),
             F.count_if(F.col("action") == updates.UPDATED).alias("rows_replaced"),
         )
-        return months.join(self._warehouse.read(PUBLISHED), "month_start", "left").select(
+        return months.join(self.warehouse.read(PUBLISHED), "month_start", "left").select(
             "month_start",
             "mrr",
             "active_customers",

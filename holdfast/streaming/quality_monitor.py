@@ -1,13 +1,16 @@
 """The data quality audit of both update feeds, by the day of their export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.measures import total
 from holdfast.operators.cleaning import blanks_to_nulls
+from holdfast.operators.dedup import COPIES, count_copies
 from holdfast.operators.frames import as_rows, named, stacked
 from holdfast.operators.quality import ACTIVITY_AUDIT, CUSTOMER_AUDIT, Audit
+from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import ACTIVITY_FEED, CUSTOMER_FEED
-from holdfast.streaming.job import AggregateJob
+from holdfast.streaming.job import RestatingJob
 
 AUDITS = (CUSTOMER_AUDIT, ACTIVITY_AUDIT)
 
@@ -21,29 +24,40 @@ def _tested(feed: DataFrame, audit: Audit) -> DataFrame:
     )
 
 
-class QualityMonitor(AggregateJob):
-    """Counts each known defect per feed and day. A repeated `update_id` is a duplicate row."""
+def _deliveries(batch: DataFrame, number: int) -> DataFrame:
+    return count_copies(batch).withColumn("batch", F.lit(number).cast("long"))
+
+
+class QualityMonitor(RestatingJob):
+    """Counts each known defect per feed and day. A repeated `update_id` is a duplicate row.
+
+    The state counts each update's copies per batch, which tells a redelivery from a repeated batch.
+    """
 
     inputs = (CUSTOMER_FEED, ACTIVITY_FEED)
     table = "feed_issues"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        keys = ["export_day", "area", "update_id", "batch"]
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/deliveries", keys, "export_day"))
+
     def transform(self, customer_feed: DataFrame, activity_feed: DataFrame) -> DataFrame:
-        rows = stacked(map(_tested, (customer_feed, activity_feed), AUDITS))
-        # A stream cannot count distinct values, so a marker row is added for each new update.
-        update = ["area", "update_id"]
-        markers = rows.select(*update, "export_day").dropDuplicates(update)
-        issues = [defect.issue for audit in AUDITS for defect in audit.defects]
-        return (
-            stacked([rows, markers.withColumn("is_marker", F.lit(True))])
-            .groupBy("area", "export_day")
-            .agg(
-                F.count_if(F.isnull("is_marker")).alias("rows_received"),
-                F.count("is_marker").alias("updates"),
-                *named({issue: F.count_if(issue) for issue in issues}),
-            )
-        )
+        return stacked(map(_tested, (customer_feed, activity_feed), AUDITS))
+
+    def prepare(self, no_rows: DataFrame) -> None:
+        if not self.state.exists():
+            self.state.create(_deliveries(no_rows, 0))
 
-    def present(self, aggregate: DataFrame) -> DataFrame:
+    def remember(self, batch: DataFrame, number: int) -> list[str]:
+        return self.state.insert(_deliveries(batch, number))
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        defects = [defect.issue for audit in AUDITS for defect in audit.defects]
+        aggregate = rows.groupBy("area", "export_day").agg(
+            total(COPIES).alias("rows_received"),
+            F.count_distinct("update_id").alias("updates"),
+            *named({issue: total(COPIES, where=F.col(issue)) for issue in defects}),
+        )
         repeats = F.col("rows_received") - F.col("updates")
         issues = as_rows(
             {"of_area": F.lit(audit.area), "issue": F.lit(issue), "rows_affected": count}

@@ -44,12 +44,12 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def expected_rows(name: str, folder: str) -> list[dict]:
+def expected_rows(name: str, folder: str, replaced: Mapping[str, str] | None = None) -> list[dict]:
     """What DuckDB gets from the statement of that name."""
     with duckdb.connect(config={"threads": 1}) as connection:
         for table in ARROW_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        result = connection.sql(catalog.expected_sql(name))
+        result = connection.sql(catalog.expected_sql(name, replaced))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.operators import cleaning
 from holdfast.operators.dedup import keep_latest, keep_smallest_text
-from holdfast.operators.frames import small_table
+from holdfast.operators.frames import named, small_table
 from holdfast.plans.exports import Exports
 from tests.support import assert_same_rows, input_frame, month, rows_of, tuples
 
@@ -20,6 +20,10 @@ def activity(spark, *rows):
     return input_frame(spark, "customer_monthly_raw", [key | row for row in rows])
 
 
+def counts_of(assessment):
+    return assessment.rows.agg(*named(assessment.measures)).first().asDict()
+
+
 def test_smallest_text_goes_by_code_point_with_nulls_last(spark):
     rows = [
         *[(1, None, "a"), (1, "\U0010ffff", "b")],
@@ -75,32 +79,37 @@ def test_impossible_values_become_null_and_are_reported(spark):
         ("A", None, None, day, None, None),
         ("B", 10000, 0.0, day, day, None),
     ]
-    assert rows_of(cleaning.customer_cleaning_report(raw, cleaning.choose_customer_rows(raw))) == [
-        {
-            "rows_in": 3,
-            "rows_out": 2,
-            "unreadable_values": 1,
-            "impossible_mrr_at_signup": 1,
-            "impossible_seats": 1,
-            "impossible_churn_date": 1,
-        }
-    ]
+    assert counts_of(cleaning.assess_customers(raw)) == {
+        "rows_in": 3,
+        "missing_key": 0,
+        "repeats_removed": 1,
+        "rows_out": 2,
+        "unreadable_values": 1,
+        "impossible_values": 3,
+        "impossible_mrr_at_signup": 1,
+        "impossible_seats": 1,
+        "impossible_churn_date": 1,
+    }
 
 
 def test_spellings_of_one_month_are_one_key(spark):
     raw = activity(
         spark,
-        {"mrr": "1"},
-        {"month_start": "15/03/2024", "mrr": "-2", "adoption_rate": "50"},
+        {"mrr": "1", "nps_score": "not kept"},
+        {"month_start": "15/03/2024", "mrr": "-2", "adoption_rate": "50", "seats": "many"},
         {"month_start": "2024-03"},
         {"customer_id": None},
     )
     cleaned = cleaning.clean_activity(raw, ["mrr", "adoption_rate"])
     assert tuples(cleaned) == [("A", month("2024-03"), -2.0, 0.5)]
-    report = cleaning.activity_cleaning_report(raw, cleaning.choose_activity_rows(raw))
-    assert rows_of(report) == [
-        {"rows_in": 4, "missing_key": 2, "repeats_removed": 1, "rows_out": 1}
-    ]
+    assert counts_of(cleaning.assess_activity(raw)) == {
+        "rows_in": 4,
+        "missing_key": 2,
+        "repeats_removed": 1,
+        "rows_out": 1,
+        "unreadable_values": 1,
+        "impossible_values": 0,
+    }
 
 
 def test_helper_columns_are_dropped(spark):

@@ -105,7 +105,7 @@ def test_predictions_outrank_adoption_alone_and_are_calibrated(spark, larger_fol
     assert 0.5 < np.mean(chances) / np.mean(left) < 2
 
     quality = models.prediction_quality(predictions).first()
-    assert quality.roc_auc == pytest.approx(area_under_curve(chances, left), abs=1e-4)
+    assert quality.estimated_roc_auc == pytest.approx(area_under_curve(chances, left), abs=1e-4)
     assert quality[3:] == pytest.approx((np.mean(chances), np.mean(left)))
 
 

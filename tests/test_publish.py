@@ -1,15 +1,18 @@
 """The whole analysis from CSV exports: running, resuming, reconciling and the command line."""
 
+import csv
 import json
 import logging
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 
 from holdfast import cli
-from holdfast.plans import publish, reconciliation
-from holdfast.plans.exports import Exports
+from holdfast.plans import publish, reconciliation, report_pack
+from holdfast.plans.exports import EXPORT_TABLES, Exports
+from holdfast.queries import reconciliation as checks
 from holdfast.queries import runs
 from holdfast.sources.warehouse import Warehouse
 from tests.odd_inputs import MONTHS
@@ -37,6 +40,12 @@ def expected(odd_folder):
     return {name: expected_rows(name, odd_folder) for name in TABLES}
 
 
+@pytest.fixture(scope="module")
+def cleaning_counts(odd_folder):
+    rows = expected_rows("cleaning_report", odd_folder)
+    return {table: [row for row in rows if row["table_name"] == table] for table in EXPORT_TABLES}
+
+
 @pytest.fixture(scope="module")
 def csv_folder(spark, odd_folder, tmp_path_factory):
     return Exports(spark, odd_folder).copy_as_csv(str(tmp_path_factory.mktemp("csv"))).folder
@@ -95,17 +104,73 @@ def test_findings_follow_from_the_published_tables(published, odd_folder, capsys
         assert_same_rows(rows_of(published.read(name)), expected_rows(name, odd_folder))
 
 
-def test_a_second_run_replaces_the_tables_and_warns(
-    spark, csv_folder, published, first_run, caplog
+def test_a_second_run_replaces_the_tables_and_reports(
+    spark, csv_folder, published, first_run, cleaning_counts, caplog
 ):
-    before = data_files(published.folder)
+    before = set(map(published.path, TABLES))
     with caplog.at_level(logging.INFO, "holdfast"):
         assert tuples(publish.run_analysis(spark, csv_folder, published.folder)) == first_run[1]
-    assert not before.keys() & data_files(published.folder).keys()
+    assert not before & set(map(published.path, TABLES))
     assert all(message.startswith("audit") for message in caplog.messages[:12])
     warnings = [record.args[0] for record in caplog.records if record.levelno == logging.WARNING]
     assert {"churn_month_mismatches", "orphan_activity_ids", "tenure_differs"} <= set(warnings)
 
+    counts = {row["measure"]: row["count"] for row in cleaning_counts["customers_raw"]}
+    [logged] = [message for message in caplog.messages if message.startswith("customers_raw cleaned")]
+    assert {name: int(count) for name, count in re.findall(r"(\w+)=(\d+)", logged)} == counts
+    rows = {row["measure"]: row["count"] for row in cleaning_counts["customer_monthly_raw"]}
+    assert "cleaned: rows_in={rows_in}, rows_out={rows_out}".format(**rows) in caplog.text
+    months = sorted(row.month_start for row in published.read("monthly_trend").collect())
+    assert f"reporting period: {months[0]} to {months[-1]}" in caplog.text
+    assert caplog.text.count("range of") == 3
+
+
+def test_a_run_parses_each_csv_export_once(spark, csv_folder, first_run, tmp_path, monkeypatch):
+    delivered = shutil.copytree(csv_folder, tmp_path / "in")
+    parsed_once = Exports.parsed_once
+
+    def parse_and_empty_the_files(exports):
+        parsed = parsed_once(exports)
+        for file in data_files(delivered):
+            Path(file).write_bytes(b"")
+        return parsed
+
+    monkeypatch.setattr(Exports, "parsed_once", parse_and_empty_the_files)
+    assert tuples(publish.run_analysis(spark, str(delivered), f"{tmp_path}/out")) == first_run[1]
+
+
+def test_the_report_pack_is_plain_csv_in_reading_order(spark, published, expected, tmp_path, capsys):
+    pack = str(tmp_path / "pack")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "7")
+    try:
+        assert cli.main(["pack", "--input", published.folder, "--output", pack]) == 0
+        listing = report_pack.write_report_pack(published, pack)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    for name, figure in (("risk_scores", "risk_score"), ("churn_reasons", "customers")):
+        assert cli.main(["path", name, "--input", pack]) == 0
+        labels = []
+        for file in sorted(data_files(capsys.readouterr().out.splitlines()[-1])):
+            with open(file, encoding="utf-8", newline="") as text:
+                header, *records = csv.reader(text)
+            labels += [record[0] for record in records]
+        assert header == list(expected[name][0])
+        in_order = sorted((-row[figure], row[header[0]]) for row in expected[name])
+        assert labels == [label for _, label in in_order]
+        listed = tuples(listing.where(listing.report == name), "position", "row_label")
+        assert listed == list(enumerate(labels, 1))
+
+
+def test_every_failed_check_is_at_the_logged_path(spark, sample_folder, caplog):
+    verdicts = checks.reconcile_layers(spark.newSession(), sample_folder)
+    failed = dict(tuples(verdicts.where("failed > 0"), "check_group", "failed"))
+    del failed[reconciliation.OVERALL]
+    assert max(failed.values()) > reconciliation.PREVIEW_ROWS
+    logged = re.findall(r"(\w+): (\d+) of \d+ checks failed; all are listed in (.*)", caplog.text)
+    assert {group: int(count) for group, count, _ in logged} == failed
+    [path] = {path for *_, path in logged}
+    assert dict(spark.read.parquet(path).groupBy("check_group").count().collect()) == failed
+
 
 def test_resuming_builds_only_what_is_unfinished(spark, csv_folder, published, expected):
     def resume() -> list[str]:
@@ -113,7 +178,7 @@ def test_resuming_builds_only_what_is_unfinished(spark, csv_folder, published, e
         return [name for name, action, *_ in tuples(listing) if action == "built"]
 
     untouched = data_files(published.path("activity_enriched"))
-    published.begin("kpi_summary")
+    Path(published.folder, "kpi_summary", "_receipts", "000001.json").unlink()
     Path(min(data_files(published.path("risk_scores")))).write_bytes(b"cut short")
     assert resume() == ["kpi_summary", "risk_scores"]
     assert data_files(published.path("activity_enriched")) == untouched

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, against DuckDB: on sample, hostile and empty input."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,8 @@ from tests.support import assert_same_rows, expected_rows, rows_of
 
 QUERIES = catalog.all_queries()
 STATED = sorted(filter(catalog.has_expected_sql, QUERIES))
+_PROMISES = Path(__file__).with_name("column_types.txt").read_text().replace("\n    ", " ")
+COLUMN_TYPES = dict(line.split(": ") for line in _PROMISES.splitlines())
 TESTED_OTHERWISE = {
     "approx_active_counts",
     "approx_risk_bands",
@@ -16,18 +19,25 @@ TESTED_OTHERWISE = {
     "churn_driver_model",
     "churn_prediction",
     "expected_lifetime_by_engagement",
+    "month_end_release_run",
     "mrr_runoff_forecast",
     "retention_analysis_run",
     "stream_daily_activity",
 }
 
 
+def assert_promised_types(name, result):
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMN_TYPES[name]
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Runs the selected cases side by side, since one small query leaves most cores idle."""
 
     def both_sides(name, folder):
-        return rows_of(QUERIES[name](spark.newSession(), folder)), expected_rows(name, folder)
+        result = QUERIES[name](spark.newSession(), folder)
+        assert_promised_types(name, result)
+        return rows_of(result), expected_rows(name, folder)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["inputs"])
@@ -50,5 +60,13 @@ def test_query_matches_its_sql(results, name, inputs):
     assert actual or inputs == "empty"
 
 
-def test_only_estimates_models_and_the_run_go_without_sql():
+def test_only_estimates_models_and_whole_runs_go_without_sql():
     assert set(QUERIES) - set(STATED) == TESTED_OTHERWISE
+
+
+def test_those_have_their_promised_types_too(spark, empty_folder):
+    def check(name):
+        assert_promised_types(name, QUERIES[name](spark.newSession(), empty_folder))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(check, TESTED_OTHERWISE))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.joins import broadcast_if_small
 from holdfast.operators import cleaning, events
+from holdfast.plans.exports import Exports
 from holdfast.queries import catalog
 from holdfast.sources.inputs import read_input
 from tests.support import assert_same_rows, expected_rows, rows_of
@@ -17,11 +18,14 @@ PLAN_SHAPES = [
     "churn_by_channel",
     "churn_reasons",
     "cohort_retention_matrix",
+    "dashboard_cube",
     "inactivity_churn",
     "km_survival",
     "kpi_headline",
+    "like_for_like_churn",
     "mrr_bridge",
     "net_revenue_retention",
+    "onboarding_activation",
     "onboarding_check_by_channel",
     "order_cohort_retention",
     "quality_issue_log",
@@ -43,19 +47,24 @@ def session(spark):
 
 @pytest.fixture
 def plan_of(spark, capsys, monkeypatch):
-    """A frame's plan, after those of all that was checkpointed on the way to it."""
+    """A frame's plan, after those of all that was checkpointed or stored on the way to it."""
     frame_class = type(spark.range(0))
-    checkpoint = frame_class.checkpoint
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
 
     def explain_and_checkpoint(frame):
         frame.explain()
         return checkpoint(frame)
 
+    def explain_and_write(frame):
+        frame.explain()
+        return write(frame)
+
     def explained(frame) -> str:
         frame.explain()
         return capsys.readouterr().out
 
     monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+    monkeypatch.setattr(frame_class, "write", property(explain_and_write))
     return explained
 
 
@@ -89,6 +98,17 @@ def test_no_cross_joins_forced_broadcasts_or_python_workers(session, sample_fold
         ("survival_table", {"mrr", "adoption_rate", "churn_reason"}),
         ("monthly_trend", {"adoption_rate", "churn_reason", "_source"}),
         ("inactivity_churn", {"note", "amount", "received_ts"}),
+        ("onboarding_activation", {"note", "amount", "received_ts"}),
+        ("channel_value", {"mrr", "churn_reason"}),
+        ("sql_survival_curve", {"mrr", "churn_reason"}),
+        ("sql_cohort_grid", {"mrr", "plan_tier", "churn_reason"}),
+        ("sql_churn_by_plan", {"churn_reason"}),
+        ("sql_deal_quality", {"churn_reason"}),
+        ("sql_deal_quality_by_half_year", {"churn_reason"}),
+        ("sql_headline_kpis", {"adoption_rate", "last_login_date"}),
+        ("recon_plan_churn", {"churn_reason"}),
+        ("recon_survival", {"mrr", "churn_reason"}),
+        ("recon_cohort_cells", {"mrr", "churn_reason"}),
     ],
 )
 def test_unneeded_columns_are_not_read(session, sample_folder, plan_of, name, unread):
@@ -106,6 +126,29 @@ def test_growing_tables_are_not_broadcast_however_small_they_look(
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_reconciling_survival_scans_each_export_once(session, sample_folder, plan_of):
+    plan = plan_of(QUERIES["recon_survival"](session, sample_folder))
+    assert plan.count("customers_raw.parquet") == plan.count("customer_monthly_raw.parquet") == 1
+
+
+def test_tenure_takes_one_shuffle_of_each_table(session, sample_folder, plan_of):
+    assert plan_of(Exports(session, sample_folder).tenures()).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("name", ["clean_activity", "kpi_headline", "kpi_summary"])
+def test_no_copy_of_the_fact_table_is_checkpointed(session, sample_folder, monkeypatch, name):
+    frame_class, sizes = type(session.range(0)), [0]
+    checkpoint = frame_class.checkpoint
+
+    def count_and_checkpoint(frame):
+        sizes.append(frame.count())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_class, "checkpoint", count_and_checkpoint)
+    QUERIES[name](session, sample_folder)
+    assert max(sizes) < Exports(session, sample_folder).raw_activity.count() / 5
+
+
 def test_keys_are_broadcast_only_within_their_measured_limit(spark, plan_of):
     rows, keys = spark.range(1000), spark.range(100)
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(keys), "id"))

@@ -5,15 +5,18 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.operators.frames import small_table
-from holdfast.sources import csv_text, files, inputs, scratch
+from holdfast.plans.exports import Exports
+from holdfast.sources import csv_text, files, inputs, keyed_table, scratch
 from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import CUSTOMER_COLUMNS
+from holdfast.sources.versions import KEPT_VERSIONS, DamagedTableError
 from holdfast.sources.warehouse import FORMATS, Warehouse
 from tests.support import assert_same_rows, data_files, rows_of, tuples
 
@@ -37,6 +40,28 @@ def test_a_windows_export_without_helper_columns_is_read(spark, tmp_path):
     assert tuples(raw, "customer_id", "seats", "seats_current") == [("A-1", None, "007")]
 
 
+def test_a_single_line_export_is_split_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    lines = [f'{number:05},"a, ""quoted"" é"' for number in range(5000)]
+    (tmp_path / "large.csv").write_text("\n".join(["first,last", *lines]), encoding="utf-8")
+    whole, split = (
+        csv_text.read_text_table(session, f"{tmp_path}/large.csv", ["first", "last"], single_line)
+        for single_line in (False, True)
+    )
+    tasks = [frame.select(F.spark_partition_id()).distinct().count() for frame in (whole, split)]
+    assert tasks[0] == 1 and tasks[1] > 4
+    assert tuples(split) == tuples(whole)
+
+
+@pytest.mark.parametrize("record", ['A,"two\nlines"' + "," * 17, "A" + "," * 18 + '"two\nlines"'])
+def test_a_line_break_in_a_single_line_export_is_an_error(spark, tmp_path, record):
+    (tmp_path / "customers_raw.csv").write_text("\n".join([",".join(CUSTOMER_COLUMNS), record]))
+    assert Exports(spark, str(tmp_path)).customers("customer_id").count() == 1
+    with pytest.raises(Exception, match="MALFORMED"):
+        Exports(spark, str(tmp_path), single_line=True).customers("customer_id").count()
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="customers_raw.csv"):
         inputs.read_input(spark, str(tmp_path), "customers_raw")
@@ -84,13 +109,39 @@ def test_a_table_is_finished_only_while_whole_and_rightly_stamped(spark, tmp_pat
     assert not warehouse.is_finished("table")
 
 
-def test_a_failed_write_leaves_no_finished_table(spark, tmp_path):
+def test_a_failed_rewrite_leaves_the_old_table(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.write("table", spark.range(10))
+    failing = spark.range(10).where(F.isnull(F.assert_true(F.col("id") < 9)))
     with pytest.raises(PySparkException):
-        warehouse.write("table", spark.range(10).where(F.isnull(F.assert_true(F.col("id") < 9))))
+        warehouse.write("table", failing)
     with pytest.raises(FileNotFoundError):
         warehouse.read("table")
+    warehouse.write("table", spark.range(3))
+    with pytest.raises(PySparkException):
+        warehouse.write("table", failing)
+    assert tuples(warehouse.read("table")) == [(0,), (1,), (2,)]
+
+
+def test_a_stray_note_is_ignored_and_a_stray_data_file_is_an_error(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write("table", spark.range(3))
+    folder = Path(warehouse.path("table"))
+    (folder / "_note").write_text("x")
+    assert warehouse.is_finished("table") and warehouse.read("table").count() == 3
+    (folder / "copy.parquet").write_bytes(Path(max(data_files(folder))).read_bytes())
+    with pytest.raises(DamagedTableError):
+        warehouse.read("table")
+
+
+def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).write("table", spark.range(1))
+    of_an_earlier_run = data_files(tmp_path)
+    warehouse = Warehouse(spark, str(tmp_path))
+    for _ in range(KEPT_VERSIONS + 2):
+        warehouse.write("table", warehouse.read("table").selectExpr("id + 1 AS id"))
+    assert tuples(warehouse.read("table")) == [(KEPT_VERSIONS + 2,)]
+    assert len(list(tmp_path.glob("table/v*"))) == 1 + KEPT_VERSIONS
+    assert of_an_earlier_run.items() <= data_files(tmp_path).items()
 
 
 def test_folders_of_others_are_never_overwritten(spark, tmp_path):
@@ -104,29 +155,58 @@ def test_folders_of_others_are_never_overwritten(spark, tmp_path):
     assert precious.read_text() == "keep"
 
 
-def test_a_merge_stopped_while_replacing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
-    def rows(*values):
-        return small_table(spark, values, "id int, value string")
+def take_changes(current, changes):
+    return changes
+
+
+def values(spark, ids, value):
+    return small_table(spark, [(n % 4, n, value) for n in ids], "part int, id long, value string")
 
-    def take_changes(current, changes):
-        return changes
 
-    def stop_halfway(*args):
-        for file in data_files(table.data_path):
-            Path(file).write_bytes(b"")
-        raise OSError("stopped")
+def rows_in_files(files_by_path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in files_by_path)
 
+
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.create(rows((1, "old"), (2, "old")), buckets=1)
-    monkeypatch.setattr(table, "_write_partitions", stop_halfway)
+    table.create(values(spark, [1, 2], "old"), buckets=1)
+    monkeypatch.setattr(table.versions, "commit", Mock(side_effect=OSError("stopped")))
     with pytest.raises(OSError, match="stopped"):
-        table.merge(rows((2, "new")), take_changes)
+        table.merge(values(spark, [2], "new"), take_changes)
 
     restarted = KeyedTable(spark, str(tmp_path), ["id"])
-    with pytest.raises(RuntimeError, match="run it again"):
-        restarted.read()
-    restarted.merge(rows((3, "new")), take_changes)
-    assert tuples(restarted.read()) == [(1, "old"), (2, "new"), (3, "new")]
+    assert tuples(restarted.read(), "id", "value") == [(1, "old"), (2, "old")]
+    restarted.merge(values(spark, [2, 3], "new"), take_changes)
+    assert tuples(restarted.read(), "id", "value") == [(1, "old"), (2, "new"), (3, "new")]
+
+
+def test_forty_updates_write_forty_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(values(spark, range(4000), "old"), buckets=8)
+    before = data_files(tmp_path)
+    table.merge(values(spark, range(0, 4000, 100), "new"), take_changes)
+    after = data_files(tmp_path)
+    assert before.items() <= after.items() and rows_in_files(after.keys() - before.keys()) == 40
+    assert tuples(table.read().groupBy("value").count()) == [("new", 40), ("old", 3960)]
+
+
+def test_compaction_keeps_the_latest_rows_and_spares_other_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_BATCHES", 2)
+    table = KeyedTable(spark, str(tmp_path), ["part", "id"], partition_by="part")
+    expected = dict.fromkeys(range(80), "first")
+    table.create(values(spark, expected, "first"))
+    steps = [[1, 81], [81, 82], [2], [2, 81], range(1, 80, 4), [85], [85, 5]]
+    for step, ids in enumerate(steps):
+        arrivals = dict.fromkeys(ids, str(step))
+        if step in (0, 1, 5):
+            table.insert(values(spark, [*ids, *ids], str(step)))
+            expected = arrivals | expected
+        else:
+            table.merge(values(spark, ids, str(step)), take_changes)
+            expected |= arrivals
+        assert tuples(table.read(), "id", "value") == sorted(expected.items())
+    assert len(table.versions.current()["parts"]) == 3
+    assert rows_in_files(path for path in data_files(tmp_path) if "part=3" in path) == 20
 
 
 def test_a_replay_delivers_every_row_once(spark, odd_folder, tmp_path):

@@ -1,17 +1,21 @@
 """The SQL reports that restate a published result must agree with it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.plans import sql_layer
 from holdfast.plans.exports import Exports
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of, tuples, write_inputs
 
 
 @pytest.fixture(scope="module")
-def session(spark, odd_folder):
-    session = spark.newSession()
-    sql_layer.publish_views(Exports(session, odd_folder))
-    return session
+def session(spark):
+    return spark.newSession()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def layer(session, odd_folder):
+    return sql_layer.PublishedLayer(Exports(session, odd_folder))
 
 
 @pytest.mark.parametrize(
@@ -27,30 +31,76 @@ def test_views_answer_plain_sql(session, odd_folder, view, name):
     assert_same_rows(rows_of(session.sql(f"SELECT * FROM {view}")), expected_rows(name, odd_folder))
 
 
-def test_monthly_trend(session, odd_folder):
-    found = rows_of(sql_layer.report(session, "monthly_trend"))
+def test_monthly_trend(layer, odd_folder):
+    found = rows_of(layer.report("monthly_trend"))
     assert_same_rows(found, expected_rows("monthly_trend", odd_folder))
 
 
-def test_cohort_averages(session, odd_folder):
-    found = rows_of(sql_layer.report(session, "cohort_averages"))
+def test_cohort_averages(layer, odd_folder):
+    found = rows_of(layer.report("cohort_averages"))
     assert_same_rows(found, expected_rows("cohort_average_retention", odd_folder))
 
 
-def test_gross_retention_is_what_contraction_and_churn_leave(session):
-    row = sql_layer.report(session, "revenue_retention").first()
+def test_gross_retention_is_what_contraction_and_churn_leave(layer):
+    row = layer.report("revenue_retention").first()
     assert row.gross_retention_pct == pytest.approx(100 + row.contraction_pp + row.churn_pp)
 
 
-def test_publishing_again_changes_nothing_and_leaves_only_the_four_views(session, odd_folder):
-    before = rows_of(sql_layer.report(session, "view_totals"))
-    sql_layer.publish_views(Exports(session, odd_folder))
-    assert_same_rows(rows_of(sql_layer.report(session, "view_totals")), before)
+def test_publishing_again_changes_nothing_and_leaves_only_four_views(session, layer, odd_folder):
+    before = rows_of(layer.report("view_totals"))
+    sql_layer.PublishedLayer(Exports(session, odd_folder))
+    assert_same_rows(rows_of(layer.report("view_totals")), before)
     assert {
         view.name for view in session.catalog.listTables()
     } == {row["view_name"] for row in before}
 
 
-def test_unknown_reports_are_refused(session):
+def test_unknown_reports_are_refused(layer):
     with pytest.raises(ValueError, match="monthly_trend"):
-        sql_layer.report(session, "weather")
+        layer.report("weather")
+
+
+@pytest.mark.parametrize("name", sql_layer.REPORTS)
+def test_a_report_names_all_the_columns_that_it_needs(spark, layer, odd_folder, name):
+    other_session = spark.newSession()
+    alone = sql_layer.Layer(Exports(other_session, odd_folder)).report(name)
+    assert_same_rows(rows_of(alone), rows_of(layer.report(name)))
+    assert other_session.catalog.listTables() == []
+
+
+@pytest.mark.parametrize(
+    "name, order",
+    [
+        ("monthly_trend", lambda row: row.month_start),
+        ("survival_curve", lambda row: row.tenure_month),
+        ("cohort_grid", lambda row: (row.cohort, row.tenure_month)),
+        ("cohort_retention", lambda row: (row.cohort, row.tenure_month)),
+        ("cohort_averages", lambda row: row.tenure_month),
+        ("deal_quality", lambda row: row.signup_cohort),
+        ("deal_quality_by_half_year", lambda row: (int(row.period[3:]), row.period)),
+        ("churn_by_plan", lambda row: -round(row.churn_pct, 6)),
+        ("channel_value", lambda row: -round(row.churn_pct, 6)),
+        ("revenue_at_risk", lambda row: "LMH".index(row.risk_band[0])),
+    ],
+)
+def test_reports_come_in_reading_order(layer, name, order):
+    rows = layer.report(name).collect()
+    assert len(rows) > 1 and rows == sorted(rows, key=order)
+
+
+def test_the_cohort_averages_follow_from_the_grid(layer, odd_folder):
+    cells = layer.report("cohort_grid").where("is_observable AND tenure_month IN (1, 3, 6, 12, 18)")
+    averages = cells.groupBy("tenure_month").agg(
+        F.count("*").alias("cohorts_eligible"), F.avg("retention_pct").alias("avg_retention_pct")
+    )
+    assert_same_rows(rows_of(averages), expected_rows("cohort_average_retention", odd_folder))
+
+
+def test_a_channel_without_a_lifetime_value_has_no_rank_by_it(spark, tmp_path):
+    rows = [
+        {"customer_id": name, "acquisition_channel": name, "mrr_at_signup": mrr, "tenure_months": "1"}
+        for name, mrr in (("A", "20"), ("B", "10"), ("C", None))
+    ]
+    exports = Exports(spark, write_inputs(tmp_path, customers_raw=rows))
+    ranks = tuples(sql_layer.Layer(exports).report("channel_value"), "acquisition_channel", "ltv_rank")
+    assert ranks == [("A", 2), ("B", 1), ("C", None)]

@@ -1,8 +1,11 @@
 """Late rows, repeats and restarts in the streaming jobs. All rows are made up for the tests."""
 
+import shutil
 import uuid
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +14,14 @@ from pyspark.errors import StreamingQueryException
 from holdfast import cli
 from holdfast.operators.frames import small_table
 from holdfast.sources.deliveries import Deliveries
+from holdfast.sources.versions import DamagedTableError, Versions
 from holdfast.streaming.daily_activity import DailyActivity
 from holdfast.streaming.final_window import FinalWindowSignals
 from holdfast.streaming.inactivity_spells import InactivitySpells
+from holdfast.streaming.job import RestatingJob
 from holdfast.streaming.monthly_mrr import MonthlyMrr
 from holdfast.streaming.quality_monitor import QualityMonitor
-from tests.support import arrow_table, month, tuples
+from tests.support import arrow_table, data_files, month, tuples
 
 
 class Harness:
@@ -45,17 +50,13 @@ class Harness:
     def run_and_stop_before_commit(self, **tables):
         """The batch is written but not recorded as done, so the next start repeats it."""
         job = self.new_job()
-        prepare, write = job.prepare, job.write_batch
+        write = job.write_batch
 
-        def write_and_stop(batch):
-            write(batch)
+        def write_and_stop(batch, number):
+            write(batch, number)
             raise OSError("stopped")
 
-        def prepare_to_stop(no_rows):
-            prepare(no_rows)
-            job.write_batch = write_and_stop
-
-        job.prepare = prepare_to_stop
+        job.write_batch = write_and_stop
         with pytest.raises(StreamingQueryException, match="stopped"):
             self.run(job, **tables)
         return job.result()
@@ -79,12 +80,50 @@ def test_daily_activity_counts_late_and_redelivered_events_once(spark, tmp_path)
     assert tuples(result) == [(day(0), 1, 1, 0, 0, 1), (day(400), 2, 1, 0, Decimal("9.50"), 2)]
 
 
-def test_a_redelivery_limit_still_counts_events_that_happened_long_before_receipt(spark, tmp_path):
-    harness = Harness(spark, tmp_path, DailyActivity, "7 days")
-    harness.run(account_events=[event(1, 100)])
-    late = event(2, 0, received_ts=event(2, 101)["received_ts"])
-    result = harness.run(account_events=[event(1, 100), late])
-    assert tuples(result, "day", "events") == [(day(0), 1), (day(100), 1)]
+def test_a_reader_gets_the_previous_result_while_a_batch_is_written(spark, tmp_path, monkeypatch):
+    harness = Harness(spark, tmp_path, DailyActivity)
+    previous = tuples(harness.run(account_events=[event(1, 0)]))
+    commit, seen = Versions.commit, []
+
+    def look_and_commit(*arguments):
+        seen.append(tuples(harness.new_job().result()))
+        commit(*arguments)
+
+    monkeypatch.setattr(Versions, "commit", look_and_commit)
+    assert tuples(harness.run(account_events=[event(2, 0)]), "events") == [(2,)]
+    assert seen == [previous, previous]
+
+
+@pytest.mark.parametrize("kind", cli.STREAM_JOBS.values())
+def test_a_restart_after_a_stray_or_lost_file_returns_every_row_or_fails(spark, tmp_path, kind):
+    columns = "customer_id string, month_start date, mrr double"
+    published = small_table(spark, [("A", month("2024-01"), 5.0)], columns)
+    harness = Harness(spark, tmp_path, kind, *[published] * (kind is MonthlyMrr))
+    row = {"customer_id": "A", "month_start": "2024-01-01", "mrr": "7"}
+    first = harness.run(
+        account_events=[event(1, 0), event(2, 50)],
+        customer_monthly_raw=[row],
+        monthly_updates=[row | {"update_id": 1, "exported_at": datetime(2025, 1, 1)}],
+    )
+    expected, written = tuples(first), list(map(Path, data_files(tmp_path / "job")))
+    for file in written:
+        (file.parent / "_note").write_text("x")
+    assert expected and tuples(harness.run()) == expected
+
+    result_files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    result_files[0].unlink()
+    if issubclass(kind, RestatingJob):
+        assert tuples(harness.run()) == expected
+        Path(max(data_files(harness.new_job().state.versions.folder))).unlink()
+    with pytest.raises(DamagedTableError):
+        harness.run()
+
+
+def test_a_job_that_lost_its_tables_does_not_start_again_from_nothing(spark, tmp_path):
+    Harness(spark, tmp_path, InactivitySpells).run(account_events=[event(1, 0)])
+    shutil.copytree(tmp_path / "job" / "progress", tmp_path / "other" / "job" / "progress")
+    with pytest.raises(FileNotFoundError):
+        Harness(spark, tmp_path / "other", InactivitySpells).run()
 
 
 def test_a_late_login_splits_or_removes_a_spell(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Merging the feeds. All rows are made up for the tests."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -7,9 +8,9 @@ import pytest
 from holdfast import cli
 from holdfast.operators import cleaning
 from holdfast.plans.clean_store import UpdatedTable
-from holdfast.plans.exports import Exports
+from holdfast.plans.exports import Exports, Stored
 from holdfast.plans.refresh import MonthlyRefresh
-from holdfast.queries import growth, revenue
+from holdfast.queries import growth, quality, revenue
 from tests.support import (
     assert_same_rows,
     data_files,
@@ -48,7 +49,7 @@ def test_months_without_updates_are_left_untouched(spark, tmp_path):
         {"customer_id": "A", "month_start": day, "mrr": "1"} for day in ("2024-01-01", "2024-02-01")
     ]
     table.load_once(cleaning.clean_activity(input_frame(spark, "customer_monthly_raw", export)))
-    january = f"{table.table.data_path}/month_start=2024-01-01"
+    [january] = tmp_path.glob("*/month_start=2024-01-01")
     before = data_files(january)
     batch = [
         update(1, 2, customer_id="A", month_start="15/02/2024", mrr="2"),
@@ -75,9 +76,10 @@ def test_a_refresh_stopped_while_scoring_ends_the_same_when_run_again(
 ):
     refresh = MonthlyRefresh(spark, str(tmp_path))
     refresh.load_once(Exports(spark, odd_folder))
+    score = refresh._score
 
     def stop_while_scoring():
-        refresh.warehouse.begin("risk_scores")
+        score()
         raise OSError("stopped")
 
     monkeypatch.setattr(refresh, "_score", stop_while_scoring)
@@ -87,7 +89,7 @@ def test_a_refresh_stopped_while_scoring_ends_the_same_when_run_again(
     assert cli.main(["refresh", "--input", odd_folder, "--output", str(tmp_path)]) == 0
     movements = rows_of(refresh.warehouse.read("risk_movements"))
     assert_same_rows(movements, expected_rows("monthly_risk_refresh", odd_folder))
-    merged = rows_of(refresh.tables["activity"].with_history())
+    merged = rows_of(refresh.store.tables["activity"].with_history())
     assert_same_rows(merged, expected_rows("activity_upsert", odd_folder))
 
 
@@ -95,9 +97,25 @@ def test_queries_read_the_stored_tables_of_a_refresh_folder(spark, odd_folder, t
     refresh = MonthlyRefresh(spark, str(tmp_path))
     refresh.load_once(Exports(spark, odd_folder))
     for query in (growth.monthly_trend, revenue.net_revenue_retention):
-        found = rows_of(query(spark, str(tmp_path)))
+        found = rows_of(query(spark, Stored(tmp_path)))
         assert_same_rows(found, expected_rows(query.__name__, odd_folder))
 
     january = update(1, 2, customer_id="A", month_start="2025-01-01", mrr="5")
-    refresh.tables["activity"].apply(input_frame(spark, "monthly_updates", [january]))
-    assert tuples(growth.monthly_trend(spark, str(tmp_path)))[-1][:3] == (month("2025-01"), 5.0, 1)
+    refresh.store.tables["activity"].apply(input_frame(spark, "monthly_updates", [january]))
+    latest = tuples(growth.monthly_trend(spark, Stored(tmp_path)))[-1]
+    assert latest[:3] == (month("2025-01"), 5.0, 1)
+
+
+def test_raw_and_stored_tables_in_one_folder_are_never_mixed(spark, odd_folder, tmp_path):
+    folder = str(shutil.copytree(odd_folder, tmp_path / "both"))
+    assert cli.main(["refresh", "--input", folder, "--output", folder]) == 0
+    of_exports = expected_rows("kpi_summary", odd_folder)
+    assert_same_rows(rows_of(growth.kpi_summary(spark, folder)), of_exports)
+
+    before = {row["kpi"]: row["number"] for row in of_exports}
+    after = dict(tuples(growth.kpi_summary(spark, Stored(folder)), "kpi", "number"))
+    merged = len(expected_rows("customer_upsert", odd_folder))
+    assert after["total_customers"] == merged > before["total_customers"]
+    assert after["rows_removed"] == before["rows_removed"]
+    with pytest.raises(FileNotFoundError, match="no raw rows"):
+        quality.quality_issue_log(spark, Stored(folder))
