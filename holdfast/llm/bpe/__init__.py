@@ -5,7 +5,7 @@ transducer, which executors map into memory. All other words are merged exactly,
 changes the cost of encoding but never its result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -95,13 +95,22 @@ def frequent_words(docs: DataFrame, codec: Codec, size: int = LEXICON_WORDS) ->
     return counts.where(F.col("uses") >= cut)
 
 
-def _packed(ids: Ragged) -> pa.Array:
+def packed(ids: Ragged) -> pa.Array:
+    """Each row's ids as one value of little-endian unsigned 32-bit integers."""
     return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
 
 
-def _on_text(docs: DataFrame, compute, returns: str) -> Column:
-    spark = docs.sparkSession
-    return runtime.on_texts(spark, compute, returns, "text", portion_bytes=_PORTION_BYTES)
+def on_ids(
+    docs: DataFrame, codec: Codec, compute: Callable[[Ragged], pa.Array], returns: str
+) -> Column:
+    """A column computed from the ids of each batch of texts."""
+    return runtime.on_texts(
+        docs.sparkSession,
+        lambda texts: compute(codec.ids_of(texts)),
+        returns,
+        "text",
+        portion_bytes=_PORTION_BYTES,
+    )
 
 
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -110,14 +119,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     A special token's string in a text becomes that token; none is added. Every row is encoded on
     its own, so repeated rows stay repeated and an empty table stays empty.
     """
-    ids = _on_text(docs, lambda texts: codec.ids_of(texts).to_lists(), "array<int>")
-    return docs.withColumn("ids", ids)
-
-
-def encode_packed(docs: DataFrame, codec: Codec) -> DataFrame:
-    """As `encode`, but add `packed_ids`: little-endian unsigned 32-bit integers in one value."""
-    ids = _on_text(docs, lambda texts: _packed(codec.ids_of(texts)), "binary")
-    return docs.withColumn("packed_ids", ids)
+    return docs.withColumn("ids", on_ids(docs, codec, Ragged.to_lists, "array<int>"))
 
 
 def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
@@ -137,10 +139,9 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
 def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add `packed_ids` and the text `decoded` from them, in a single pass."""
 
-    def there_and_back(texts: Texts) -> pa.Array:
-        ids = codec.ids_of(texts)
-        columns = [_packed(ids), codec.vocabulary.value.decode(ids)]
+    def and_back(ids: Ragged) -> pa.Array:
+        columns = [packed(ids), codec.vocabulary.value.decode(ids)]
         return pa.StructArray.from_arrays(columns, ["packed_ids", "decoded"])
 
-    both = _on_text(docs, there_and_back, "packed_ids binary, decoded string")
+    both = on_ids(docs, codec, and_back, "packed_ids binary, decoded string")
     return runtime.with_fields(docs, both)

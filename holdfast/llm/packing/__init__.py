@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from holdfast.joins import join_large
 from holdfast.llm import bpe, runtime
 from holdfast.llm.packing.patterns import Pattern, best_fit, reduce_instance
+from holdfast.llm.ragged import Ragged, offsets_of, ranges
 from holdfast.sources.scratch import checkpoint
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
-_ID_BYTES = 4
+
 _PLACE_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "pieces", "first_offset")
 
 
@@ -32,22 +34,20 @@ def cut_pieces(
     Only a document longer than the capacity is cut; all its pieces but the first are full. A null
     or empty text is one piece of one id. Rows with a null or repeated `doc_id` are cut like others.
     """
-    ids = F.concat("packed_ids", F.lit(end_id.to_bytes(_ID_BYTES, "little")))
-    encoded = bpe.encode_packed(docs, codec).select("doc_id", ids.alias("ids"))
-    total = F.expr(f"length(ids) DIV {_ID_BYTES}")
-
-    def piece_ending(end, piece):
-        length = F.least(end, F.lit(capacity))
-        content = F.substring("ids", (end - length) * _ID_BYTES + 1, length * _ID_BYTES)
-        return F.struct(
-            piece.alias("piece"),
-            (end - length).alias("start"),
-            length.alias("length"),
-            content.alias("packed_ids"),
-        )
 
-    ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity).cast("long"))
-    return encoded.select("doc_id", F.inline_outer(F.transform(ends, piece_ending)))
+    def cut(ids: Ragged) -> pa.Array:
+        totals = ids.lengths + 1
+        counts = -(-totals // capacity)
+        numbers = ranges(0, counts)
+        ends = np.repeat(totals - (counts - 1) * capacity, counts) + numbers * capacity
+        lengths = np.minimum(ends, capacity)
+        content = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(lengths))
+        fields = [numbers.astype(np.int32), ends - lengths, lengths, bpe.packed(content)]
+        pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "packed_ids"])
+        return pa.ListArray.from_arrays(offsets_of(counts), pieces)
+
+    returns = "array<struct<piece: int, start: long, length: long, packed_ids: binary>>"
+    return docs.select("doc_id", F.inline_outer(bpe.on_ids(docs, codec, cut, returns)))
 
 
 def _places(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
