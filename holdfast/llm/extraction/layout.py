@@ -69,7 +69,8 @@ class Layout:
         )
 
         def is_furniture(number: int, element: Element) -> bool:
-            is_wrapper = landmarks[number] or (headlines[number] and 2 * prose[number] > size[0])
+            spans_page = headlines[number] or (element.tag == "form" and size[number] == size[0])
+            is_wrapper = landmarks[number] or (spans_page and 2 * prose[number] > size[0])
             is_menu = (
                 links[number] >= _MENU_LINKS
                 and linked[number] >= _MENU_LINK_SHARE * size[number]

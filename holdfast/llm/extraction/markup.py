@@ -105,6 +105,8 @@ class Markup:
         self.pieces: list[Piece] = []
         self._open, self._open_blocks, self._open_tags = [0], ["body"], Counter()
         self._block = 0
+        # One line break is white space, but a second in a row ends the block.
+        self._is_after_break = False
 
         position = 0
         while found := _MARKUP.search(source, position):
@@ -125,6 +127,7 @@ class Markup:
 
     def _add_text(self, text: str) -> None:
         if text:
+            self._is_after_break &= text.isspace()
             self.pieces.append(Piece(_decoded(text), self._open[-1], self._block))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -133,7 +136,9 @@ class Markup:
             while self._open_blocks[-1] in _CLOSES.get(tag, ("p",)):
                 self._close(self._open_blocks[-1])
         elif tag == "br":
+            self._block += self._is_after_break
             self._add_text(" ")
+            self._is_after_break = True
         if tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
         traits = _traits(tag, attributes)

@@ -47,10 +47,10 @@ def test_furniture_is_dropped_around_and_inside_the_article(furniture, container
 
 
 def test_blocks_references_and_white_space():
-    page = """<ARTICLE>Lead <b>in<p> caf&eacute;\n &amp;&#x20AC;  &lt;p&gt; 1 < 2<br>next
+    page = """<ARTICLE>Lead <b>in<p> caf&eacute;\n &amp;&#x20AC;  &lt;p&gt; 1 < 2<br>next<br> <br/>last
         <p title="a > b">un<i>broken</i> <span class=ad>Buy <span>it</span>!</span><a href=x>link</a>
         <p> </p><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><p><a href=y>Source</a></ARTICLE>"""
-    blocks = ["Lead in", "café &€ <p> 1 < 2 next", "unbroken link", "one", "two", "a", "b", "Source"]
+    blocks = "Lead in|café &€ <p> 1 < 2 next|last|unbroken link|one|two|a|b|Source".split("|")
     assert main_text(page).split("\n\n") == blocks
 
 
@@ -61,6 +61,7 @@ def test_blocks_references_and_white_space():
         "<nav><a href=x>Never closed</a><main><h1>Bridge</h1><p>{}</p></main>",
         "<article><header><h1>Bridge</h1><p>By staff</p></header><div><div>{}</div></div></article>",
         "<div><h1>Bridge</h1><div class=text><p>{}</p></div></div><div>Imprint</div>",
+        "<form><nav>Home</nav><table><tr><td><h2>Bridge</h2><p>{}<td>Imprint</table></form>",
         "<h1>Bridge</h1><p>{}",
     ],
 )
