@@ -86,6 +86,14 @@ def find_personal_data(texts: Texts, model: SemiCrf) -> list[list[Span]]:
     ]
 
 
+def masked(text: str, found: list[Span]) -> str:
+    """The text without the spans, and without any number that only a masked neighbour had hidden."""
+    while found:
+        text = spans.masked(text, found)
+        found = rules.find_by_rule(text)
+    return text
+
+
 def _from_findings(docs: DataFrame, model: SemiCrf, convert: Callable, returns: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -110,7 +118,7 @@ def redact(docs: DataFrame, model: SemiCrf) -> DataFrame:
 
     def mask(texts: Texts, findings: list[list[Span]]) -> pa.Array:
         rows = zip(texts.strings, findings)
-        changed = [spans.masked(text.as_py(), found) if found else None for text, found in rows]
+        changed = [masked(text.as_py(), found) if found else None for text, found in rows]
         return pa.array(changed, pa.string())
 
     return spans.replace_text(docs, _from_findings(docs, model, mask, "string"))

@@ -153,6 +153,12 @@ def test_overlapping_spans_are_masked_as_one():
     assert spans.masked("0123456789ab", found) == "01[PHONE][IP]ab"
 
 
+def test_a_card_right_after_another_number_is_masked_too():
+    text = "10.0.0.1 4111111111111111"
+    found = rules.find_by_rule(text)
+    assert len(found) == 1 and pii.masked(text, found) == "[IP] [CARD]"
+
+
 def test_odd_rows_are_scanned_and_masked(spark, model):
     leak = f"{'filler ' * 50_000}\U0001f600 jo@mail.example, 10.0.0.1 and 4111 1111 1111 1111"
     docs = documents(spark, [*ODD_ROWS, (1, leak)]).withColumn("n_chars", F.length("text"))
