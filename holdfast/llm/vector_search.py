@@ -15,20 +15,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.joins import broadcast_if_small
+from holdfast.joins import join_large
 from holdfast.llm import runtime
 from holdfast.llm.ragged import Ragged, owners_of, ranges
+from holdfast.session import shuffle_width
 from holdfast.sources.scratch import checkpoint
+from holdfast.sources.warehouse import store
 
 SCALE = 256
 CELLS = 64
 BLOCK_VALUES = 2**18
 QUERY_BLOCK_VALUES = 2**17
 
+_TILES_PER_TASK = 4
+# The join holds the bundles of one tile in memory.
+_BUNDLES_PER_TILE = 64
 _BOUNDS_AT_ONCE = 2**19
 _READS_AT_ONCE = 8
 _UNREAD = np.iinfo(np.int64).max
-_BLOCK = "dimensions long, ids binary, marks binary, cells binary, vectors binary"
+_BLOCK = "block long, dimensions long, ids binary, marks binary, cells binary, vectors binary"
 
 
 def quantise(embedding: Column | str, scale: int = SCALE) -> Column:
@@ -46,21 +51,24 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix[:, :dimensions]
 
 
-def approximate(members: pa.Table) -> pa.Table:
-    """One block of the index. Cell c of a dimension holds the values from mark c to before c + 1."""
+def approximate(members: pa.Table) -> dict:
+    """One block of the index. Cell c of a dimension holds values from mark c to mark c + 1."""
     lists = members["vector"].combine_chunks()
     vectors = _matrix(lists, int(lists.value_lengths().to_numpy().max(initial=1)))
     ordered = np.sort(vectors, axis=0)
     marks = np.vstack([ordered[np.arange(CELLS) * len(vectors) // CELLS], ordered[-1:]]).T
     cells = [np.searchsorted(row[:-1], values, "right") - 1 for row, values in zip(marks, vectors.T)]
-    block = {
+    return {
         "dimensions": vectors.shape[1],
         "ids": members["vec_id"].to_numpy().tobytes(),
         "marks": marks.tobytes(),
         "cells": np.column_stack(cells).astype(np.uint8).tobytes(),
         "vectors": vectors.tobytes(),
     }
-    return pa.Table.from_pylist([block])
+
+
+def _index_row(members: pa.Table) -> pa.Table:
+    return pa.Table.from_pylist([{"block": members["block"][0].as_py(), **approximate(members)}])
 
 
 @dataclass(frozen=True)
@@ -144,12 +152,30 @@ def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
 def build_index(vectors: DataFrame, block_values: int = BLOCK_VALUES) -> DataFrame:
     """Index every `vec_id` and integer `vector`, in blocks of about `block_values` components.
 
-    Rows with a null id, a null vector or a null component take no part. The result can be written
-    as a table and searched later.
+    Rows with a null id, a null vector or a null component take no part. The index is a Parquet
+    table in the shared scratch folder; it can be written elsewhere and searched later.
     """
     runtime.prepare(vectors.sparkSession)
     members, _ = _in_blocks(vectors, block_values)
-    return members.drop("row").groupBy("block").applyInArrow(approximate, _BLOCK)
+    return store(members.drop("row").groupBy("block").applyInArrow(_index_row, _BLOCK))
+
+
+def _scans(index: DataFrame, bundles: DataFrame, bundle_count: int) -> DataFrame:
+    """Each block of the index beside each bundle of queries.
+
+    They meet in a grid of tiles, so that either is copied only about √tasks times.
+    """
+    tiles = _TILES_PER_TASK * shuffle_width(index.sparkSession)
+    columns = min(bundle_count, max(math.isqrt(tiles), bundle_count // _BUNDLES_PER_TILE))
+    rows = max(1, min(index.count(), tiles // columns))
+
+    def spread(blocks: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
+        along = F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0])
+        return blocks.select("*", (F.col("block") % own[1]).alias(own[0]), along).drop("block")
+
+    down, across = ("tile_row", rows), ("tile_column", columns)
+    tile = [down[0], across[0]]
+    return join_large(spread(index, down, across), spread(bundles, across, down), tile).drop(*tile)
 
 
 def search(
@@ -164,9 +190,7 @@ def search(
     runtime.prepare(queries.sparkSession)
     asked, blocks = _in_blocks(queries, block_values)
     bundled = F.collect_list(F.struct("row", "vec_id", "vector")).alias("queries")
-    bundles = broadcast_if_small(checkpoint(asked.groupBy("block").agg(bundled)))
-    every_bundle = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
-    scans = index.withColumn("block", every_bundle).join(bundles, "block").drop("block")
+    scans = _scans(index, asked.groupBy("block").agg(bundled), blocks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
