@@ -16,6 +16,7 @@ from holdfast.llm import (
     secret_scan,
     simhash,
     spans,
+    spotsigs,
     vector_search,
 )
 from holdfast.sources.inputs import read_input
@@ -54,6 +55,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def spot_signature_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document among those whose spot signatures are at least 80% alike."""
+    return spotsigs.near_duplicates(spotsigs.fingerprint(read_input(spark, folder, "documents")))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned without the third of them that is held out."""
     docs = read_input(spark, folder, "documents")
@@ -105,3 +111,17 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+QUERIES = (
+    page_articles,
+    document_languages,
+    document_quality,
+    near_duplicate_groups,
+    spot_signature_classes,
+    secret_findings,
+    personal_data_findings,
+    token_round_trip,
+    packed_sequences,
+    nearest_embeddings,
+)

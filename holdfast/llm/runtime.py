@@ -44,7 +44,8 @@ def prepare(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(_store(spark, "holdfast-source.zip", content.getvalue()))
+    name = f"holdfast-{uuid.uuid4().hex}.zip"
+    spark.sparkContext.addPyFile(_store(spark, name, content.getvalue()))
     _prepared.add(spark.sparkContext)
 
 

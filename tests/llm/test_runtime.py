@@ -4,15 +4,18 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from holdfast.llm import runtime
+from holdfast.llm import queries, runtime
+from holdfast.llm.__main__ import main
 from holdfast.llm.automata import pack_states
 from holdfast.llm.components import connected_components
 from holdfast.llm.texts import SPACE, StretchHasher, Texts
 from holdfast.operators.frames import small_table
+from tests.llm.support import read_rows
 from tests.support import tuples
 
 
@@ -69,3 +72,29 @@ def test_components_of_a_long_path_a_hub_and_odd_links(spark):
         (401, 400),
         *[(node, 500) for node in [*range(501, 800), 999]],
     ]
+
+
+def test_the_command_line_writes_a_query(spark, sample_folder, tmp_path, capsys):
+    main(["secret_findings", "--input", sample_folder, "--output", str(tmp_path)])
+    written = spark.read.parquet(capsys.readouterr().out.strip())
+    assert written.count() == len(read_rows(sample_folder, "documents"))
+
+
+@pytest.mark.parametrize("query", [queries.packed_sequences, queries.near_duplicate_groups])
+def test_a_result_outlives_everything_that_executors_hold(spark, sample_folder, query):
+    result = query(spark, sample_folder)
+    before, context = sorted(result.collect()), spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached)
+    assert sorted(result.collect()) == before
+
+
+def test_a_scan_reads_two_columns_calls_python_once_and_shuffles_nothing(
+    spark, sample_folder, capsys
+):
+    queries.secret_findings(spark, sample_folder).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan

@@ -7,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import spotsigs
+from holdfast.llm import queries, spotsigs
 from holdfast.llm.spotsigs import Spots
 from holdfast.llm.texts import Texts
 from holdfast.operators.frames import small_table
-from tests.llm.support import ODD_ROWS, documents, in_order, smallest_reachable
+from tests.llm.support import ODD_ROWS, documents, in_order, read_rows, smallest_reachable
 from tests.support import tuples
 
 WORDS = ["the", "The", "of", "der", "cat", "Dog,", "été", "42", "-", "\n"]
@@ -88,3 +88,11 @@ def test_odd_rows(spark, rows):
     classes = spotsigs.near_duplicates(spotsigs.fingerprint(documents(spark, rows)))
     expected = [(doc_id, 901 if doc_id in (902, 903) else doc_id) for doc_id, _ in rows]
     assert in_order(classes.collect()) == in_order(expected)
+
+
+def test_the_query_finds_all_classes_of_the_sample(spark, sample_folder):
+    docs = read_rows(sample_folder, "documents")
+    ids, sets = [doc["doc_id"] for doc in docs], [naive_signatures(doc["text"]) for doc in docs]
+    firsts = smallest_reachable(ids, lambda one, other: jaccard(sets[one], sets[other]) >= 0.8)
+    assert len(set(firsts)) < len({doc["text"] for doc in docs})
+    assert tuples(queries.spot_signature_classes(spark, sample_folder)) == sorted(zip(ids, firsts))
