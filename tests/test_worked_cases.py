@@ -160,7 +160,7 @@ def test_revenue_retention_by_month_ignores_newcomers(spark):
     ]
     activity = small_table(spark, rows, "customer_id string, month_start date, mrr double")
     customers = small_table(spark, zip("ABC", "PPP"), "customer_id string, plan_tier string")
-    assert tuples(revenue.nrr_by_month(activity, customers, "plan_tier", months=1)) == [
+    assert tuples(revenue.nrr_by_month(customers, activity, "plan_tier", months=1)) == [
         (february, "P", 2, 1, 40, 20, 50),
         (february, "n/a", 1, 0, 5, 0, 0),
     ]
