@@ -11,7 +11,9 @@ from holdfast.sources.warehouse import Warehouse
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one query over an input folder, and print where its result is."""
-    parser = argparse.ArgumentParser(prog="holdfast.llm", description="Corpus preparation on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="holdfast.llm", description="Corpus preparation on Spark."
+    )
     commands = parser.add_subparsers(dest="name", required=True, metavar="query")
     for query in queries.QUERIES:
         command = commands.add_parser(query.__name__, help=inspect.getdoc(query))

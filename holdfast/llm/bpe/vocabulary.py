@@ -51,7 +51,9 @@ class Vocabulary:
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
         spelled |= {number: token.encode() for token, number in self.specials.items()}
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)])
-        self._byte_ids = np.array([ids[name] for name in sorted(byte_of, key=byte_of.get)], np.int32)
+        self._byte_ids = np.array(
+            [ids[name] for name in sorted(byte_of, key=byte_of.get)], np.int32
+        )
 
         merges = definition["model"]["merges"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]

@@ -31,7 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         downward = checkpoint(downward.where("node > other").distinct())
-        both_ways = downward.select(F.inline(F.array(_link("node", "other"), _link("other", "node"))))
+        both_ways = downward.select(
+            F.inline(F.array(_link("node", "other"), _link("other", "node")))
+        )
         around = _neighbourhoods(both_ways)
         if not around.where("smallest < node AND degree > 1").count():
             return downward.withColumnRenamed("other", "root")

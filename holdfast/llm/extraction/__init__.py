@@ -95,7 +95,9 @@ def extract(pages: DataFrame, winners: DataFrame) -> DataFrame:
 
     def articles(sources: Texts, paths: Texts) -> pa.Array:
         rows = zip(sources.strings.to_pylist(), paths.strings.to_pylist())
-        return pa.array([main_text(source, listed.split(" ")) for source, listed in rows], pa.string())
+        return pa.array(
+            [main_text(source, listed.split(" ")) for source, listed in rows], pa.string()
+        )
 
     host, paths = runtime.spare_name(pages, "host"), runtime.spare_name(pages, "paths")
     listed = winners.select(F.col("host").alias(host), F.array_join("paths", " ").alias(paths))

@@ -53,7 +53,9 @@ class Layout:
         """The length of each element's text, as far as it stands in elements that count."""
         sizes = (len(piece.text.strip()) * counts[piece.element] for piece in self._pieces)
         before = list(accumulate(sizes, initial=0))
-        return [before[element.end_piece] - before[element.first_piece] for element in self._elements]
+        return [
+            before[element.end_piece] - before[element.first_piece] for element in self._elements
+        ]
 
     def _furniture(self) -> list[bool]:
         """Which elements are dropped. A wrapper around the article is not, whatever its name."""
@@ -143,7 +145,8 @@ class Layout:
         return [
             number
             for number in matching
-            if self.paths[number] == self.paths[best] and self._elements[number].traits.names == names
+            if self.paths[number] == self.paths[best]
+            and self._elements[number].traits.names == names
         ]
 
     def text_of(self, containers: Sequence[int]) -> str:

@@ -23,7 +23,7 @@ from holdfast.sources.scratch import checkpoint
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 
-_PLACE_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "pieces", "first_offset")
+_PLACE_COLUMNS = "length first_number end_number first_sequence pieces first_offset".split()
 
 
 def cut_pieces(

@@ -1,4 +1,4 @@
-"""Bin packing on a histogram of lengths, so that its cost does not depend on the number of pieces."""
+"""Bin packing on a histogram of lengths, at a cost independent of the number of pieces."""
 
 from bisect import bisect_left, insort
 from collections import Counter
@@ -39,7 +39,9 @@ def _dominant_companions(room: int, stock: np.ndarray) -> tuple[int, ...] | None
     return (longest, int(seconds[-1])) if seconds[-1] == seconds.max() else None
 
 
-def reduce_instance(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], dict[int, int]]:
+def reduce_instance(
+    counts: Mapping[int, int], capacity: int
+) -> tuple[list[Pattern], dict[int, int]]:
     """The reduction of Martello and Toth (1990): patterns of some optimal packing, and the rest.
 
     Taking pieces away only takes alternatives away, so a dominant set is fixed as often as the

@@ -25,7 +25,7 @@ LONGEST_EXAMPLE = 400
 
 
 def _labelled_lattice(examples: Sequence, kinds: tuple[str, ...]) -> tuple[Lattice, np.ndarray]:
-    """Examples whose spans overlap or are no candidate segments cannot be learned and are left out."""
+    """Examples whose spans overlap or are no candidate segments are left out."""
 
     def lattice_of(strings: list[str]) -> tuple[Lattice, dict]:
         texts = Texts.of(strings)
@@ -66,7 +66,7 @@ def fit(examples: DataFrame, most_examples: int = EXAMPLES) -> SemiCrf:
 
 
 def fit_unlabelled(docs: DataFrame, examples: int = EXAMPLES) -> SemiCrf:
-    """Learn from so many passages of the documents themselves, with made-up data planted in them."""
+    """Learn from so many passages of the documents, with made-up data planted in them."""
     return fit(weakly_labelled(docs, examples), examples)
 
 
@@ -87,7 +87,7 @@ def find_personal_data(texts: Texts, model: SemiCrf) -> list[list[Span]]:
 
 
 def masked(text: str, found: list[Span]) -> str:
-    """The text without the spans, and without any number that only a masked neighbour had hidden."""
+    """The text without the spans, and without any number that a masked neighbour had hidden."""
     while found:
         text = spans.masked(text, found)
         found = rules.find_by_rule(text)
@@ -114,7 +114,7 @@ def scan(docs: DataFrame, model: SemiCrf) -> DataFrame:
 
 
 def redact(docs: DataFrame, model: SemiCrf) -> DataFrame:
-    """The documents with a mark like `[EMAIL]` for each span. Other texts, null too, are unchanged."""
+    """The documents with a mark like `[EMAIL]` for each span. Other rows are unchanged."""
 
     def mask(texts: Texts, findings: list[list[Span]]) -> pa.Array:
         rows = zip(texts.strings, findings)

@@ -1,4 +1,4 @@
-"""Training examples from a corpus without labels: its own passages, with phrases planted in them."""
+"""Training examples from an unlabelled corpus: its own passages, with phrases planted in them."""
 
 import re
 from collections.abc import Iterator
@@ -30,7 +30,7 @@ _STYLES = [
 
 
 def plant(passage: str, seed: int) -> tuple[str, list[Span]]:
-    """The passage with made-up phrases between its words, and all the personal data it then holds."""
+    """The passage with made-up phrases between its words, and all the personal data in it."""
     random = Random(seed)
     words = _PLAIN_WORD.findall(passage) or ["".join(random.choices("aeioubdlmnrst", k=6))]
     gaps = [0, len(passage), *(gap.end() for gap in re.finditer(r"(?<![\d)])\s", passage))]
@@ -48,7 +48,7 @@ def plant(passage: str, seed: int) -> tuple[str, list[Span]]:
 
 
 def _passages(docs: DataFrame, count: int) -> DataFrame:
-    """At most one passage for each `id` below the count, from anywhere in a randomly chosen text."""
+    """At most one passage for each `id` below the count, from anywhere in a random text."""
     spread = max(docs.count(), count)
     text = runtime.whole_text("text")
     start = F.pmod(F.xxhash64(text, F.lit(1)), F.length(text) + 1) - PASSAGE_CHARACTERS // 2
@@ -74,8 +74,12 @@ def weakly_labelled(docs: DataFrame, count: int = EXAMPLES) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = zip(*(plant(row["passage"] or "", row["id"]) for row in batch.to_pylist()))
+            texts, found = zip(
+                *(plant(row["passage"] or "", row["id"]) for row in batch.to_pylist())
+            )
             yield pa.record_batch([pa.array(texts), spans.to_arrow(found)], names=["text", "spans"])
 
-    passages = spark.range(count, numPartitions=1).join(F.broadcast(_passages(docs, count)), "id", "left")
+    passages = spark.range(count, numPartitions=1).join(
+        F.broadcast(_passages(docs, count)), "id", "left"
+    )
     return passages.mapInArrow(label, f"text string, spans {spans.SPANS_TYPE}")

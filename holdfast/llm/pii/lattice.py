@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from holdfast.llm.pii.rules import RULE_KINDS
-from holdfast.llm.ragged import offsets_of, owners_of, runs
+from holdfast.llm.ragged import owners_of, runs
 from holdfast.llm.spans import Span
 from holdfast.llm.texts import CharacterMap, StretchHasher, Texts, lower_case, mix
 
@@ -130,7 +130,8 @@ class Lattice:
         """The kind of the rule's finding that a segment is; else whether its ends lie in one."""
         marks = self._rule_marks
         first, last = marks[starts], marks[ends - 1]
-        is_whole = (first > 0) & (first == last) & (marks[starts - 1] != first) & (marks[ends] != last)
+        fills_it = (marks[starts - 1] != first) & (marks[ends] != last)
+        is_whole = (first > 0) & (first == last) & fills_it
         return np.where(is_whole, 2 + first % len(RULE_KINDS), (first > 0) | (last > 0))
 
     def features(self, segments: slice = slice(None)) -> np.ndarray:

@@ -18,7 +18,8 @@ FILLERS = {
     "family": "Bernard Brown Chen Davis Dubois Fischer García Johnson Jones López Martin Martínez "
     "Miller Moreau Müller Rodríguez Schmidt Smith Taylor Weber Williams Wilson",
     "road": "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court",
-    "month": "January February March April May June July August September October November December",
+    "month": "January February March April May June July August September October "
+    "November December",
     "place": "North South East West New United General National Public Central Royal Open Grand",
     "thing": "License Commons Union University Bank Park Museum Foundation Source Times City Cup",
 }
@@ -65,10 +66,10 @@ HARMLESS = (
     "||||||on|at|since|in|the|of|le|el|am|order|version|page|ISBN|invoice|number|see|Date:|token",
     "#|##|###|19##|20##|#####|######|########|##########|#.#|#.##.#|##.##|#,###|##:##|##:##:##|#.#."
     "|20##-0#-1#|19##-0#-1#|0#/1#/20##|1#.0#.19##|{month} 1#, 20##|# {month} 19##|2# {month} 20##"
-    "|19##-20##|## ## ##|978-#-##-######-#|9##.3##.#.##|{no_card}|{no_card}|{spaced_no_card}|^^-####"
+    "|19##-20##|## ## ##|978-#-##-######-#|9##.3##.#.##|{no_card}|{no_card}|{spaced_no_card}"
     "|~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~|{Word} ##|## {Word}|## {Word} {Word}|{place} {Word}"
     "|{Word}|{Word} {Word}|{Word} {Word}|{Word} {Word} {Word}|{place} {place} {thing}|^^^ {thing}"
-    "|{Word} {thing}|^^ ^^-^^ #.#|^. {Word}|{Word} ^. {Word}",
+    "|{Word} {thing}|^^-####|^^ ^^-^^ #.#|^. {Word}|{Word} ^. {Word}",
 )
 
 _SLOT = re.compile(r"\{(\w+)\}|[#^~]")
@@ -79,12 +80,14 @@ _CARD_SEPARATORS = {"spaced": " ", "dashed": "-"}
 def _card(slot: str, random: Random) -> str:
     body = "".join(random.choices(string.digits, k=15))
     is_valid = "no_" not in slot
-    number = random.choice([body + last for last in string.digits if passes_luhn(body + last) == is_valid])
+    number = random.choice(
+        [body + last for last in string.digits if passes_luhn(body + last) == is_valid]
+    )
     return _CARD_SEPARATORS.get(slot.partition("_")[0], "").join(re.findall("....", number))
 
 
 def invent(style: tuple[str, str], words: Sequence[str], random: Random) -> tuple[str, str]:
-    """One of a style's leads, with a space after it unless it is empty, and a value of its forms."""
+    """One of a style's leads, followed by a space unless empty, and a value of its forms."""
 
     def fill(slot: re.Match) -> str:
         if slot[1] is None:

@@ -42,7 +42,7 @@ _NUMBERS = {
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Found from the `@` outwards, since searching for the local part is quadratic in long words."""
+    """Found from the `@` outwards, as seeking the local part is quadratic in long words."""
     earliest = 0
     for domain in _DOMAIN.finditer(text):
         start = earliest + len(text[earliest : domain.start()].rstrip(_LOCAL_PART))
@@ -53,7 +53,7 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def find_by_rule(text: str) -> list[Span]:
-    """For each kind in turn, its leftmost matches that do not overlap, less those that are invalid."""
+    """For each kind in turn, its leftmost matches that do not overlap, less the invalid ones."""
     numbers = (
         Span(kind, *found.span())
         for kind, (pattern, is_valid) in _NUMBERS.items()

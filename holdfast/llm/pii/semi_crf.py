@@ -16,7 +16,7 @@ from holdfast.llm.pii.lattice import Lattice
 STEPS = 50
 LEARNING_RATE = 1.0
 WEIGHT_DECAY = 0.1
-# Entities are far rarer in a corpus than in the examples, so each must earn this much when decoding.
+# Entities are far rarer in a corpus than in the examples, so decoding charges this for each.
 ENTITY_COST = 1.5
 
 _SEGMENTS_AT_ONCE = 2**15
@@ -24,9 +24,13 @@ _MOST_SCORE = 25.0
 
 
 def best_labelling(
-    begins: np.ndarray, ends: np.ndarray, kinds: np.ndarray, scores: np.ndarray, transitions: np.ndarray
+    begins: np.ndarray,
+    ends: np.ndarray,
+    kinds: np.ndarray,
+    scores: np.ndarray,
+    transitions: np.ndarray,
 ) -> list[int]:
-    """Viterbi over typed segments: the positions of those that form the highest-scoring labelling."""
+    """Viterbi over typed segments: the positions of those that form the best labelling."""
     previous = {}
     settled = (0.0, -1)
     ending_at: dict[int, list[tuple[float, int]]] = defaultdict(list)
@@ -49,7 +53,11 @@ def best_labelling(
 
 
 def expectations(
-    texts: np.ndarray, begins: np.ndarray, ends: np.ndarray, scores: np.ndarray, transitions: np.ndarray
+    texts: np.ndarray,
+    begins: np.ndarray,
+    ends: np.ndarray,
+    scores: np.ndarray,
+    transitions: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over short texts, all at once, with positions counted in tokens per text.
 
@@ -92,7 +100,9 @@ class SemiCrf:
         promising = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for first in range(0, len(lattice.firsts), _SEGMENTS_AT_ONCE):
             hashes = lattice.features(slice(first, first + _SEGMENTS_AT_ONCE))
-            scores = sum(self.weights.take(self.features.get_indexer(row), axis=0) for row in hashes)
+            scores = sum(
+                self.weights.take(self.features.get_indexer(row), axis=0) for row in hashes
+            )
             rows, kinds = np.nonzero(scores > ENTITY_COST)
             promising.append((first + rows, kinds, scores[rows, kinds] - ENTITY_COST))
         segments, kinds, scores = map(np.concatenate, zip(*promising))
@@ -103,7 +113,9 @@ class SemiCrf:
         return segments[chosen], kinds[chosen], scores[chosen]
 
 
-def train(lattice: Lattice, truth: np.ndarray, kinds: tuple[str, ...], steps: int = STEPS) -> SemiCrf:
+def train(
+    lattice: Lattice, truth: np.ndarray, kinds: tuple[str, ...], steps: int = STEPS
+) -> SemiCrf:
     """Maximise the likelihood of `truth`, a 0/1 matrix of segments and kinds, by RMSProp.
 
     Features that occur only once are left out, so that the model learns to do without them.

@@ -82,7 +82,8 @@ def _of_characters(texts: Texts, kinds: np.ndarray, lowered: np.ndarray) -> dict
 def _of_words(texts: Texts, kinds: np.ndarray, hasher: StretchHasher) -> dict[str, np.ndarray]:
     starts, ends = runs(kinds < _BLANK, texts.offsets)
     rows, owners = len(texts), owners_of(np.searchsorted(starts, texts.offsets))
-    words, lengths, hashes = np.bincount(owners, minlength=rows), ends - starts, hasher(starts, ends)
+    words = np.bincount(owners, minlength=rows)
+    lengths, hashes = ends - starts, hasher(starts, ends)
 
     def mean(values: np.ndarray) -> np.ndarray:
         return _ratio(np.bincount(owners[: len(values)], values, rows), words)

@@ -62,10 +62,8 @@ def spot_signature_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned without the third of them that is held out."""
-    docs = read_input(spark, folder, "documents")
-    measured = checkpoint(
-        quality.with_statistics(docs).select("doc_id", _held_out(3, 1).alias("held_out"), "statistics")
-    )
+    docs = read_input(spark, folder, "documents").withColumn("held_out", _held_out(3, 1))
+    measured = checkpoint(quality.with_statistics(docs).select("doc_id", "held_out", "statistics"))
     model = quality.fit(measured, read_input(spark, folder, "labels").where(~_held_out(3, 1)))
     return quality.classify(measured, model).drop("statistics")
 

@@ -35,7 +35,7 @@ def _store(spark: SparkSession, name: str, content: bytes) -> str:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Bound the Arrow batches, and send this package's source to all present and later executors."""
+    """Bound the Arrow batches, and send this package's source to present and later executors."""
     set_defaults(spark, _ARROW_DEFAULTS)
     package = Path(holdfast.__file__).parent
     if spark.sparkContext in _prepared or not package.is_dir():
@@ -50,7 +50,7 @@ def prepare(spark: SparkSession) -> None:
 
 
 def distribute(spark: SparkSession, purpose: str, content: bytes) -> str:
-    """Give every executor a copy of a file from the shared folder; returns its `SparkFiles` name."""
+    """Give every executor a file through the shared folder; returns its `SparkFiles` name."""
     name = f"{purpose}-{uuid.uuid4().hex}"
     spark.sparkContext.addFile(_store(spark, name, content))
     return name

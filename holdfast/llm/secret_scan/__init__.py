@@ -52,11 +52,13 @@ def scan(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
         found = {row: find_secrets(text, least_score) for row, text in texts.matching(_ANY_SIGN)}
         return spans.to_arrow([found.get(row, []) for row in range(len(texts))])
 
-    return docs.withColumn("spans", runtime.on_texts(docs.sparkSession, find, spans.SPANS_TYPE, "text"))
+    return docs.withColumn(
+        "spans", runtime.on_texts(docs.sparkSession, find, spans.SPANS_TYPE, "text")
+    )
 
 
 def redact(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents with `[SECRET]` in place of each secret. Other texts, null too, are unchanged."""
+    """The documents with `[SECRET]` in place of each secret. Other rows are unchanged."""
 
     def mask(texts: Texts) -> pa.Array:
         changed = [None] * len(texts)

@@ -63,10 +63,11 @@ class _Lexer:
             if term := _STRING.match(self._text, position):
                 assignment.is_quoted = True
                 self._add_literal(assignment, *term.span(term.lastindex))
-            elif (term := _REFERENCE.match(self._text, position)) and self._source(term[1]) is not None:
-                assignment.sources.append(self._source(term[1]))
             else:
-                break
+                term = _REFERENCE.match(self._text, position)
+                if not term or (source := self._source(term[1])) is None:
+                    break
+                assignment.sources.append(source)
             if not (joiner := _CONCATENATION.match(self._text, term.end())):
                 break
             position = joiner.end()

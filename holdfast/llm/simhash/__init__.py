@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints, searched with BK-trees.
 
-Copies are collapsed to their fingerprint first. Two fingerprints within the radius agree in all
-but that many blocks of bits, so they meet in a bucket of some choice of blocks (Manku et al., 2007).
-A bucket is one shard, or several if it is crowded, and each shard is one BK-tree. Its fingerprints
+Copies are collapsed to their fingerprint first. Two fingerprints within the radius agree in all but
+that many blocks of bits, so they meet in a bucket of some choice of blocks (Manku et al., 2007). A
+bucket is one shard, or several if it is crowded, and each shard is one BK-tree. Its fingerprints
 are looked up in its own tree and in the trees of the bucket's other shards, which are broadcast if
 they are measured to fit and joined otherwise. No link is lost, and no task emits all pairs.
 """
@@ -113,7 +113,9 @@ def near_links(
     searches = trees.select("nodes", "parents", F.col("nodes").alias("probes"))
     split = trees.where(F.isnotnull("shard"))
     if split.count():
-        probes = split.select("bucket", F.col("shard").alias("home"), F.col("nodes").alias("probes"))
+        probes = split.select(
+            "bucket", F.col("shard").alias("home"), F.col("nodes").alias("probes")
+        )
         visits = probes.join(broadcast_if_small(split), "bucket").where("home < shard")
         searches = searches.union(visits.select(searches.columns).hint("rebalance"))
 

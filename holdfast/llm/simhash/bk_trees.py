@@ -71,7 +71,9 @@ class Forest:
             followed = np.bitwise_count(edges & in_reach[distances])
             if followed.any():
                 first = self._first_child[visited] + np.bitwise_count(edges & too_near[distances])
-                pending.append((np.repeat(asking, followed), self._children[ranges(first, followed)]))
+                pending.append(
+                    (np.repeat(asking, followed), self._children[ranges(first, followed)])
+                )
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -47,7 +47,7 @@ def with_additions(known: list[Span], proposed: Sequence[Span]) -> list[Span]:
 
 
 def masked(text: str, spans: Iterable[Span]) -> str:
-    """The text with `[KIND]` in place of each span. Overlapping spans share the first one's mark."""
+    """The text with `[KIND]` in place of each span. Overlapping spans share one mark."""
     parts, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= done:
@@ -61,7 +61,9 @@ def replace_text(docs: DataFrame, changed: Column) -> DataFrame:
     name = spare_name(docs, "changed")
     columns = {"text": F.coalesce(name, "text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.coalesce(F.length(name).cast(docs.schema["n_chars"].dataType), "n_chars")
+        columns["n_chars"] = F.coalesce(
+            F.length(name).cast(docs.schema["n_chars"].dataType), "n_chars"
+        )
     return docs.withColumn(name, changed).withColumns(columns).drop(name)
 
 
@@ -72,7 +74,7 @@ def as_text(spans: Column) -> Column:
 
 
 def report(scanned: DataFrame, kinds: Iterable[str]) -> DataFrame:
-    """Per document: the rules' findings of each kind counted, their digest, and all spans as text."""
+    """Per document: the rules' findings counted by kind, their digest, and all spans as text."""
     by_rule = F.filter("spans", lambda span: span.by_rule)
 
     def count(kind: str) -> Column:

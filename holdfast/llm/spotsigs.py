@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.measures import is_true
 from holdfast.joins import join_large
 from holdfast.llm import runtime
 from holdfast.llm.common_words import COMMON_WORDS
@@ -90,7 +91,9 @@ def fingerprint(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
 
 def as_text(signatures: Column | str) -> Column:
     """The signatures as one string of hexadecimal numbers of equal width."""
-    return F.array_join(F.transform(signatures, lambda one: F.lpad(F.hex(one), KEY_BITS // 4, "0")), "")
+    return F.array_join(
+        F.transform(signatures, lambda one: F.lpad(F.hex(one), KEY_BITS // 4, "0")), ""
+    )
 
 
 def length_partition(signatures: Column | str, threshold: float = THRESHOLD) -> Column:
@@ -105,18 +108,17 @@ def likeness(left: Column | str, right: Column | str, threshold: float = 0.0) ->
     Two empty sets are equal and get 1.
     """
     sizes = F.size(left), F.size(right)
-    jaccard = F.aggregate(
-        F.array(F.size(F.array_intersect(left, right))),
-        F.lit(0.0),
-        lambda _, shared: shared / (sum(sizes) - shared),
-    )
-    return F.when(sum(sizes) == 0, 1.0).when(F.least(*sizes) / F.greatest(*sizes) >= threshold, jaccard)
+    # A fold over one element, so that the intersection is computed once and used twice.
+    overlap = F.array(F.size(F.array_intersect(left, right)))
+    jaccard = F.aggregate(overlap, F.lit(0.0), lambda _, shared: shared / (sum(sizes) - shared))
+    is_possible = F.least(*sizes) / F.greatest(*sizes) >= threshold
+    return F.when(sum(sizes) == 0, 1.0).when(is_possible, jaccard)
 
 
 def is_match(left: Column | str, right: Column | str, threshold: float = THRESHOLD) -> Column:
     """Whether two sets are at least this alike. Those of distant partitions are not compared."""
-    are_neighbours = F.abs(length_partition(left, threshold) - length_partition(right, threshold)) <= 1
-    return are_neighbours & (F.coalesce(likeness(left, right, threshold), F.lit(0)) >= threshold)
+    apart = F.abs(length_partition(left, threshold) - length_partition(right, threshold))
+    return (apart <= 1) & is_true(likeness(left, right, threshold) >= threshold)
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -147,7 +149,9 @@ def _matches(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     pairs = pairs.where("node != other").select(ordered).distinct()
     others = sets.select(F.col("node").alias("other"), F.col("signatures").alias("theirs"))
     both = join_large(join_large(pairs, sets, "node"), others, "other")
-    return checkpoint(both.where(is_match("signatures", "theirs", threshold)).select("node", "other"))
+    return checkpoint(
+        both.where(is_match("signatures", "theirs", threshold)).select("node", "other")
+    )
 
 
 def _with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:

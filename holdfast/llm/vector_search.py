@@ -57,7 +57,9 @@ def approximate(members: pa.Table) -> dict:
     vectors = _matrix(lists, int(lists.value_lengths().to_numpy().max(initial=1)))
     ordered = np.sort(vectors, axis=0)
     marks = np.vstack([ordered[np.arange(CELLS) * len(vectors) // CELLS], ordered[-1:]]).T
-    cells = [np.searchsorted(row[:-1], values, "right") - 1 for row, values in zip(marks, vectors.T)]
+    cells = [
+        np.searchsorted(row[:-1], values, "right") - 1 for row, values in zip(marks, vectors.T)
+    ]
     return {
         "dimensions": vectors.shape[1],
         "ids": members["vec_id"].to_numpy().tobytes(),
@@ -81,7 +83,9 @@ class Block:
     vectors: np.ndarray
 
     @classmethod
-    def load(cls, dimensions: int, ids: bytes, marks: bytes, cells: bytes, vectors: bytes) -> "Block":
+    def load(
+        cls, dimensions: int, ids: bytes, marks: bytes, cells: bytes, vectors: bytes
+    ) -> "Block":
         """From the columns of a row of the index."""
         edges = np.frombuffer(marks, np.int64).astype(float)
         places = np.frombuffer(cells, np.uint8).reshape(-1, dimensions)
@@ -184,8 +188,9 @@ def search(
     """The k highest inner products of each query row: query_id, rank from 1, vec_id and score.
 
     Queries have the columns of indexed vectors and are left out for the same reasons. Vectors with
-    the query's own id are no candidates, and ties go to the smaller id. With fewer than k candidates
-    all are returned. Repeated rows count each time, and shorter vectors are padded with zeros.
+    the query's own id are no candidates, and ties go to the smaller id. With fewer than k
+    candidates all are returned. Repeated rows count each time, and shorter vectors are padded with
+    zeros.
     """
     runtime.prepare(queries.sparkSession)
     asked, blocks = _in_blocks(queries, block_values)

@@ -47,9 +47,10 @@ def test_furniture_is_dropped_around_and_inside_the_article(furniture, container
 
 
 def test_blocks_references_and_white_space():
-    page = """<ARTICLE>Lead <b>in<p> caf&eacute;\n &amp;&#x20AC;  &lt;p&gt; 1 < 2<br>next<br> <br/>last
-        <p title="a > b">un<i>broken</i> <span class=ad>Buy <span>it</span>!</span><a href=x>link</a>
-        <p> </p><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><p><a href=y>Source</a></ARTICLE>"""
+    page = """<ARTICLE>Lead <b>in<p> caf&eacute;\n &amp;&#x20AC;  &lt;p&gt; 1 < 2<br>next<br>
+        <br/>last<p title="a > b">un<i>broken</i> <span class=ad>Buy <span>it</span>!</span>
+        <a href=x>link</a><p> </p><ul><li>one<li>two</ul>
+        <table><tr><td>a<td>b</table><p><a href=y>Source</a></ARTICLE>"""
     blocks = "Lead in|café &€ <p> 1 < 2 next|last|unbroken link|one|two|a|b|Source".split("|")
     assert main_text(page).split("\n\n") == blocks
 
@@ -59,7 +60,7 @@ def test_blocks_references_and_white_space():
     [
         "<form><div class='page has-sidebar'><div><h1>Bridge</h1><p>{}</p></div></div></form>",
         "<nav><a href=x>Never closed</a><main><h1>Bridge</h1><p>{}</p></main>",
-        "<article><header><h1>Bridge</h1><p>By staff</p></header><div><div>{}</div></div></article>",
+        "<article><header><h1>Bridge</h1>By staff</header><div><div>{}</div></div></article>",
         "<div><h1>Bridge</h1><div class=text><p>{}</p></div></div><div>Imprint</div>",
         "<form><nav>Home</nav><table><tr><td><h2>Bridge</h2><p>{}<td>Imprint</table></form>",
         "<h1>Bridge</h1><p>{}",
@@ -70,14 +71,18 @@ def test_the_article_survives_its_wrappers(page):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <!-- = \" & &# / p div li td h1 a nav svg é".split() + [" "])))
+@given(
+    st.lists(st.sampled_from("< > </ <!-- = \" & &# / p div li td h1 a nav svg é".split() + [" "]))
+)
 def test_any_markup_gives_tidy_blocks(fragments):
     text = main_text("".join(fragments))
     assert all(block and block == " ".join(block.split()) for block in text.split("\n\n") if text)
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<p><span>x", "</b>", "<", "<a ", '<a b="', "<!--", "<div class=a>x</div>", "9"]
+    "unit", [
+        "<div>x", "<p><span>x", "</b>", "<", "<a ", '<a b="', "<!--", "<div class=a>x</div>", "9"
+    ]
 )
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
@@ -87,12 +92,16 @@ def test_hostile_pages_take_linear_time(unit):
 
 def test_a_host_outvotes_the_pages_that_would_be_misled(spark):
     def page(number, story):
-        side = f"<div class=left><p>Also read part {number} of our long series on gardens.</p></div>"
+        side = f"<div class=left><p>Also read part {number} of our series on gardens.</p></div>"
         return f"{side}<div class='middle item-{1000 + number}'><p>{story}</p></div>"
 
     stories = [f"{STORY} {STORY} Day {number}." for number in range(8)] + ["Short.", ""]
     rows = [
-        (number, f"https://{'NEWS' if number % 2 else 'news'}.example:80/{number}", page(number, story))
+        (
+            number,
+            f"https://{'NEWS' if number % 2 else 'news'}.example:80/{number}",
+            page(number, story),
+        )
         for number, story in enumerate(stories)
     ]
     other_template = (10, "http://news.example/video", f"<section><p>{STORY}</p></section>")
@@ -107,7 +116,11 @@ def test_neither_a_standing_notice_nor_copies_of_a_page_win(spark, monkeypatch):
     monkeypatch.setattr(extraction, "broadcast_if_small", lambda frame: frame.hint("merge"))
     stories = [f"{STORY} Day {number}." for number in range(12)] + ["Short."] * 30
     rows = [
-        (number, "http://a.example/", f"<div class=terms>{STORY * 2}</div><div class=x>{story}</div>")
+        (
+            number,
+            "http://a.example/",
+            f"<div class=terms>{STORY * 2}</div><div class=x>{story}</div>",
+        )
         for number, story in enumerate(stories)
     ]
     assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(stories))

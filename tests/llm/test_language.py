@@ -17,7 +17,9 @@ GERMAN = "der schnelle braune fuchs springt über den faulen hund und schläft i
 
 
 def model_of(**references):
-    return LanguageModel({lang: SuffixAutomaton.of(text.encode()) for lang, text in references.items()})
+    return LanguageModel(
+        {lang: SuffixAutomaton.of(text.encode()) for lang, text in references.items()}
+    )
 
 
 def naive_phrases(text: bytes, reference: bytes) -> int:

@@ -29,7 +29,9 @@ def sequences_of(patterns):
 def fewest_sequences(lengths, capacity):
     best = [(0, capacity)]
     for chosen in range(1, 2 ** len(lengths)):
-        steps = [(best[chosen ^ 1 << at], size) for at, size in enumerate(lengths) if chosen >> at & 1]
+        steps = [
+            (best[chosen ^ 1 << at], size) for at, size in enumerate(lengths) if chosen >> at & 1
+        ]
         best.append(
             min((used, fill + size) if fill + size <= capacity else (used + 1, size)
                 for (used, fill), size in steps)

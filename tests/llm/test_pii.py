@@ -52,10 +52,14 @@ def labellings(scores, transitions):
     """Every set of typed segments that do not overlap, with its score and its touching pairs."""
     for kinds in product([None, 0, 1], repeat=len(SEGMENTS)):
         chosen = [(segment, kind) for segment, kind in enumerate(kinds) if kind is not None]
-        steps = [(SEGMENTS[b][0] - SEGMENTS[a][1], x, y) for (a, x), (b, y) in zip(chosen, chosen[1:])]
+        steps = [
+            (SEGMENTS[b][0] - SEGMENTS[a][1], x, y) for (a, x), (b, y) in zip(chosen, chosen[1:])
+        ]
         if all(gap >= 0 for gap, *_ in steps):
             touching = [(x, y) for gap, x, y in steps if gap == 0]
-            total = sum(scores[pair] for pair in chosen) + sum(transitions[pair] for pair in touching)
+            total = sum(scores[pair] for pair in chosen) + sum(
+                transitions[pair] for pair in touching
+            )
             yield total, chosen, touching
 
 
@@ -100,7 +104,9 @@ def test_dynamic_programming_agrees_with_trying_every_labelling(seed):
 def test_segments_are_bounded_and_stay_in_their_sentence():
     strings = ["ask J. Doe, at x@y.org today. Then\nGo", "1 " * 20]
     lattice = Lattice(Texts.of(strings), [[], []])
-    found = {strings[row][start:end] for row, start, end in zip(*lattice.spans(slice(None))) if not row}
+    found = {
+        strings[row][start:end] for row, start, end in zip(*lattice.spans(slice(None))) if not row
+    }
     assert found == {
         *("J", "Doe", "x@y.org", "Then", "Go"),
         *("J. Doe", "Doe, at x@y.org", "J. Doe, at x@y.org"),
@@ -133,7 +139,9 @@ def test_the_model_adds_kinds_that_no_rule_knows(model):
 
 
 def test_held_out_accuracy(model, sample_folder):
-    passages = [doc["text"][:150].rpartition(" ")[0] for doc in read_rows(sample_folder, "documents")]
+    passages = [
+        doc["text"][:150].rpartition(" ")[0] for doc in read_rows(sample_folder, "documents")
+    ]
     held_out = [examples.plant(text, 10**6 + seed) for seed, text in enumerate(passages * 4)]
     truth = {(row, *span[:3]) for row, (_, found) in enumerate(held_out) for span in found}
     predicted = enumerate(findings(model, *(text for text, _ in held_out)))
@@ -170,7 +178,9 @@ def test_odd_rows_are_scanned_and_masked(spark, model):
     assert masked.dtypes == docs.dtypes
     cleaned = f"{'filler ' * 50_000}\U0001f600 [EMAIL], [IP] and [CARD]"
     assert in_order(masked.select("doc_id", "text", "n_chars").collect()) == in_order(
-        (doc_id, text, None if text is None else len(text)) for doc_id, text in [*ODD_ROWS, (1, cleaned)]
+        (
+            doc_id, text, None if text is None else len(text)
+        ) for doc_id, text in [*ODD_ROWS, (1, cleaned)]
     )
 
 
@@ -178,7 +188,9 @@ def test_hand_labelled_examples_teach_a_new_kind(spark):
     rows = [(f"badge B-{n:04} in room {n}", [Span("badge", 6, 12)._asdict()]) for n in range(60)]
     odd = [(None, None), ("no spans", None), ("plain words", [Span("badge", 0, 5)._asdict()])]
     learned = pii.fit(spark.createDataFrame(rows + odd, f"text string, spans {spans.SPANS_TYPE}"))
-    assert [span[:3] for span in findings(learned, "Room 12, badge B-7731")[0]] == [("badge", 15, 21)]
+    assert [
+        span[:3] for span in findings(learned, "Room 12, badge B-7731")[0]
+    ] == [("badge", 15, 21)]
 
 
 def test_without_examples_only_the_rules_speak(spark):
@@ -194,7 +206,9 @@ def test_the_query_digests_every_document_and_leaves_clean_ones_alone(spark, lar
         found = naive_findings(doc["text"])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in found]
         counts = [[span[0] for span in found].count(kind) for kind in rules.RULE_KINDS]
-        assert digest == [doc["doc_id"], *counts, hashlib.sha256(",".join(listed).encode()).hexdigest()]
+        assert digest == [
+            doc["doc_id"], *counts, hashlib.sha256(",".join(listed).encode()).hexdigest()
+        ]
         assert set(listed) <= set(all_spans.split(","))
         disturbed += bool(all_spans and not found)
     assert disturbed <= 0.002 * len(docs)

@@ -17,7 +17,9 @@ STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 def write_corpus(folder, sample_folder, **tables):
     for table in ("documents", "labels"):
         schema = pq.read_schema(f"{sample_folder}/{table}.parquet")
-        pq.write_table(pa.Table.from_pylist(tables.get(table, []), schema), folder / f"{table}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(table, []), schema), folder / f"{table}.parquet"
+        )
     return str(folder)
 
 
@@ -46,11 +48,15 @@ def ids(rows):
 
 def test_documents_without_a_language_go(corpus, stages):
     dropped = ids(read_rows(corpus, "documents")) - ids(stages["language_id"])
-    assert dropped >= {901, 902, 903, 904} and len({doc_id for doc_id in dropped if doc_id < 900}) <= 1
+    assert dropped >= {901, 902, 903, 904} and len(
+        {doc_id for doc_id in dropped if doc_id < 900}
+    ) <= 1
 
 
 def test_poor_documents_go_and_good_ones_stay(corpus, stages):
-    judged = [row for row in read_rows(corpus, "labels") if row["doc_id"] in ids(stages["language_id"])]
+    judged = [
+        row for row in read_rows(corpus, "labels") if row["doc_id"] in ids(stages["language_id"])
+    ]
     kept = ids(stages["quality"])
     assert kept <= ids(stages["language_id"])
     assert {(row["quality"], row["doc_id"] in kept) for row in judged} == {(1, True), (0, False)}
@@ -63,7 +69,9 @@ def test_the_first_of_each_group_stays(stages):
 
 
 def test_personal_data_is_masked_and_other_texts_are_unchanged(stages):
-    pairs = list(zip(sorted(stages["near_duplicates"]), sorted(stages["personal_data"]), strict=True))
+    pairs = list(
+        zip(sorted(stages["near_duplicates"]), sorted(stages["personal_data"]), strict=True)
+    )
     assert {(bool(naive_findings(before.text)), before == after) for before, after in pairs} == {
         (True, False),
         (False, True),

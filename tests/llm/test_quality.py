@@ -17,7 +17,9 @@ from tests.support import tuples
 
 LABELS = "doc_id long, quality int"
 # Made up for the tests: plain sentences, and junk.
-GOOD = [f"The river was {'very ' * (n % 2)}calm, and {n} boats lay in the harbour." for n in range(12)]
+GOOD = [
+    f"The river was {'very ' * (n % 2)}calm, and {n} boats lay in the harbour." for n in range(12)
+]
 JUNK = [f"BUY!! {'$$$ ' * (5 + n)}NOW!! NOW!!" for n in range(12)]
 
 

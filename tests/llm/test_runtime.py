@@ -38,7 +38,10 @@ def test_stretches_hash_alike_just_when_they_are_equal():
 def test_packed_states_have_just_their_own_arcs():
     rng = random.Random(2)
     states = [
-        {label: rng.randrange(200) for label in rng.sample(range(255), rng.choice((0, 1, 1, 3, 40)))}
+        {
+            label: rng.randrange(200)
+            for label in rng.sample(range(255), rng.choice((0, 1, 1, 3, 40)))
+        }
         for _ in range(200)
     ]
     table, places = pack_states(states)

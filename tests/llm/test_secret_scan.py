@@ -13,7 +13,9 @@ from holdfast.llm.secret_scan import find_secrets
 from tests.llm.support import ODD_ROWS, documents, in_order, read_rows
 from tests.support import tuples
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FRAGMENTS = [*"=: \"'\né(", "token", "API_KEY", "ſecret", "AKIA", "ABCD1234", "0123456789ab", "abc"]
 
 
@@ -74,7 +76,9 @@ def test_parts_that_are_joined_into_a_secret_are_all_found():
 
 
 def test_a_name_stands_for_its_latest_value():
-    assert literals('x = "Old1!value"\nx = "New2!value"\npwd = x\nx = "Late3!value"') == ["New2!value"]
+    assert literals(
+        'x = "Old1!value"\nx = "New2!value"\npwd = x\nx = "Late3!value"'
+    ) == ["New2!value"]
 
 
 @pytest.mark.parametrize(
@@ -99,7 +103,9 @@ def test_harmless_assignments_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "a:", "a=", "a.", "-", " ", '="', "<a", "set.", "x=x+x\n", "x='${", "(' ", "a: \n"]
+    "unit", [
+        "a", "a:", "a=", "a.", "-", " ", '="', "<a", "set.", "x=x+x\n", "x='${", "(' ", "a: \n"
+    ]
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
@@ -117,7 +123,9 @@ def test_odd_rows_are_scanned_and_masked(spark):
     masked = secret_scan.redact(docs)
     assert masked.columns == docs.columns
     cleaned = f"{'filler ' * 50_000}é token = [SECRET] and pwd='[SECRET]'"
-    assert in_order(masked.select("doc_id", "text").collect()) == in_order([*ODD_ROWS, (1, cleaned)])
+    assert in_order(masked.select("doc_id", "text").collect()) == in_order(
+        [*ODD_ROWS, (1, cleaned)]
+    )
     assert secret_scan.scan(documents(spark, [])).count() == 0
 
 

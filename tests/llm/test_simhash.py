@@ -78,7 +78,9 @@ def test_trees_find_just_the_values_within_the_radius(radius, monkeypatch):
 def test_near_fingerprints_share_a_bucket_at_every_size(fingerprints, bucketings):
     masks = np.array(simhash.bucket_masks(fingerprints, 4)).view(np.uint64)
     assert len(masks) == bucketings
-    flips = np.array([sum(bits) for bits in combinations([1 << n for n in range(24)], 4)], np.uint64)
+    flips = np.array(
+        [sum(bits) for bits in combinations([1 << n for n in range(24)], 4)], np.uint64
+    )
     for shift in (0, 40):
         assert ((flips[:, None] << shift & masks) == 0).any(axis=1).all()
 
@@ -110,7 +112,9 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*ODD_ROWS, *others, (2, "A  b C"), (1, "a b\nc")])
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert [row[0] for row in tuples(kept, "doc_id")] == [None, 1, 901, 904, 905, 905, 906, 907, 908]
+    assert [row[0] for row in tuples(kept, "doc_id")] == [
+        None, 1, 901, 904, 905, 905, 906, 907, 908
+    ]
 
 
 def test_the_query_groups_the_sample(spark, sample_folder):

@@ -64,8 +64,12 @@ def test_a_score_that_cannot_be_stored_is_an_error():
 def test_odd_rows_and_ties_over_many_blocks(spark):
     embeddings = (np.random.default_rng(2).integers(-3, 3, (150, 4)) / 3).tolist()
     usable = [*enumerate(embeddings), (7, embeddings[7]), (200, []), (201, [0.9]), (202, [1.0] * 6)]
-    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])]
-    table = with_clashes(small_table(spark, usable + unusable, "vec_id long, embedding array<double>"))
+    unusable = [
+        (300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])
+    ]
+    table = with_clashes(
+        small_table(spark, usable + unusable, "vec_id long, embedding array<double>")
+    )
     vectors = table.withColumn("vector", vector_search.quantise("embedding"))
     index = vector_search.build_index(vectors, block_values=120)
     quantised = [(vec_id, [math.floor(256 * x) for x in values]) for vec_id, values in usable]
@@ -87,4 +91,6 @@ def test_the_query_searches_all_embeddings(spark, sample_folder):
         for row in read_rows(sample_folder, "embeddings")
     ]
     asked = [row for row in vectors if row[0] % 50 == 0]
-    assert tuples(queries.nearest_embeddings(spark, sample_folder)) == naive_search(vectors, asked, 5)
+    assert tuples(
+        queries.nearest_embeddings(spark, sample_folder)
+    ) == naive_search(vectors, asked, 5)
