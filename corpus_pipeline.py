@@ -50,7 +50,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
 
-    The tables are named after the stages. They go to `output`, or else to the shared scratch folder.
+    The tables are named after the stages. They go to `output`, or to the shared scratch folder.
     """
     warehouse = Warehouse(spark, output) if output else Warehouse.temporary(spark)
     docs = read_input(spark, sf_dir, "documents")
