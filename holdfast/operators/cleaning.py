@@ -220,7 +220,7 @@ def distinct_activity(raw: DataFrame) -> DataFrame:
 
 
 class Assessment(NamedTuple):
-    """A cleaned table's `columns` among helper columns, and aggregates that say what cleaning did."""
+    """A cleaned table's `columns` among helper columns, and aggregates of what cleaning did."""
 
     rows: DataFrame
     columns: Sequence[str]

@@ -39,10 +39,14 @@ def cube(enriched: DataFrame, dimensions: Sequence[str] = SEGMENT_ATTRIBUTES) ->
         .groupBy("month_start", *dimensions)
         .agg(*named(sums | parts))
     )
-    subsets = [chosen for size in range(len(dimensions) + 1) for chosen in combinations(dimensions, size)]
+    subsets = [
+        chosen for size in range(len(dimensions) + 1) for chosen in combinations(dimensions, size)
+    ]
     means = {name: F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.count")) for name in MEANS}
     return (
-        cells.groupingSets([["month_start", *chosen] for chosen in subsets], "month_start", *dimensions)
+        cells.groupingSets(
+            [["month_start", *chosen] for chosen in subsets], "month_start", *dimensions
+        )
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             *named({name: F.sum(name) for name in sums} | means),

@@ -61,7 +61,11 @@ def value_ranges(customers: DataFrame, activity: DataFrame) -> DataFrame:
         return (
             table.select(as_rows(values))
             .groupBy("column_name", "date", level.alias("level"))
-            .agg(F.count("*").alias("rows"), F.min("number").alias("low"), F.max("number").alias("high"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.min("number").alias("low"),
+                F.max("number").alias("high"),
+            )
             .groupBy("column_name")
             .agg(
                 total("rows", where=F.isnotnull("level")).alias("filled"),

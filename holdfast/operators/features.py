@@ -76,7 +76,7 @@ def summarise_activity(
 def with_tenure(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Add the churn flag, and replace the unreliable reported tenure by the months active.
 
-    The activity may repeat a month. Each task sends one set per customer, which the calendar bounds.
+    The activity may repeat a month. Each task sends one set per customer, bounded by the calendar.
     """
     months = F.size(F.collect_set("month_start")).alias("tenure_months_calc")
     return with_summary(customers, activity.groupBy("customer_id").agg(months))

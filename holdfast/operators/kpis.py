@@ -65,7 +65,8 @@ def accounts_and_months(customers: DataFrame, totals: DataFrame) -> tuple[DataFr
 
 def activity_totals(activity: DataFrame) -> DataFrame:
     """All that the figures need of the fact table, in one pass: totals by customer and by month."""
-    return activity.groupingSets([["customer_id"], ["month_start"]], "customer_id", "month_start").agg(
+    keys = ("customer_id", "month_start")
+    return activity.groupingSets([[key] for key in keys], *keys).agg(
         total("mrr").alias("mrr"), F.count("*").alias("customer_months")
     )
 

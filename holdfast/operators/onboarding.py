@@ -21,7 +21,9 @@ def activation(customers: DataFrame, events: DataFrame, days: int = ONBOARDING_D
     Only the first `days` from the signup count. Events are reduced by user and by ticket before an
     account's rows meet, so a very busy account costs no more than a row for each of those days.
     """
-    known = events.dropna(subset=["customer_id", "event_ts"]).withColumn("date", F.to_date("event_ts"))
+    known = events.dropna(subset=["customer_id", "event_ts"]).withColumn(
+        "date", F.to_date("event_ts")
+    )
     actor = F.when(is_type(LOGIN), F.col("user_id")).when(is_type(TICKET), F.col("event_id"))
     # Both sides are stored, so that Spark can split a busy account's share of the join.
     actors = checkpoint(
@@ -42,13 +44,14 @@ def activation(customers: DataFrame, events: DataFrame, days: int = ONBOARDING_D
     since_signup = F.transform("dates", lambda date: F.datediff(date, "signup_date"))
     early_days = F.sort_array(F.filter(since_signup, lambda day: day.between(0, days - 1)))
     is_login, is_ticket = (is_type(kind) & F.isnotnull("day") for kind in (LOGIN, TICKET))
+    is_new_user = is_login & F.isnotnull("actor") & (F.col("earlier_days") == 0)
     by_day = (
         join_large(actors, accounts, "customer_id")
         .select("*", F.posexplode_outer(early_days).alias("earlier_days", "day"))
         .groupBy(*accounts.columns, "day")
         .agg(
             F.bool_or(is_login).alias("has_login"),
-            F.count_if(is_login & F.isnotnull("actor") & (F.col("earlier_days") == 0)).alias("users"),
+            F.count_if(is_new_user).alias("users"),
             F.count_if(is_ticket).alias("tickets"),
         )
     )

@@ -15,7 +15,7 @@ DIMENSIONS = ("plan_tier", "billing_cycle", "acquisition_channel", "company_size
 
 
 def like_for_like_churn(accounts: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Each segment's cancellations against those expected at its peers' rates, and at the overall one.
+    """Each segment's cancellations against those expected at its peers' and at everyone's rate.
 
     Peers are at risk in the same month of tenure and share the other dimensions' segments. A ratio
     above 1 means more churn. Accounts are counted by segments and tenure before months are listed.
@@ -55,7 +55,9 @@ def like_for_like_churn(accounts: DataFrame, dimensions: Sequence[str] = DIMENSI
         .withColumns(
             {
                 "adjusted_ratio": F.try_divide("cancelled", "expected"),
-                "crude_ratio": F.try_divide(F.expr("cancelled / months_at_risk"), cells.agg(rate).scalar()),
+                "crude_ratio": F.try_divide(
+                    F.expr("cancelled / months_at_risk"), cells.agg(rate).scalar()
+                ),
             }
         )
     )

@@ -37,7 +37,7 @@ def monthly_activity(purchases: DataFrame) -> DataFrame:
 def implied_customers(
     activity: DataFrame, silent_months: int = SILENT_MONTHS, until: Column | None = None
 ) -> DataFrame:
-    """A customer table to go with it, in which silence up to `until` or the latest month is churn."""
+    """A matching customer table, in which silence up to `until` or the latest month is churn."""
     spans = activity.groupBy("customer_id").agg(
         F.min("month_start").alias("signup_date"),
         F.min_by("mrr", "month_start").alias("mrr_at_signup"),
@@ -64,7 +64,9 @@ def monthly_trend(purchases: DataFrame) -> DataFrame:
     last_complete = activity.agg(F.add_months(month_of(F.max("last_day") + 1), -1)).scalar()
     trend = trends.monthly_trend(implied_customers(activity, until=last_complete), activity)
     marked = trend.withColumn("is_complete", F.col("month_start") <= last_complete)
-    return marked.withColumn("mom_growth_pct", F.when(F.col("is_complete"), F.col("mom_growth_pct")))
+    return marked.withColumn(
+        "mom_growth_pct", F.when(F.col("is_complete"), F.col("mom_growth_pct"))
+    )
 
 
 def yearly_cohorts(purchases: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What cleaning takes out: the rows that it drops and the values that it loses, each with a reason."""
+"""What cleaning takes out: dropped rows and lost values, each with a reason."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -35,7 +35,9 @@ class Quarantine:
         return month_label(parse_month(F.trim("month_start")))
 
     def _key(self) -> Column:
-        return F.struct(strip_to_null("customer_id").alias("customer_id"), self._month().alias("month"))
+        return F.struct(
+            strip_to_null("customer_id").alias("customer_id"), self._month().alias("month")
+        )
 
     def choose(self, raw: DataFrame) -> DataFrame:
         """The kept rows as text, with their `origin`. The other methods want them stored."""
@@ -48,17 +50,20 @@ class Quarantine:
     def dropped_rows(self, raw: DataFrame, chosen: DataFrame) -> DataFrame:
         """Every other raw row, unchanged, as `missing_key`, `repeat` of the kept row or `conflict`.
 
-        Only the keys that came more than once are joined, so few repeats spare the export a shuffle.
+        Only repeated keys are joined. If they are few, the export is not shuffled.
         """
         texts = F.array(*map(strip_to_null, self.columns))
         winners = chosen.where(F.col(COPIES) > 1).select(
             self._key().alias("_key"), texts.alias("_texts"), F.col(ORIGIN).alias("_winner")
         )
-        reason = F.when(F.expr("_key.customer_id IS NULL OR _key.month IS NULL"), "missing_key").when(
-            F.col("_winner") != F.col(ORIGIN),
-            F.when(F.col("_texts") == texts, "repeat").otherwise("conflict"),
+        reason = (
+            F.when(F.isnull("_key.customer_id") | F.isnull("_key.month"), "missing_key")
+            .when(F.isnull("_winner") | (F.col("_winner") == F.col(ORIGIN)), None)
+            .when(F.col("_texts") == texts, "repeat")
+            .otherwise("conflict")
         )
-        judged = raw.withColumn("_key", self._key()).join(broadcast_if_small(winners), "_key", "left")
+        keyed = raw.withColumn("_key", self._key())
+        judged = keyed.join(broadcast_if_small(winners), "_key", "left")
         dropped = judged.withColumn("reason", reason).where(F.isnotnull("reason"))
         return dropped.drop("_key", "_texts", "_winner")
 
@@ -71,7 +76,9 @@ class Quarantine:
             text = F.col("_texts")[name]
             reason = F.when(F.isnotnull(text) & F.isnull(name), "unreadable")
             reason = reason.when(checks[name], "impossible") if name in checks else reason
-            return F.struct(*named({"reason": reason, "column_name": F.lit(name), "lost_value": text}))
+            return F.struct(
+                *named({"reason": reason, "column_name": F.lit(name), "lost_value": text})
+            )
 
         losses = F.inline(F.array(*map(loss, self.parsers)))
         parsed = cleaning.apply_rules(kept, self.parsers)
@@ -97,5 +104,8 @@ OF_CUSTOMERS = Quarantine(
     cleaning.impossible_values,
 )
 OF_ACTIVITY = Quarantine(
-    ACTIVITY_COLUMNS, cleaning.choose_activity_rows, cleaning.type_activity, cleaning.ACTIVITY_VALUES
+    ACTIVITY_COLUMNS,
+    cleaning.choose_activity_rows,
+    cleaning.type_activity,
+    cleaning.ACTIVITY_VALUES,
 )

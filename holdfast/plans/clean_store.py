@@ -72,7 +72,9 @@ class CleanStore:
         """Store the cleaned main exports, with how many of their rows cleaning removed."""
         cleaned = {"customers": customers, "activity": activity}
         for_each(self.spark, cleaned, lambda name: self.tables[name].load_once(cleaned[name]))
-        files.write_note(self.spark, self._load_note, {"rows_removed": raw_rows - self.count_rows()})
+        files.write_note(
+            self.spark, self._load_note, {"rows_removed": raw_rows - self.count_rows()}
+        )
 
     def apply_feeds(self, folder: str) -> None:
         """Merge both update feeds of an input folder."""

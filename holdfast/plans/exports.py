@@ -21,7 +21,10 @@ from holdfast.sources.scratch import checkpoint
 from holdfast.sources.warehouse import store, store_measured
 
 EXPORT_TABLES = (CUSTOMER_EXPORT, ACTIVITY_EXPORT)
-ASSESSMENTS = {CUSTOMER_EXPORT: cleaning.assess_customers, ACTIVITY_EXPORT: cleaning.assess_activity}
+ASSESSMENTS = {
+    CUSTOMER_EXPORT: cleaning.assess_customers,
+    ACTIVITY_EXPORT: cleaning.assess_activity,
+}
 
 
 class Stored(str):
@@ -103,10 +106,15 @@ class Exports:
             self.raw_customers, self.raw_activity = parsed.values()
         return self
 
-    def cleaned_once(self, customers: Sequence[str] = (), activity: Sequence[str] = ()) -> "Exports":
-        """Store both cleaned tables, or their named columns, for work that reads them repeatedly."""
+    def cleaned_once(
+        self, customers: Sequence[str] = (), activity: Sequence[str] = ()
+    ) -> "Exports":
+        """Store both cleaned tables, or their named columns, for work that rereads them."""
         if not self._cleaned:
-            cleaned = {"customers": self.customers(*customers), "activity": self.activity(*activity)}
+            cleaned = {
+                "customers": self.customers(*customers),
+                "activity": self.activity(*activity),
+            }
             self._cleaned = for_each(self.spark, cleaned, lambda name: store(cleaned[name]))
         return self
 

@@ -1,7 +1,8 @@
 """The whole analysis: from the two raw exports to the thirteen published tables.
 
 CSV exports are parsed once. The monthly export is cleaned once, on its way into
-`activity_enriched`. Everything after that reads the published tables, and only the columns it needs.
+`activity_enriched`. Everything after that reads the published tables, and only the columns it
+needs.
 """
 
 from collections.abc import Callable, Mapping

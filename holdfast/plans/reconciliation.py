@@ -207,7 +207,9 @@ def reconcile_layers(
     for (name, checked, failed, _), rows in zip(verdicts, failures):
         if failed:
             path = report_to.path(FAILURES)
-            log.warning("%s: %d of %d checks failed; all are listed in %s", name, failed, checked, path)
+            log.warning(
+                "%s: %d of %d checks failed; all are listed in %s", name, failed, checked, path
+            )
             log_rows(f"{name} preview", rows, PREVIEW_ROWS, logging.WARNING)
     _, checked, failed, passed = zip(*verdicts)
     return small_table(

@@ -43,5 +43,7 @@ class MonthlyRefresh:
         return risk.band_movements(self.warehouse.read(PREVIOUS_SCORES), self._score())
 
     def _score(self) -> DataFrame:
-        accounts = self.warehouse.write(FEATURES, features.customer_features(**self.store.cleaned()))
+        accounts = self.warehouse.write(
+            FEATURES, features.customer_features(**self.store.cleaned())
+        )
         return self.warehouse.write(RISK_SCORES, risk.risk_scores(accounts))

@@ -19,7 +19,7 @@ CHANGE_TOLERANCE = 0.005
 
 
 class Releases:
-    """A folder with the stored cleaned tables, and a folder of tables for each release made from them.
+    """A folder with the stored cleaned tables, and a subfolder for each release made from them.
 
     A release is listed only after its last table is written, and listed ones are never changed.
     """
@@ -78,5 +78,7 @@ class Releases:
         warehouse = Warehouse(self.spark, f"{self._register.folder}/{name}")
         listing = AnalysisRun(Exports(self.spark, Stored(self.folder)), warehouse).run()
         tables = [entry.table_name for entry in listing.collect()]
-        self._register.commit({"releases": [*earlier, {"name": name, "feeds": feeds, "tables": tables}]})
+        self._register.commit(
+            {"releases": [*earlier, {"name": name, "feeds": feeds, "tables": tables}]}
+        )
         log.info("release %d is current", number)

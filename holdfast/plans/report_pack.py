@@ -35,7 +35,7 @@ def _reading_orders() -> dict[str, list[Column]]:
 def write_report_pack(published: Warehouse, output_folder: str) -> DataFrame:
     """Write every report, and list each record's position and first value as the files hold them.
 
-    A long report is written by many tasks, as files that follow each other in the order of their names.
+    A long report is written by many tasks, as files that follow each other by name.
     """
     spark, orders = published.spark, _reading_orders()
     pack = Warehouse(spark, output_folder, "csv")
@@ -52,5 +52,7 @@ def write_report_pack(published: Warehouse, output_folder: str) -> DataFrame:
         )
 
     records = labelled(for_each(spark, orders, write), "report")
-    numbered = with_position_in_group(records, "report", ["file", "record"], "position", kind="long")
+    numbered = with_position_in_group(
+        records, "report", ["file", "record"], "position", kind="long"
+    )
     return numbered.select("report", "position", "row_label")

@@ -4,7 +4,7 @@ The layer has conventions of its own: upper-case labels, tenure as reported, sea
 revenue, and risk bands of equal size. It shares the cleaning and the risk scale with the published
 tables but none of the report logic, which is what makes reconciling the two worthwhile.
 
-Each statement names the cleaned columns that it depends on, after `-- customers:` and `-- monthly:`.
+Each statement names the cleaned columns that it needs, after `-- customers:` and `-- monthly:`.
 """
 
 import re

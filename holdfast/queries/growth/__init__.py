@@ -14,7 +14,8 @@ def kpi_headline(spark: SparkSession, folder: str) -> DataFrame:
     """The business in one row: customers, churn, latest revenue, run rate and averages."""
     exports = Exports(spark, folder)
     totals = checkpoint(kpis.activity_totals(exports.activity("mrr")))
-    return kpis.headline(*kpis.accounts_and_months(exports.customers(*kpis.CUSTOMER_INPUTS), totals))
+    customers = exports.customers(*kpis.CUSTOMER_INPUTS)
+    return kpis.headline(*kpis.accounts_and_months(customers, totals))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 -- Every raw row with its fate, and the texts of the kept rows against how they can be read.
 -- uses: customer_texts, activity_texts, typed_customers, readings
 WITH customer_rows AS (
-    SELECT t.*, c.place, c.signup_date AS signup_day, struct_pack(*COLUMNS(t.* EXCLUDE (row_id))) AS texts
+    SELECT t.*, c.place, c.signup_date AS signup_day,
+        struct_pack(*COLUMNS(t.* EXCLUDE (row_id))) AS texts
     FROM customer_texts AS t LEFT JOIN typed_customers AS c ON c.row_id = t.row_id
     WHERE t.update_id IS NULL
 ),
 dated AS (
-    SELECT t.*, strftime(day, '%Y-%m') AS month, struct_pack(*COLUMNS(t.* EXCLUDE (row_id))) AS texts
+    SELECT t.*, strftime(day, '%Y-%m') AS month,
+        struct_pack(*COLUMNS(t.* EXCLUDE (row_id))) AS texts
     FROM activity_texts AS t LEFT JOIN readings ON text = t.month_start
     WHERE update_id IS NULL
 ),
@@ -17,11 +19,13 @@ activity_rows AS (
 ),
 fates AS (
     SELECT 'customers_raw' AS table_name, customer_id, NULL AS month, place,
-        texts IS NOT DISTINCT FROM first(texts) OVER (PARTITION BY customer_id ORDER BY place) AS is_same
+        texts IS NOT DISTINCT FROM first(texts)
+            OVER (PARTITION BY customer_id ORDER BY place) AS is_same
     FROM customer_rows
     UNION ALL
     SELECT 'customer_monthly_raw', customer_id, month, place,
-        texts IS NOT DISTINCT FROM first(texts) OVER (PARTITION BY customer_id, month ORDER BY place)
+        texts IS NOT DISTINCT FROM first(texts)
+            OVER (PARTITION BY customer_id, month ORDER BY place)
     FROM activity_rows
 ),
 cells AS (
@@ -40,7 +44,8 @@ judged AS (
         WHEN CASE
             WHEN column_name LIKE '%date' THEN day IS NULL
             WHEN column_name = 'mrr_at_signup' THEN amount IS NULL
-            WHEN column_name IN ('discount_pct', 'nps_score', 'mrr', 'adoption_rate') THEN number IS NULL
+            WHEN column_name IN ('discount_pct', 'nps_score', 'mrr', 'adoption_rate')
+                THEN number IS NULL
             ELSE whole IS NULL
         END THEN 'unreadable'
         WHEN column_name = 'mrr_at_signup' AND amount < 0
@@ -54,7 +59,8 @@ SELECT
     table_name,
     coalesce(customer_id, 'n/a') AS customer_id,
     coalesce(month, 'n/a') AS month,
-    CASE WHEN place IS NULL THEN 'missing_key' WHEN is_same THEN 'repeat' ELSE 'conflict' END AS reason,
+    CASE WHEN place IS NULL THEN 'missing_key' WHEN is_same THEN 'repeat' ELSE 'conflict' END
+        AS reason,
     'n/a' AS column_name,
     count(*) AS row_count,
     NULL::TEXT AS lost_value

@@ -1,7 +1,8 @@
 -- Every enriched row, counted once under each of the sixteen subsets of the dimensions.
 -- uses: activity_enriched
 WITH facts AS (
-    SELECT *, churn_flag = 1 AND month_start = max(month_start) OVER (PARTITION BY customer_id) AS leaves
+    SELECT *, churn_flag = 1 AND month_start = max(month_start) OVER (PARTITION BY customer_id)
+        AS leaves
     FROM activity_enriched
 )
 SELECT

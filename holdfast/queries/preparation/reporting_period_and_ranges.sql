@@ -6,7 +6,8 @@ WITH cells (column_name, is_row, day, number) AS (
     UNION ALL SELECT 'signup_date', true, signup_date, NULL FROM customer_features
     UNION ALL SELECT 'tenure_months', true, NULL, tenure_months FROM customer_features
     UNION ALL
-    SELECT unnest(['month_start', 'adoption_rate', 'signup_date', 'tenure_months']), NULL, NULL, NULL
+    SELECT unnest(['month_start', 'adoption_rate', 'signup_date', 'tenure_months']),
+        NULL, NULL, NULL
 ),
 marked AS (
     SELECT

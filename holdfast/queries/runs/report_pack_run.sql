@@ -22,5 +22,7 @@ WITH records (report, figure, row_label) AS (
     FROM kpi_summary
 )
 SELECT
-    report, row_number() OVER (PARTITION BY report ORDER BY figure, row_label) AS position, row_label
+    report,
+    row_number() OVER (PARTITION BY report ORDER BY figure, row_label) AS position,
+    row_label
 FROM records

@@ -49,7 +49,9 @@ def churn_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_value(spark: SparkSession, folder: str) -> DataFrame:
     """Churn, deal size, discount and lifetime value of each channel, with ranks."""
-    accounts = Exports(spark, folder).tenures("acquisition_channel", "mrr_at_signup", "discount_pct")
+    accounts = Exports(spark, folder).tenures(
+        "acquisition_channel", "mrr_at_signup", "discount_pct"
+    )
     return segments.channel_value(features.with_lifetime_value(accounts))
 
 

@@ -13,7 +13,8 @@ compared AS (
         ['plan_tier', 'billing_cycle', 'acquisition_channel', 'company_size'][place] AS dimension,
         labels[place] AS segment,
         cancels,
-        avg(cancels) OVER (PARTITION BY place, month, labels[:place - 1], labels[place + 1:]) AS share
+        avg(cancels) OVER (PARTITION BY place, month, labels[:place - 1], labels[place + 1:])
+            AS share
     FROM months, range(1, 5) AS places (place)
 )
 SELECT

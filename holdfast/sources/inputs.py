@@ -26,7 +26,9 @@ def locate(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"input missing: expected {' or '.join(candidates)}")
 
 
-def read_input(spark: SparkSession, folder: str, table: str, single_line: bool = False) -> DataFrame:
+def read_input(
+    spark: SparkSession, folder: str, table: str, single_line: bool = False
+) -> DataFrame:
     """Read an input table with its declared schema; types are never inferred from values."""
     path = locate(spark, folder, table)
     if path.endswith(".csv") and table in _REQUIRED_COLUMNS:

@@ -29,7 +29,7 @@ class KeyedTable:
 
     `partition_by` is one of the keys, with few values, such as a month. Without it the rows are
     spread over hash buckets, by default as many as the creating session has shuffle partitions. A
-    batch reads only the partitions that it touches. It takes effect whole or, if stopped, not at all.
+    batch reads only the partitions that it touches. It takes effect whole or not at all.
     """
 
     def __init__(
@@ -96,8 +96,9 @@ class KeyedTable:
             return []
 
         changed_keys = broadcast_if_small(changes.select(*self.keys))
-        current = self._load(layout, layout["parts"], partitions).join(changed_keys, self.keys, "semi")
-        resolved = self._placed(resolve(self._latest(current).drop(BUCKET), changes), layout["buckets"])
+        stored = self._load(layout, layout["parts"], partitions).drop(BUCKET)
+        current = self._latest(stored.join(changed_keys, self.keys, "semi"))
+        resolved = self._placed(resolve(current, changes), layout["buckets"])
         parts = [*layout["parts"], self._append(resolved, kind, partitions)]
         self._commit(layout, parts)
         if sum(part["kind"] != _SETTLED for part in parts) >= MOST_BATCHES:
@@ -122,7 +123,7 @@ class KeyedTable:
         return [*rest, self._settle(self._current(layout, touched))]
 
     def _append(self, rows: DataFrame, kind: str, partitions: list[str]) -> dict:
-        """A batch is not split into a file for each partition, but sorted so that reads can skip."""
+        """A batch gets no file for each partition, but is sorted so that reads can skip."""
         part = self.versions.write_part(rows.sortWithinPartitions(self.partition_by).write)
         return part | {"kind": kind, "partitions": partitions}
 

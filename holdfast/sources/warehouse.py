@@ -40,7 +40,7 @@ class Warehouse:
     def write(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), stamp: str = ""
     ) -> DataFrame:
-        """Write a table in place of any earlier one, which it may read, and return it as read back."""
+        """Write or replace a table, which the frame may read, and return it as read back."""
         if partition_by:
             # Rebalancing splits an oversized partition over tasks and merges the small ones.
             frame = frame.hint("rebalance", *partition_by)
@@ -51,7 +51,7 @@ class Warehouse:
         return self._load(name, receipt | part)
 
     def read(self, name: str) -> DataFrame:
-        """A table with the column order and types it was written with. A damaged one is an error."""
+        """A table with its written column order and types. A damaged one is an error."""
         return self._load(name, self._versions(name).current())
 
     def exists(self, name: str) -> bool:

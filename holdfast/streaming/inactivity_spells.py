@@ -47,11 +47,15 @@ class InactivitySpells(StreamJob):
 
         def spell_after(session, place):
             returned_day = F.get("sessions", place + 1)["first_day"]
-            return F.struct(session.last_day.alias("last_login_day"), returned_day.alias("returned_day"))
+            return F.struct(
+                session.last_day.alias("last_login_day"), returned_day.alias("returned_day")
+            )
 
         return (
             accounts.select("customer_id", F.inline(F.transform("sessions", spell_after)))
-            .withColumn("silent_days", F.datediff(F.coalesce("returned_day", today), "last_login_day"))
+            .withColumn(
+                "silent_days", F.datediff(F.coalesce("returned_day", today), "last_login_day")
+            )
             .where(F.col("silent_days") > self.silent_days)
         )
 

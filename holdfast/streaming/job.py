@@ -47,7 +47,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, no_rows: DataFrame) -> None:
-        """Before the first batch, create the tables that do not exist; `no_rows` is an empty batch."""
+        """Before the first batch, create any missing tables; `no_rows` is an empty batch."""
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, number: int) -> None:

@@ -39,7 +39,9 @@ class QualityMonitor(RestatingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         keys = ["export_day", "area", "update_id", "batch"]
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/deliveries", keys, "export_day"))
+        super().__init__(
+            spark, folder, KeyedTable(spark, f"{folder}/deliveries", keys, "export_day")
+        )
 
     def transform(self, customer_feed: DataFrame, activity_feed: DataFrame) -> DataFrame:
         return stacked(map(_tested, (customer_feed, activity_feed), AUDITS))

@@ -116,7 +116,9 @@ def test_a_second_run_replaces_the_tables_and_reports(
     assert {"churn_month_mismatches", "orphan_activity_ids", "tenure_differs"} <= set(warnings)
 
     counts = {row["measure"]: row["count"] for row in cleaning_counts["customers_raw"]}
-    [logged] = [message for message in caplog.messages if message.startswith("customers_raw cleaned")]
+    [logged] = [
+        message for message in caplog.messages if message.startswith("customers_raw cleaned")
+    ]
     assert {name: int(count) for name, count in re.findall(r"(\w+)=(\d+)", logged)} == counts
     rows = {row["measure"]: row["count"] for row in cleaning_counts["customer_monthly_raw"]}
     assert "cleaned: rows_in={rows_in}, rows_out={rows_out}".format(**rows) in caplog.text
@@ -139,7 +141,9 @@ def test_a_run_parses_each_csv_export_once(spark, csv_folder, first_run, tmp_pat
     assert tuples(publish.run_analysis(spark, str(delivered), f"{tmp_path}/out")) == first_run[1]
 
 
-def test_the_report_pack_is_plain_csv_in_reading_order(spark, published, expected, tmp_path, capsys):
+def test_the_report_pack_is_plain_csv_in_reading_order(
+    spark, published, expected, tmp_path, capsys
+):
     pack = str(tmp_path / "pack")
     spark.conf.set("spark.sql.files.maxRecordsPerFile", "7")
     try:

@@ -25,12 +25,16 @@ def test_ingesting_shows_three_customers(run):
 
 
 @pytest.mark.parametrize(
-    "name, table", [("clean_customers", "customers_raw"), ("clean_activity", "customer_monthly_raw")]
+    "name, table", [
+        ("clean_customers", "customers_raw"), ("clean_activity", "customer_monthly_raw")
+    ]
 )
 def test_cleaning_reports_what_it_removed(run, sample_folder, name, table):
     rows, [line] = run(name)
     title, counts = line.split(": ")
-    report = [row for row in expected_rows("cleaning_report", sample_folder) if table in row.values()]
+    report = [
+        row for row in expected_rows("cleaning_report", sample_folder) if table in row.values()
+    ]
     assert title == f"{table} cleaned" and f"rows_out={len(rows)}" in counts
     assert set(counts.split(", ")) == {f"{row['measure']}={row['count']}" for row in report}
 
@@ -46,7 +50,9 @@ def test_the_ids_in_both_tables_are_counted(run, sample_folder):
 def test_doubtful_churn_dates_are_a_warning(run, caplog):
     rows, log = run("churn_date_crosscheck")
     faults = [sum(row[check] is False for row in rows) for check in ("agrees", "in_period")]
-    assert log == ["churn dates: {} disagree with activity, {} are outside the period".format(*faults)]
+    assert log == [
+        "churn dates: {} disagree with activity, {} are outside the period".format(*faults)
+    ]
     assert caplog.records[0].levelno == logging.WARNING
 
 
@@ -58,7 +64,9 @@ def test_the_account_list_reports_its_coverage(run):
 def test_the_numeric_summary_is_shown_rounded(run):
     rows, log = run("numeric_summary")
     for row, line in zip(rows, log, strict=True):
-        assert line.startswith(f"summary: measure={row.measure}, n={row.n}, mean={round(row.mean, 2)},")
+        assert line.startswith(
+            f"summary: measure={row.measure}, n={row.n}, mean={round(row.mean, 2)},"
+        )
 
 
 def test_a_prediction_reports_how_good_it_was(run):

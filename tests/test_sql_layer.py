@@ -98,9 +98,16 @@ def test_the_cohort_averages_follow_from_the_grid(layer, odd_folder):
 
 def test_a_channel_without_a_lifetime_value_has_no_rank_by_it(spark, tmp_path):
     rows = [
-        {"customer_id": name, "acquisition_channel": name, "mrr_at_signup": mrr, "tenure_months": "1"}
+        {
+            "customer_id": name,
+            "acquisition_channel": name,
+            "mrr_at_signup": mrr,
+            "tenure_months": "1",
+        }
         for name, mrr in (("A", "20"), ("B", "10"), ("C", None))
     ]
     exports = Exports(spark, write_inputs(tmp_path, customers_raw=rows))
-    ranks = tuples(sql_layer.Layer(exports).report("channel_value"), "acquisition_channel", "ltv_rank")
+    ranks = tuples(
+        sql_layer.Layer(exports).report("channel_value"), "acquisition_channel", "ltv_rank"
+    )
     assert ranks == [("A", 2), ("B", 1), ("C", None)]

@@ -25,17 +25,22 @@ from tests.support import (
 from tests.test_publish import TABLES
 from tests.test_updates import update
 
+MERGES = {"clean_customers": "customer_upsert", "clean_activity": "activity_upsert"}
 UPDATED = {
-    "clean_customers": "-- uses: customer_upsert\nSELECT * EXCLUDE (update_id, action) FROM customer_upsert",
-    "clean_activity": "-- uses: activity_upsert\nSELECT * EXCLUDE (update_id, action) FROM activity_upsert",
+    table: f"-- uses: {merged}\nSELECT * EXCLUDE (update_id, action) FROM {merged}"
+    for table, merged in MERGES.items()
 }
 
 
 def test_changes_are_counted_by_key_with_a_tolerance_for_doubles(spark):
     columns = "id int, figure double, label string"
-    before = [(1, 1.0, "a"), (2, 1.0, "a"), (3, None, None), (4, 1.0, "a"), (5, 1.0, "a"), (6, 0.0, "a")]
+    before = [
+        (1, 1.0, "a"), (2, 1.0, "a"), (3, None, None), (4, 1.0, "a"), (5, 1.0, "a"), (6, 0.0, "a")
+    ]
     after = [(1, 1.005, "a"), (2, 1.006, "a"), (3, None, None), (4, None, "a"), (5, 1.0, None)]
-    tables = small_table(spark, before, columns), small_table(spark, [*after, (7, None, None)], columns)
+    tables = small_table(spark, before, columns), small_table(
+        spark, [*after, (7, None, None)], columns
+    )
     assert tuples(reconcile.count_changes(*tables, ["id"], 0.005)) == [(6, 6, 1, 1, 3)]
 
 
@@ -76,7 +81,9 @@ def test_the_quarantine_keeps_dropped_rows_as_they_came(spark, tmp_path):
         ("missing_key", {"customer_id": " n/a ", "country": "X"}),
         *[("repeat", kept)] * 2,
     ]
-    monthly = [{"customer_id": "A", "month_start": start, "mrr": "$1"} for start in ("05/03/2024", "3")]
+    monthly = [
+        {"customer_id": "A", "month_start": start, "mrr": "$1"} for start in ("05/03/2024", "3")
+    ]
     rows = [kept, *(row for _, row in dropped)]
     inputs = write_inputs(tmp_path / "in", customers_raw=rows, customer_monthly_raw=monthly)
     as_csv = Exports(spark, inputs).copy_as_csv(str(tmp_path / "csv")).folder
@@ -91,8 +98,12 @@ def test_the_quarantine_keeps_dropped_rows_as_they_came(spark, tmp_path):
         ("A", "n/a", "impossible", "seats", "20000"),
         ("A", "n/a", "unreadable", "nps_score", "low"),
     ]
-    assert tuples(warehouse.read("activity_dropped"), "month_start", "reason") == [("3", "missing_key")]
-    assert tuples(warehouse.read("activity_lost_values")) == [("A", "2024-03", "unreadable", "mrr", "$1")]
+    assert tuples(
+        warehouse.read("activity_dropped"), "month_start", "reason"
+    ) == [("3", "missing_key")]
+    assert tuples(warehouse.read("activity_lost_values")) == [
+        ("A", "2024-03", "unreadable", "mrr", "$1")
+    ]
 
 
 def test_a_late_update_takes_its_place_in_the_history(spark, tmp_path):

@@ -61,7 +61,9 @@ def test_the_audit_counts_each_defect_in_repeats_too(raw_customers):
 def test_profiles_of_the_raw_rows(raw_customers):
     assert ("seats", 4, 2, 50.0, 0, 1) in tuples(quality.missing_values(raw_customers))
     assert tuples(quality.repeated_customers(raw_customers)) == [("A", "n/a", 3, 2, True)]
-    assert ("region", 2, ["EMEA", "Europe"], 2, 2, 1) in tuples(quality.label_profile(raw_customers))
+    assert ("region", 2, ["EMEA", "Europe"], 2, 2, 1) in tuples(
+        quality.label_profile(raw_customers)
+    )
     assert ("plan_tier", 3, 4, 3, 20, 7) in tuples(quality.text_profile(raw_customers))
     losses = tuples(quality.parse_losses(raw_customers, cleaning.CUSTOMER_PARSERS))
     assert ("churn_date", 1, 0, 1, 1, 0, None, None) in losses
@@ -76,7 +78,8 @@ def test_deals_by_cohort_and_by_period(spark):
         (date(2024, 7, 1), "Starter", 50.0, 1, 1),
         (None, "Starter", 999.0, 9, 9),
     ]
-    columns = "signup_date date, plan_tier string, mrr_at_signup double, seats int, seats_current int"
+    columns = """signup_date date, plan_tier string, mrr_at_signup double, seats int,
+        seats_current int"""
     customers = small_table(spark, rows, columns)
     assert tuples(acquisition.deal_quality_by_cohort(customers)) == [
         ("2023-06", 2, 200, 4, 50),
@@ -140,7 +143,9 @@ def test_evidence_for_each_recommendation(spark):
     columns = """tenure_months int, churn_flag int, status string, billing_cycle string,
         acquisition_channel string, discount_pct double, mrr_at_signup double"""
     bands = [("High risk", 70.0, 35.0), ("Low risk", 130.0, 65.0)]
-    summary = small_table(spark, bands, "risk_band string, total_mrr double, share_of_active_mrr double")
+    summary = small_table(
+        spark, bands, "risk_band string, total_mrr double, share_of_active_mrr double"
+    )
     found = evidence.recommendation_evidence(small_table(spark, rows, columns), summary)
     assert tuples(found) == [
         ("acquisition_channel", "Events", 100, 25),
@@ -203,7 +208,9 @@ def test_activation_needs_more_than_three_tenths_of_the_seats(spark):
     ]
     columns = "customer_id string, signup_date date, seats int, seats_current int, status string"
     master = small_table(spark, customers, f"{columns}, churn_date date")
-    assert tuples(onboarding.activation(master, log_of(spark, rows + rows)).drop("signup_date")) == [
+    assert tuples(
+        onboarding.activation(master, log_of(spark, rows + rows)).drop("signup_date")
+    ) == [
         ("A", 2, 3, 5, 4, 1, 89, True, False),
         ("B", None, None, 0, 0, 0, None, False, True),
     ]
@@ -222,7 +229,9 @@ def test_yearly_cohorts_keep_a_year_without_purchases(spark):
 
 @pytest.mark.parametrize("last_day, lapsed, growth", [(30, 0, None), (31, 1, -50)])
 def test_a_partial_last_month_shows_no_collapse_and_no_churn(spark, last_day, lapsed, growth):
-    rows = [(1, date(2024, 1, 9), 10.0), (2, date(2024, 2, 9), 20.0), (2, date(2024, 7, last_day), 10.0)]
+    rows = [
+        (1, date(2024, 1, 9), 10.0), (2, date(2024, 2, 9), 20.0), (2, date(2024, 7, last_day), 10.0)
+    ]
     trend = purchases.monthly_trend(small_table(spark, rows, PURCHASES))
     assert tuples(trend, "month_start", "churned_this_month", "mom_growth_pct", "is_complete") == [
         (month("2024-01"), 0, None, True),
@@ -237,7 +246,9 @@ def test_a_churn_gap_vanishes_among_peers(spark):
         *[("Monthly", "small", 1, 1), ("Monthly", "small", 1, 0)] * 2,
         *[("Annual", "small", 1, 1), ("Annual", "small", 1, 0), ("Annual", None, 6, 0)],
     ]
-    table = small_table(spark, rows, "billing string, size string, tenure_months int, churn_flag int")
+    table = small_table(
+        spark, rows, "billing string, size string, tenure_months int, churn_flag int"
+    )
     assert tuples(peers.like_for_like_churn(table, ["billing", "size"]))[:2] == [
         ("billing", "Annual", 8, 1, 1, 1, 0.5),
         ("billing", "Monthly", 4, 2, 2, 1, 2),
