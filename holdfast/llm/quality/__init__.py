@@ -4,6 +4,7 @@ Spark adds up the moments of all labelled documents, so the fit needs no sample
 small matrices. A second pass over the examples chooses the shrinkage by cross-validation.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import product
 
@@ -29,6 +30,8 @@ SHRINKAGES = tuple(
     for pooling in (0.9, 0.6, 0.3, 0.1, 0.0)
 )
 
+_MERGE_GROUPS = 64
+
 
 def _matrix(statistics: pa.Array) -> np.ndarray:
     return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
@@ -48,21 +51,28 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def _add_up(
     examples: DataFrame, summarise: Callable[..., np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum over all batches of an array that is computed from points, labels and folds."""
+    """The sum over all batches of an array that is computed from points, labels and folds.
+
+    Each task sends one array, and those are added in groups before they are fetched.
+    """
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape).ravel()
         for batch in batches:
             labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
-            total += summarise(_matrix(batch["statistics"]), labels, folds).reshape(shape)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch([cells, total.flat[cells]], names=["cell", "part"])
-
-    total = np.zeros(shape)
-    parts = examples.mapInArrow(partial_sums, "cell long, part double")
-    for cell, value in parts.groupBy("cell").sum("part").collect():
-        total.flat[cell] = value
-    return total
+            total += summarise(_matrix(batch["statistics"]), labels, folds).ravel()
+        if total.any():
+            yield pa.record_batch({"part": [total]})
+
+    zeros = F.array_repeat(F.lit(0.0), math.prod(shape))
+    added = F.aggregate(F.collect_list("part"), zeros, lambda a, b: F.zip_with(a, b, F.try_add))
+    groups = (
+        examples.mapInArrow(task_sum, "part array<double>")
+        .withColumn("group", F.pmod(F.xxhash64("part"), F.lit(_MERGE_GROUPS)))
+        .groupBy("group")
+        .agg(added.alias("total"))
+    )
+    return sum((np.reshape(row.total, shape) for row in sorted(groups.collect())), np.zeros(shape))
 
 
 def _moments_by_fold(points: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
