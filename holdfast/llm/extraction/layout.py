@@ -13,6 +13,8 @@ PATH_STEPS = 12
 _DECAY = 0.5
 # Factors on a container's score.
 _ARTICLE_FACTOR, _NAME_FACTOR, _HEADLINE_FACTOR = 3.0, 1.5, 1.5
+# For a container around another that has the headline and much of the text.
+_WRAPPER_FACTOR = 0.5
 _CONTENT_NAME = re.compile(r"article|content|entry|main|post|story", re.IGNORECASE)
 # A list or container with this many links and hardly any other text is a menu.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
@@ -32,6 +34,7 @@ class Layout:
             for element, is_dropped in zip(self._elements, self._is_dropped)
             if element.tag == "h1" and not is_dropped
         ]
+        self._headed = {headline.parent for headline in self._headlines}
         self.paths = self._paths()
         self.scores = self._scores()
 
@@ -84,19 +87,22 @@ class Layout:
         dropped = [is_furniture(number, element) for number, element in enumerate(elements)]
         for number, element in enumerate(elements):
             around = elements[element.parent]
-            # The headline in an article's own header is the article's.
-            is_title = element.tag == "h1" and around.tag == "header" and self._in_article[number]
+            # A header below the body's own may hold the article's headline.
+            is_title = element.tag == "h1" and "header" in around.traits.step and around.parent > 0
             dropped[number] |= dropped[around.parent if is_title else element.parent]
         return dropped
 
     def _paths(self) -> dict[int, str]:
-        """The containers that are kept, with their tags and classes but not their positions."""
+        """The containers that are kept, with their tags and classes but not their positions.
+
+        The one with the headline is marked, which tells containers without classes apart.
+        """
         steps, paths = [()] * len(self._elements), {}
         for number, element in enumerate(self._elements):
             steps[number] = steps[element.parent]
             if element.tag in CONTAINERS and not self._is_dropped[number]:
                 steps[number] = (*steps[number], element.traits.step)[-PATH_STEPS:]
-                paths[number] = ">".join(steps[number])
+                paths[number] = ">".join(steps[number]) + ":has(>h1)" * (number in self._headed)
         return paths
 
     def _scores(self) -> dict[int, float]:
@@ -105,30 +111,34 @@ class Layout:
         for piece in self._pieces:
             if not (self._is_dropped[piece.element] or self._in_link[piece.element]):
                 weights[piece.element] += len(piece.text.strip())
+        heaviest_headed = [0.0] * len(weights)
         for number in range(len(weights) - 1, 0, -1):
             parent = self._elements[number].parent
             fades = number in self.paths and not self._in_article[parent]
             weights[parent] += weights[number] * (_DECAY if fades else 1)
+            own = weights[number] if fades and number in self._headed else 0
+            heaviest_headed[parent] = max(heaviest_headed[parent], heaviest_headed[number], own)
 
-        headed, scores = {headline.parent for headline in self._headlines}, {}
-        for number in self.paths:
-            element = self._elements[number]
-            scores[number] = (
+        def score(number: int, element: Element) -> float:
+            return (
                 weights[number]
                 * (_ARTICLE_FACTOR if element.tag == "article" else 1)
                 * (_NAME_FACTOR if _CONTENT_NAME.search(element.traits.step) else 1)
-                * (_HEADLINE_FACTOR if number in headed else 1)
+                * (_HEADLINE_FACTOR if number in self._headed else 1)
+                * (_WRAPPER_FACTOR if 2 * heaviest_headed[number] > weights[number] else 1)
             )
-        return scores
 
-    def _overlap(self, first: int, second: int) -> bool:
+        return {number: score(number, self._elements[number]) for number in self.paths}
+
+    def _are_rivals(self, first: int, second: int) -> bool:
         one, other = self._elements[first], self._elements[second]
-        return one.first_piece < other.end_piece and other.first_piece < one.end_piece
+        overlap = one.first_piece < other.end_piece and other.first_piece < one.end_piece
+        return not overlap and self.paths[first] != self.paths[second]
 
     def favourites(self) -> list[int]:
-        """The best container with text, and the best one that has none of its text."""
+        """The best container with text, and the best one of another path with none of that text."""
         ranked = sorted(filter(self.scores.get, self.scores), key=self.scores.get, reverse=True)
-        return ranked[:1] + [other for other in ranked if not self._overlap(ranked[0], other)][:1]
+        return ranked[:1] + [other for other in ranked if self._are_rivals(ranked[0], other)][:1]
 
     def containers_at(self, winning_paths: Iterable[str]) -> list[int]:
         """The best container at the first of the paths that the page has, or else its own best.

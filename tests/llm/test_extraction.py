@@ -1,6 +1,7 @@
 """Article extraction. All pages and hosts are made up for the tests."""
 
 import html
+import random
 import re
 import time
 
@@ -126,6 +127,42 @@ def test_neither_a_standing_notice_nor_copies_of_a_page_win(spark, monkeypatch):
     assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(stories))
 
 
+# Templates whose names say nothing: the article's place, and the element of each paragraph.
+TEMPLATES = [
+    ("<div class=k1>{menu}<div class=k2>{article}</div><div class=k3>{talk}</div></div>", "p"),
+    ("<div>{menu}</div><div>{article}</div><div>{side}</div><div>{notice}</div>", "p"),
+    ("<table><tr><td>{menu}{side}<td>{article}<tr><td>{notice}</table>", "p"),
+    (
+        "<div id=z>{notice}</div><div id=y><div id=x>{article}</div><div id=w>{side}</div></div>",
+        "div",
+    ),
+    ("<main><article>{article}</article><section>{talk}</section></main><p>{notice}", "section"),
+    ("<div class=content><div class=q>{article}</div><div>{talk}</div>{side}</div>{menu}", "p"),
+]
+
+
+def test_hosts_with_templates_that_give_nothing_away(spark):
+    rng, rows, expected = random.Random(8), [], []
+
+    def paragraphs(most):
+        sizes = [rng.randint(5, 60) for _ in range(rng.randint(1, most))]
+        return [" ".join(rng.choices(STORY.split(), k=size)) for size in sizes]
+
+    for host, (template, tag) in [*enumerate(TEMPLATES)] * 40:
+        blocks = paragraphs(8)
+        page = template.format(
+            article="<h1>Bridge</h1>" + "".join(f"<{tag}>{block}</{tag}>" for block in blocks),
+            talk="".join(f"<div><b>Reader</b><p>{block}</p></div>" for block in paragraphs(8)),
+            side="".join(f"<p>{block}</p>" for block in paragraphs(2)),
+            menu=f"<ul>{'<li><a href=x>Section</a>' * 5}</ul>",
+            notice=STORY,
+        )
+        expected.append((len(rows), "\n\n".join(["Bridge", *blocks])))
+        rows.append((len(rows), f"http://host{host}.example/", page))
+    assert any(main_text(page) != text for (*_, page), (_, text) in zip(rows, expected))
+    assert tuples(extracted(spark, rows), "page_id", "text") == expected
+
+
 def test_odd_rows(spark):
     long_page = f"<article>{f'<p>{STORY}</p>' * 5000}</article>"
     cases = [
