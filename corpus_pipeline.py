@@ -5,9 +5,12 @@ but the last return the columns that they were given. The two classifiers learn
 documents of the input folder, so a stage can also be applied to new documents without labels.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import language, pii, quality, queries, simhash
+from holdfast.session import build_session
 from holdfast.sources.inputs import read_input
 from holdfast.sources.warehouse import Warehouse
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = warehouse.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder of `documents` and `labels`")
+    parser.add_argument("--output", required=True, help="folder for each stage's table")
+    args = parser.parse_args()
+    run(build_session(), args.input, args.output)
