@@ -90,13 +90,18 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """`remove` when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    make_folder(spark, path)
+    remove_at_exit(spark, path)
 
 
 def rows_per_file(frame: DataFrame, batches: int = 1) -> int:

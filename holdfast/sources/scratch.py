@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
 
@@ -21,6 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="holdfast-"))
+        if configured is None:
+            files.remove_at_exit(spark, context.getCheckpointDir())
     return context.getCheckpointDir()
 
 
@@ -32,11 +35,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    path = lasting_folder(spark, purpose)
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, path)
     return path
 
 
 def lasting_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, for what must still be there after the application ends."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path beside the application's folder, for what must still be there after its end."""
+    return f"{posixpath.dirname(shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
