@@ -14,19 +14,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.joins import broadcast_if_small
 from holdfast.llm import runtime
 from holdfast.llm.automata import pack_states
 from holdfast.llm.ragged import Ragged, ranges
 from holdfast.llm.texts import SPACE, CharacterMap, Texts, byte_positions
+from holdfast.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 REFERENCE_BYTES = 2**18
 # A model takes about twenty times the bytes of the text that it is built from.
 ALL_REFERENCE_BYTES = 2**23
-REFERENCE_DOCUMENTS = 5000
 LEAST_SCORE = 0.5
 # A text is parsed in blocks, side by side. A new phrase begins with each, in every language alike.
 BLOCK_BYTES = 512
@@ -34,6 +35,9 @@ BLOCK_BYTES = 512
 _LETTER = r"\p{L}"
 _PORTION_BYTES = 2**21
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_ARROW_PREDICTION = pa.struct(
+    {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()}
+)
 
 
 def _fold(character: str) -> int:
@@ -130,8 +134,7 @@ class LanguageModel:
     def predict(self, texts: Texts) -> pa.Array:
         """Language, score and cross entropy of each text of a batch."""
         if not self.automata:
-            fields = {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()}
-            return pa.array([(UNDETERMINED, 0.0, None)] * len(texts), pa.struct(fields))
+            return pa.array([(UNDETERMINED, 0.0, None)] * len(texts), _ARROW_PREDICTION)
         letters = letters_of(texts)
         costs = np.array([automaton.phrase_bits for automaton in self.automata.values()])
         bits = self.phrase_counts(letters) * costs
@@ -147,35 +150,39 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
-def _reference_texts(labelled: DataFrame, documents: int, size: int) -> DataFrame:
-    """Distinct texts of each language in the order of their hashes, until `size` bytes are met."""
-    keyed = labelled.withColumn("key", F.xxhash64("text"))
-    by_key = Window.partitionBy("lang").orderBy("key")
-    by_salt = Window.partitionBy("lang", F.pmod("key", F.lit(256))).orderBy("key")
-    chosen = (
-        keyed.groupBy("lang", "key")
+def _reference_texts(labelled: DataFrame, size: int) -> DataFrame:
+    """Each language's distinct texts with the smallest hashes, a little more than `size` bytes.
+
+    The cut is found in a histogram whose steps are about 4% of a hash, so no task sorts a language.
+    """
+    key = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    keyed = labelled.withColumns({"key": key, "step": F.floor(16 * F.log2(key + 1.0))})
+    by_step = Window.partitionBy("lang").orderBy("step")
+    met_before = F.sum(F.sum("bytes")).over(by_step) - F.sum("bytes")
+    last_steps = (
+        keyed.groupBy("lang", "step", "key")
         .agg(F.max(F.octet_length("text")).alias("bytes"))
-        # Every task applies a limit this small before the shuffle, however common a language is.
-        .withColumn("place", F.row_number().over(by_salt))
-        .where(F.col("place") <= math.ceil(documents / 256) + 16)
-        .withColumns({"place": F.row_number().over(by_key), "met": F.sum("bytes").over(by_key)})
-        .where((F.col("place") <= documents) & (F.col("met") - F.col("bytes") < size))
+        .groupBy("lang", "step")
+        .agg(met_before.alias("met_before"))
+        .where(F.col("met_before") < size)
+        .groupBy("lang")
+        .agg(F.max("step").alias("last_step"))
     )
-    sample = keyed.join(F.broadcast(chosen), ["lang", "key"], "left_semi")
+    cut = broadcast_if_small(checkpoint(last_steps))
+    sample = keyed.join(cut, "lang").where("step <= last_step")
     return sample.select("lang", "key", F.left("text", F.lit(size)).alias("text")).distinct()
 
 
 def fit(
     labelled: DataFrame,
     reference_bytes: int = REFERENCE_BYTES,
-    reference_documents: int = REFERENCE_DOCUMENTS,
     all_reference_bytes: int = ALL_REFERENCE_BYTES,
 ) -> LanguageModel:
     """Learn every `lang` from `text`. Rows without a language or without a letter are ignored.
 
-    A language is learned from a sample of at most `reference_documents` distinct texts and
-    `reference_bytes` bytes, or its equal share of `all_reference_bytes` if that is less. The sample
-    depends neither on the order of the rows nor on repeats. Automata are built on the executors.
+    A language is learned from a sample of its distinct texts of at most `reference_bytes`, or of
+    its equal share of `all_reference_bytes` if that is less. The sample depends neither on the
+    order of the rows nor on repeats. The automata are built on the executors.
     """
     runtime.prepare(labelled.sparkSession)
     labelled = labelled.select(
@@ -192,7 +199,7 @@ def fit(
         return pa.Table.from_pylist([row | tables])
 
     built = (
-        _reference_texts(labelled.where(F.col("text").rlike(_LETTER)), reference_documents, size)
+        _reference_texts(labelled.where(F.col("text").rlike(_LETTER)), size)
         .groupBy("lang")
         .applyInArrow(
             build,
@@ -213,7 +220,7 @@ def fit(
     return LanguageModel(automata)
 
 
-def _prediction(docs: DataFrame, model: LanguageModel):
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return runtime.on_texts(
         docs.sparkSession,
@@ -237,6 +244,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE
 ) -> DataFrame:
-    """The documents, unchanged, that are in one of the model's languages with at least that score."""
+    """The documents, unchanged, that are in a learned language with at least that score."""
     prediction = _prediction(docs, model)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= least_score))
+    return docs.where(
+        (prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= least_score)
+    )
