@@ -30,7 +30,7 @@ def naive_search(vectors, asked, k):
 
 def block_of(vectors):
     members = pa.table({"vec_id": np.arange(len(vectors)), "vector": vectors.tolist()})
-    return Block.load(**vector_search.approximate(members).to_pylist()[0])
+    return Block.load(**vector_search.approximate(members))
 
 
 @settings(deadline=None, max_examples=150)
