@@ -60,12 +60,13 @@ def approximate(members: pa.Table) -> dict:
     cells = [
         np.searchsorted(row[:-1], values, "right") - 1 for row, values in zip(marks, vectors.T)
     ]
+    narrowest = np.min_scalar_type(min(vectors.min(), -1 - vectors.max()))
     return {
         "dimensions": vectors.shape[1],
         "ids": members["vec_id"].to_numpy().tobytes(),
         "marks": marks.tobytes(),
         "cells": np.column_stack(cells).astype(np.uint8).tobytes(),
-        "vectors": vectors.tobytes(),
+        "vectors": vectors.astype(narrowest).tobytes(),
     }
 
 
@@ -93,7 +94,7 @@ class Block:
         low, high = edges[places], edges[places + 1]
         # Cells are widened by more than rounding can take from a bound.
         slack = (np.abs(low) + np.abs(high)) * (dimensions + 4) * np.finfo(float).eps
-        exact = np.frombuffer(vectors, np.int64).reshape(-1, dimensions)
+        exact = np.frombuffer(vectors, f"i{len(vectors) // len(cells)}").reshape(-1, dimensions)
         return cls(np.frombuffer(ids, np.int64), (low + high) / 2, (high - low) / 2 + slack, exact)
 
     def candidates(self, query_ids: np.ndarray, queries: np.ndarray, k: int):

@@ -55,6 +55,15 @@ def test_few_exact_vectors_are_read():
     assert reads < 0.02 * 20 * len(vectors)
 
 
+@pytest.mark.parametrize(
+    "low, high, width",
+    [(0, 0, 1), (-128, 127, 1), (-129, 0, 2), (5, 128, 2), (0, 2**15, 4), (-(2**63), 2**63 - 1, 8)],
+)
+def test_exact_vectors_take_the_fewest_bytes_that_hold_them(low, high, width):
+    stored = block_of(np.array([[low, high], [high, low]])).vectors
+    assert (stored.itemsize, stored.tolist()) == (width, [[low, high], [high, low]])
+
+
 def test_a_score_that_cannot_be_stored_is_an_error():
     vectors = np.full((2, 2), 2**40)
     with pytest.raises(OverflowError):
