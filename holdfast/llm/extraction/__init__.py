@@ -2,19 +2,20 @@
 
 Alone, a page with a short article and a long sidebar misleads any score. So each page only votes
 for the paths of its best containers. Spark counts the votes by host, and every page is then
-extracted again by its host's winning paths.
+extracted again by its host's winning paths. The same count shows the inserts: boxes inside the
+article that say the same in many articles, as notices and adverts do whatever they are called.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
 
-from holdfast.joins import broadcast_if_small
+from holdfast.joins import broadcast_if_small, join_large
 from holdfast.llm import runtime
-from holdfast.llm.extraction.layout import Layout
+from holdfast.llm.extraction.layout import Layout, digest_of
 from holdfast.llm.texts import Texts
 from holdfast.sources.scratch import checkpoint
 
@@ -23,9 +24,24 @@ WINNING_PATHS = 8
 LEAST_VOTE_SHARE = 0.1
 # The most that a page gives to its second container.
 RUNNER_UP_VOTE = 0.5
+# A box is an insert if each of its texts stands, on average, in this many different articles.
+INSERT_REPEATS = 5
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_BALLOT = pa.list_(pa.struct({"path": pa.string(), "digest": pa.binary(), "vote": pa.float64()}))
+_TALLIES = ("votes", "texts", "articles")
+_BALLOT_TYPE = "array<struct<path: string, tally: string, digest: long, weight: double>>"
+_ARROW_MARK = pa.struct(
+    {"path": pa.string(), "tally": pa.string(), "digest": pa.int64(), "weight": pa.float64()}
+)
+
+
+class Mark(NamedTuple):
+    """What a page adds to one of a path's tallies. Marks with the same digest count once."""
+
+    path: str
+    tally: str
+    digest: int
+    weight: float
 
 
 def host_of(url: Column | str) -> Column:
@@ -33,55 +49,79 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def _ballot(source: str) -> list[tuple[str, bytes, float]]:
-    """The body gets no vote: every page has one, so it says nothing about the host."""
-    layout = Layout(source)
-    favourites = layout.favourites()
-    return [
-        (
-            layout.paths[container],
-            xxh64_digest(layout.text_of([container]).encode()),
-            weight * layout.scores[container] / layout.scores[favourites[0]],
-        )
-        for container, weight in zip(favourites, (1.0, RUNNER_UP_VOTE))
-        if container > 0
-    ]
-
+def _ballot(source: str) -> list[Mark]:
+    """The body gets no vote: every page has one, so it says nothing about the host.
 
-def main_text(source: str, winning_paths: Sequence[str] = ()) -> str:
+    An article is known by its first block, so that its edited copies count as one.
+    """
+    layout, marks = Layout(source), []
+    favourites = layout.favourites()
+    for container, weight in zip(favourites, (1.0, RUNNER_UP_VOTE)):
+        if container == 0:
+            continue
+        text = layout.text_of([container])
+        vote = weight * layout.scores[container] / layout.scores[favourites[0]]
+        marks.append(Mark(layout.paths[container], "votes", digest_of(text), vote))
+        article = digest_of(text.partition("\n")[0])
+        for boxes in layout.boxes_in(container):
+            marks.append(Mark(boxes.path, "texts", boxes.digest, 1.0))
+            marks.append(Mark(boxes.path, "articles", article, float(boxes.are_minor)))
+    return marks
+
+
+def main_text(source: str, winning_paths: Sequence[str] = (), inserts: Collection[str] = ()) -> str:
     """The article of one page."""
     layout = Layout(source)
-    return layout.text_of(layout.containers_at(winning_paths))
+    return layout.text_of(layout.containers_at(winning_paths), inserts)
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """Each `host` with its winning `paths`, best first; ties go to the first path in the alphabet.
+def _tallies(pages: DataFrame) -> DataFrame:
+    """For each host and path, the `votes` of a container, or the `texts` and `articles` of a box.
 
-    The same text at the same path votes once, so neither a notice on every page nor many copies of
-    one page can win. Votes are added up before they are shuffled, however large a host is.
+    Marks are added up before they are shuffled, however large a host is.
     """
 
     def ballots(sources: Texts) -> pa.Array:
-        return pa.array(map(_ballot, sources.strings.to_pylist()), _BALLOT)
+        return pa.array(map(_ballot, sources.strings.to_pylist()), pa.list_(_ARROW_MARK))
 
-    ballot_type = "array<struct<path: string, digest: binary, vote: double>>"
-    ballot = runtime.on_texts(pages.sparkSession, ballots, ballot_type, "html")
-    votes = (
+    ballot = runtime.on_texts(pages.sparkSession, ballots, _BALLOT_TYPE, "html")
+    sums = [F.sum(F.when(F.col("tally") == name, F.col("weight"))).alias(name) for name in _TALLIES]
+    return checkpoint(
         pages.select(host_of("url").alias("host"), F.inline_outer(ballot))
         .where("host IS NOT NULL AND path IS NOT NULL")
-        .groupBy("host", "path", "digest")
-        .agg(F.max("vote").cast("decimal(7, 6)").alias("vote"))
+        .groupBy("host", "path", "tally", "digest")
+        .agg(F.max("weight").cast("decimal(7, 6)").alias("weight"))
         .groupBy("host", "path")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(*sums)
     )
+
+
+def host_paths(pages: DataFrame) -> DataFrame:
+    """Each `host` with its winning `paths`, best first, and the paths of its `inserts`.
+
+    Ties go to the first path in the alphabet. The same text at the same path votes once, so neither
+    a notice on every page nor many copies of one page can win.
+    """
+    tallies = _tallies(pages)
     by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    return (
-        votes.withColumn("place", F.row_number().over(by_votes))
+    winners = (
+        tallies.where(F.isnotnull("votes"))
+        .withColumn("place", F.row_number().over(by_votes))
         .where(F.col("place") <= WINNING_PATHS)
-        .withColumn("most_votes", F.max("votes").over(Window.partitionBy("host")))
-        .where(F.col("votes") >= F.col("most_votes") * LEAST_VOTE_SHARE)
+        .withColumn("quorum", F.max("votes").over(Window.partitionBy("host")) * LEAST_VOTE_SHARE)
+        .where("votes >= quorum")
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"),
+            F.max("quorum").alias("quorum"),
+        )
+    )
+    repeated = tallies.where(F.col("articles") >= F.col("texts") * INSERT_REPEATS)
+    inserts = F.collect_list(F.when(F.col("articles") >= F.col("quorum"), F.col("path")))
+    return (
+        join_large(winners, repeated, "host", "left")
+        .groupBy("host", "paths")
+        .agg(F.sort_array(inserts).alias("inserts"))
     )
 
 
@@ -93,17 +133,16 @@ def extract(pages: DataFrame, winners: DataFrame) -> DataFrame:
     container. Null html and a page without an article give the empty text. Every row is kept.
     """
 
-    def articles(sources: Texts, paths: Texts) -> pa.Array:
-        rows = zip(sources.strings.to_pylist(), paths.strings.to_pylist())
-        return pa.array(
-            [main_text(source, listed.split(" ")) for source, listed in rows], pa.string()
-        )
+    def articles(*columns: Texts) -> pa.Array:
+        rows = zip(*(column.strings.to_pylist() for column in columns))
+        found = [main_text(source, won.split(), set(boxes.split())) for source, won, boxes in rows]
+        return pa.array(found, pa.string())
 
-    host, paths = runtime.spare_name(pages, "host"), runtime.spare_name(pages, "paths")
-    listed = winners.select(F.col("host").alias(host), F.array_join("paths", " ").alias(paths))
+    host, *lists = (runtime.spare_name(pages, name) for name in ("host", "paths", "inserts"))
+    listed = winners.select("host", F.array_join("paths", " "), F.array_join("inserts", " "))
     joined = pages.withColumn(host, host_of("url")).join(
-        broadcast_if_small(checkpoint(listed)), host, "left"
+        broadcast_if_small(checkpoint(listed.toDF(host, *lists))), host, "left"
     )
-    text = runtime.on_texts(pages.sparkSession, articles, "string", "html", paths)
-    extracted = joined.withColumn("text", text).drop(host, paths)
+    text = runtime.on_texts(pages.sparkSession, articles, "string", "html", *lists)
+    extracted = joined.withColumn("text", text).drop(host, *lists)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

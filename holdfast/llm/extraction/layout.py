@@ -1,8 +1,12 @@
 """One page's containers: their generalised paths, their scores and their text."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from itertools import accumulate, groupby
+from typing import NamedTuple
+
+from xxhash import xxh64_intdigest
 
 from holdfast.llm.extraction.markup import CONTAINERS, Element, Markup
 
@@ -18,6 +22,22 @@ _WRAPPER_FACTOR = 0.5
 _CONTENT_NAME = re.compile(r"article|content|entry|main|post|story", re.IGNORECASE)
 # A list or container with this many links and hardly any other text is a menu.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+# Headings, list items and table cells may rightly say the same in many articles.
+_BOX_TAGS = ("div", "p", "section")
+_DIGESTS = 2**63
+
+
+class Boxes(NamedTuple):
+    """The blocks of one tag and class in a container, and whether they are its smaller part."""
+
+    path: str
+    digest: int
+    are_minor: bool
+
+
+def digest_of(text: str) -> int:
+    """A hash that fits a long."""
+    return xxh64_intdigest(text.strip().encode()) % _DIGESTS
 
 
 class Layout:
@@ -52,14 +72,19 @@ class Layout:
             totals[self._elements[number].parent] += totals[number]
         return totals
 
-    def _characters(self, counts: Sequence[bool]) -> list[int]:
-        """The length of each element's text, as far as it stands in elements that count."""
-        sizes = (len(piece.text.strip()) * counts[piece.element] for piece in self._pieces)
-        before = list(accumulate(sizes, initial=0))
+    def _over_pieces(self, values: Iterable[int]) -> list[int]:
+        """For each element, the sum of the values of the pieces in it."""
+        before = list(accumulate(values, initial=0))
         return [
             before[element.end_piece] - before[element.first_piece] for element in self._elements
         ]
 
+    def _characters(self, counts: Sequence[bool]) -> list[int]:
+        """The length of each element's text, as far as it stands in elements that count."""
+        return self._over_pieces(
+            len(piece.text.strip()) * counts[piece.element] for piece in self._pieces
+        )
+
     def _furniture(self) -> list[bool]:
         """Which elements are dropped. A wrapper around the article is not, whatever its name."""
         elements = self._elements
@@ -159,8 +184,50 @@ class Layout:
             and self._elements[number].traits.names == names
         ]
 
-    def text_of(self, containers: Sequence[int]) -> str:
-        """The blocks of the containers, after a headline that stands beside the first of them."""
+    def _box_path(self, container: int, element: Element) -> str | None:
+        """The path of a block with a class or an id, at whatever depth in the container."""
+        is_box = element.tag in _BOX_TAGS and element.traits.names
+        return f"{self.paths[container]}>>{element.traits.step}" if is_box else None
+
+    def boxes_in(self, container: int) -> list[Boxes]:
+        """The container's named blocks with text, taken together by their path."""
+        by_path = defaultdict(list)
+        for number, element in enumerate(self._elements[container + 1 :], container + 1):
+            if element.parent < container:
+                break
+            if path := self._box_path(container, element):
+                by_path[path].append(number)
+        if not by_path:
+            return []
+
+        is_kept = [not is_dropped for is_dropped in self._is_dropped]
+        sizes = self._characters(is_kept)
+        half = sizes[container] / 2
+        digests = self._over_pieces(
+            digest_of(piece.text) * is_kept[piece.element] for piece in self._pieces
+        )
+        return [
+            Boxes(path, sum({digests[box] for box in boxes}) % _DIGESTS, size < half)
+            for path, boxes in by_path.items()
+            if (size := sum(sizes[box] for box in boxes))
+        ]
+
+    def _dropped_with(self, containers: Sequence[int], inserts: Collection[str]) -> list[bool]:
+        """Which elements are furniture, or lie in one of the containers' boxes at those paths."""
+        chosen = set(containers)
+        within = self._inside(number in chosen for number in range(len(self._elements)))
+        return self._inside(
+            is_dropped
+            or (within[element.parent] and self._box_path(containers[0], element) in inserts)
+            for element, is_dropped in zip(self._elements, self._is_dropped)
+        )
+
+    def text_of(self, containers: Sequence[int], inserts: Collection[str] = ()) -> str:
+        """The blocks of the containers, after a headline that stands beside the first of them.
+
+        Boxes whose paths are among the `inserts` are left out.
+        """
+        is_dropped = self._dropped_with(containers, inserts) if inserts else self._is_dropped
         parts = [self._elements[number] for number in containers]
         beside = [
             headline
@@ -171,7 +238,7 @@ class Layout:
         for part in beside[-1:] + parts:
             pieces += self._pieces[max(done, part.first_piece) : part.end_piece]
             done = max(done, part.end_piece)
-        kept = (piece for piece in pieces if not self._is_dropped[piece.element])
+        kept = (piece for piece in pieces if not is_dropped[piece.element])
         blocks = (
             " ".join("".join(piece.text for piece in block).split())
             for _, block in groupby(kept, lambda piece: piece.block)

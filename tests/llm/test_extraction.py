@@ -127,6 +127,35 @@ def test_neither_a_standing_notice_nor_copies_of_a_page_win(spark, monkeypatch):
     assert tuples(extracted(spark, rows), "page_id", "text") == list(enumerate(stories))
 
 
+def test_only_boxes_that_repeat_across_a_hosts_articles_are_inserts(spark):
+    offers = ["Boots at half price.", "Fly south this winter."]
+
+    def cases(day):
+        story, offer = f"{STORY} Day {day}.", offers[day % 2]
+        head, box = f"<h1>Day {day}</h1>", f"<div class=z9><p>{offer}</p></div>"
+        told = story if day else "Short."
+        note = "" if day else "Corrected."
+        return {
+            "insert": (f"{head}<div><p>{told}</p>{box}</div>", [f"Day {day}", told]),
+            "copies": (f"<h1>Bridge</h1><p>{story}</p>{box}", ["Bridge", story, offer]),
+            "same_class": (
+                f"{head}<p class=t>{offer}<p class=t>{story}", [f"Day {day}", offer, story]
+            ),
+            "heading": (f"{head}<h2 class=s>Facts</h2><p>{story}", [f"Day {day}", "Facts", story]),
+            "reprint": (f"{head}<div class=b>{STORY}</div>", [f"Day {day}", STORY]),
+            "mostly_empty": (f"{head}<p>{story}<p class=u>{note}", [f"Day {day}", story, note]),
+        }
+
+    rows, expected = [], []
+    for day in range(12):
+        for host, (inner, blocks) in cases(day).items():
+            page = f"<div class=z9><article>{inner}</article></div>"
+            expected.append((len(rows), "\n\n".join(filter(None, blocks))))
+            rows.append((len(rows), f"http://{host}.example/", page))
+    assert offers[0] in main_text(rows[0][2])
+    assert tuples(extracted(spark, rows), "page_id", "text") == expected
+
+
 # Templates whose names say nothing: the article's place, and the element of each paragraph.
 TEMPLATES = [
     ("<div class=k1>{menu}<div class=k2>{article}</div><div class=k3>{talk}</div></div>", "p"),
