@@ -26,7 +26,7 @@ RULES = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 # Every finding needs one of these, so other texts are not read in Python.
-_ANY_SIGN = r"[:=(<]|--|AKIA|[0-9a-f]{24}"
+_ANY_SIGN = r"[:=(<]|--|#define|ENV|setenv|AKIA|[0-9a-f]{24}"
 
 
 def find_secrets(text: str, least_score: float = LEAST_SCORE) -> list[Span]:

@@ -5,11 +5,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
-# Each form captures the name that is assigned to, and ends where the value begins.
+# Each form captures the name that is assigned to, and ends where the value begins. Only the
+# password in a URL has no name, so it is captured itself.
 _TARGET = re.compile(
     rf"""
       \b(?:name|key) ["']? [:=] [ ]*+ ["']? ({_NAME}) ["']? ,? \s++ ["']? value ["']? [:=] [ ]*+
     | \( [ ]*+ ["'] ({_NAME}) ["'] [ ]*+ , [ ]*+ (?=["'$])
+    | (?<=:) // [^\s:/@]*+ : (?P<url_password> [^\s/@"']++ ) @
+    | (?<!\S) (?: \#define | ENV | setenv ) [ \t]++ ({_NAME}) [ \t]++ (?![:=])
     | \b set_? (\w++) \( [ ]*+
     | < ({_NAME}) > (?=[^\s<>]++</)
     | (?<![\w-]) -- ({_NAME}) (?: = | [ ]++ (?!-) )
@@ -26,7 +29,9 @@ _STRING = re.compile(
 )
 _REFERENCE = re.compile(r"[$*]?([A-Za-z_][\w.]*+)(?=[\s,;)}\]+]|$)")
 _INTERPOLATION = re.compile(r"[$#]?\{([\w.]++)\}|[$%]\(([\w.]++)\)s?|\$(\w++)")
-_BARE_VALUE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]=])++=*+""")
+_BARE_VALUE = re.compile(r"""(?:(?:Bearer|Basic) )?((?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]=])++=*+)""")
+_BLOCK_VALUE = re.compile(r"[|>][+-]?[ \t\r]*+\n( ++)(\S[^\r\n]*+(?:\r?\n\1[^\r\n]++)*+)")
+_ANCHOR = re.compile(r"(?:&(\w++)[ \t]++)?")
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=[ "'$]))\s*+|[ \t]++(?=["'])""")
 
 
@@ -48,10 +53,14 @@ class _Lexer:
 
     def assignments(self) -> Iterator[Assignment]:
         for number, target in enumerate(_TARGET.finditer(self._text)):
-            assignment = Assignment(target[target.lastindex])
-            if not self._read_terms(assignment, target.end()):
-                self._read_bare_value(assignment, target.end())
-            self._latest[assignment.name] = self._latest[_attribute(assignment.name)] = number
+            anchor = _ANCHOR.match(self._text, target.end())
+            assignment = Assignment(target.lastgroup or target[target.lastindex])
+            if target["url_password"]:
+                self._add_literal(assignment, *target.span("url_password"))
+            elif not self._read_terms(assignment, anchor.end()):
+                self._read_bare_value(assignment, anchor.end())
+            for name in filter(None, (assignment.name, _attribute(assignment.name), anchor[1])):
+                self._latest[name] = number
             yield assignment
 
     def _source(self, name: str) -> int | None:
@@ -74,10 +83,13 @@ class _Lexer:
         return assignment.is_quoted or bool(assignment.sources)
 
     def _read_bare_value(self, assignment: Assignment, position: int) -> None:
-        if position >= self._bare_end and (value := _BARE_VALUE.match(self._text, position)):
+        if position < self._bare_end:
+            return
+        text = self._text
+        if value := _BLOCK_VALUE.match(text, position) or _BARE_VALUE.match(text, position):
             self._bare_end = value.end()
-            if not self._text.startswith(("(", "["), value.end()):
-                self._add_literal(assignment, *value.span())
+            if not text.startswith(("(", "["), value.end()):
+                self._add_literal(assignment, *value.span(value.lastindex))
 
     def _add_literal(self, assignment: Assignment, start: int, end: int) -> None:
         """Add a literal, less the known names that are interpolated into it."""
@@ -99,7 +111,8 @@ def lex(text: str) -> list[Assignment]:
     """The assignments in the order of the text. A name stands for its latest earlier assignment.
 
     Understood are `=`, `:=`, `=>` and `:` as in most languages, JSON, YAML, TOML, INI and shell
-    files; name and value pairs; XML elements; setters and calls with a name and a value; and
-    command-line options.
+    files; YAML's anchors and block values; name and value pairs; XML elements; setters and calls
+    with a name and a value; command-line options; `#define` and `ENV` lines; HTTP authorisation
+    headers; and passwords in URLs.
     """
     return list(_Lexer(text).assignments())

@@ -64,6 +64,13 @@ def test_all_findings_of_the_patterns_stay(text):
         'url = "Server=db;Uid=me;Pwd=q7!Rv#2mZ;"',
         "it's said é\U0001f600 that x = 'q7!Rv#2mZ'; y = x; self.z = y\nlogin(pwd=self.z)",
         "RAW=q7!Rv#2mZ\nDB_PASS=${RAW}",
+        "DATABASE_URL=postgres://app:q7!Rv#2mZ@db.example:5432/main",
+        'raw = "q7!Rv#2mZ"\nurl = f"redis://:{raw}@cache.example"',
+        '#define WIFI_PASS "q7!Rv#2mZ"',
+        "FROM base\nENV DB_PASS q7!Rv#2mZ\n",
+        "curl -H 'Authorization: Bearer q7!Rv#2mZ' api.example",
+        "shared: &login q7!Rv#2mZ\ndb:\n  pwd: *login\n",
+        "tls:\n  private_key: |\n    q7!Rv#2mZ\n  port: 443\n",
     ],
 )
 def test_a_literal_is_found_in_every_syntax(text):
@@ -94,6 +101,10 @@ def test_a_name_stands_for_its_latest_value():
         "pwd = settings.database_login",
         'public_key = "q7!Rv#2mZ"',
         'compass = "N45!E12"',
+        "postgres://user:password@db.example",
+        "https://db.example:8080/people/a1b2c3@mail.example",
+        "Authorization: Bearer $LOGIN",
+        "description: |\n  q7!Rv#2mZ",
         'if pwd == "q7!Rv#2mZ":',
         "The key: patience, and the pass: Hannibal's.",
     ],
@@ -103,9 +114,11 @@ def test_harmless_assignments_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", [
-        "a", "a:", "a=", "a.", "-", " ", '="', "<a", "set.", "x=x+x\n", "x='${", "(' ", "a: \n"
-    ]
+    "unit",
+    [
+        *("a", "a:", "a=", "a.", "-", " ", '="', "<a", "set.", "x=x+x\n", "x='${", "(' ", "a: \n"),
+        *("://a:", "ENV ", "a: |\n ", "a: &"),
+    ],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
@@ -129,6 +142,12 @@ def test_odd_rows_are_scanned_and_masked(spark):
     assert secret_scan.scan(documents(spark, [])).count() == 0
 
 
+def test_texts_without_an_assignment_sign_are_scanned_too(spark):
+    lines = [f'{word} DB_PASS "q7!Rv#2mZ"' for word in ("#define", "ENV", "setenv")]
+    found = secret_scan.scan(documents(spark, enumerate(lines))).select("spans.kind").collect()
+    assert [row.kind for row in found] == [["literal"]] * len(lines)
+
+
 def test_the_query_digests_every_document(spark, larger_folder):
     def expected(doc):
         found = naive_findings(doc["text"])
