@@ -3,12 +3,14 @@
 The index is a table of blocks. A block cuts every dimension into cells with equally many vectors
 and holds one byte per component. A search scans those bytes for bounds on each distance, which is
 the negated inner product. It then reads exact vectors in the order of their lower bounds, and
-stops when the k-th best distance is below the next bound. Spark merges the blocks' answers.
+stops when the k-th best distance is below the next bound. A task carries that distance from block
+to block, so later blocks are hardly read and add few rows. Spark merges the tasks' answers.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,25 +99,31 @@ class Block:
         exact = np.frombuffer(vectors, f"i{len(vectors) // len(cells)}").reshape(-1, dimensions)
         return cls(np.frombuffer(ids, np.int64), (low + high) / 2, (high - low) / 2 + slack, exact)
 
-    def candidates(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def candidates(self, query_ids: np.ndarray, queries: np.ndarray, known: np.ndarray):
         """Query, vector and lower bound of the pairs that the cells cannot rule out, in order."""
         middle = -queries.astype(float) @ self.centres.T
         margin = np.abs(queries.astype(float)) @ self.half_sides.T
-        lower, upper = middle - margin, middle + margin
-        is_own = query_ids[:, None] == self.ids
-        upper[is_own] = np.inf
-        kth = min(k, len(self.ids)) - 1
-        rows, columns = np.nonzero((lower <= np.partition(upper, kth)[:, kth, None]) & ~is_own)
+        lower, is_own = middle - margin, query_ids[:, None] == self.ids
+        limits, is_open = known[:, -1].astype(float), known[:, -1] == _UNREAD
+        upper = np.where(is_own[is_open], np.inf, middle[is_open] + margin[is_open])
+        kth = min(known.shape[1], len(self.ids)) - 1
+        limits[is_open] = np.partition(upper, kth)[:, kth]
+        rows, columns = np.nonzero((lower <= limits[:, None]) & ~is_own)
         order = np.lexsort((lower[rows, columns], rows))
         return rows[order], columns[order], lower[rows, columns][order]
 
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        """Query, vector id and inner product of each query's k best, and the exact reads made."""
-        rows, columns, lower = self.candidates(query_ids, queries, k)
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, known: np.ndarray):
+        """Query, vector id and inner product of each query's k best, and the exact reads made.
+
+        `known` holds each query's k least distances in earlier blocks, and is brought up to date.
+        Vectors that those beat are left out; ties stay, since a smaller id may win them.
+        """
+        k = known.shape[1]
+        rows, columns, lower = self.candidates(query_ids, queries, known)
         ends = np.searchsorted(rows, np.arange(len(queries)), "right")
         cursors = np.append(0, ends[:-1])
         distances = np.full(len(rows), _UNREAD)
-        best = np.full((len(queries), k + _READS_AT_ONCE), _UNREAD)
+        best = np.hstack([known, nothing_known(len(queries), _READS_AT_ONCE)])
         unsure = np.flatnonzero(cursors < ends)
         while len(unsure):
             counts = np.minimum(ends[unsure] - cursors[unsure], _READS_AT_ONCE)
@@ -126,6 +134,7 @@ class Block:
             cursors[unsure] += counts
             unsure = unsure[cursors[unsure] < ends[unsure]]
             unsure = unsure[lower[cursors[unsure]] <= best[unsure, k - 1]]
+        known[:] = best[:, :k]
 
         found = np.flatnonzero(distances <= best[rows, k - 1])
         found = found[np.lexsort((self.ids[columns[found]], distances[found], rows[found]))]
@@ -134,6 +143,11 @@ class Block:
         return rows[found], self.ids[columns[found]], -distances[found], reads
 
 
+def nothing_known(queries: int, k: int) -> np.ndarray:
+    """The k least distances of so many queries before their first block."""
+    return np.full((queries, k), _UNREAD)
+
+
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     if np.abs(np.einsum("ij,ij->i", left, right, dtype=float)).max() >= 0.999 * 2**63:
         raise OverflowError("an inner product does not fit in 64 bits; use a smaller scale")
@@ -199,14 +213,20 @@ def search(
     scans = _scans(index, asked.groupBy("block").agg(bundled), blocks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(2 * _BUNDLES_PER_TILE)
+        def known_of(query_rows: tuple[int, ...]) -> np.ndarray:
+            return nothing_known(len(query_rows), k)
+
         for batch in batches:
             for columns, bundle in zip(batch.drop_columns("queries").to_pylist(), batch["queries"]):
                 block = Block.load(**columns)
+                known = known_of(tuple(bundle.values.field("row").to_pylist()))
                 step = max(1, _BOUNDS_AT_ONCE // len(block.ids))
                 for first in range(0, len(bundle), step):
-                    keys, ids, vectors = bundle.values[first : first + step].flatten()
+                    part = slice(first, first + step)
+                    keys, ids, vectors = bundle.values[part].flatten()
                     matrix = _matrix(vectors, columns["dimensions"])
-                    rows, found, scores, _ = block.nearest(ids.to_numpy(), matrix, k)
+                    rows, found, scores, _ = block.nearest(ids.to_numpy(), matrix, known[part])
                     answer = [keys.take(rows), ids.take(rows), found, scores]
                     yield pa.record_batch(answer, names=["row", "query_id", "vec_id", "score"])
 

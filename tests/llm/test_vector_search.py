@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import queries, vector_search
-from holdfast.llm.vector_search import Block
+from holdfast.llm.vector_search import Block, nothing_known
 from holdfast.operators.frames import small_table
 from tests.llm.support import read_rows, with_clashes
 from tests.support import tuples
@@ -28,8 +28,8 @@ def naive_search(vectors, asked, k):
     return sorted(found)
 
 
-def block_of(vectors):
-    members = pa.table({"vec_id": np.arange(len(vectors)), "vector": vectors.tolist()})
+def block_of(vectors, rows=slice(None)):
+    members = pa.table({"vec_id": np.arange(len(vectors))[rows], "vector": vectors[rows].tolist()})
     return Block.load(**vector_search.approximate(members))
 
 
@@ -43,15 +43,37 @@ def block_of(vectors):
 def test_a_block_answers_exactly(rows, dimensions, reach, k):
     vectors = np.random.default_rng(rows).integers(-reach, reach + 1, (rows, dimensions))
     asked = np.arange(0, rows, 17)
-    places, ids, scores, _ = block_of(vectors).nearest(asked, vectors[asked], k)
+    known = nothing_known(len(asked), k)
+    places, ids, scores, _ = block_of(vectors).nearest(asked, vectors[asked], known)
     listed = list(enumerate(vectors.tolist()))
     expected = [(query, *rest) for query, _, *rest in naive_search(listed, listed[::17], k)]
     assert list(zip(asked[places], ids, scores)) == expected
 
 
+@settings(deadline=None, max_examples=100)
+@given(size=st.integers(1, 40), reach=st.sampled_from([0, 1, 1000, 10**9]), k=st.integers(1, 12))
+def test_carrying_distances_between_blocks_loses_no_winner(size, reach, k):
+    rng = np.random.default_rng(size)
+    vectors, dealt = rng.integers(-reach, reach + 1, (90, 3)), rng.permutation(90)
+    asked, known, offered = np.arange(6), nothing_known(6, k), set()
+    for first in range(0, len(dealt), size):
+        block = block_of(vectors, dealt[first : first + size])
+        offered.update(zip(*block.nearest(asked, vectors[asked], known)[:3]))
+    listed = list(enumerate(vectors.tolist()))
+    assert {(query, *rest) for query, _, *rest in naive_search(listed, listed[:6], k)} <= offered
+
+
+def test_later_blocks_add_few_rows():
+    vectors = np.random.default_rng(3).normal(0, 32, (10_000, 16)).astype(np.int64)
+    asked, known = np.arange(20), nothing_known(20, 5)
+    blocks = [block_of(vectors, slice(first, first + 200)) for first in range(0, 10_000, 200)]
+    rows = [len(block.nearest(asked, vectors[asked], known)[0]) for block in blocks]
+    assert sum(rows) < 0.15 * rows[0] * len(blocks)
+
+
 def test_few_exact_vectors_are_read():
     vectors = np.random.default_rng(1).normal(0, 32, (4000, 64)).astype(np.int64)
-    *_, reads = block_of(vectors).nearest(np.arange(20), vectors[:20], 5)
+    *_, reads = block_of(vectors).nearest(np.arange(20), vectors[:20], nothing_known(20, 5))
     assert reads < 0.02 * 20 * len(vectors)
 
 
@@ -67,7 +89,7 @@ def test_exact_vectors_take_the_fewest_bytes_that_hold_them(low, high, width):
 def test_a_score_that_cannot_be_stored_is_an_error():
     vectors = np.full((2, 2), 2**40)
     with pytest.raises(OverflowError):
-        block_of(vectors).nearest(np.arange(2), vectors, 1)
+        block_of(vectors).nearest(np.arange(2), vectors, nothing_known(2, 1))
 
 
 def test_odd_rows_and_ties_over_many_blocks(spark):
