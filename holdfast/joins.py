@@ -4,14 +4,20 @@ Spark estimates sizes from file sizes. The exports compress so well that it woul
 table of millions of rows for small enough to broadcast.
 """
 
+import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.session import shuffle_width
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 # What a value takes in a broadcast hash table besides its own bytes.
 _BYTES_PER_VALUE = 48
+# With this many slots, salting copies at most about a sixteenth of a table with evenly spread keys.
+_SLOTS_PER_TASK = 16
 
 
 def join_large(
@@ -24,6 +30,35 @@ def join_large(
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
+def join_skewed(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left `join_large` in which one key, null included, may hold most left rows.
+
+    The left keys are first counted by hash slot, so they should be stored or cheap to read. A slot
+    with more than a task's share of rows is dealt to several tasks, and each gets its right rows.
+    Rows are dealt by the partition that they come from, which stays the same if a task runs again.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins can be salted")
+    keys, tasks = [on] if isinstance(on, str) else list(on), shuffle_width(left.sparkSession)
+    # Equal numbers of different widths have different hashes.
+    types = left.select(keys).union(right.select(keys)).dtypes
+    hashed = F.xxhash64(*[F.col(name).cast(kind) for name, kind in types])
+    slot = F.pmod(hashed, F.lit(_SLOTS_PER_TASK * tasks)).cast("int")
+    counts = dict(left.groupBy(slot).count().collect())
+    share = math.ceil(sum(counts.values()) / tasks)
+    hot = {number: math.ceil(rows / share) for number, rows in counts.items() if rows > share}
+    if not hot:
+        return join_large(left, right, keys, how)
+
+    ways = F.coalesce(F.map_from_arrays(F.lit([*hot]), F.lit([*hot.values()]))[slot], F.lit(1))
+    salt = f"salt_{uuid.uuid4().hex}"
+    dealt = left.withColumn(salt, F.spark_partition_id() % ways)
+    copied = right.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return join_large(dealt, copied, [*keys, salt], how).drop(salt)
+
+
 def fits_broadcast(keys: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether stored or checkpointed keys are within the limit, by measuring them."""
     sizes = [
