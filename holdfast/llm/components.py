@@ -1,13 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of links never grows, and every step is stored. A node's smallest neighbour comes from a
-partial aggregate and is joined back from storage, where Spark can split the links of a hub.
+partial aggregate and is joined back from storage, with the links of a hub split over tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.joins import join_large
+from holdfast.joins import join_skewed
 from holdfast.sources.scratch import checkpoint
 
 
@@ -39,10 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return downward.withColumnRenamed("other", "root")
 
         large_stars = checkpoint(
-            join_large(both_ways.where("other > node"), around, "node").select(
+            join_skewed(both_ways.where("other > node"), around, "node").select(
                 F.col("other").alias("node"), F.col("smallest").alias("other")
             )
         )
-        downward = join_large(large_stars, _neighbourhoods(large_stars), "node").select(
+        downward = join_skewed(large_stars, _neighbourhoods(large_stars), "node").select(
             F.inline(F.array(_link("node", "smallest"), _link("other", "smallest")))
         )

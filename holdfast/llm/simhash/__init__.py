@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from holdfast.functions.text import quoted
-from holdfast.joins import broadcast_if_small, join_large
+from holdfast.joins import broadcast_if_small, join_large, join_skewed
 from holdfast.llm import runtime
 from holdfast.llm.components import connected_components
 from holdfast.llm.ragged import Ragged, portions, ranges, runs
@@ -140,7 +140,7 @@ def _with_first_of_group(
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     firsts = checkpoint(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    return join_large(rooted.drop("first"), firsts, "root").select("fingerprint", "first")
+    return join_skewed(rooted.drop("first"), firsts, "root").select("fingerprint", "first")
 
 
 def near_duplicates(
@@ -157,7 +157,7 @@ def near_duplicates(
     """
     fingerprinted = checkpoint(docs.select("doc_id", _fingerprint(docs, shingle_words)))
     groups = _with_first_of_group(fingerprinted, F.col("doc_id"), radius, shard_size)
-    joined = join_large(fingerprinted, groups, "fingerprint")
+    joined = join_skewed(fingerprinted, groups, "fingerprint")
     return joined.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 

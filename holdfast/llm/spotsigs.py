@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.measures import is_true
-from holdfast.joins import join_large
+from holdfast.joins import join_large, join_skewed
 from holdfast.llm import runtime
 from holdfast.llm.common_words import COMMON_WORDS
 from holdfast.llm.components import connected_components
@@ -137,7 +137,7 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
     partitions = F.explode(F.array("home", F.col("home") + 1)).alias("partition")
     return checkpoint(
-        join_large(listed, shared, "signature")
+        join_skewed(listed, shared, "signature")
         .withColumn("place", F.row_number().over(frequent_first))
         .where("place >= least_shared")
         .select("node", "signature", partitions)
@@ -146,16 +146,16 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _matches(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     ordered = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
-    pairs = pairs.where("node != other").select(ordered).distinct()
+    pairs = checkpoint(pairs.where("node != other").select(ordered).distinct())
     others = sets.select(F.col("node").alias("other"), F.col("signatures").alias("theirs"))
-    both = join_large(join_large(pairs, sets, "node"), others, "other")
+    both = join_large(join_skewed(pairs, others, "other"), sets, "node")
     return checkpoint(
         both.where(is_match("signatures", "theirs", threshold)).select("node", "other")
     )
 
 
 def _with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    rooted = join_large(nodes, connected_components(links), "node", "left")
+    rooted = join_skewed(nodes, connected_components(links), "node", "left")
     return checkpoint(rooted.withColumn("root", F.coalesce("root", "node")))
 
 
@@ -167,14 +167,14 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """
     postings = _postings(sets, threshold)
     leaders = checkpoint(postings.groupBy(_BUCKET).agg(F.min("node").alias("other")))
-    first_links = _matches(join_large(postings, leaders, _BUCKET), sets, threshold)
+    first_links = _matches(join_skewed(postings, leaders, _BUCKET), sets, threshold)
 
     grouped = _with_roots(postings, first_links)
     sizes = grouped.groupBy(*_BUCKET, "root").count()
     largest = sizes.groupBy(_BUCKET).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    outsiders = join_large(grouped, checkpoint(largest), _BUCKET).where("root != largest")
+    outsiders = join_skewed(grouped, checkpoint(largest), _BUCKET).where("root != largest")
     members = grouped.withColumnsRenamed({"node": "other", "root": "other_root"})
-    unmet = join_large(members, checkpoint(outsiders), _BUCKET).where("root != other_root")
+    unmet = join_skewed(members, checkpoint(outsiders), _BUCKET).where("root != other_root")
     return first_links.union(_matches(unmet, sets, threshold))
 
 
@@ -191,4 +191,4 @@ def near_duplicates(fingerprinted: DataFrame, threshold: float = THRESHOLD) -> D
     sets = checkpoint(docs.drop("doc_id").dropDuplicates(["node"]))
     members = _with_roots(docs.drop("signatures"), _links(sets, threshold))
     classes = checkpoint(members.groupBy("root").agg(F.min("doc_id").alias("class_id")))
-    return join_large(members, classes, "root").select("doc_id", "class_id")
+    return join_skewed(members, classes, "root").select("doc_id", "class_id")

@@ -114,7 +114,7 @@ def test_a_host_outvotes_the_pages_that_would_be_misled(spark):
 
 
 def test_neither_a_standing_notice_nor_copies_of_a_page_win(spark, monkeypatch):
-    monkeypatch.setattr(extraction, "broadcast_if_small", lambda frame: frame.hint("merge"))
+    monkeypatch.setattr(extraction, "fits_broadcast", lambda frame: False)
     stories = [f"{STORY} Day {number}." for number in range(12)] + ["Short."] * 30
     rows = [
         (
