@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.measures import is_true, total
-from holdfast.joins import join_large
+from holdfast.joins import join_skewed
 from holdfast.operators.events import LOGIN, TICKET, is_type
 from holdfast.operators.features import CHURNED, seat_estimate
 from holdfast.sources.scratch import checkpoint
@@ -25,7 +25,7 @@ def activation(customers: DataFrame, events: DataFrame, days: int = ONBOARDING_D
         "date", F.to_date("event_ts")
     )
     actor = F.when(is_type(LOGIN), F.col("user_id")).when(is_type(TICKET), F.col("event_id"))
-    # Both sides are stored, so that Spark can split a busy account's share of the join.
+    # Stored, so that a busy account's share of the join can be measured and split.
     actors = checkpoint(
         known.groupBy("customer_id", "event_type", actor.alias("actor")).agg(
             F.collect_set("date").alias("dates")
@@ -46,7 +46,7 @@ def activation(customers: DataFrame, events: DataFrame, days: int = ONBOARDING_D
     is_login, is_ticket = (is_type(kind) & F.isnotnull("day") for kind in (LOGIN, TICKET))
     is_new_user = is_login & F.isnotnull("actor") & (F.col("earlier_days") == 0)
     by_day = (
-        join_large(actors, accounts, "customer_id")
+        join_skewed(actors, accounts, "customer_id")
         .select("*", F.posexplode_outer(early_days).alias("earlier_days", "day"))
         .groupBy(*accounts.columns, "day")
         .agg(
