@@ -71,3 +71,12 @@ def fits_broadcast(keys: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
 def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The keys, marked to be broadcast if they fit and to be merged otherwise."""
     return keys.hint("broadcast" if fits_broadcast(keys, limit) else "merge")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, on: str, limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Left-join a stored table to rows with hot keys: broadcast if it fits, and else salted."""
+    if fits_broadcast(table, limit):
+        return rows.join(F.broadcast(table), on, "left")
+    return join_skewed(rows, table, on, "left")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.joins import join_large, join_skewed
+from holdfast.joins import BROADCAST_LIMIT_BYTES, join_large, join_skewed, look_up
 from holdfast.session import SHUFFLE_PARTITIONS
 from tests.support import tuples
 
@@ -38,6 +38,15 @@ def test_no_task_gets_all_of_a_hot_key(tables):
     assert fullest_task(join_skewed) < ROWS / 5
 
 
+@pytest.mark.parametrize("limit, join", [(BROADCAST_LIMIT_BYTES, "Broadcast"), (0, "SortMerge")])
+def test_a_table_is_looked_up_alike_on_both_sides_of_the_limit(tables, capsys, limit, join):
+    rows, table = tables[0], tables[1].drop("salt")
+    found = look_up(rows, table, "key", limit)
+    found.explain()
+    assert join in capsys.readouterr().out
+    assert tuples(found) == tuples(join_large(rows, table, "key", "left"))
+
+
 def test_an_empty_table_gives_no_rows(tables):
     left, right = tables
     assert join_skewed(left.limit(0), right, "key").count() == 0
