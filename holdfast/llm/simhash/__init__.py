@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from holdfast.functions.text import quoted
-from holdfast.joins import broadcast_if_small, join_large, join_skewed
+from holdfast.joins import fits_broadcast, join_large, join_skewed, look_up
 from holdfast.llm import runtime
 from holdfast.llm.components import connected_components
 from holdfast.llm.ragged import Ragged, portions, ranges, runs
@@ -89,21 +89,39 @@ def shard_trees(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFr
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     members = fingerprints.select("fingerprint", F.explode(F.array(buckets)).alias("bucket"))
     shards = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    crowded = broadcast_if_small(checkpoint(shards.where("shards > 1")))
+    crowded = checkpoint(shards.where("shards > 1"))
 
     @F.arrow_udf("array<int>")
     def parents(nodes: pa.Array) -> pa.Array:
         return bk_trees.grow(Ragged.from_lists(nodes)).to_lists()
 
     return (
-        members.join(crowded, "bucket", "left")
-        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard"))
+        look_up(members, crowded, "bucket")
+        .groupBy("bucket", "shards", F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard"))
         .agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
         .where(F.isnotnull("shard") | (F.size("nodes") > 1))
         .withColumn("parents", parents("nodes"))
     )
 
 
+def shard_visits(split: DataFrame) -> DataFrame:
+    """Each stored shard's fingerprints, as `probes`, beside every later tree of its bucket.
+
+    Visits are dealt out by both shard numbers, so no task gets a whole bucket.
+    """
+    visit = ["bucket", "home", "shard"]
+    probes = (
+        split.where("shard < shards - 1")
+        .selectExpr("bucket", "shards", "shard AS home", "nodes AS probes")
+        .selectExpr("bucket", "home", "explode(sequence(home + 1, shards - 1)) AS shard", "probes")
+        .repartition(*visit)
+    )
+    if fits_broadcast(split):
+        return probes.join(F.broadcast(split), ["bucket", "shard"])
+    trees = split.where("shard > 0").selectExpr("*", "explode(sequence(0, shard - 1)) AS home")
+    return join_large(probes, trees, visit)
+
+
 def near_links(
     fingerprints: DataFrame, radius: int = RADIUS, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
@@ -113,11 +131,7 @@ def near_links(
     searches = trees.select("nodes", "parents", F.col("nodes").alias("probes"))
     split = trees.where(F.isnotnull("shard"))
     if split.count():
-        probes = split.select(
-            "bucket", F.col("shard").alias("home"), F.col("nodes").alias("probes")
-        )
-        visits = probes.join(broadcast_if_small(split), "bucket").where("home < shard")
-        searches = searches.union(visits.select(searches.columns).hint("rebalance"))
+        searches = searches.union(shard_visits(split).select(searches.columns))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,13 +8,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from holdfast import joins
 from holdfast.llm import queries, simhash
 from holdfast.llm.ragged import Ragged, offsets_of
 from holdfast.llm.simhash import bk_trees
 from holdfast.llm.texts import Texts
 from holdfast.operators.frames import small_table
+from holdfast.session import SHUFFLE_PARTITIONS
 from tests.llm.support import ODD_ROWS, documents, in_order, read_rows, smallest_reachable
 from tests.support import tuples
 
@@ -85,9 +88,26 @@ def test_near_fingerprints_share_a_bucket_at_every_size(fingerprints, bucketings
         assert ((flips[:, None] << shift & masks) == 0).any(axis=1).all()
 
 
-@pytest.mark.parametrize("join", ["broadcast", "merge"])
-def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch, join):
-    monkeypatch.setattr(simhash, "broadcast_if_small", lambda frame: frame.hint(join))
+@pytest.fixture(params=[True, False], ids=["broadcast", "merge"])
+def either_join(request, monkeypatch):
+    for module in (simhash, joins):
+        monkeypatch.setattr(module, "fits_broadcast", lambda *_: request.param)
+
+
+def test_the_visits_of_one_bucket_are_spread_over_tasks(spark, either_join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(SHUFFLE_PARTITIONS, "16")
+    split = session.range(30, numPartitions=1).selectExpr(
+        "7L AS bucket", "30L AS shards", "id AS shard", "array(id) AS nodes"
+    )
+    visits = simhash.shard_visits(split).withColumn("task", F.spark_partition_id()).collect()
+    met = sorted((*visit.probes, *visit.nodes) for visit in visits)
+    assert met == list(combinations(range(30), 2))
+    assert np.bincount([visit.task for visit in visits]).max() < len(visits) / 8
+
+
+def test_crowded_buckets_are_split_without_losing_a_link(spark, either_join):
     values = clustered(random.Random(6), 400)
     table = small_table(spark, zip(values), "fingerprint long")
     sizes = [len(tree.nodes) for tree in simhash.shard_trees(table, 4, shard_size=4).collect()]
