@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.joins import fits_broadcast, join_large, join_skewed
+from holdfast.joins import join_large, look_up
 from holdfast.llm import runtime
 from holdfast.llm.extraction.layout import Layout, digest_of
 from holdfast.llm.texts import Texts
@@ -141,10 +141,6 @@ def extract(pages: DataFrame, winners: DataFrame) -> DataFrame:
     host, *lists = (runtime.spare_name(pages, name) for name in ("host", "paths", "inserts"))
     listed = winners.select("host", F.array_join("paths", " "), F.array_join("inserts", " "))
     hosted, listed = pages.withColumn(host, host_of("url")), checkpoint(listed.toDF(host, *lists))
-    if fits_broadcast(listed):
-        joined = hosted.join(F.broadcast(listed), host, "left")
-    else:
-        joined = join_skewed(hosted, listed, host, "left")
     text = runtime.on_texts(pages.sparkSession, articles, "string", "html", *lists)
-    extracted = joined.withColumn("text", text).drop(host, *lists)
+    extracted = look_up(hosted, listed, host).withColumn("text", text).drop(host, *lists)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast import joins
 from holdfast.llm import extraction, queries
 from holdfast.llm.extraction import main_text
 from holdfast.operators.frames import small_table
@@ -114,7 +115,7 @@ def test_a_host_outvotes_the_pages_that_would_be_misled(spark):
 
 
 def test_neither_a_standing_notice_nor_copies_of_a_page_win(spark, monkeypatch):
-    monkeypatch.setattr(extraction, "fits_broadcast", lambda frame: False)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
     stories = [f"{STORY} Day {number}." for number in range(12)] + ["Short."] * 30
     rows = [
         (
