@@ -29,7 +29,11 @@ _STRING = re.compile(
 )
 _REFERENCE = re.compile(r"[$*]?([A-Za-z_][\w.]*+)(?=[\s,;)}\]+]|$)")
 _INTERPOLATION = re.compile(r"[$#]?\{([\w.]++)\}|[$%]\(([\w.]++)\)s?|\$(\w++)")
-_BARE_VALUE = re.compile(r"""(?:(?:Bearer|Basic) )?((?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]=])++=*+)""")
+_BARE_VALUE = re.compile(
+    r"""(?: (?:Bearer|Basic) [ ] )?
+    ( (?: \$\{[\w.]++\} | [$%]\([\w.]++\) | [^\s"'`,;&<>(){}\[\]=] )++ =*+ )""",
+    re.VERBOSE,
+)
 _BLOCK_VALUE = re.compile(r"[|>][+-]?[ \t\r]*+\n( ++)(\S[^\r\n]*+(?:\r?\n\1[^\r\n]++)*+)")
 _ANCHOR = re.compile(r"(?:&(\w++)[ \t]++)?")
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=[ "'$]))\s*+|[ \t]++(?=["'])""")
@@ -37,7 +41,7 @@ _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=[ "'$]))\s*+|[ \t]++(?=["
 
 @dataclass
 class Assignment:
-    """A name, the spans of the literals in its value, and the earlier assignments that it uses."""
+    """A name, the spans of the literals in its value, and the assignments that it uses."""
 
     name: str
     literals: list[tuple[int, int]] = field(default_factory=list)
@@ -49,22 +53,40 @@ class _Lexer:
     def __init__(self, text: str):
         self._text = text
         self._latest: dict[str, int] = {}
+        self._ahead: dict[str, int] = {}
         self._bare_end = 0
 
     def assignments(self) -> Iterator[Assignment]:
-        for number, target in enumerate(_TARGET.finditer(self._text)):
-            anchor = _ANCHOR.match(self._text, target.end())
-            assignment = Assignment(target.lastgroup or target[target.lastindex])
+        targets = list(self._targets())
+        for number, (_, names, _) in enumerate(targets):
+            for name in names:
+                self._ahead.setdefault(name, number)
+
+        for number, (target, names, value_start) in enumerate(targets):
+            for name in names:
+                self._ahead.pop(name, None)
+            assignment = Assignment(names[0])
             if target["url_password"]:
                 self._add_literal(assignment, *target.span("url_password"))
-            elif not self._read_terms(assignment, anchor.end()):
-                self._read_bare_value(assignment, anchor.end())
-            for name in filter(None, (assignment.name, _attribute(assignment.name), anchor[1])):
-                self._latest[name] = number
+            elif not self._read_terms(assignment, value_start):
+                self._read_bare_value(assignment, value_start)
+            if "+=" in target[0] and assignment.name in self._latest:
+                assignment.sources.append(self._latest[assignment.name])
+            self._latest |= dict.fromkeys(names, number)
             yield assignment
 
+    def _targets(self) -> Iterator[tuple[re.Match, list[str], int]]:
+        """Each target, the names by which its value is known, and where that value begins."""
+        for target in _TARGET.finditer(self._text):
+            anchor = _ANCHOR.match(self._text, target.end())
+            name = target.lastgroup or target[target.lastindex]
+            yield target, [*filter(None, (name, _attribute(name), anchor[1]))], anchor.end()
+
     def _source(self, name: str) -> int | None:
-        return self._latest.get(name, self._latest.get(_attribute(name)))
+        for known in (self._latest, self._ahead):
+            if (source := known.get(name, known.get(_attribute(name)))) is not None:
+                return source
+        return None
 
     def _read_terms(self, assignment: Assignment, position: int) -> bool:
         """Read strings and known names that are joined into one value; false if there is none."""
@@ -108,11 +130,14 @@ def _attribute(name: str) -> str:
 
 
 def lex(text: str) -> list[Assignment]:
-    """The assignments in the order of the text. A name stands for its latest earlier assignment.
+    """The assignments in the order of the text.
+
+    A name stands for its latest earlier assignment. Without one it stands for its first later one,
+    as in makefiles, property files and functions above the constants that they use.
 
-    Understood are `=`, `:=`, `=>` and `:` as in most languages, JSON, YAML, TOML, INI and shell
-    files; YAML's anchors and block values; name and value pairs; XML elements; setters and calls
-    with a name and a value; command-line options; `#define` and `ENV` lines; HTTP authorisation
-    headers; and passwords in URLs.
+    Understood are `=`, `:=`, `+=`, `=>` and `:` as in most languages, JSON, YAML, TOML, INI and
+    shell files; YAML's anchors and block values; name and value pairs; XML elements; setters and
+    calls with a name and a value; command-line options; `#define` and `ENV` lines; HTTP
+    authorisation headers; and passwords in URLs.
     """
     return list(_Lexer(text).assignments())

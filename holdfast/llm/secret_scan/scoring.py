@@ -2,6 +2,8 @@
 
 import re
 import string
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
 from typing import NamedTuple
 
 from holdfast.llm.secret_scan.assignments import Assignment, lex
@@ -25,7 +27,7 @@ _ENDINGS = [
 _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
 # Values that stand in for a secret or say where to find it.
 _PLACEHOLDER = re.compile(
-    r"^[<\[{].*[>\]}]$|^\$[({]|^\$[A-Za-z_]+$|^(~|\.{0,2})/\w+/|^https?://[^@?]*$"
+    r"^[<\[{].*[>\]}]$|^[$%][({]|^\$[A-Za-z_]+$|^(~|\.{0,2})/\w+/|^https?://[^@?]*$"
     r"|(?i:your[ _-]|change_?me|placeholder|redacted|xxxxx)"
 )
 _CODE = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)*")
@@ -61,8 +63,20 @@ def plausibility(constant: Constant) -> float:
     return min(1.0, 0.25 + 0.15 * (sum(signs) - (" " in characters)) + 0.005 * len(characters))
 
 
-def _constant(text: str, assignment: Assignment, earlier: list[Constant]) -> Constant:
-    parts = [earlier[source] for source in assignment.sources]
+def _evaluation_order(assignments: list[Assignment]) -> list[int]:
+    """Sources before their users. Those that depend on a circle of names come last, as written."""
+    sorter = TopologicalSorter({number: one.sources for number, one in enumerate(assignments)})
+    with suppress(CycleError):
+        sorter.prepare()
+    order = []
+    while ready := sorter.get_ready():
+        order += ready
+        sorter.done(*ready)
+    return list(dict.fromkeys([*order, *range(len(assignments))]))
+
+
+def _constant(text: str, assignment: Assignment, known: dict[int, Constant]) -> Constant:
+    parts = [known[source] for source in assignment.sources if source in known]
     for start, end in assignment.literals:
         value = text[start:end]
         is_code = not assignment.is_quoted and _CODE.fullmatch(value)
@@ -78,14 +92,15 @@ def _constant(text: str, assignment: Assignment, earlier: list[Constant]) -> Con
 
 def scored_literals(text: str, least_score: float) -> list[Span]:
     """The literals that are part of a likely secret under a sensitive name, however indirectly."""
-    assignments, constants, scores = lex(text), [], []
-    for assignment in assignments:
-        constants.append(_constant(text, assignment, constants))
-        scores.append(sensitivity(assignment.name) * plausibility(constants[-1]))
+    assignments, constants, scores = lex(text), {}, {}
+    order = _evaluation_order(assignments)
+    for number in order:
+        constants[number] = _constant(text, assignments[number], constants)
+        scores[number] = sensitivity(assignments[number].name) * plausibility(constants[number])
 
     found: dict[tuple[int, int], float] = {}
-    for assignment in reversed(assignments):
-        score = scores.pop()
+    for number in reversed(order):
+        assignment, score = assignments[number], scores[number]
         if score >= least_score:
             found |= {literal: max(score, found.get(literal, 0)) for literal in assignment.literals}
             for source in assignment.sources:

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +65,9 @@ def test_all_findings_of_the_patterns_stay(text):
         'url = "Server=db;Uid=me;Pwd=q7!Rv#2mZ;"',
         "it's said é\U0001f600 that x = 'q7!Rv#2mZ'; y = x; self.z = y\nlogin(pwd=self.z)",
         "RAW=q7!Rv#2mZ\nDB_PASS=${RAW}",
+        "RAW = q7!Rv#2mZ\nDB_PASS = $(RAW)",
+        "app.raw=q7!Rv#2mZ\ndb.pass=${app.raw}",
+        "[main]\nraw = q7!Rv#2mZ\npwd = %(raw)s",
         "DATABASE_URL=postgres://app:q7!Rv#2mZ@db.example:5432/main",
         'raw = "q7!Rv#2mZ"\nurl = f"redis://:{raw}@cache.example"',
         '#define WIFI_PASS "q7!Rv#2mZ"',
@@ -82,12 +86,39 @@ def test_parts_that_are_joined_into_a_secret_are_all_found():
     assert literals(text) == ["k9X", "2mQ", "7w", "!z"]
 
 
+def test_appending_keeps_the_earlier_value():
+    assert literals('x = "k9X!"\nx += "2mQ7"\npwd = x') == ["k9X!", "2mQ7"]
+
+
 def test_a_name_stands_for_its_latest_value():
     assert literals(
         'x = "Old1!value"\nx = "New2!value"\npwd = x\nx = "Late3!value"'
     ) == ["New2!value"]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        'def connect():\n    return login(pwd=RAW)\n\nRAW = "q7!Rv#2mZ"\nRAW = "Late3!value"',
+        "db.pass=${first}\nfirst=${second}\nsecond=q7!Rv#2mZ",
+        'resource "db" "main" {\n  pwd = local.raw\n}\nlocals {\n  raw = "q7!Rv#2mZ"\n}',
+    ],
+)
+def test_a_name_may_be_used_before_it_is_assigned(text):
+    assert literals(text) == ["q7!Rv#2mZ"]
+
+
+def test_the_order_of_single_assignments_does_not_matter():
+    lines = ['a = "k9X"', 'b = a + "2mQ"', 'pwd = f"{b}7w!z"', 'other = "Zk29Lm0x"']
+    for ordered in permutations(lines):
+        assert sorted(literals("\n".join(ordered))) == ["2mQ", "7w!z", "k9X"]
+
+
+def test_a_circle_of_names_keeps_its_literals():
+    assert literals('a = b + "q7!Rv#2mZ"\nb = a\npwd = b') == ["q7!Rv#2mZ"]
+    assert literals("pwd = a\na = pwd") == []
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -96,6 +127,8 @@ def test_a_name_stands_for_its_latest_value():
         'password_label = "Type it twice!"',
         'pwd = "<your password>"',
         'pwd = "${FROM_VAULT}"',
+        "pwd = $(FROM_VAULT2)",
+        "pwd = %(from_vault2)s",
         'pwd = "********"',
         "pwd = read_password2()",
         "pwd = settings.database_login",
@@ -117,7 +150,7 @@ def test_harmless_assignments_are_left_alone(text):
     "unit",
     [
         *("a", "a:", "a=", "a.", "-", " ", '="', "<a", "set.", "x=x+x\n", "x='${", "(' ", "a: \n"),
-        *("://a:", "ENV ", "a: |\n ", "a: &"),
+        *("://a:", "ENV ", "a: |\n ", "a: &", "a=$(", "a=%(a.", "x+=x\n"),
     ],
 )
 def test_hostile_texts_take_linear_time(unit):
