@@ -1,8 +1,8 @@
 """SpotSigs fingerprints (Theobald et al., 2008), and documents whose fingerprints are alike.
 
 Common words mark running prose, so they serve as anchors. A spot signature is an anchor with the
-chain of content words after it, and a fingerprint is the set of a text's signatures. Menus and
-lists have few anchors and so hardly change it.
+chain of content words after it, and a fingerprint is the set of a text's signatures. A short menu
+has no anchor and so does not change it. Longer lists and tables are signed at every word.
 """
 
 import math
@@ -47,13 +47,15 @@ class Spots:
     anchors: tuple[str, ...] = COMMON_WORDS
     distance: int = 1
     chain_length: int = 2
+    longest_gap: int = 8
 
     def signatures_of(self, texts: Texts) -> Ragged:
         """The sorted, distinct signature hashes of each text.
 
         Words are runs of letters and digits, in any case. A chain stops at the end of the text. In
-        a text where no content word follows an anchor, every word is an anchor. So only a text
-        without words has no signature.
+        a stretch of more than `longest_gap` words without an anchor, every word is an anchor, as it
+        is in a text where no content word follows one. So only a text without words has no
+        signature.
         """
         starts, ends = runs(_kinds(texts.code_points) == _IN_WORD, texts.offsets)
         words = StretchHasher(lower_case(texts.code_points))(starts, ends)
@@ -64,7 +66,9 @@ class Spots:
 
         is_spot = ~is_content & (following < content_end)
         has_spot = np.bincount(owners[is_spot], minlength=len(texts)) > 0
-        spots = np.flatnonzero(is_spot | ~has_spot[owners])
+        stretches = (~is_content).cumsum() + owners
+        is_listed = is_content & (np.bincount(stretches, is_content) > self.longest_gap)[stretches]
+        spots = np.flatnonzero(is_spot | is_listed | ~has_spot[owners])
         chain = []
         for link in range(1, self.chain_length + 1):
             places = following[spots] + link * self.distance - 1

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -20,13 +21,17 @@ WORDS = ["the", "The", "of", "der", "cat", "Dog,", "été", "42", "-", "\n"]
 def naive_signatures(text, spots=Spots()):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     content = [word for word in words if word not in spots.anchors]
+    stretches = [list(run) for _, run in groupby(words, spots.anchors.__contains__)]
+    gaps = [len(run) * (word not in spots.anchors) for run in stretches for word in run]
     chains, seen = [], 0
     for word in words:
         seen += word not in spots.anchors
         following = content[seen : seen + spots.distance * spots.chain_length]
         chain = (word, *following[spots.distance - 1 :: spots.distance])
         chains.append((word in spots.anchors and bool(following), chain))
-    return {chain for is_spot, chain in chains if is_spot} or {chain for _, chain in chains}
+    anchored = {chain for is_spot, chain in chains if is_spot}
+    listed = {chain for gap, (_, chain) in zip(gaps, chains) if gap > spots.longest_gap}
+    return anchored | listed if anchored else {chain for _, chain in chains}
 
 
 def jaccard(one, other):
@@ -36,7 +41,12 @@ def jaccard(one, other):
 @settings(deadline=None, max_examples=200)
 @given(
     strings=st.lists(st.lists(st.sampled_from(WORDS), max_size=12).map(" ".join), min_size=1),
-    spots=st.builds(Spots, distance=st.integers(1, 2), chain_length=st.integers(1, 3)),
+    spots=st.builds(
+        Spots,
+        distance=st.integers(1, 2),
+        chain_length=st.integers(1, 3),
+        longest_gap=st.integers(0, 12),
+    ),
 )
 def test_hashes_stand_for_anchors_with_their_chains(strings, spots):
     found = [set(row) for row in spots.signatures_of(Texts.of(strings)).to_lists().to_pylist()]
@@ -52,6 +62,24 @@ def test_a_menu_does_not_change_the_fingerprint():
     assert plain == with_menu and len(plain) == 4
 
 
+def likeness_of(*strings):
+    return jaccard(*map(set, Spots().signatures_of(Texts.of(strings)).to_lists().to_pylist()))
+
+
+def listing(stem, count):
+    return " ".join(f"{stem}{number}" for number in range(count))
+
+
+@pytest.mark.parametrize("page", ["{}\nJoin the mailing list", "Join the mailing list\n{}"])
+def test_unrelated_lists_that_share_a_line_are_not_alike(page):
+    assert likeness_of(page.format(listing("bolt", 60)), page.format(listing("herb", 60))) < 0.05
+
+
+def test_half_of_a_list_still_counts_beside_prose():
+    edited = f"{listing('bolt', 50)} The mayor opened a new bridge over the old canal."
+    assert likeness_of(listing("bolt", 100), edited) == pytest.approx(0.45, abs=0.05)
+
+
 def test_likeness_is_pruned_only_where_sizes_rule_the_threshold_out(spark):
     rows = [(0, [], []), (1, [1], []), (2, [1, 2, 3, 4], [1, 2, 3, 4, 5]), (3, [1, 2], [2, 3])]
     pairs = small_table(spark, rows, "pair int, one array<long>, other array<long>")
