@@ -1,47 +1,63 @@
 """The main text of web pages, found where most pages of the same host have it.
 
 Alone, a page with a short article and a long sidebar misleads any score. So each page only votes
-for the paths of its best containers. Spark counts the votes by host, and every page is then
-extracted again by its host's winning paths. The same count shows the inserts: boxes inside the
-article that say the same in many articles, as notices and adverts do whatever they are called.
+for the paths of its best containers. Spark counts the votes of any two paths over the host's pages
+that have both, and a page keeps its own best container unless another of its paths has beaten it.
+The same count shows the inserts: boxes inside the article that say the same in many articles, as
+notices and adverts do whatever they are called.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.joins import join_large, look_up
+from holdfast.joins import join_large, join_skewed, look_up
 from holdfast.llm import runtime
 from holdfast.llm.extraction.layout import Layout, digest_of
 from holdfast.llm.texts import Texts
 from holdfast.sources.scratch import checkpoint
 
-# A host may use several templates. A path wins with this share of the votes of the host's first.
-WINNING_PATHS = 8
-LEAST_VOTE_SHARE = 0.1
 # The most that a page gives to its second container.
 RUNNER_UP_VOTE = 0.5
 # A box is an insert if each of its texts stands, on average, in this many different articles.
 INSERT_REPEATS = 5
+# Its articles must also come to this share of the votes of the container around it.
+LEAST_INSERT_SHARE = 0.1
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_TALLIES = ("votes", "texts", "articles")
-_BALLOT_TYPE = "array<struct<path: string, tally: string, digest: long, weight: double>>"
+_PAIR = ["host", "path", "rival"]
+_VOTER = ["host", "path", "digest"]
+_BALLOT_TYPE = (
+    "array<struct<path: long, tally: string, digest: long, weight: double, "
+    "rival: long, box: string>>"
+)
 _ARROW_MARK = pa.struct(
-    {"path": pa.string(), "tally": pa.string(), "digest": pa.int64(), "weight": pa.float64()}
+    {
+        "path": pa.int64(),
+        "tally": pa.string(),
+        "digest": pa.int64(),
+        "weight": pa.float64(),
+        "rival": pa.int64(),
+        "box": pa.string(),
+    }
 )
 
 
 class Mark(NamedTuple):
-    """What a page adds to one of a path's tallies. Marks with the same digest count once."""
+    """What a page adds to a path's `votes` against a rival, or to a box's `texts` or `articles`.
+
+    The paths of containers are hashed. Marks with the same digest count once.
+    """
 
-    path: str
+    path: int
     tally: str
     digest: int
     weight: float
+    rival: int | None = None
+    box: str | None = None
 
 
 def host_of(url: Column | str) -> Column:
@@ -50,96 +66,129 @@ def host_of(url: Column | str) -> Column:
 
 
 def _ballot(source: str) -> list[Mark]:
-    """The body gets no vote: every page has one, so it says nothing about the host.
+    """A vote counts against every path of the page. Those against the path itself are its total.
 
     An article is known by its first block, so that its edited copies count as one.
     """
     layout, marks = Layout(source), []
-    favourites = layout.favourites()
+    favourites, rivals = layout.favourites(), set(map(digest_of, layout.paths.values()))
     for container, weight in zip(favourites, (1.0, RUNNER_UP_VOTE)):
-        if container == 0:
-            continue
-        text = layout.text_of([container])
+        path, text = digest_of(layout.paths[container]), layout.text_of([container])
         vote = weight * layout.scores[container] / layout.scores[favourites[0]]
-        marks.append(Mark(layout.paths[container], "votes", digest_of(text), vote))
-        article = digest_of(text.partition("\n")[0])
-        for boxes in layout.boxes_in(container):
-            marks.append(Mark(boxes.path, "texts", boxes.digest, 1.0))
-            marks.append(Mark(boxes.path, "articles", article, float(boxes.are_minor)))
+        digest, article = digest_of(text), digest_of(text.partition("\n")[0])
+        marks += [Mark(path, "votes", digest, vote, rival) for rival in rivals]
+        for boxes in layout.boxes_in(container) if container else ():
+            marks.append(Mark(path, "texts", boxes.digest, 1.0, box=boxes.path))
+            marks.append(Mark(path, "articles", article, float(boxes.are_minor), box=boxes.path))
     return marks
 
 
-def main_text(source: str, winning_paths: Sequence[str] = (), inserts: Collection[str] = ()) -> str:
+def main_text(
+    source: str, wins: Iterable[tuple[int, int]] = (), inserts: Collection[str] = ()
+) -> str:
     """The article of one page."""
     layout = Layout(source)
-    return layout.text_of(layout.containers_at(winning_paths), inserts)
+    return layout.text_of(layout.containers_after(wins), inserts)
 
 
-def _tallies(pages: DataFrame) -> DataFrame:
-    """For each host and path, the `votes` of a container, or the `texts` and `articles` of a box.
-
-    Marks are added up before they are shuffled, however large a host is.
-    """
+def _marks(pages: DataFrame) -> DataFrame:
+    """Each host's distinct marks. Repeats are merged before the shuffle, however many there are."""
 
     def ballots(sources: Texts) -> pa.Array:
         return pa.array(map(_ballot, sources.strings.to_pylist()), pa.list_(_ARROW_MARK))
 
     ballot = runtime.on_texts(pages.sparkSession, ballots, _BALLOT_TYPE, "html")
-    sums = [F.sum(F.when(F.col("tally") == name, F.col("weight"))).alias(name) for name in _TALLIES]
     return checkpoint(
         pages.select(host_of("url").alias("host"), F.inline_outer(ballot))
         .where("host IS NOT NULL AND path IS NOT NULL")
-        .groupBy("host", "path", "tally", "digest")
+        .groupBy(*_PAIR, "box", "tally", "digest")
         .agg(F.max("weight").cast("decimal(7, 6)").alias("weight"))
-        .groupBy("host", "path")
-        .agg(*sums)
     )
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """Each `host` with its winning `paths`, best first, and the paths of its `inserts`.
+def _victories(votes: DataFrame, opposition: DataFrame) -> DataFrame:
+    """The pairs in which the path's `votes` are more than those of its rival `against` it."""
+    totals = votes.groupBy(_PAIR).agg(F.sum("weight").alias("votes"))
+    return checkpoint(
+        join_large(totals, opposition, _PAIR, "left").where("votes > coalesce(against, 0)")
+    )
 
-    Ties go to the first path in the alphabet. The same text at the same path votes once, so neither
-    a notice on every page nor many copies of one page can win.
-    """
-    tallies = _tallies(pages)
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    winners = (
-        tallies.where(F.isnotnull("votes"))
-        .withColumn("place", F.row_number().over(by_votes))
-        .where(F.col("place") <= WINNING_PATHS)
-        .withColumn("quorum", F.max("votes").over(Window.partitionBy("host")) * LEAST_VOTE_SHARE)
-        .where("votes >= quorum")
-        .groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"),
-            F.max("quorum").alias("quorum"),
-        )
+
+def _wins(marks: DataFrame) -> DataFrame:
+    """Each host's `wins`, as far as they can change the choice of a page."""
+    votes = marks.where("tally = 'votes' AND path != rival")
+    opposition = (
+        votes.selectExpr("host", "rival AS path", "path AS rival", "weight")
+        .groupBy(_PAIR)
+        .agg(F.sum("weight").alias("against"), (F.max("weight") == 1).alias("overrules"))
+    )
+    defeats = _victories(votes, opposition).selectExpr("host", "rival AS path", "path AS rival")
+    outvoted = join_skewed(votes, defeats, _PAIR).select(_VOTER).distinct()
+    wins = _victories(join_large(votes, outvoted, _VOTER, "left_anti"), opposition)
+
+    # A page needs the wins over its own best container, and those among the paths that gained them.
+    upsets = wins.where("overrules")
+    challengers = upsets.select("host", "path").distinct()
+    theirs = checkpoint(join_skewed(wins, challengers, ["host", "path"]))
+    mutual = join_skewed(theirs, challengers.toDF("host", "rival"), ["host", "rival"])
+    ranked = F.sort_array(F.collect_set(F.struct("votes", "path", "rival")), asc=False)
+    return upsets.unionByName(mutual).groupBy("host").agg(ranked.alias("wins"))
+
+
+def _inserts(marks: DataFrame) -> DataFrame:
+    """Each host's `inserts`. A box is measured by its own container, however rare that is."""
+
+    def total(tally: str) -> Column:
+        return F.sum(F.when(F.col("tally") == tally, F.col("weight"))).alias(tally)
+
+    containers = marks.where("path = rival").groupBy("host", "path").agg(total("votes"))
+    repeated = (
+        marks.where(F.isnotnull("box"))
+        .groupBy("host", "path", "box")
+        .agg(total("texts"), total("articles"))
+        .where(F.col("articles") >= F.col("texts") * INSERT_REPEATS)
     )
-    repeated = tallies.where(F.col("articles") >= F.col("texts") * INSERT_REPEATS)
-    inserts = F.collect_list(F.when(F.col("articles") >= F.col("quorum"), F.col("path")))
     return (
-        join_large(winners, repeated, "host", "left")
-        .groupBy("host", "paths")
-        .agg(F.sort_array(inserts).alias("inserts"))
+        join_large(repeated, containers, ["host", "path"])
+        .where(F.col("articles") >= F.col("votes") * LEAST_INSERT_SHARE)
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("box")).alias("inserts"))
     )
 
 
+def host_paths(pages: DataFrame) -> DataFrame:
+    """Each `host` with the `wins` of a path over a rival, strongest first, and its `inserts`.
+
+    Two paths are compared on the pages that have both, so a host may have any number of templates,
+    however rare. A path wins only by votes from pages where no other path beats it, which a sidebar
+    lacks. A tie is no win. The same text at the same path votes once, so neither a notice on every
+    page nor many copies of one page can win. A list without entries is null, and a host with
+    neither wins nor inserts has no row.
+    """
+    marks = _marks(pages)
+    return join_large(_wins(marks), _inserts(marks), "host", "full")
+
+
 def extract(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """Add `text`, the article in the whole `html`, and its `n_chars`. `winners` are `host_paths`.
 
     References are decoded, white space in a block becomes one space, and blocks are joined by an
-    empty line. A page without a host, or without any of its host's paths, uses its own best
-    container. Null html and a page without an article give the empty text. Every row is kept.
+    empty line. A page uses its own best container unless another of its paths has won against that
+    one. Null html and a page without an article give the empty text. Every row is kept.
     """
 
+    def article(source: str, paths: str, rivals: str, inserts: str) -> str:
+        wins = zip(map(int, paths.split()), map(int, rivals.split()))
+        return main_text(source, wins, set(inserts.split()))
+
     def articles(*columns: Texts) -> pa.Array:
-        rows = zip(*(column.strings.to_pylist() for column in columns))
-        found = [main_text(source, won.split(), set(boxes.split())) for source, won, boxes in rows]
-        return pa.array(found, pa.string())
+        found = map(article, *(column.strings.to_pylist() for column in columns))
+        return pa.array(list(found), pa.string())
 
-    host, *lists = (runtime.spare_name(pages, name) for name in ("host", "paths", "inserts"))
-    listed = winners.select("host", F.array_join("paths", " "), F.array_join("inserts", " "))
+    names = ("host", "paths", "rivals", "inserts")
+    host, *lists = (runtime.spare_name(pages, name) for name in names)
+    arrays = (F.col(name).cast("array<string>") for name in ("wins.path", "wins.rival", "inserts"))
+    listed = winners.select("host", *(F.array_join(array, " ") for array in arrays))
     hosted, listed = pages.withColumn(host, host_of("url")), checkpoint(listed.toDF(host, *lists))
     text = runtime.on_texts(pages.sparkSession, articles, "string", "html", *lists)
     extracted = look_up(hosted, listed, host).withColumn("text", text).drop(host, *lists)

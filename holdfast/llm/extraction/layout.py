@@ -165,24 +165,27 @@ class Layout:
         ranked = sorted(filter(self.scores.get, self.scores), key=self.scores.get, reverse=True)
         return ranked[:1] + [other for other in ranked if self._are_rivals(ranked[0], other)][:1]
 
-    def containers_at(self, winning_paths: Iterable[str]) -> list[int]:
-        """The best container at the first of the paths that the page has, or else its own best.
+    def containers_after(self, wins: Iterable[tuple[int, int]]) -> list[int]:
+        """The page's best container, or else the best one at the path that has beaten it.
 
-        Containers of the same path and the very same classes continue it.
+        `wins` are the hashed paths of a winner and a loser, strongest first. A winner gives way in
+        turn to one that has beaten it. Containers of the same path and the very same classes
+        continue the chosen one.
         """
-        present = set(self.paths.values())
-        path = next((path for path in winning_paths if path in present), None)
-        matching = [number for number in self.paths if path in (None, self.paths[number])]
+        digests = {number: digest_of(path) for number, path in self.paths.items()}
+        present, beaten_by = set(digests.values()), {}
+        for winner, loser in wins:
+            if winner in present:
+                beaten_by.setdefault(loser, winner)
+        path = digests[max(self.paths, key=self.scores.get)]
+        while path in beaten_by:
+            path = beaten_by.pop(path)
+        matching = [number for number in self.paths if digests[number] == path]
         best = max(matching, key=self.scores.get)
         names = self._elements[best].traits.names
         if not names:
             return [best]
-        return [
-            number
-            for number in matching
-            if self.paths[number] == self.paths[best]
-            and self._elements[number].traits.names == names
-        ]
+        return [number for number in matching if self._elements[number].traits.names == names]
 
     def _box_path(self, container: int, element: Element) -> str | None:
         """The path of a block with a class or an id, at whatever depth in the container."""

@@ -4,6 +4,7 @@ import html
 import random
 import re
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -114,6 +115,35 @@ def test_a_host_outvotes_the_pages_that_would_be_misled(spark):
     assert found == list(enumerate([*stories, STORY, alone]))
 
 
+def texts_beside_a_sidebar(spark, cases):
+    side = "<div class=left><p>Also read part {} of our series on gardens.</p></div>"
+    rows = [
+        (number, "http://news.example/", side.format(number) + template.format(story))
+        for number, (template, story) in enumerate(cases)
+    ]
+    return [text for _, text in tuples(extracted(spark, rows), "page_id", "text")]
+
+
+def test_rare_templates_that_share_the_hosts_sidebar_keep_their_articles(spark):
+    stories = [f"{STORY} {STORY} Day {day}." for day in range(60)] + ["Short.", "Brief.", "Terse."]
+    usual = [("<div class=middle><p>{}</p></div>", story) for story in stories]
+    rare = [("<section><p>{}</p></section>", STORY), ("<p>{}</p>", STORY)]
+    *contained, whole_body = texts_beside_a_sidebar(spark, usual + rare)
+    assert contained == [*stories, STORY] and whole_body.endswith(STORY)
+
+
+def test_each_of_many_templates_outvotes_its_misled_page(spark):
+    stories = [f"{STORY} {STORY} Day {day}." for day in range(4)] + ["Short."]
+    templates = [f"<div class=k{number}><p>{{}}</p></div>" for number in range(12)]
+    assert texts_beside_a_sidebar(spark, product(templates, stories)) == stories * 12
+
+
+def test_paths_of_single_pages_do_not_pile_up_at_their_host(spark):
+    page = "<div class=left>Part {0}</div><div id=k{0}>{1} Day {0}.</div>"
+    rows = [(day, "http://a.example/", page.format(day, STORY)) for day in range(30)]
+    assert extraction.host_paths(small_table(spark, rows, PAGES)).count() == 0
+
+
 def test_neither_a_standing_notice_nor_copies_of_a_page_win(spark, monkeypatch):
     monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
     stories = [f"{STORY} Day {number}." for number in range(12)] + ["Short."] * 30
