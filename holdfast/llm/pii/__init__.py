@@ -6,6 +6,7 @@ boundaries and kinds together. It adds names, addresses, dates of birth, nationa
 and phone numbers in national forms.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,20 +17,25 @@ from pyspark.sql import functions as F
 from holdfast.llm import runtime, spans
 from holdfast.llm.pii import rules, semi_crf
 from holdfast.llm.pii.examples import EXAMPLES, weakly_labelled
-from holdfast.llm.pii.lattice import Lattice
+from holdfast.llm.pii.lattice import Cues, Lattice
 from holdfast.llm.pii.semi_crf import SemiCrf
 from holdfast.llm.spans import Span
 from holdfast.llm.texts import Texts
 
 LONGEST_EXAMPLE = 400
 
+log = logging.getLogger(__name__)
+
 
 def _labelled_lattice(examples: Sequence, kinds: tuple[str, ...]) -> tuple[Lattice, np.ndarray]:
-    """Examples whose spans overlap or are no candidate segments are left out."""
+    """Spans of plain words teach the lattice their cues.
+
+    Examples whose spans overlap or are still no candidate segments are left out with a warning.
+    """
 
-    def lattice_of(strings: list[str]) -> tuple[Lattice, dict]:
+    def lattice_of(strings: list[str], cues: Cues = Cues()) -> tuple[Lattice, dict]:
         texts = Texts.of(strings)
-        lattice = Lattice(texts, rules.find_in_batch(texts))
+        lattice = Lattice(texts, rules.find_in_batch(texts), cues)
         places = zip(*(column.tolist() for column in lattice.spans(slice(None))))
         return lattice, {place: segment for segment, place in enumerate(places)}
 
@@ -38,9 +44,24 @@ def _labelled_lattice(examples: Sequence, kinds: tuple[str, ...]) -> tuple[Latti
         is_apart = all(one[1] <= other[0] for one, other in zip(ordered, ordered[1:]))
         return is_apart and all((row, *place) in candidates for place in ordered)
 
-    _, candidates = lattice_of([text for text, _ in examples])
+    strings = [text for text, _ in examples]
+    uncued, candidates = lattice_of(strings)
+    missed = [
+        (row, span.start)
+        for row, (_, labels) in enumerate(examples)
+        for span in labels
+        if (row, span.start, span.end) not in candidates
+    ]
+    cues = uncued.cues_at(*np.array(missed, int).reshape(-1, 2).T)
+    _, candidates = lattice_of(strings, cues)
     usable = [example for row, example in enumerate(examples) if is_usable(row, example[1])]
-    lattice, segments = lattice_of([text for text, _ in usable])
+    if len(usable) < len(examples):
+        log.warning(
+            "%d of %d examples are left out: their spans overlap, split a token or run too far",
+            len(examples) - len(usable),
+            len(examples),
+        )
+    lattice, segments = lattice_of([text for text, _ in usable], cues)
     truth = np.zeros((len(segments), len(kinds)))
     for row, (_, labels) in enumerate(usable):
         for span in labels:
@@ -73,7 +94,7 @@ def fit_unlabelled(docs: DataFrame, examples: int = EXAMPLES) -> SemiCrf:
 def find_personal_data(texts: Texts, model: SemiCrf) -> list[list[Span]]:
     """The spans of each text by kind, the rules' kinds first, and then by start."""
     by_rule = rules.find_in_batch(texts)
-    lattice = Lattice(texts, by_rule)
+    lattice = Lattice(texts, by_rule, model.cues)
     segments, kinds, scores = model.decode(lattice)
     proposed = [[] for _ in by_rule]
     columns = (*lattice.spans(segments), kinds, 1 / (1 + np.exp(-scores)))

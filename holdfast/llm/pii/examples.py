@@ -24,6 +24,13 @@ _STYLES = [
     *[("address", phrases.PERSONAL["address"])] * 4,
     *[("name", phrases.PERSONAL["name"])] * 3,
     *[("name", phrases.UNANNOUNCED_NAMES)] * 3,
+    *[("name", phrases.LOWER_CASE_NAMES)] * 2,
+    ("name", phrases.INTRODUCED_NAMES),
+    ("name", phrases.CHINESE_NAMES),
+    ("name", phrases.ARABIC_NAMES),
+    *[("address", phrases.LOWER_CASE_ADDRESSES)] * 2,
+    *[(None, phrases.LOWER_CASE_PROSE)] * 2,
+    *[(None, phrases.CASELESS_PROSE)] * 3,
     *[(None, phrases.SENTENCE_STARTS)] * 2,
     *[(None, phrases.HARMLESS)] * 10,
 ]

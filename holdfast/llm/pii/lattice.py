@@ -1,24 +1,33 @@
 """The candidate segments of a batch of texts, and features of each segment as a whole."""
 
+import unicodedata
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from holdfast.llm.pii.rules import RULE_KINDS
 from holdfast.llm.ragged import owners_of, runs
 from holdfast.llm.spans import Span
 from holdfast.llm.texts import CharacterMap, StretchHasher, Texts, lower_case, mix
 
-# An entity has at most this many tokens, of which only a few, and neither end, are plain words.
+# An entity has at most this many tokens. Unless a cue opens it, only a few of them, and neither
+# end, are plain words: those in lower case without a digit or an `@`.
 LONGEST_ENTITY = 8
 MOST_PLAIN_WORDS = 3
 
-_CAPITAL, _SMALL, _DIGIT = b"Aa9"
+_CAPITAL, _SMALL, _DIGIT, _CASELESS, _UNSPACED = b"Aa9cu"
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 _MANY = 30
 _ENDING = 4
 
 
 def _class_of(character: str) -> int:
+    script = unicodedata.name(character, "")
+    is_caseless = unicodedata.category(character) in ("Lo", "Lm", "Mn", "Mc")
+    if is_caseless and not (character.islower() or script.startswith(("COMBINING", "VARIATION"))):
+        return _UNSPACED if script.startswith(_UNSPACED_SCRIPTS) else _CASELESS
     if character.isalnum():
         return _DIGIT if character.isdigit() else _CAPITAL if character.isupper() else _SMALL
     return ord(character) if " " <= character <= "~" or character == "\n" else ord("?")
@@ -29,10 +38,17 @@ def _one_of(characters: bytes) -> np.ndarray:
 
 
 _classes = CharacterMap(_class_of)
-_ALPHANUMERIC, _CONSPICUOUS = _one_of(b"Aa9"), _one_of(b"A9@")
+_ALPHANUMERIC, _CONSPICUOUS = _one_of(b"Aa9cu"), _one_of(b"A9@cu")
 _CONNECTOR, _NUMBER_SIGN, _SEPARATOR = _one_of(b".@_%+-/:'"), _one_of(b"+("), _one_of(b" ,.)")
 
 
+class Cues(NamedTuple):
+    """Hashed words after which, and words with which, an entity of plain words may begin."""
+
+    leads: np.ndarray = np.empty(0, np.uint64)
+    openings: np.ndarray = np.empty(0, np.uint64)
+
+
 class _Shapes:
     """Hashes of the character classes of stretches, in which runs of some classes count once."""
 
@@ -48,19 +64,25 @@ class Lattice:
     """Tokens, and the segments from token `firsts[i]` to `lasts[i]` that could be an entity.
 
     A token is a run of letters and digits, with single connecting signs inside it and the sign that
-    opens a number. A segment stays within a line and a sentence.
+    opens a number. In scripts without spaces each letter is a token, and segments are made both of
+    such tokens and of whole runs. A segment stays within a line and a sentence.
     """
 
-    def __init__(self, texts: Texts, by_rule: Sequence[Sequence[Span]]):
-        self._texts = texts
+    def __init__(self, texts: Texts, by_rule: Sequence[Sequence[Span]], cues: Cues = Cues()):
+        self._texts, self.cues = texts, cues
         self._classes = classes = _classes(texts.code_points)
         self._signs = self._signs_in_tokens()
         in_token = _ALPHANUMERIC.take(classes)
         in_token[self._signs] = True
-        self.starts, self.ends = runs(in_token, texts.offsets)
+        run_starts, run_ends = runs(in_token, texts.offsets)
+        letters = np.flatnonzero(classes == _UNSPACED)
+        cuts = np.union1d(
+            letters[~np.isin(letters, run_starts)], letters[~np.isin(letters + 1, run_ends)] + 1
+        )
+        self.starts = np.insert(run_starts, run_starts.searchsorted(cuts), cuts)
+        self.ends = np.insert(run_ends, run_ends.searchsorted(cuts), cuts)
         self.token_offsets = np.searchsorted(self.starts, texts.offsets)
         self.owners = owners_of(self.token_offsets)
-        self.firsts, self.lasts = self._segments()
 
         repeats = np.append(False, classes[1:] == classes[:-1])[: len(classes)]
         repeats[self.starts] = False
@@ -70,6 +92,8 @@ class Lattice:
         spelling = lower_case(texts.code_points)
         spelling[self._digits] = _DIGIT
         self._spelling = StretchHasher(spelling)
+        self._words = self._spelling(self.starts, self.ends)
+        self.firsts, self.lasts = self._segments(cues, cuts)
         self._rule_marks = np.zeros(len(classes) + 1, np.int32)
         found = ((offset, span) for offset, spans in zip(texts.offsets, by_rule) for span in spans)
         for number, (offset, span) in enumerate(found, 1):
@@ -94,25 +118,49 @@ class Lattice:
             (following > tokens)
             & (self.owners[following] == self.owners[tokens])
             & (gap_end - gap_start <= 2)
-            & _SEPARATOR[opening]
-            & _SEPARATOR[closing]
+            & ((gap_end == gap_start) | (_SEPARATOR[opening] & _SEPARATOR[closing]))
             & ((opening != ord(".")) | (gap_start - self.starts[tokens] <= 2))
         )
 
-    def _segments(self) -> tuple[np.ndarray, np.ndarray]:
+    def _leads(self) -> np.ndarray:
+        """The word before each token; 0 at the start of a text."""
+        return np.roll(self._words, 1) * (np.diff(self.owners, prepend=-1) == 0)
+
+    def _segments(self, cues: Cues, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`cuts` are the places where two tokens of one run meet."""
         is_plain = np.ones(len(self.starts), bool)
         marks = np.flatnonzero(_CONSPICUOUS.take(self._classes))
         marked = np.searchsorted(self.ends, marks, "right")
         is_plain[marked[np.append(self.starts, len(self._classes))[marked] <= marks]] = False
 
-        firsts = lasts = np.flatnonzero(~is_plain)
-        plain_words, found = np.zeros(len(firsts), np.int8), []
-        for _ in range(LONGEST_ENTITY):
-            found.append(np.stack([firsts, lasts])[:, ~is_plain[lasts]])
-            plain_words += is_plain[lasts]
-            going = self._runs_on(lasts) & (plain_words <= MOST_PLAIN_WORDS)
-            firsts, lasts, plain_words = firsts[going], lasts[going] + 1, plain_words[going]
-        return tuple(np.hstack(found))
+        is_led = pd.Index(self._leads()).isin(cues.leads)
+        is_cued = is_led | pd.Index(self._words).isin(cues.openings)
+
+        def grown(firsts: np.ndarray, reach: np.ndarray) -> np.ndarray:
+            """The segments from those tokens on, in steps from a token to its `reach`."""
+            lasts, plain_words, found = reach[firsts], np.zeros(len(firsts), np.int8), []
+            for _ in range(LONGEST_ENTITY):
+                is_free = is_cued[firsts]
+                found.append(np.stack([firsts, lasts])[:, is_free | ~is_plain[lasts]])
+                plain_words += is_plain[lasts] & ~is_free
+                going = self._runs_on(lasts) & (plain_words <= MOST_PLAIN_WORDS)
+                firsts, plain_words = firsts[going], plain_words[going]
+                lasts = reach[lasts[going] + 1]
+            return np.hstack(found)
+
+        firsts, tokens = np.flatnonzero(is_cued | ~is_plain), np.arange(len(self.starts))
+        segments = grown(firsts, tokens)
+        if len(cuts):
+            inner = self.starts.searchsorted(cuts)
+            run_lasts = np.delete(tokens, inner - 1)
+            of_runs = grown(np.setdiff1d(firsts, inner), run_lasts[run_lasts.searchsorted(tokens)])
+            segments = np.unique(np.hstack([segments, of_runs]), axis=1)
+        return tuple(segments)
+
+    def cues_at(self, rows: np.ndarray, starts: np.ndarray) -> Cues:
+        """The cues that open segments at those places of those texts, where a token starts."""
+        tokens = np.flatnonzero(np.isin(self.starts, self._texts.offsets[rows] + starts))
+        return Cues(np.unique(self._leads()[tokens]), np.unique(self._words[tokens]))
 
     def spans(self, segments: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text of each segment, and its start and end there."""

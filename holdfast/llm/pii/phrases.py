@@ -1,7 +1,8 @@
 """Made-up personal data and look-alikes, from which a model can learn without labelled text.
 
 Nothing here describes a real person. In a form, `#` is a digit, `^` a capital, `~` a hexadecimal
-digit, and a name in braces is one of the `FILLERS`, a word of the corpus or a valid card number.
+digit, and a name in braces is one of the `FILLERS`, a word of the corpus, random letters or a valid
+card number.
 """
 
 import re
@@ -22,6 +23,9 @@ FILLERS = {
     "November December",
     "place": "North South East West New United General National Public Central Royal Open Grand",
     "thing": "License Commons Union University Bank Park Museum Foundation Source Times City Cup",
+    "han_family": "王 李 张 刘 陈 杨 黄 赵 吴 周",
+    "han_given": "伟 芳 娜 敏 静 强 磊 军 洋 勇 明 华 丽 杰 小 建",
+    "arabic": "محمد أحمد علي حسن خالد عمر يوسف فاطمة مريم سارة ليلى إبراهيم",
 }
 # For each kind: the words that may lead up to it, and its forms. Alternatives are split at `|`.
 PERSONAL = {
@@ -57,6 +61,33 @@ PERSONAL = {
 }
 # A full name of this form needs no lead.
 UNANNOUNCED_NAMES = ("", "{given} {family}|{given} {Word}")
+# Without capitals, only the words before a name or an address and its own words give it away.
+LOWER_CASE_NAMES = (
+    "mr.|mrs.|ms.|dr.|dear|herr|frau|madame|monsieur|señor|señora|name:|signed by|contact",
+    "{given_lower} {family_lower}|{given_lower} {coined}|{coined} {family_lower}",
+)
+INTRODUCED_NAMES = (
+    "my name is",
+    "{given_lower} {family_lower}|{given_lower} {coined}|{coined} {coined}",
+)
+CHINESE_NAMES = (
+    "我叫|我的名字是|姓名:|联系人:",
+    "{han_family}{han_given}|{han_family}{han_given}{han_given}",
+)
+ARABIC_NAMES = ("اسمي|السيد|السيدة", "{arabic} {arabic}")
+LOWER_CASE_ADDRESSES = (
+    "lives at|address:|ship to",
+    "## {word} {road_lower}|### {coined} {road_lower}|## {family_lower} {road_lower}",
+)
+LOWER_CASE_PROSE = (
+    "dear|contact|name|name:|is|it is|by|signed by|at|lives at|to|ship to|address:|at ##|###",
+    "{word} {word}|{coined} {coined}|the {coined}|us {coined}",
+)
+CASELESS_PROSE = (
+    "",
+    "{han_text}|{han_text}，{han_text}。|{han_text} {han_text}|{arabic_text}"
+    "|{arabic_text} {arabic_text}|{arabic_text} {arabic_text} {arabic_text} {arabic_text}",
+)
 # Capitals that only begin a sentence or a title, also after words that could lead up to a name.
 SENTENCE_STARTS = (
     "by|is|by.|is.|at.|to.|name.|contact.|{word}.|{word}:|{Word}.",
@@ -74,6 +105,7 @@ HARMLESS = (
 
 _SLOT = re.compile(r"\{(\w+)\}|[#^~]")
 _ALPHABETS = {"#": string.digits, "^": string.ascii_uppercase, "~": "0123456789abcdef"}
+_SCRIPTS = {"han_text": range(0x4E00, 0x9FA6), "arabic_text": range(0x0627, 0x063B)}
 _CARD_SEPARATORS = {"spaced": " ", "dashed": "-"}
 
 
@@ -94,6 +126,12 @@ def invent(style: tuple[str, str], words: Sequence[str], random: Random) -> tupl
             return random.choice(_ALPHABETS[slot[0]])
         if slot[1] in FILLERS:
             return random.choice(FILLERS[slot[1]].split())
+        if slot[1].endswith("_lower"):
+            return random.choice(FILLERS[slot[1].removesuffix("_lower")].split()).lower()
+        if slot[1] in _SCRIPTS:
+            return "".join(map(chr, random.choices(_SCRIPTS[slot[1]], k=random.randint(2, 7))))
+        if slot[1] == "coined":
+            return "".join(random.choices("aeioubdlmnrst", k=random.randint(6, 9)))
         if slot[1].endswith("card"):
             return _card(slot[1], random)
         word = random.choice(words)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from holdfast.llm.pii.lattice import Lattice
+from holdfast.llm.pii.lattice import Cues, Lattice
 
 STEPS = 50
 LEARNING_RATE = 1.0
@@ -64,7 +64,9 @@ def expectations(
     Gives the probability of each segment (row) and kind (column), and the expected transitions.
     """
     kinds, length = len(transitions), int(ends.max())
-    potentials = np.exp(np.minimum(scores, _MOST_SCORE))
+    # This factor on every token cancels out. It keeps the sums over all labellings within range.
+    shrink = (kinds + 2) ** -0.5
+    potentials = np.exp(np.minimum(scores, _MOST_SCORE)) * (shrink ** (ends - begins))[:, None]
     # The last state is "after a token outside any entity".
     moves = np.vstack([np.exp(transitions), np.ones(kinds)])
     starting = [np.flatnonzero(begins == position) for position in range(length)]
@@ -72,14 +74,14 @@ def expectations(
     forward = np.zeros((length + 1, texts.max() + 1, kinds + 1))
     forward[0, :, kinds] = 1
     for position, here in enumerate(starting):
-        forward[position + 1, :, kinds] = forward[position].sum(axis=1)
+        forward[position + 1, :, kinds] = shrink * forward[position].sum(axis=1)
         arriving = forward[position, texts[here]] @ moves * potentials[here]
         forward[ends[here], texts[here], :kinds] += arriving
 
     backward, leaving = np.ones_like(forward), np.empty_like(potentials)
     for position, here in reversed(list(enumerate(starting))):
         leaving[here] = potentials[here] * backward[ends[here], texts[here], :kinds]
-        backward[position] = backward[position + 1, :, kinds:]
+        backward[position] = shrink * backward[position + 1, :, kinds:]
         np.add.at(backward[position], texts[here], leaving[here] @ moves.T)
 
     before = forward[begins, texts] / backward[0, texts, kinds:]
@@ -88,12 +90,16 @@ def expectations(
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """Known features, their weights for each kind followed by a row of zeros, and transitions."""
+    """Known features, their weights for each kind followed by a row of zeros, and transitions.
+
+    The `cues` are those of the lattice that it was trained on.
+    """
 
     kinds: tuple[str, ...]
     features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
+    cues: Cues
 
     def decode(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Segments, kinds and scores of the best labelling of all the lattice's texts."""
@@ -125,7 +131,7 @@ def train(
     features = pd.Index(seen[counts > 1])
     weights, transitions = np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds),) * 2)
     if not truth.any():
-        return SemiCrf(kinds, features, weights, transitions)
+        return SemiCrf(kinds, features, weights, transitions, lattice.cues)
 
     rows = features.get_indexer(hashes.ravel()).reshape(hashes.shape) % len(weights)
     texts = lattice.owners[lattice.firsts]
@@ -152,4 +158,4 @@ def train(
             values += rate * slope / np.sqrt(total + 1)
         weights[-1] = 0
         np.minimum(transitions, 0, out=transitions)
-    return SemiCrf(kinds, features, weights.astype(np.float32), transitions)
+    return SemiCrf(kinds, features, weights.astype(np.float32), transitions, lattice.cues)

@@ -138,6 +138,46 @@ def test_the_model_adds_kinds_that_no_rule_knows(model):
     }
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("my name is john smith and i need help", "my name is [NAME] and i need help"),
+        ("she lives at 12 baker street with a cat", "she lives at [ADDRESS] with a cat"),
+        ("姓名: 王伟", "姓名: [NAME]"),
+        ("مرحبا اسمي محمد علي", "مرحبا اسمي [NAME]"),
+        ("please contact our office, it is open at 12 every day", None),
+        ("今天天气很好，我们去公园散步。", None),
+        ("الطقس جميل اليوم في المدينة", None),
+    ],
+)
+def test_entities_need_no_capitals(model, text, expected):
+    assert pii.masked(text, findings(model, text)[0]) == (expected or text)
+
+
+@pytest.mark.parametrize(
+    "form, parts, gap",
+    [
+        ("ask for {} at the desk", "ada bo cy dee eli fay gus hal", " "),
+        ("请找{}办理手续", "赵 钱 孙 李 周 吴 郑 王", ""),
+        ("कृपया {} से मिलें", "सीता गीता रवि मीना राजू अनु हरि उमा", " "),
+    ],
+)
+def test_labelled_spans_without_capitals_are_learned(spark, form, parts, gap):
+    *names, unseen = map(gap.join, product(parts.split(), repeat=2))
+    start = form.index("{")
+    rows = [(form.format(name), [Span("clerk", start, start + len(name))]) for name in names]
+    learned = pii.fit(spark.createDataFrame(rows, f"text string, spans {spans.SPANS_TYPE}"))
+    [found] = findings(learned, form.format(unseen))
+    assert [span[:3] for span in found] == [("clerk", start, start + len(unseen))]
+
+
+def test_expectations_stay_finite_where_every_token_is_a_candidate():
+    begins = np.arange(pii.LONGEST_EXAMPLE)
+    scores, transitions = np.zeros((len(begins), 9)), np.zeros((9, 9))
+    marginals, _ = semi_crf.expectations(0 * begins, begins, begins + 1, scores, transitions)
+    assert np.allclose(marginals, 0.1)
+
+
 def test_held_out_accuracy(model, sample_folder):
     passages = [
         doc["text"][:150].rpartition(" ")[0] for doc in read_rows(sample_folder, "documents")
