@@ -8,6 +8,7 @@ and phone numbers in national forms.
 
 import logging
 from collections.abc import Callable, Sequence
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from holdfast.llm.pii import rules, semi_crf
 from holdfast.llm.pii.examples import EXAMPLES, weakly_labelled
 from holdfast.llm.pii.lattice import Cues, Lattice
 from holdfast.llm.pii.semi_crf import SemiCrf
+from holdfast.llm.pii.windows import in_windows
 from holdfast.llm.spans import Span
 from holdfast.llm.texts import Texts
+from holdfast.sources.scratch import checkpoint
 
 LONGEST_EXAMPLE = 400
 
@@ -72,16 +75,16 @@ def _labelled_lattice(examples: Sequence, kinds: tuple[str, ...]) -> tuple[Latti
 def fit(examples: DataFrame, most_examples: int = EXAMPLES) -> SemiCrf:
     """Learn from rows of `text` and `spans`, each span with a kind, a start and an end.
 
-    The fit takes a sample of at most `most_examples` rows of at most `LONGEST_EXAMPLE` characters.
-    Without any span the model finds nothing.
+    Texts are cut into windows of up to `LONGEST_EXAMPLE` characters that keep their spans whole.
+    The fit takes at most `most_examples` of them, with and without spans in turn, so that rare
+    spans are not sampled away. Without any span the model finds nothing.
     """
-    sample = (
-        examples.where(F.length("text") <= LONGEST_EXAMPLE)
-        .select("text", F.coalesce("spans", F.array()))
-        .orderBy(F.xxhash64("text"))
-        .limit(most_examples)
-        .collect()
-    )
+    windows = checkpoint(in_windows(examples, LONGEST_EXAMPLE))
+    drawn = [
+        windows.where(part).orderBy(F.xxhash64("text")).limit(most_examples).collect()
+        for part in (F.size("spans") > 0, F.size("spans") == 0)
+    ]
+    sample = list(filter(None, chain.from_iterable(zip_longest(*drawn))))[:most_examples]
     kinds = tuple(sorted({span.kind for _, labels in sample for span in labels}))
     return semi_crf.train(*_labelled_lattice(sample, kinds), kinds)
 

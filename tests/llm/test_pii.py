@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.llm import pii, queries, spans
-from holdfast.llm.pii import examples, rules, semi_crf
+from holdfast.llm.pii import examples, rules, semi_crf, windows
 from holdfast.llm.pii.lattice import LONGEST_ENTITY, Lattice
 from holdfast.llm.spans import Span
 from holdfast.llm.texts import Texts
@@ -233,6 +233,29 @@ def test_hand_labelled_examples_teach_a_new_kind(spark):
     ] == [("badge", 15, 21)]
 
 
+def test_long_labelled_texts_teach_their_rare_spans(spark):
+    filler = "then we walked on to Room 7 and sat down " * 200
+    rows = [
+        (f"{filler}badge B-{n:04} {filler}", [Span("badge", len(filler) + 6, len(filler) + 12)])
+        for n in range(30)
+    ]
+    learned = pii.fit(spark.createDataFrame(rows, f"text string, spans {spans.SPANS_TYPE}"), 60)
+    [found] = findings(learned, "Room 12, badge B-7731")
+    assert [span[:3] for span in found] == [("badge", 15, 21)]
+
+
+@settings(deadline=None)
+@given(st.text("ab \U0001f600", max_size=90), st.sets(st.integers(0, 90)), st.integers(1, 30))
+def test_windows_keep_all_text_and_every_span_whole(text, places, size):
+    edges = sorted(place for place in places if place <= len(text))
+    labels = [Span("kind", *pair) for pair in zip(edges[::2], edges[1::2])]
+    marked = [text[span.start : span.end] for span in labels]
+    cut = windows.windows_of(text, labels, size)
+    assert "".join(part for part, _ in cut) == text
+    assert [part[span.start : span.end] for part, found in cut for span in found] == marked
+    assert all(len(part) <= size or part in marked for part, _ in cut)
+
+
 def test_without_examples_only_the_rules_speak(spark):
     empty = pii.fit(small_table(spark, [], f"text string, spans {spans.SPANS_TYPE}"))
     assert findings(empty, "Mr. John Doe, 10.0.0.1") == [[Span("ip", 14, 22)]]
