@@ -7,7 +7,7 @@ phrases times that cost estimate the cross entropy. The language with the lowest
 
 import math
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -29,14 +29,26 @@ REFERENCE_BYTES = 2**18
 # A model takes about twenty times the bytes of the text that it is built from.
 ALL_REFERENCE_BYTES = 2**23
 LEAST_SCORE = 0.5
+# A text is foreign to a language beyond this many times the bits per byte that three quarters of
+# the language's held-out texts need. So many bytes more are granted for a stray name or code.
+FOREIGN_FACTOR = 1.75
+GRACE_BYTES = 128
 # A text is parsed in blocks, side by side. A new phrase begins with each, in every language alike.
 BLOCK_BYTES = 512
 
 _LETTER = r"\p{L}"
 _PORTION_BYTES = 2**21
-_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+# A held-out text with fewer bits per byte is a near copy, and says nothing about new texts.
+_COPY_BITS = 1.0
+_LEAST_HELD_OUT = 5
+_PREDICTION = "lang_pred string, score double, bits_per_byte double, is_foreign boolean"
 _ARROW_PREDICTION = pa.struct(
-    {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()}
+    {
+        "lang_pred": pa.string(),
+        "score": pa.float64(),
+        "bits_per_byte": pa.float64(),
+        "is_foreign": pa.bool_(),
+    }
 )
 
 
@@ -111,9 +123,10 @@ class SuffixAutomaton(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A suffix automaton for each language, in alphabetical order."""
+    """A suffix automaton for each language, in alphabetical order, and its most bits per byte."""
 
     automata: dict[str, SuffixAutomaton]
+    bounds: dict[str, float] = field(default_factory=dict)
 
     def phrase_counts(self, letters: Ragged) -> np.ndarray:
         """The phrases that each text (row) needs in each language (column)."""
@@ -134,7 +147,7 @@ class LanguageModel:
     def predict(self, texts: Texts) -> pa.Array:
         """Language, score and cross entropy of each text of a batch."""
         if not self.automata:
-            return pa.array([(UNDETERMINED, 0.0, None)] * len(texts), _ARROW_PREDICTION)
+            return pa.array([(UNDETERMINED, 0.0, None, False)] * len(texts), _ARROW_PREDICTION)
         letters = letters_of(texts)
         costs = np.array([automaton.phrase_bits for automaton in self.automata.values()])
         bits = self.phrase_counts(letters) * costs
@@ -142,14 +155,30 @@ class LanguageModel:
         scores = 1 / np.exp((fewest[:, None] - bits) / costs.mean()).sum(axis=1)
         has_letter = pc.match_substring_regex(texts.strings, _LETTER)
         winners = pa.array(list(self.automata)).take(bits.argmin(axis=1))
+        bounds = np.array([self.bounds.get(lang, math.inf) for lang in self.automata])
         columns = {
             "lang_pred": pc.if_else(has_letter, winners, UNDETERMINED),
             "score": pc.if_else(has_letter, scores, 0.0),
             "bits_per_byte": pc.if_else(has_letter, fewest / np.maximum(letters.lengths, 1), None),
+            "is_foreign": fewest > bounds[bits.argmin(axis=1)] * (letters.lengths + GRACE_BYTES),
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
+def _automaton(texts: list[str], size: int) -> SuffixAutomaton:
+    return SuffixAutomaton.of(letters_of(Texts.of([" ".join(texts)])).values[:size].tobytes())
+
+
+def _bound(texts: list[str], size: int) -> float:
+    """The most bits per byte of a language's texts, from parsing one half of them by the other."""
+    if len(texts) < 2 * _LEAST_HELD_OUT:
+        return math.inf
+    parsed = LanguageModel({"half": _automaton(texts[::2], size)}).predict(Texts.of(texts[1::2]))
+    bits = parsed.field("bits_per_byte").drop_null().to_numpy()
+    fresh = bits[bits >= _COPY_BITS]
+    return FOREIGN_FACTOR * np.quantile(fresh, 0.75) if len(fresh) >= _LEAST_HELD_OUT else math.inf
+
+
 def _reference_texts(labelled: DataFrame, size: int) -> DataFrame:
     """Each language's distinct texts with the smallest hashes, a little more than `size` bytes.
 
@@ -183,6 +212,9 @@ def fit(
     A language is learned from a sample of its distinct texts of at most `reference_bytes`, or of
     its equal share of `all_reference_bytes` if that is less. The sample depends neither on the
     order of the rows nor on repeats. The automata are built on the executors.
+
+    The same sample gives each language's bound on bits per byte. With fewer than ten texts, not
+    counting near copies, none can be measured and the bound is infinite.
     """
     runtime.prepare(labelled.sparkSession)
     labelled = labelled.select(
@@ -192,9 +224,9 @@ def fit(
     size = max(1, min(reference_bytes, all_reference_bytes // max(languages, 1)))
 
     def build(sample: pa.Table) -> pa.Table:
-        joined = " ".join(sample.sort_by("key")["text"].to_pylist())
-        automaton = SuffixAutomaton.of(letters_of(Texts.of([joined])).values[:size].tobytes())
-        row = {"lang": sample["lang"][0].as_py(), **automaton._asdict()}
+        texts = sample.sort_by("key")["text"].to_pylist()
+        automaton, bound = _automaton(texts, size), _bound(texts, size)
+        row = {"lang": sample["lang"][0].as_py(), **automaton._asdict(), "bound": bound}
         tables = {name: row[name].tobytes() for name in ("labels", "targets", "openings")}
         return pa.Table.from_pylist([row | tables])
 
@@ -204,9 +236,10 @@ def fit(
         .applyInArrow(
             build,
             "lang string, labels binary, targets binary, openings binary, "
-            "dead_end long, phrase_bits double",
+            "dead_end long, phrase_bits double, bound double",
         )
     )
+    rows = sorted(built.collect())
     automata = {
         row.lang: SuffixAutomaton(
             np.frombuffer(row.labels, np.uint8),
@@ -215,9 +248,9 @@ def fit(
             row.dead_end,
             row.phrase_bits,
         )
-        for row in sorted(built.collect())
+        for row in rows
     }
-    return LanguageModel(automata)
+    return LanguageModel(automata, {row.lang: row.bound for row in rows})
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
@@ -238,14 +271,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first language of the alphabet. A null text, a text without a letter and any text
     under a model without languages get `und`, 0 and null. There is one row for each input row.
     """
-    return runtime.with_fields(docs, _prediction(docs, model))
+    return runtime.with_fields(docs, _prediction(docs, model).dropFields("is_foreign"))
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE
 ) -> DataFrame:
-    """The documents, unchanged, that are in a learned language with at least that score."""
+    """The documents, unchanged, that are in a learned language with at least that score.
+
+    The score only compares the learned languages. So a text must also keep within the winner's
+    bound on bits per byte, which gibberish and other languages exceed.
+    """
     prediction = _prediction(docs, model)
     return docs.where(
-        (prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= least_score)
+        (prediction["lang_pred"] != UNDETERMINED)
+        & (prediction["score"] >= least_score)
+        & ~prediction["is_foreign"]
     )

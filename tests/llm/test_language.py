@@ -1,5 +1,8 @@
 """Language identification against a naive parse, and on held-out documents."""
 
+import random
+import string
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,6 +100,22 @@ def test_the_sample_is_bounded_and_does_not_depend_on_order_or_repeats(spark):
     assert one.phrase_bits <= 10 and one.targets.tolist() == other.targets.tolist()
 
 
+def test_gibberish_and_unlearned_languages_go_and_new_texts_stay(spark, larger_folder):
+    docs = [doc for doc in read_rows(larger_folder, "documents") if len(doc["text"]) > 1000]
+    known = [(doc["lang"], doc["text"]) for doc in docs if doc["lang"] in ("de", "en")]
+    model = language.fit(small_table(spark, known[::2], LABELLED))
+
+    def share_kept(texts):
+        kept = language.keep_identified(documents(spark, enumerate(texts)), model)
+        return kept.count() / len(texts)
+
+    # Gibberish made up for the test.
+    noise = "".join(random.Random(2).choices(string.ascii_lowercase + "    ", k=2000))
+    assert share_kept([noise]) == 0
+    assert share_kept([doc["text"] for doc in docs if doc["lang"] == "es"]) <= 0.02
+    assert share_kept([text for _, text in known[1::2]]) >= 0.99
+
+
 def test_held_out_accuracy(spark, larger_folder):
     truth = {doc["doc_id"]: doc["lang"] for doc in read_rows(larger_folder, "documents")}
     found = queries.document_languages(spark, larger_folder).collect()
