@@ -29,10 +29,12 @@ RULES = {
 _ANY_SIGN = r"[:=(<]|--|#define|ENV|setenv|AKIA|[0-9a-f]{24}"
 
 
-def find_secrets(text: str, least_score: float = LEAST_SCORE) -> list[Span]:
+def find_secrets(
+    text: str, least_score: float = LEAST_SCORE, whole_matches: bool = False
+) -> list[Span]:
     """The secrets of one text by their start, and then in the order of `RULES`."""
     by_rule = [
-        Span(kind, *found.span(1))
+        Span(kind, *found.span(0 if whole_matches else 1))
         for kind, (pattern, shortest) in RULES.items()
         for found in re.finditer(pattern, text)
         if len(found[1]) >= shortest
@@ -41,15 +43,21 @@ def find_secrets(text: str, least_score: float = LEAST_SCORE) -> list[Span]:
     return sorted(found, key=lambda span: span.start)
 
 
-def scan(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def scan(
+    docs: DataFrame, least_score: float = LEAST_SCORE, whole_matches: bool = False
+) -> DataFrame:
     """Add `spans`, the secrets of the whole text. A null or empty text has none.
 
-    A span covers the secret without its name. All findings of the patterns stay, even where kinds
-    overlap; a scored literal is added unless they cover it. There is one row for each input row.
+    A span covers the secret without its name; with `whole_matches`, an `assign` span begins at the
+    name. All findings of the patterns stay, even where kinds overlap; a scored literal is added
+    unless they cover it. There is one row for each input row.
     """
 
     def find(texts: Texts) -> pa.Array:
-        found = {row: find_secrets(text, least_score) for row, text in texts.matching(_ANY_SIGN)}
+        found = {
+            row: find_secrets(text, least_score, whole_matches)
+            for row, text in texts.matching(_ANY_SIGN)
+        }
         return spans.to_arrow([found.get(row, []) for row in range(len(texts))])
 
     return docs.withColumn(

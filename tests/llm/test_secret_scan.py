@@ -20,14 +20,14 @@ ASSIGNMENT = (
 FRAGMENTS = [*"=: \"'\né(", "token", "API_KEY", "ſecret", "AKIA", "ABCD1234", "0123456789ab", "abc"]
 
 
-def naive_findings(text):
+def naive_findings(text, whole_matches=False):
     rules = [
         ("assign", re.compile(ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -183,7 +183,7 @@ def test_texts_without_an_assignment_sign_are_scanned_too(spark):
 
 def test_the_query_digests_every_document(spark, larger_folder):
     def expected(doc):
-        found = naive_findings(doc["text"])
+        found = naive_findings(doc["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = [[span[0] for span in found].count(kind) for kind in ("assign", "access", "hex")]
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -191,3 +191,11 @@ def test_the_query_digests_every_document(spark, larger_folder):
     rows = sorted(map(expected, read_rows(larger_folder, "documents")))
     assert any(row[1] for row in rows)
     assert tuples(queries.secret_findings(spark, larger_folder)) == rows
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"é Token = '{'ab12' * 6}' and secret=short"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35"
+    expected = (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert tuples(queries.secret_findings(spark, str(tmp_path))) == [expected]
