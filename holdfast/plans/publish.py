@@ -1,8 +1,8 @@
 """The whole analysis: from the two raw exports to the thirteen published tables.
 
-CSV exports are parsed once. The monthly export is cleaned once, on its way into
-`activity_enriched`. Everything after that reads the published tables, and only the columns it
-needs.
+CSV exports are parsed once. The monthly export is shuffled once, into buckets of customers, and
+cleaned once, on its way into `activity_enriched`. Everything after that reads the published tables,
+and only the columns it needs.
 """
 
 from collections.abc import Callable, Mapping
@@ -51,6 +51,7 @@ READING_ORDER = {
 }
 KEPT, BUILT = "kept", "built"
 
+_READ_BY_CUSTOMER = ("customer_id", "month_start", "tenure_month", *features.FINAL_SIGNALS.values())
 _LISTING_SCHEMA = "table_name string, action string, row_count bigint, column_count int"
 
 
@@ -76,6 +77,7 @@ class AnalysisRun:
         self.warehouse = warehouse
         self.resume = resume
         self._stamp = f"{__version__} {warehouse.file_format} {exports.fingerprint()}"
+        self._by_customer: DataFrame | None = None
 
     def run(self) -> DataFrame:
         """Publish all tables, and list what was done with each and its size as read back."""
@@ -89,6 +91,7 @@ class AnalysisRun:
         """Audit, clean and verify the exports, and publish the two tables that the rest reads."""
         if self._is_kept(ACTIVITY) and self._is_kept(FEATURES):
             return [self._list(name, KEPT) for name in (ACTIVITY, FEATURES)]
+        self.exports = self.exports.bucketed()
         customers = self._audit_and_clean() if self.exports.is_raw else self.exports.customers()
         listing = self._publish(
             {ACTIVITY: lambda: features.enrich_activity(customers, self.exports.activity())}
@@ -96,7 +99,8 @@ class AnalysisRun:
         if self.exports.is_raw:
             rows = self.exports.raw_activity.count(), listing[0].row_count
             log.info("%s cleaned: rows_in=%d, rows_out=%d", ACTIVITY_EXPORT, *rows)
-        activity = self.warehouse.read(ACTIVITY)
+        published = self.warehouse.read(ACTIVITY).select(*_READ_BY_CUSTOMER)
+        activity = self._by_customer = self.exports.buckets.regroup(published)
         builders = {FEATURES: lambda: features.customer_features(customers, activity)}
         more, _ = together(
             self.spark, lambda: self._publish(builders), lambda: _verify(customers, activity)
@@ -104,8 +108,8 @@ class AnalysisRun:
         return listing + more
 
     def _audit_and_clean(self) -> DataFrame:
-        log_rows("audit", quality.issue_log(*self.exports.parsed_once().raw_tables().values()))
-        return self.exports.clean_and_report(CUSTOMER_EXPORT)
+        log_rows("audit", quality.issue_log(*self.exports.raw_tables().values()))
+        return self.exports.buckets.regroup(self.exports.clean_and_report(CUSTOMER_EXPORT))
 
     def _log_ranges(self) -> None:
         """One mistyped future month moves every figure of the latest month, and shows here."""
@@ -117,7 +121,8 @@ class AnalysisRun:
             log.info("%s: %s to %s, with %d and %d rows there and %d missing", title, *figures)
 
     def _reports(self) -> Builders:
-        customers, activity = self.warehouse.read(FEATURES), self.warehouse.read(ACTIVITY)
+        customers = self.warehouse.read(FEATURES)
+        activity = self._by_customer or self.warehouse.read(ACTIVITY)
         return {
             RISK_SCORES: lambda: risk.risk_scores(customers),
             "cohort_retention_matrix": lambda: cohorts.cohort_matrix(
@@ -154,7 +159,8 @@ class AnalysisRun:
             table = builders[name]()
             if name in READING_ORDER:
                 table = table.orderBy(F.expr(READING_ORDER[name]), table.columns[0])
-            self.warehouse.write(name, table, PARTITIONS.get(name, ()), self._stamp)
+            partitions = PARTITIONS.get(name, ())
+            self.warehouse.write(name, table, partitions, self._stamp, rebalance=False)
             return self._list(name, BUILT)
 
         return list(for_each(self.spark, builders, publish).values())

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import cleaning, reconcile
 from holdfast.operators.frames import labelled
 from holdfast.plans.clean_store import FEEDS, CleanStore
+from holdfast.plans.concurrency import for_each
 from holdfast.plans.exports import Exports, Stored
-from holdfast.plans.publish import ACTIVITY, AnalysisRun
+from holdfast.plans.publish import ACTIVITY, FEATURES, AnalysisRun
 from holdfast.plans.reporting import log
+from holdfast.sources.buckets import Buckets
 from holdfast.sources.inputs import fingerprint
 from holdfast.sources.versions import Versions
 from holdfast.sources.warehouse import Warehouse
@@ -42,7 +44,9 @@ class Releases:
     def start_once(self, exports: Exports) -> None:
         """Store the main exports and publish them as release 1, unless that has been done."""
         if not self._store.is_loaded():
-            self._store.load(exports.customers(), exports.activity(), exports.count_raw_rows())
+            exports = exports.bucketed()
+            cleaned = exports.customers(), exports.activity()
+            self._store.load(*cleaned, exports.count_raw_rows(), exports.buckets.count)
         if not self.count():
             self._publish([], feeds="")
 
@@ -61,14 +65,18 @@ class Releases:
     def changes(self, before: int, after: int) -> DataFrame:
         """For each table, its rows in two releases and the keys added, removed and changed."""
         old, new = self.tables(before), self.tables(after)
+        buckets = Buckets.for_rows(self.spark, new.read(ACTIVITY).count())
 
         def of_table(name: str) -> DataFrame:
-            rows = new.read(name)
-            keys = cleaning.ACTIVITY_KEY if name == ACTIVITY else rows.columns[:1]
-            return reconcile.count_changes(old.read(name), rows, keys, CHANGE_TOLERANCE)
+            was, now = old.read(name), new.read(name)
+            keys = cleaning.ACTIVITY_KEY if name == ACTIVITY else now.columns[:1]
+            if name not in (ACTIVITY, FEATURES):
+                return reconcile.count_changes(was, now, keys, CHANGE_TOLERANCE)
+            was, now = buckets.regroup(was), buckets.regroup(now)
+            return reconcile.count_changes(was, now, keys, CHANGE_TOLERANCE, buckets.key)
 
         names = self._register.current()["releases"][after - 1]["tables"]
-        return labelled({name: of_table(name) for name in names}, "table_name")
+        return labelled(for_each(self.spark, names, of_table), "table_name")
 
     def _publish(self, earlier: list[dict], feeds: str) -> None:
         number = len(earlier) + 1
