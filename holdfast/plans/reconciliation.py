@@ -192,7 +192,7 @@ def reconcile_layers(
     published tables or in `report_to`. The log gives each group's count, that path and a preview.
     """
     spark = exports.spark
-    groups = _check_groups(sql_layer.PublishedLayer(exports.parsed_once()), warehouse)
+    groups = _check_groups(sql_layer.PublishedLayer(exports.bucketed()), warehouse)
 
     def run_group(name: str) -> tuple[tuple, DataFrame]:
         checks = checkpoint(groups[name]())

@@ -21,7 +21,8 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
 
     The table of failed checks outlasts the application; the log gives its path.
     """
-    exports, published = Exports(spark, folder).cleaned_once(), Warehouse.temporary(spark)
+    exports = Exports(spark, folder).bucketed().cleaned_once()
+    published = Warehouse.temporary(spark)
     AnalysisRun(exports, published).run()
     report_to = Warehouse(spark, lasting_folder(spark, "reconciliation"))
     return reconciliation.reconcile_layers(exports, published, report_to)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.joins import sift
-from holdfast.operators import reconcile
+from holdfast.operators import cleaning, reconcile
+from holdfast.plans import sql_layer
+from holdfast.plans.exports import Exports
 from holdfast.sources import buckets
 from holdfast.sources.buckets import Buckets
 from tests.support import tuples
@@ -59,3 +61,15 @@ def test_sifting_keeps_every_match_and_few_other_rows(session, shuffles_of):
     assert set(range(0, 10_000, 20)) <= set(ids) and len(ids) < 800
     assert len(ids) + others.count() == 10_000
     assert "id" not in shuffles_of(others)
+
+
+def test_both_layers_are_recomputed_from_buckets_without_a_shuffle(
+    session, odd_folder, shuffles_of
+):
+    plain = Exports(session, odd_folder)
+    exports = plain.bucketed().cleaned_once()
+    versions = cleaning.distinct_activity(exports.raw_activity)
+    assert shuffles_of(versions) == []
+    assert tuples(versions) == tuples(cleaning.distinct_activity(plain.raw_activity))
+    for report in ("survival_curve", "cohort_retention"):
+        assert "customer_id" not in shuffles_of(sql_layer.Layer(exports).report(report))
