@@ -6,7 +6,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.files import rows_per_file
+from holdfast.session import size_tasks
+from holdfast.sources.files import rows_per_file, total_bytes
 from holdfast.sources.inputs import locate, read_input
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.scratch import scratch_folder
@@ -45,6 +46,7 @@ class Deliveries:
 
     def stream(self) -> DataFrame:
         """The files as a stream with the table's declared schema."""
+        size_tasks(self.spark, total_bytes(self.spark, self.path))
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
