@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.joins import sift
-from holdfast.operators import cleaning, reconcile
+from holdfast.operators import cleaning, quality, reconcile
 from holdfast.plans import sql_layer
 from holdfast.plans.exports import Exports
 from holdfast.sources import buckets
 from holdfast.sources.buckets import Buckets
-from tests.support import tuples
+from tests.support import assert_same_rows, expected_rows, rows_of, tuples
 
 
 @pytest.fixture
@@ -73,3 +73,17 @@ def test_both_layers_are_recomputed_from_buckets_without_a_shuffle(
     assert tuples(versions) == tuples(cleaning.distinct_activity(plain.raw_activity))
     for report in ("survival_curve", "cohort_retention"):
         assert "customer_id" not in shuffles_of(sql_layer.Layer(exports).report(report))
+
+
+def test_bucketed_exports_are_audited_and_enriched_without_a_shuffle(
+    session, odd_folder, shuffles_of
+):
+    exports = Exports(session, odd_folder).bucketed()
+    results = {
+        "quality_issue_log": quality.issue_log(*exports.raw_tables().values()),
+        "activity_enriched": exports.enriched_activity(),
+    }
+    for name, result in results.items():
+        assert shuffles_of(result) == []
+        expected = expected_rows(name, odd_folder)
+        assert_same_rows(rows_of(result.select(*expected[0])), expected)
