@@ -9,8 +9,10 @@ from holdfast.joins import sift
 from holdfast.operators import cleaning, quality, reconcile
 from holdfast.plans import sql_layer
 from holdfast.plans.exports import Exports
+from holdfast.plans.publish import ACTIVITY, FEATURES, AnalysisRun
 from holdfast.sources import buckets
 from holdfast.sources.buckets import Buckets
+from holdfast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, expected_rows, rows_of, tuples
 
 
@@ -87,3 +89,15 @@ def test_bucketed_exports_are_audited_and_enriched_without_a_shuffle(
         assert shuffles_of(result) == []
         expected = expected_rows(name, odd_folder)
         assert_same_rows(rows_of(result.select(*expected[0])), expected)
+
+
+def test_a_run_resumes_from_activity_that_is_not_in_buckets(
+    session, odd_folder, tmp_path, monkeypatch, shuffles_of
+):
+    monkeypatch.setattr(buckets, "MOST_FILES_PER_BUCKET", 0)
+    exports, warehouse = Exports(session, odd_folder), Warehouse(session, str(tmp_path))
+    run = AnalysisRun(exports, warehouse, resume=True)
+    warehouse.write(ACTIVITY, exports.enriched_activity(), stamp=run._stamp)
+    assert [entry.action for entry in run.publish_cleaned_tables()] == ["kept", "built"]
+    assert "customer_id" not in shuffles_of(run._by_customer.groupBy("customer_id").count())
+    assert_same_rows(rows_of(warehouse.read(FEATURES)), expected_rows(FEATURES, odd_folder))
