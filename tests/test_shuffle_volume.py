@@ -101,3 +101,14 @@ def test_a_run_resumes_from_activity_that_is_not_in_buckets(
     assert [entry.action for entry in run.publish_cleaned_tables()] == ["kept", "built"]
     assert "customer_id" not in shuffles_of(run._by_customer.groupBy("customer_id").count())
     assert_same_rows(rows_of(warehouse.read(FEATURES)), expected_rows(FEATURES, odd_folder))
+
+
+def test_csv_exports_are_bucketed_unless_an_id_is_hot(
+    session, odd_folder, tmp_path, monkeypatch, shuffles_of
+):
+    delivered = Exports(session, odd_folder).copy_as_csv(str(tmp_path))
+    assert shuffles_of(delivered.bucketed().parsed_once().activity()) == []
+    monkeypatch.setattr(buckets, "CROWDED_BUCKET_ROWS", 1)
+    crowded = delivered.bucketed()
+    assert crowded.raw_activity is delivered.raw_activity
+    assert_same_rows(rows_of(crowded.activity()), expected_rows("clean_activity", odd_folder))
