@@ -11,6 +11,7 @@ from holdfast.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS, TASK_DEFAUL
 
 LARGEST_INPUTS = {
     "stream_daily_activity": "account_events",
+    "activity_from_events": "account_events",
 }
 
 
