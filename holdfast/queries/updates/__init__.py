@@ -6,13 +6,16 @@ from holdfast.plans.clean_store import UpdatedTable
 from holdfast.plans.exports import Exports
 from holdfast.plans.history_store import HistoryStore
 from holdfast.plans.refresh import MonthlyRefresh
+from holdfast.sources.buckets import Buckets
 from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.schemas import ACTIVITY_FEED, CUSTOMER_FEED
 from holdfast.sources.scratch import scratch_folder
 
 
-def _merged(table: UpdatedTable, cleaned: DataFrame, feed: Deliveries) -> DataFrame:
-    table.load_once(cleaned)
+def _merged(
+    table: UpdatedTable, cleaned: DataFrame, feed: Deliveries, buckets: int | None = None
+) -> DataFrame:
+    table.load_once(cleaned, buckets)
     for batch in feed.batches():
         table.apply(batch)
     return table.with_history()
@@ -29,7 +32,9 @@ def activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored monthly fact table after merging the monthly feed, batch by batch."""
     table = UpdatedTable.of_activity(spark, scratch_folder(spark, "activity"))
     feed = Deliveries.replay(spark, folder, ACTIVITY_FEED)
-    return _merged(table, Exports(spark, folder).activity(), feed)
+    exports = Exports(spark, folder)
+    buckets = Buckets.for_rows(spark, exports.raw_activity.count())
+    return _merged(table, exports.activity(), feed, buckets.count)
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

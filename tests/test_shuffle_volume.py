@@ -10,7 +10,8 @@ from holdfast.operators import cleaning, quality, reconcile
 from holdfast.plans import sql_layer
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import ACTIVITY, FEATURES, AnalysisRun
-from holdfast.sources import buckets
+from holdfast.queries import updates
+from holdfast.sources import buckets, keyed_table
 from holdfast.sources.buckets import Buckets
 from holdfast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, expected_rows, rows_of, tuples
@@ -112,3 +113,25 @@ def test_csv_exports_are_bucketed_unless_an_id_is_hot(
     crowded = delivered.bucketed()
     assert crowded.raw_activity is delivered.raw_activity
     assert_same_rows(rows_of(crowded.activity()), expected_rows("clean_activity", odd_folder))
+
+
+@pytest.fixture
+def sifted(monkeypatch):
+    """No keys fit a broadcast. Gathers the rows that each sifting kept out of its join."""
+    spared = []
+
+    def sift_and_note(rows, keys):
+        candidates, others = sift(rows, keys)
+        spared.append(others)
+        return candidates, others
+
+    for module in (keyed_table,):
+        monkeypatch.setattr(module, "fits_broadcast", lambda keys: False)
+        monkeypatch.setattr(module, "sift", sift_and_note)
+    return spared
+
+
+def test_a_large_feed_is_joined_with_only_some_stored_rows(session, odd_folder, sifted):
+    merged = rows_of(updates.activity_upsert(session, odd_folder))
+    assert_same_rows(merged, expected_rows("activity_upsert", odd_folder))
+    assert sifted[-1].count() > 0.9 * sum(row["action"] == "kept" for row in merged)
