@@ -23,7 +23,9 @@ class MonthlyRefresh:
     def load_once(self, exports: Exports) -> None:
         """Store and score the main exports. Whatever an earlier call finished is left alone."""
         if not self.store.is_loaded():
-            self.store.load(exports.customers(), exports.activity(), exports.count_raw_rows())
+            exports = exports.bucketed()
+            cleaned = exports.customers(), exports.activity()
+            self.store.load(*cleaned, exports.count_raw_rows(), exports.buckets.count)
         if not self.warehouse.is_finished(RISK_SCORES):
             self._score()
 

@@ -10,6 +10,7 @@ from holdfast.operators import cleaning, quality, reconcile
 from holdfast.plans import sql_layer
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import ACTIVITY, FEATURES, AnalysisRun
+from holdfast.plans.refresh import MonthlyRefresh
 from holdfast.queries import updates
 from holdfast.sources import buckets, keyed_table
 from holdfast.sources.buckets import Buckets
@@ -135,3 +136,10 @@ def test_a_large_feed_is_joined_with_only_some_stored_rows(session, odd_folder,
     merged = rows_of(updates.activity_upsert(session, odd_folder))
     assert_same_rows(merged, expected_rows("activity_upsert", odd_folder))
     assert sifted[-1].count() > 0.9 * sum(row["action"] == "kept" for row in merged)
+
+
+def test_a_refresh_stores_each_bucket_of_a_month_in_one_file(session, odd_folder, tmp_path):
+    MonthlyRefresh(session, str(tmp_path)).load_once(Exports(session, odd_folder))
+    stored = session.read.parquet(*map(str, tmp_path.glob("activity_clean/*/month_start=*")))
+    files = stored.select("_metadata.file_path", F.pmod(F.hash("customer_id"), F.lit(2)))
+    assert files.distinct().count() == len(stored.inputFiles())
