@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_label, parse_month
 from holdfast.functions.display import NOT_AVAILABLE
 from holdfast.functions.text import strip_to_null
-from holdfast.joins import broadcast_if_small
+from holdfast.joins import fits_broadcast, join_large, sift
 from holdfast.operators import cleaning
 from holdfast.operators.dedup import COPIES
 from holdfast.operators.frames import named
@@ -50,20 +50,27 @@ class Quarantine:
     def dropped_rows(self, raw: DataFrame, chosen: DataFrame) -> DataFrame:
         """Every other raw row, unchanged, as `missing_key`, `repeat` of the kept row or `conflict`.
 
-        Only repeated keys are joined. If they are few, the export is not shuffled.
+        Only repeated keys are joined. If they are few, nothing is shuffled; otherwise only the rows
+        that may have such a key are.
         """
         texts = F.array(*map(strip_to_null, self.columns))
         winners = chosen.where(F.col(COPIES) > 1).select(
             self._key().alias("_key"), texts.alias("_texts"), F.col(ORIGIN).alias("_winner")
         )
+        has_no_key = F.isnull("_key.customer_id") | F.isnull("_key.month")
         reason = (
-            F.when(F.isnull("_key.customer_id") | F.isnull("_key.month"), "missing_key")
+            F.when(has_no_key, "missing_key")
             .when(F.isnull("_winner") | (F.col("_winner") == F.col(ORIGIN)), None)
             .when(F.col("_texts") == texts, "repeat")
             .otherwise("conflict")
         )
         keyed = raw.withColumn("_key", self._key())
-        judged = keyed.join(broadcast_if_small(winners), "_key", "left")
+        if fits_broadcast(winners):
+            judged = keyed.join(F.broadcast(winners), "_key", "left")
+        else:
+            candidates, _ = sift(keyed.where(~has_no_key), winners.select("_key"))
+            matched = join_large(candidates, winners, "_key")
+            judged = matched.unionByName(keyed.where(has_no_key), allowMissingColumns=True)
         dropped = judged.withColumn("reason", reason).where(F.isnotnull("reason"))
         return dropped.drop("_key", "_texts", "_winner")
 

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.joins import sift
-from holdfast.operators import cleaning, quality, reconcile
+from holdfast.operators import cleaning, quality, quarantine, reconcile
 from holdfast.plans import sql_layer
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import ACTIVITY, FEATURES, AnalysisRun
 from holdfast.plans.refresh import MonthlyRefresh
-from holdfast.queries import updates
+from holdfast.queries import preparation, updates
 from holdfast.sources import buckets, keyed_table
 from holdfast.sources.buckets import Buckets
 from holdfast.sources.warehouse import Warehouse
@@ -126,7 +126,7 @@ def sifted(monkeypatch):
         spared.append(others)
         return candidates, others
 
-    for module in (keyed_table,):
+    for module in (keyed_table, quarantine):
         monkeypatch.setattr(module, "fits_broadcast", lambda keys: False)
         monkeypatch.setattr(module, "sift", sift_and_note)
     return spared
@@ -143,3 +143,9 @@ def test_a_refresh_stores_each_bucket_of_a_month_in_one_file(session, odd_folder
     stored = session.read.parquet(*map(str, tmp_path.glob("activity_clean/*/month_start=*")))
     files = stored.select("_metadata.file_path", F.pmod(F.hash("customer_id"), F.lit(2)))
     assert files.distinct().count() == len(stored.inputFiles())
+
+
+def test_many_repeated_keys_are_joined_with_only_some_raw_rows(session, odd_folder, sifted):
+    summary = rows_of(preparation.cleaning_quarantine(session, odd_folder))
+    assert_same_rows(summary, expected_rows("cleaning_quarantine", odd_folder))
+    assert len(sifted) == 2 and all(spared.count() for spared in sifted)
