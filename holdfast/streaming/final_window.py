@@ -1,11 +1,11 @@
 """Each account's warning signals over its latest months, from a stream of raw monthly rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.measures import THRESHOLD_DECIMALS, is_true, mean_where
 from holdfast.operators import cleaning, features
-from holdfast.operators.dedup import COPIES, keep_smallest_text
+from holdfast.operators.dedup import COPIES
 from holdfast.operators.frames import named
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import ACTIVITY_EXPORT
@@ -15,17 +15,29 @@ HISTORY = "history"
 
 
 def _account_rows(months: DataFrame) -> DataFrame:
-    """One row per account, from its chosen monthly rows as text."""
+    """One row per account, from its monthly rows as text; a month's smallest texts win.
+
+    A month has at most a stored and a new version, so one sort both chooses and ranks them.
+    """
     is_recent = F.col("recency") <= features.FINAL_WINDOW_MONTHS
-    texts = F.struct(*[name for name in months.columns if name not in ("customer_id", "month")])
-    ranked = months.withColumn("recency", features.recency("month"))
-    entry = F.struct("month", F.when(is_recent, texts).alias("texts"))
+    texts = [name for name in months.columns if name not in ("customer_id", "month")]
+    order = Window.partitionBy("customer_id").orderBy(
+        F.desc("month"), *map(F.asc_nulls_last, texts)
+    )
+    ranked = (
+        months.withColumn("_previous", F.lag("month").over(order))
+        .where(~F.equal_null("month", "_previous"))
+        .withColumn("recency", features.recency("month"))
+    )
+    # Older months are only counted, so their texts are not parsed.
+    recent = ranked.withColumns({name: F.when(is_recent, F.col(name)) for name in texts})
+    entry = F.struct("month", F.when(is_recent, F.struct(*texts)).alias("texts"))
     signals = {
         name: mean_where(column, is_recent) for name, column in features.FINAL_SIGNALS.items()
     }
     is_low = F.round(signals["final_adoption"], THRESHOLD_DECIMALS) <= features.LOW_ADOPTION
     return (
-        cleaning.type_activity(ranked.withColumn("entry", entry))
+        cleaning.type_activity(recent.withColumn("entry", entry))
         .groupBy("customer_id")
         .agg(
             F.count("*").cast("int").alias("tenure_months"),
@@ -40,8 +52,7 @@ def _account_rows(months: DataFrame) -> DataFrame:
 def _advance(accounts: DataFrame, arrivals: DataFrame) -> DataFrame:
     history = accounts.select("customer_id", F.inline(HISTORY))
     known = history.select("customer_id", "month", "texts.*")
-    chosen = keep_smallest_text(known.unionByName(arrivals), ["customer_id", "month"])
-    return _account_rows(chosen.drop(COPIES))
+    return _account_rows(known.unionByName(arrivals))
 
 
 class FinalWindowSignals(StreamJob):
@@ -67,7 +78,7 @@ class FinalWindowSignals(StreamJob):
         self.state.merge(self._arrivals(batch), _advance)
 
     def result(self) -> DataFrame:
-        return self.state.read().drop(HISTORY)
+        return self.state.read(without=[HISTORY])
 
     @staticmethod
     def _arrivals(batch: DataFrame) -> DataFrame:

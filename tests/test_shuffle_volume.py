@@ -15,6 +15,7 @@ from holdfast.queries import preparation, updates
 from holdfast.sources import buckets, keyed_table
 from holdfast.sources.buckets import Buckets
 from holdfast.sources.warehouse import Warehouse
+from holdfast.streaming import final_window
 from tests.support import assert_same_rows, expected_rows, rows_of, tuples
 
 
@@ -138,6 +139,21 @@ def test_a_large_feed_is_joined_with_only_some_stored_rows(session, odd_folder,
     assert sifted[-1].count() > 0.9 * sum(row["action"] == "kept" for row in merged)
 
 
+def test_accounts_take_in_new_months_with_one_shuffle(session, shuffles_of):
+    texts = ("month_start", "mrr", "adoption_rate", "support_tickets", "nps_score")
+
+    def months(mrr: str):
+        rows = session.range(5).selectExpr("'A' AS customer_id", "make_date(2024, id + 1, 1) month")
+        blank = rows.withColumns(dict.fromkeys(texts, F.lit(None).cast("string")))
+        return blank.withColumn("mrr", F.expr(mrr))
+
+    stored = final_window._account_rows(months("'20'")).localCheckpoint()
+    arrivals = months("CASE month(month) WHEN 5 THEN '110' WHEN 4 THEN '3' END")
+    accounts = final_window._advance(stored, arrivals)
+    assert shuffles_of(accounts) == ["customer_id"]
+    assert tuples(accounts, "tenure_months", "final_mrr") == [(5, 50.0)]
+
+
 def test_a_refresh_stores_each_bucket_of_a_month_in_one_file(session, odd_folder, tmp_path):
     MonthlyRefresh(session, str(tmp_path)).load_once(Exports(session, odd_folder))
     stored = session.read.parquet(*map(str, tmp_path.glob("activity_clean/*/month_start=*")))
