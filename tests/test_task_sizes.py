@@ -12,6 +12,7 @@ from holdfast.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS, TASK_DEFAUL
 LARGEST_INPUTS = {
     "stream_daily_activity": "account_events",
     "activity_from_events": "account_events",
+    "recon_events_vs_export": "account_events",
     "inactivity_churn": "account_events",
     "clean_activity": "customer_monthly_raw",
     "quality_issue_log": "customer_monthly_raw",
