@@ -14,6 +14,7 @@ LARGEST_INPUTS = {
     "activity_from_events": "account_events",
     "recon_events_vs_export": "account_events",
     "inactivity_churn": "account_events",
+    "activity_enriched": "customer_monthly_raw",
     "clean_activity": "customer_monthly_raw",
     "quality_issue_log": "customer_monthly_raw",
 }
