@@ -16,6 +16,7 @@ LARGEST_INPUTS = {
     "inactivity_churn": "account_events",
     "activity_enriched": "customer_monthly_raw",
     "clean_activity": "customer_monthly_raw",
+    "recon_mrr_series": "customer_monthly_raw",
     "quality_issue_log": "customer_monthly_raw",
 }
 
