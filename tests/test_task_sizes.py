@@ -18,6 +18,7 @@ LARGEST_INPUTS = {
     "clean_activity": "customer_monthly_raw",
     "recon_mrr_series": "customer_monthly_raw",
     "quality_issue_log": "customer_monthly_raw",
+    "category_counts": "customer_monthly_raw",
 }
 
 
