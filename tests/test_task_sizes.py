@@ -19,6 +19,7 @@ LARGEST_INPUTS = {
     "recon_mrr_series": "customer_monthly_raw",
     "quality_issue_log": "customer_monthly_raw",
     "category_counts": "customer_monthly_raw",
+    "churn_by_dimension": "customer_monthly_raw",
 }
 
 
