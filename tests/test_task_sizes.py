@@ -20,6 +20,7 @@ LARGEST_INPUTS = {
     "quality_issue_log": "customer_monthly_raw",
     "category_counts": "customer_monthly_raw",
     "churn_by_dimension": "customer_monthly_raw",
+    "churn_driver_model": "customer_monthly_raw",
 }
 
 
