@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, expected_rows, rows_of, tuples, writ
 
 SPREADING_QUERIES = [
     "activity_from_events",
+    "recon_events_vs_export",
 ]
 
 plan_of = test_scale.plan_of
