@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, expected_rows, rows_of, tuples, writ
 SPREADING_QUERIES = [
     "activity_from_events",
     "recon_events_vs_export",
+    "inactivity_churn",
 ]
 
 plan_of = test_scale.plan_of
