@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.plans.exports import Exports
 from holdfast.queries import catalog
 from holdfast.sources import inputs
-from holdfast.sources.schemas import EVENT_LOG, SCHEMAS
+from holdfast.sources.schemas import ACTIVITY_EXPORT, EVENT_LOG, SCHEMAS
 from tests import test_scale
 from tests.support import assert_same_rows, expected_rows, rows_of, tuples, write_inputs
 
@@ -13,6 +14,7 @@ SPREADING_QUERIES = [
     "activity_from_events",
     "recon_events_vs_export",
     "inactivity_churn",
+    "activity_enriched",
 ]
 
 plan_of = test_scale.plan_of
@@ -44,6 +46,11 @@ def test_rows_that_fit_their_task_are_not_shuffled(session, tmp_path, crowded, p
     assert "Exchange" not in plan_of(inputs.read_spread(session, folder, EVENT_LOG))
 
 
+def test_bucketed_exports_stay_in_their_buckets(session, odd_folder, crowded):
+    exports = Exports(session, odd_folder).bucketed()
+    assert exports.spread_rows(ACTIVITY_EXPORT) is exports.raw_activity
+
+
 @pytest.mark.parametrize("name", SPREADING_QUERIES)
 def test_a_query_spreads_each_crowded_scan_and_keeps_its_result(
     session, odd_folder, crowded, plan_of, monkeypatch, name
