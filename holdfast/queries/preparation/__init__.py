@@ -34,9 +34,9 @@ def clean_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning does to each export: rows in and out, rows dropped, values set to null."""
-    counts = {}
-    for name, raw in Exports(spark, folder).raw_tables().items():
-        rows, _, measures = ASSESSMENTS[name](raw)
+    exports, counts = Exports(spark, folder), {}
+    for name, assess in ASSESSMENTS.items():
+        rows, _, measures = assess(exports.spread_rows(name))
         counts[name] = rows.agg(*named(measures)).unpivot([], None, "measure", "count")
     return labelled(counts, "table_name")
 

@@ -15,6 +15,8 @@ SPREADING_QUERIES = [
     "recon_events_vs_export",
     "inactivity_churn",
     "activity_enriched",
+    "clean_activity",
+    "cleaning_report",
 ]
 
 plan_of = test_scale.plan_of
