@@ -7,6 +7,7 @@ from holdfast.plans import reconciliation
 from holdfast.plans.exports import Exports
 from holdfast.plans.publish import AnalysisRun
 from holdfast.plans.sql_layer import Layer
+from holdfast.sources.schemas import ACTIVITY_EXPORT
 from holdfast.sources.scratch import lasting_folder
 from holdfast.sources.warehouse import Warehouse
 
@@ -52,7 +53,7 @@ def recon_mrr_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue with one row per key, against revenue with only exact repeats dropped."""
     exports = Exports(spark, folder)
     months = trends.revenue_by_month(exports.activity("mrr"))
-    return reconciliation.check_mrr_series(months, exports.raw_activity)
+    return reconciliation.check_mrr_series(months, exports.spread_rows(ACTIVITY_EXPORT))
 
 
 def recon_cohort_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ SPREADING_QUERIES = [
     "activity_enriched",
     "clean_activity",
     "cleaning_report",
+    "recon_mrr_series",
 ]
 
 plan_of = test_scale.plan_of
