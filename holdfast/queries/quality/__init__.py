@@ -14,7 +14,8 @@ from holdfast.sources.scratch import checkpoint
 def quality_issue_log(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve known kinds of defect, with the raw rows that each affects and its treatment."""
     exports = Exports(spark, folder)
-    return quality.issue_log(exports.raw_customers, exports.raw_activity).drop("rows_examined")
+    customers, activity = exports.spread_rows(CUSTOMER_EXPORT), exports.spread_rows(ACTIVITY_EXPORT)
+    return quality.issue_log(customers, activity).drop("rows_examined")
 
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +30,8 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that the exports hold more than once, and whether their rows conflict."""
     exports = Exports(spark, folder)
     reports = {
-        CUSTOMER_EXPORT: quality.repeated_customers(exports.raw_customers),
-        ACTIVITY_EXPORT: quality.repeated_months(exports.raw_activity),
+        CUSTOMER_EXPORT: quality.repeated_customers(exports.spread_rows(CUSTOMER_EXPORT)),
+        ACTIVITY_EXPORT: quality.repeated_months(exports.spread_rows(ACTIVITY_EXPORT)),
     }
     return labelled(reports, "table_name")
 

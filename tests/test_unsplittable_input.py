@@ -18,6 +18,8 @@ SPREADING_QUERIES = [
     "clean_activity",
     "cleaning_report",
     "recon_mrr_series",
+    "quality_issue_log",
+    "duplicate_key_report",
 ]
 
 plan_of = test_scale.plan_of
