@@ -20,6 +20,7 @@ SPREADING_QUERIES = [
     "recon_mrr_series",
     "quality_issue_log",
     "duplicate_key_report",
+    "category_counts",
 ]
 
 plan_of = test_scale.plan_of
