@@ -21,6 +21,7 @@ SPREADING_QUERIES = [
     "quality_issue_log",
     "duplicate_key_report",
     "category_counts",
+    "churn_by_dimension",
 ]
 
 plan_of = test_scale.plan_of
