@@ -75,15 +75,14 @@ def with_position_in_group(
     order: Sequence[Column | str],
     name: str,
     one_task_rows: int = ONE_TASK_ROWS,
-    kind: str = "int",
 ) -> DataFrame:
     """Number the rows of each group from 1 by a total order, however large a group is."""
     rows = checkpoint(frame)
     if rows.count() <= one_task_rows:
         position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-        return rows.withColumn(name, position.cast(kind))
+        return rows.withColumn(name, position.cast("int"))
     numbered = _first_positions(_numbered(rows, [group, *order]), group)
-    position = (F.col("_position") - F.col("_first") + 1).cast(kind)
+    position = (F.col("_position") - F.col("_first") + 1).cast("int")
     return numbered.select(*frame.columns, position.alias(name))
 
 

@@ -1,18 +1,17 @@
 """The published results as CSV reports in reading order, for people who work in spreadsheets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.bands import ordinal
 from holdfast.functions.measures import comparable
 from holdfast.operators import kpis, risk
 from holdfast.operators.frames import labelled
-from holdfast.operators.ranking import with_position_in_group
 from holdfast.plans.concurrency import for_each
 from holdfast.plans.publish import RISK_SCORES
 from holdfast.plans.reporting import log
 from holdfast.sources.csv_text import read_text_table
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import Warehouse, store
 
 
 def _reading_orders() -> dict[str, list[Column]]:
@@ -32,6 +31,20 @@ def _reading_orders() -> dict[str, list[Column]]:
     }
 
 
+def _positions(records: DataFrame) -> DataFrame:
+    """A stored record's position is its place in its file plus the sizes of the files before."""
+    in_name_order = Window.partitionBy("report").orderBy("file")
+    rows_before = F.sum("rows").over(in_name_order) - F.col("rows")
+    shifts = (
+        records.groupBy("report", "file")
+        .agg(F.count("*").alias("rows"), F.min("record").alias("first_record"))
+        .select("report", "file", (rows_before + 1 - F.col("first_record")).alias("shift"))
+    )
+    # One row per file, so the records themselves are neither sorted nor shuffled.
+    shifted = records.join(F.broadcast(shifts), ["report", "file"])
+    return shifted.selectExpr("report", "record + shift AS position", "row_label")
+
+
 def write_report_pack(published: Warehouse, output_folder: str) -> DataFrame:
     """Write every report, and list each record's position and first value as the files hold them.
 
@@ -44,15 +57,11 @@ def write_report_pack(published: Warehouse, output_folder: str) -> DataFrame:
         table = published.read(name)
         pack.write(name, table.orderBy(*orders[name], table.columns[0]))
         log.info("%s: written to %s", name, pack.path(name))
-        # One task reads a file from its start to its end, so the ids rise with the records.
+        # One task reads a file from its start to its end, so its records get consecutive ids.
         return read_text_table(spark, pack.path(name), table.columns).select(
             F.col("_metadata.file_name").alias("file"),
             F.monotonically_increasing_id().alias("record"),
             F.col(table.columns[0]).alias("row_label"),
         )
 
-    records = labelled(for_each(spark, orders, write), "report")
-    numbered = with_position_in_group(
-        records, "report", ["file", "record"], "position", kind="long"
-    )
-    return numbered.select("report", "position", "row_label")
+    return _positions(store(labelled(for_each(spark, orders, write), "report")))
