@@ -2,15 +2,19 @@
 
 import itertools
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from holdfast.plans import report_pack
 from holdfast.plans.exports import Exports
+from holdfast.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
 from holdfast.sources.buckets import Buckets
+from holdfast.sources.inputs import read_input
+from holdfast.sources.schemas import ACTIVITY_EXPORT
 from holdfast.sources.warehouse import Warehouse
 from tests import test_scale
-from tests.support import tuples
+from tests.support import data_files, tuples
 
 plan_of = test_scale.plan_of
 session = test_scale.session
@@ -52,3 +56,26 @@ def test_any_text_comes_out_of_its_bucket_unchanged(session):
     assert stored.dtypes == frame.dtypes
     as_bytes = [f"hex({name}) AS c{at}" for at, name in enumerate(names)]
     assert tuples(stored.selectExpr(*as_bytes)) == tuples(raw.selectExpr(*as_bytes))
+
+
+def size_of(folder: Path | str) -> int:
+    return sum(Path(file).stat().st_size for file in data_files(folder))
+
+
+def test_compressed_exports_hold_the_same_rows_in_less_room(spark, odd_folder, tmp_path):
+    plain = Exports(spark, odd_folder).copy_as_csv(f"{tmp_path}/plain")
+    packed = Exports(spark, odd_folder).copy_as_csv(f"{tmp_path}/packed", compressed=True)
+    assert size_of(packed.folder) < size_of(plain.folder) / 2
+    for name, parsed in packed.parsed_once().raw_tables().items():
+        assert tuples(parsed) == tuples(plain.raw_tables()[name])
+        assert {file.split(".")[-2] for file in parsed.inputFiles()} == {"zstd"}
+
+
+def test_compressed_exports_do_not_pass_for_small(spark, odd_folder, tmp_path, monkeypatch):
+    narrow = spark.newSession()
+    narrow.conf.set(SHUFFLE_PARTITIONS, "1")
+    Exports(spark, odd_folder).copy_as_csv(str(tmp_path), compressed=True)
+    size = size_of(tmp_path / f"{ACTIVITY_EXPORT}.csv")
+    monkeypatch.setattr("holdfast.session.SPLIT_BYTES", size // 3 + 1)
+    read_input(narrow, str(tmp_path), ACTIVITY_EXPORT)
+    assert narrow.conf.get(INITIAL_PARTITIONS) == "3"
