@@ -1,5 +1,6 @@
 """A file that Spark cannot split must not be sorted or hashed by one task. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,36 @@ def test_a_query_spreads_each_crowded_scan_and_keeps_its_result(
         assert_same_rows(rows_of(result), expected_rows(name, odd_folder))
     else:
         assert_same_rows(rows_of(result), rows_of(query(session, odd_folder)))
+
+
+@pytest.fixture
+def small_files(odd_folder, tmp_path, crowded, monkeypatch):
+    """The monthly export in files that each fit a split, though together they do not."""
+    pq.write_table(
+        pq.read_table(f"{odd_folder}/customers_raw.parquet"), tmp_path / "customers_raw.parquet"
+    )
+    rows = pq.read_table(f"{odd_folder}/{ACTIVITY_EXPORT}.parquet")
+    folder = tmp_path / f"{ACTIVITY_EXPORT}.parquet"
+    folder.mkdir()
+    for start in range(0, len(rows), 100):
+        pq.write_table(rows.slice(start, 100), folder / f"part-{start}.parquet")
+    monkeypatch.setattr(inputs, "SPLIT_BYTES", max(f.stat().st_size for f in folder.iterdir()))
+    monkeypatch.setattr(inputs, "CROWDED_TASK_ROWS", len(rows) - 1)
+    monkeypatch.setattr(inputs, "SPREAD_TASK_ROWS", len(rows) // 5 + 1)
+    return str(tmp_path)
+
+
+@pytest.fixture
+def one_task(spark):
+    """A session that was told to read all files in one task, and to shuffle into one."""
+    packed = spark.newSession()
+    packed.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    packed.conf.set("spark.sql.files.minPartitionNum", "1")
+    packed.conf.set("spark.sql.shuffle.partitions", "1")
+    return packed
+
+
+def test_small_files_that_crowd_one_task_are_spread(one_task, small_files, odd_folder, plan_of):
+    result = catalog.all_queries()["category_counts"](one_task, small_files)
+    assert plan_of(result).count("monotonically_increasing_id()") == 1
+    assert_same_rows(rows_of(result), expected_rows("category_counts", odd_folder))
