@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.plans.exports import Exports
 from holdfast.queries import catalog
+from holdfast.session import INITIAL_PARTITIONS
 from holdfast.sources import inputs
 from holdfast.sources.schemas import ACTIVITY_EXPORT, EVENT_LOG, SCHEMAS
 from tests import test_scale
@@ -107,3 +108,9 @@ def test_small_files_that_crowd_one_task_are_spread(one_task, small_files, odd_f
     result = catalog.all_queries()["category_counts"](one_task, small_files)
     assert plan_of(result).count("monotonically_increasing_id()") == 1
     assert_same_rows(rows_of(result), expected_rows("category_counts", odd_folder))
+
+
+def test_shuffles_widen_with_the_rows_however_few_their_bytes(one_task, small_files, odd_folder):
+    result = catalog.all_queries()["churn_by_dimension"](one_task, small_files)
+    assert one_task.conf.get(INITIAL_PARTITIONS) == "5"
+    assert_same_rows(rows_of(result), expected_rows("churn_by_dimension", odd_folder))
