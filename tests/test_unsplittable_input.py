@@ -1,5 +1,7 @@
 """A file that Spark cannot split must not be sorted or hashed by one task. All rows are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +116,13 @@ def test_shuffles_widen_with_the_rows_however_few_their_bytes(one_task, small_fi
     result = catalog.all_queries()["churn_by_dimension"](one_task, small_files)
     assert one_task.conf.get(INITIAL_PARTITIONS) == "5"
     assert_same_rows(rows_of(result), expected_rows("churn_by_dimension", odd_folder))
+
+
+def test_rows_are_dealt_without_a_sort_while_that_crowds_no_task(
+    one_task, small_files, plan_of, monkeypatch
+):
+    monkeypatch.setattr(inputs, "STREAMED_PARTITIONS", 2)
+    result = catalog.all_queries()["churn_driver_model"](one_task, small_files)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(result)) == ["2"]
+    monkeypatch.setattr(inputs, "CROWDED_TASK_ROWS", inputs.SPREAD_TASK_ROWS)
+    assert inputs.read_spread(one_task, small_files, ACTIVITY_EXPORT).rdd.getNumPartitions() == 5
