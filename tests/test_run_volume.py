@@ -3,11 +3,13 @@
 import itertools
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from holdfast.plans import report_pack
 from holdfast.plans.exports import Exports
+from holdfast.queries import runs
 from holdfast.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
 from holdfast.sources.buckets import Buckets
 from holdfast.sources.inputs import read_input
@@ -79,3 +81,13 @@ def test_compressed_exports_do_not_pass_for_small(spark, odd_folder, tmp_path, m
     monkeypatch.setattr("holdfast.session.SPLIT_BYTES", size // 3 + 1)
     read_input(narrow, str(tmp_path), ACTIVITY_EXPORT)
     assert narrow.conf.get(INITIAL_PARTITIONS) == "3"
+
+
+def test_the_analysis_gets_all_rows_as_compressed_csv(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "run_analysis", Mock())
+    runs.retention_analysis_run(spark, odd_folder)
+    delivered = Exports(spark, runs.run_analysis.call_args.args[1])
+    plain = Exports(spark, odd_folder).copy_as_csv(str(tmp_path))
+    assert 0 < size_of(delivered.folder.removeprefix("file:")) < size_of(plain.folder) / 2
+    for name, raw in delivered.raw_tables().items():
+        assert tuples(raw) == tuples(plain.raw_tables()[name])
