@@ -1,8 +1,8 @@
 """The whole analysis: from the two raw exports to the thirteen published tables.
 
 CSV exports are parsed once. The monthly export is shuffled once, into buckets of customers, and
-cleaned once, on its way into `activity_enriched`. Everything after that reads the published tables,
-and only the columns it needs.
+cleaned once, on its way into `activity_enriched`, which is published in those buckets. Everything
+after that reads the published tables, and only the columns it needs.
 """
 
 from collections.abc import Callable, Mapping
@@ -97,10 +97,10 @@ class AnalysisRun:
             {ACTIVITY: lambda: features.enrich_activity(customers, self.exports.activity())}
         )
         if self.exports.is_raw:
-            rows = self.exports.raw_activity.count(), listing[0].row_count
+            rows = self.exports.row_counts()[ACTIVITY_EXPORT], listing[0].row_count
             log.info("%s cleaned: rows_in=%d, rows_out=%d", ACTIVITY_EXPORT, *rows)
-        published = self.warehouse.read(ACTIVITY).select(*_READ_BY_CUSTOMER)
-        activity = self._by_customer = self.exports.buckets.regroup(published)
+        activity = self.warehouse.read_bucketed(ACTIVITY, self.exports.buckets, _READ_BY_CUSTOMER)
+        self._by_customer = activity
         builders = {FEATURES: lambda: features.customer_features(customers, activity)}
         more, _ = together(
             self.spark, lambda: self._publish(builders), lambda: _verify(customers, activity)
@@ -156,15 +156,21 @@ class AnalysisRun:
         def publish(name: str) -> Entry:
             if self._is_kept(name):
                 return self._list(name, KEPT)
-            table = builders[name]()
-            if name in READING_ORDER:
-                table = table.orderBy(F.expr(READING_ORDER[name]), table.columns[0])
-            partitions = PARTITIONS.get(name, ())
-            self.warehouse.write(name, table, partitions, self._stamp, rebalance=False)
+            self._write(name, builders[name]())
             return self._list(name, BUILT)
 
         return list(for_each(self.spark, builders, publish).values())
 
+    def _write(self, name: str, table: DataFrame) -> None:
+        if name in READING_ORDER:
+            table = table.orderBy(F.expr(READING_ORDER[name]), table.columns[0])
+        if partitions := PARTITIONS.get(name):
+            # Buckets take a sort, which the rows of a partitioned table go through anyway.
+            buckets = self.exports.buckets
+            self.warehouse.write_bucketed(name, table, buckets, partitions, self._stamp)
+        else:
+            self.warehouse.write(name, table, stamp=self._stamp)
+
     def _list(self, name: str, action: str) -> Entry:
         table = self.warehouse.read(name)
         entry = Entry(name, action, table.count(), len(table.columns))

@@ -65,14 +65,14 @@ class Releases:
     def changes(self, before: int, after: int) -> DataFrame:
         """For each table, its rows in two releases and the keys added, removed and changed."""
         old, new = self.tables(before), self.tables(after)
-        buckets = Buckets.for_rows(self.spark, new.read(ACTIVITY).count())
+        buckets = new.buckets(ACTIVITY) or Buckets.for_rows(self.spark, new.read(ACTIVITY).count())
 
         def of_table(name: str) -> DataFrame:
-            was, now = old.read(name), new.read(name)
-            keys = cleaning.ACTIVITY_KEY if name == ACTIVITY else now.columns[:1]
             if name not in (ACTIVITY, FEATURES):
-                return reconcile.count_changes(was, now, keys, CHANGE_TOLERANCE)
-            was, now = buckets.regroup(was), buckets.regroup(now)
+                was, now = old.read(name), new.read(name)
+                return reconcile.count_changes(was, now, now.columns[:1], CHANGE_TOLERANCE)
+            was, now = old.read_bucketed(name, buckets), new.read_bucketed(name, buckets)
+            keys = cleaning.ACTIVITY_KEY if name == ACTIVITY else cleaning.CUSTOMER_KEY
             return reconcile.count_changes(was, now, keys, CHANGE_TOLERANCE, buckets.key)
 
         names = self._register.current()["releases"][after - 1]["tables"]
