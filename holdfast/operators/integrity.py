@@ -10,6 +10,9 @@ from holdfast.operators.features import ACTIVE, CHURNED
 from holdfast.operators.frames import as_rows, side_by_side
 from holdfast.sources.scratch import checkpoint
 
+# The columns of the customer master that `post_clean_checks` reads.
+CHECKED_COLUMNS = ("customer_id", "mrr_at_signup", "status", "churn_date", "tenure_months")
+
 
 def activity_spans(activity: DataFrame, *more: Column) -> DataFrame:
     """Per customer: its number of monthly rows, its first and last month, and `more` aggregates."""

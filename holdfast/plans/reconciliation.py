@@ -4,7 +4,7 @@ Each check takes the published side as a table, and the other side from a `Layer
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,9 @@ NRR_TOLERANCE = 0.15
 COHORT_CELL_TOLERANCE = 0.6
 SCORE_TOLERANCE = 0.01
 
+# These groups log figures about their own rows, and so return them checkpointed.
+_CHECKPOINTED_GROUPS = ("recon_cohort_cells", "recon_risk_scores")
+
 
 def check_headline_kpis(kpi_table: DataFrame, layer: Layer) -> DataFrame:
     """The figures as displayed against fresh ones; monthly cancellations must add up as well."""
@@ -161,7 +164,9 @@ def check_clean_tables(features: DataFrame, activity: DataFrame, layer: Layer) -
     view = layer.view(sql_layer.CUSTOMER_VIEW)
     reported = view.select("customer_id", "tenure_months")
     customers = join_large(features.drop("tenure_months"), reported, "customer_id", "left")
-    return integrity.post_clean_checks(customers, activity)
+    # The checks go over the customers three times, and would repeat the join each time.
+    keep = layer.exports.buckets.store if layer.exports.buckets else checkpoint
+    return integrity.post_clean_checks(keep(customers.select(*integrity.CHECKED_COLUMNS)), activity)
 
 
 def _check_groups(layer: Layer, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
@@ -183,6 +188,15 @@ def _check_groups(layer: Layer, warehouse: Warehouse) -> dict[str, Callable[[],
     }
 
 
+def _verdicts(results: Mapping[str, DataFrame]) -> list[tuple[str, int, int, bool]]:
+    """Each group's name, checks, failures and whether it passed, all from one aggregate."""
+    outcomes = labelled({name: checks.select("ok") for name, checks in results.items()}, "group")
+    counts = dict.fromkeys(results, (0, 0))
+    for name, checked, failed in reconcile.tally(outcomes, "group").collect():
+        counts[name] = checked, failed
+    return [(name, checked, failed, failed == 0) for name, (checked, failed) in counts.items()]
+
+
 def reconcile_layers(
     exports: Exports, warehouse: Warehouse, report_to: Warehouse | None = None
 ) -> DataFrame:
@@ -192,14 +206,16 @@ def reconcile_layers(
     published tables or in `report_to`. The log gives each group's count, that path and a preview.
     """
     spark = exports.spark
-    groups = _check_groups(sql_layer.PublishedLayer(exports.bucketed()), warehouse)
+    layer = sql_layer.PublishedLayer(exports.bucketed(), shared_reports=["revenue_at_risk"])
+    groups = _check_groups(layer, warehouse)
 
-    def run_group(name: str) -> tuple[tuple, DataFrame]:
-        checks = checkpoint(groups[name]())
-        checked, failed = reconcile.tally(checks).first()
-        return (name, checked, failed, failed == 0), checks.where("NOT ok").drop("ok")
+    def run_group(name: str) -> DataFrame:
+        checks = groups[name]()
+        return checks if name in _CHECKPOINTED_GROUPS else checkpoint(checks)
 
-    verdicts, failures = zip(*for_each(spark, groups, run_group).values())
+    results = for_each(spark, groups, run_group)
+    verdicts = _verdicts(results)
+    failures = [checks.where("NOT ok").drop("ok") for checks in results.values()]
     values = F.to_json(F.struct("*")).alias("check")
     listed = {name: rows.select(values) for name, rows in zip(groups, failures)}
     report_to = report_to or warehouse

@@ -8,6 +8,7 @@ Each statement names the cleaned columns that it needs, after `-- customers:` an
 """
 
 import re
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from holdfast.operators.ranking import with_ranks
 from holdfast.plans.concurrency import for_each
 from holdfast.plans.exports import Exports
 from holdfast.sources.schemas import CUSTOMER_COLUMNS
+from holdfast.sources.scratch import checkpoint
 from holdfast.sources.warehouse import Warehouse
 
 CUSTOMER_VIEW = "v_customers_clean"
@@ -91,14 +93,18 @@ class Layer:
 class PublishedLayer(Layer):
     """Creates or replaces all four views of the session, and reads from them.
 
-    The exports are cleaned once, not by every statement.
+    The exports are cleaned once, not by every statement. `shared_reports` are likewise computed
+    once, for callers that ask for them several times.
     """
 
-    def __init__(self, exports: Exports):
+    def __init__(self, exports: Exports, shared_reports: Sequence[str] = ()):
         super().__init__(exports.cleaned_once())
         views = {name: Layer(exports).view(name) for name in VIEWS}
         for name, view in views.items():
             view.createOrReplaceTempView(name)
+        self._shared: dict[str, DataFrame] = {}
+        for name in shared_reports:
+            self._shared[name] = checkpoint(self.report(name))
 
     def view(self, name: str, statement: str = "") -> DataFrame:
         return self.exports.spark.table(name)
@@ -106,6 +112,9 @@ class PublishedLayer(Layer):
     def sql(self, statement: str) -> DataFrame:
         return self.exports.spark.sql(statement)
 
+    def report(self, name: str) -> DataFrame:
+        return self._shared[name] if name in self._shared else super().report(name)
+
 
 def run(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Publish the views, write every report, and return each view's row count and revenue."""

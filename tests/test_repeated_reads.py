@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from holdfast.operators.frames import small_table
+from holdfast.plans import reconciliation, sql_layer
 from holdfast.plans.exports import Exports, Stored
 from holdfast.plans.publish import ACTIVITY, FEATURES
 from holdfast.plans.releases import Releases
@@ -110,3 +111,54 @@ def test_an_empty_bucketed_table_keeps_its_columns(session, tmp_path):
     warehouse.write_bucketed("t", nothing, Buckets(2), ["month_start"])
     table = warehouse.read_bucketed("t", Buckets(2))
     assert table.dtypes == nothing.dtypes and tuples(table) == []
+
+
+@pytest.fixture(scope="module")
+def layer(spark, tmp_path_factory):
+    exports = Exports(spark.newSession(), untidy_inputs(tmp_path_factory.mktemp("untidy")))
+    return sql_layer.PublishedLayer(exports.bucketed(), shared_reports=["revenue_at_risk"])
+
+
+def test_cohort_retention_scans_the_monthly_rows_once(layer, capsys):
+    report = layer.report("cohort_retention")
+    report.explain()
+    assert capsys.readouterr().out.count("month_start:date") == 1
+    # Only the unknown id has a row in March, which makes February and March observable.
+    assert tuples(report) == [
+        ("2024-01", 0, 1, 1, 100.0),
+        ("2024-01", 1, 1, 0, 0.0),
+        ("2024-01", 2, 1, 0, 0.0),
+    ]
+
+
+def test_a_shared_report_is_not_computed_again(layer, shuffles_of):
+    assert shuffles_of(layer.report("revenue_at_risk")) == []
+    assert shuffles_of(layer.report("churn_by_plan"))
+
+
+def test_the_checks_after_cleaning_join_the_reported_tenure_once(layer, tmp_path):
+    customers = layer.exports.customers()
+    features = Warehouse(customers.sparkSession, str(tmp_path)).write(
+        FEATURES, customers.union(customers)
+    )
+    checks = reconciliation.check_clean_tables(features, layer.exports.activity(), layer)
+    assert not set(checks.inputFiles()) & set(features.inputFiles())
+    assert tuples(checks.where("NOT ok"), "check_name", "checked", "violations") == [
+        ("duplicate_customer_ids", 4, 2),
+        ("orphan_activity_ids", 2, 1),
+        ("tenure_differs", 4, 4),
+    ]
+
+
+def test_all_groups_are_tallied_together_and_an_empty_one_passes(session, jobs_of):
+    outcomes = {"mixed": [True, False, False, None], "empty": [], "sound": [True]}
+    results = {
+        name: session.createDataFrame(list(zip(oks)), "ok boolean")
+        for name, oks in outcomes.items()
+    }
+    assert jobs_of(lambda: reconciliation._verdicts(results)) == 2
+    assert reconciliation._verdicts(results) == [
+        ("mixed", 4, 2, False),
+        ("empty", 0, 0, True),
+        ("sound", 1, 0, True),
+    ]
