resume_analysis_run: restart from the finished table's receipt

Symptom: A restart parsed both CSV exports again and shuffled the finished monthly table by customer, although both cleaned tables were kept.
Evidence: The exports were read only to count their rows for kpi_summary, and the cohort matrix read activity_enriched without its buckets.
Fix: Note the raw row count in the receipt of activity_enriched, and let the restart take that count and the buckets from there. The table is kept only for unchanged input; a receipt without the count leads to counting as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2783 -> 2200 s, shuffle 1.68 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 388 -> 371 MB; at 6 GB of input CPU 11956 -> 9556 s, shuffle 10.89 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 28.10 -> 21.64 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2665 -> 2535 s, shuffle 1.72 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.78 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 388 -> 386 MB.

@@ -52,6 +52,7 @@ READING_ORDER = {
 KEPT, BUILT = "kept", "built"
 
 _READ_BY_CUSTOMER = ("customer_id", "month_start", "tenure_month", *features.FINAL_SIGNALS.values())
+_RAW_ROWS = "raw_rows"
 _LISTING_SCHEMA = "table_name string, action string, row_count bigint, column_count int"
 
 
@@ -122,7 +123,7 @@ class AnalysisRun:
 
     def _reports(self) -> Builders:
         customers = self.warehouse.read(FEATURES)
-        activity = self._by_customer or self.warehouse.read(ACTIVITY)
+        activity = self._by_customer or self.warehouse.read_bucketed(ACTIVITY)
         return {
             RISK_SCORES: lambda: risk.risk_scores(customers),
             "cohort_retention_matrix": lambda: cohorts.cohort_matrix(
@@ -145,10 +146,15 @@ class AnalysisRun:
                 read(FEATURES),
                 read("monthly_trend"),
                 read("survival_table"),
-                self.exports.count_raw_rows(),
+                self._raw_rows(),
             ),
         }
 
+    def _raw_rows(self) -> int:
+        """As noted with the monthly table, so that a restart need not parse the exports again."""
+        noted = self.warehouse.notes(ACTIVITY).get(_RAW_ROWS)
+        return self.exports.count_raw_rows() if noted is None else noted
+
     def _is_kept(self, name: str) -> bool:
         return self.resume and self.warehouse.is_finished(name, self._stamp)
 
@@ -166,8 +172,8 @@ class AnalysisRun:
             table = table.orderBy(F.expr(READING_ORDER[name]), table.columns[0])
         if partitions := PARTITIONS.get(name):
             # Buckets take a sort, which the rows of a partitioned table go through anyway.
-            buckets = self.exports.buckets
-            self.warehouse.write_bucketed(name, table, buckets, partitions, self._stamp)
+            buckets, notes = self.exports.buckets, {_RAW_ROWS: self.exports.count_raw_rows()}
+            self.warehouse.write_bucketed(name, table, buckets, partitions, self._stamp, notes)
         else:
             self.warehouse.write(name, table, stamp=self._stamp)
 

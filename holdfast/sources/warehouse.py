@@ -71,19 +71,25 @@ class Warehouse:
         buckets: Buckets,
         partition_by: Sequence[str],
         stamp: str = "",
+        notes: Mapping[str, int] | None = None,
     ) -> None:
         """`write` a partitioned table without hot keys, so that each file holds one bucket.
 
-        Rows that come from these buckets are not shuffled.
+        Rows that come from these buckets are not shuffled. `notes` are kept in the receipt.
         """
         if buckets.count > 1:
             frame = frame.repartition(buckets.count, buckets.key)
         writer = frame.write.format(self.file_format).options(**FORMATS[self.file_format])
         bucketed = BucketWriter(self.spark, writer.partitionBy(*partition_by), buckets)
-        part = self._versions(name).write_part(bucketed) | {"buckets": asdict(buckets)}
+        part = self._versions(name).write_part(bucketed)
         receipt = {"format": self.file_format, "schema": frame.schema.jsonValue(), "stamp": stamp}
+        receipt |= {"buckets": asdict(buckets), "notes": dict(notes or {})}
         self._versions(name).commit(receipt | part, [part["name"]])
 
+    def notes(self, name: str) -> dict[str, int]:
+        """The figures that the writer noted with the table's present version, if any."""
+        return self._versions(name).current().get("notes", {})
+
     def buckets(self, name: str) -> Buckets | None:
         """The buckets in which a table can be read where it is, if there are any."""
         return _buckets_of(self._versions(name).current())

@@ -2,18 +2,19 @@
 
 import os
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from holdfast.operators.frames import small_table
 from holdfast.plans import reconciliation, sql_layer
 from holdfast.plans.exports import Exports, Stored
-from holdfast.plans.publish import ACTIVITY, FEATURES
+from holdfast.plans.publish import ACTIVITY, FEATURES, AnalysisRun
 from holdfast.plans.releases import Releases
 from holdfast.sources.buckets import Buckets
 from holdfast.sources.warehouse import Warehouse
 from tests import test_shuffle_volume
-from tests.support import data_files, tuples, write_inputs
+from tests.support import assert_same_rows, data_files, expected_rows, rows_of, tuples, write_inputs
 from tests.test_updates import update
 
 session = test_shuffle_volume.session
@@ -162,3 +163,24 @@ def test_all_groups_are_tallied_together_and_an_empty_one_passes(session, jobs_o
         ("empty", 0, 0, True),
         ("sound", 1, 0, True),
     ]
+
+
+def test_a_restart_needs_only_the_finished_tables(session, tmp_path, monkeypatch, shuffles_of):
+    inputs, warehouse = untidy_inputs(tmp_path / "in"), Warehouse(session, f"{tmp_path}/out")
+    delivered = Exports(session, inputs).copy_as_csv(f"{tmp_path}/csv")
+    AnalysisRun(delivered, warehouse).publish_cleaned_tables()
+
+    monkeypatch.setattr("holdfast.sources.inputs.read_input", Mock(side_effect=AssertionError))
+    restart = AnalysisRun(Exports(session, delivered.folder), warehouse, resume=True)
+    restart.run()
+    for name in ("kpi_summary", "cohort_retention_matrix", "monthly_trend"):
+        assert_same_rows(rows_of(warehouse.read(name)), expected_rows(name, inputs))
+    # The customers move to the buckets of the monthly rows, which stay where they are.
+    assert shuffles_of(restart._reports()["cohort_retention_matrix"]()).count("customer_id") == 1
+
+
+def test_raw_rows_that_no_receipt_notes_are_counted(session, tmp_path):
+    exports = Exports(session, untidy_inputs(tmp_path / "in"))
+    restart = AnalysisRun(exports, Warehouse(session, f"{tmp_path}/out"), resume=True)
+    restart.warehouse.write(ACTIVITY, small_table(session, ROWS, SCHEMA), stamp=restart._stamp)
+    assert restart._raw_rows() == 8
