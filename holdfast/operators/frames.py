resume_analysis_run: count each step's tables in one aggregate

Symptom: Listing the published tables repeated the same two stages for every table, even for reports of a few rows.
Evidence: A stopped run and its restart made 15 separate counts, which took 30 of their 143 stages at sf0.01.
Fix: Read back the tables of each publishing step and count them in one aggregate, the way the exports are counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2783 -> 2200 s, shuffle 1.68 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 388 -> 371 MB; at 6 GB of input CPU 11956 -> 9556 s, shuffle 10.89 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 28.10 -> 21.64 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2665 -> 2535 s, shuffle 1.72 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.78 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 388 -> 386 MB.

@@ -43,6 +43,13 @@ def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stacked(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each frame, all from one aggregate."""
+    rows = labelled({name: frame.select() for name, frame in frames.items()}, "frame")
+    counts = rows.agg(*[F.count_if(F.col("frame") == name) for name in frames])
+    return dict(zip(frames, counts.first()))
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames; an empty frame gives nulls."""
     rows = stacked(summaries)

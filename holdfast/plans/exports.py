@@ -5,10 +5,9 @@ from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.operators import cleaning, cohorts, features, kpis, risk, survival, trends
-from holdfast.operators.frames import labelled
+from holdfast.operators.frames import count_rows
 from holdfast.plans.clean_store import CleanStore
 from holdfast.plans.concurrency import for_each, together
 from holdfast.plans.reporting import describe, log
@@ -94,10 +93,7 @@ class Exports:
     def row_counts(self) -> dict[str, int]:
         """The rows of each export, or of each stored table. They are counted only once."""
         if not self._row_counts:
-            tables = self.raw_tables() if self.is_raw else self._cleaned
-            rows = labelled({name: table.select() for name, table in tables.items()}, "table")
-            counts = rows.agg(*[F.count_if(F.col("table") == name) for name in tables])
-            self._row_counts = dict(zip(tables, counts.first()))
+            self._row_counts = count_rows(self.raw_tables() if self.is_raw else self._cleaned)
         return self._row_counts
 
     def count_raw_rows(self) -> int:

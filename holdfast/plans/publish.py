@@ -24,7 +24,7 @@ from holdfast.operators import (
     survival,
     trends,
 )
-from holdfast.operators.frames import small_table
+from holdfast.operators.frames import count_rows, small_table
 from holdfast.plans.concurrency import for_each, together
 from holdfast.plans.exports import Exports
 from holdfast.plans.reporting import log, log_rows
@@ -91,7 +91,7 @@ class AnalysisRun:
     def publish_cleaned_tables(self) -> list[Entry]:
         """Audit, clean and verify the exports, and publish the two tables that the rest reads."""
         if self._is_kept(ACTIVITY) and self._is_kept(FEATURES):
-            return [self._list(name, KEPT) for name in (ACTIVITY, FEATURES)]
+            return self._list({ACTIVITY: KEPT, FEATURES: KEPT})
         self.exports = self.exports.bucketed()
         customers = self._audit_and_clean() if self.exports.is_raw else self.exports.customers()
         listing = self._publish(
@@ -159,13 +159,13 @@ class AnalysisRun:
         return self.resume and self.warehouse.is_finished(name, self._stamp)
 
     def _publish(self, builders: Builders) -> list[Entry]:
-        def publish(name: str) -> Entry:
+        def publish(name: str) -> str:
             if self._is_kept(name):
-                return self._list(name, KEPT)
+                return KEPT
             self._write(name, builders[name]())
-            return self._list(name, BUILT)
+            return BUILT
 
-        return list(for_each(self.spark, builders, publish).values())
+        return self._list(for_each(self.spark, builders, publish))
 
     def _write(self, name: str, table: DataFrame) -> None:
         if name in READING_ORDER:
@@ -177,11 +177,15 @@ class AnalysisRun:
         else:
             self.warehouse.write(name, table, stamp=self._stamp)
 
-    def _list(self, name: str, action: str) -> Entry:
-        table = self.warehouse.read(name)
-        entry = Entry(name, action, table.count(), len(table.columns))
-        log.info("%s: %s, %d rows, %d columns", *entry)
-        return entry
+    def _list(self, actions: Mapping[str, str]) -> list[Entry]:
+        tables = for_each(self.spark, actions, self.warehouse.read)
+        listing = [
+            Entry(name, actions[name], rows, len(tables[name].columns))
+            for name, rows in count_rows(tables).items()
+        ]
+        for entry in listing:
+            log.info("%s: %s, %d rows, %d columns", *entry)
+        return listing
 
 
 def _verify(customers: DataFrame, activity: DataFrame) -> None:

@@ -184,3 +184,13 @@ def test_raw_rows_that_no_receipt_notes_are_counted(session, tmp_path):
     restart = AnalysisRun(exports, Warehouse(session, f"{tmp_path}/out"), resume=True)
     restart.warehouse.write(ACTIVITY, small_table(session, ROWS, SCHEMA), stamp=restart._stamp)
     assert restart._raw_rows() == 8
+
+
+def test_kept_tables_are_counted_in_one_aggregate(session, tmp_path, jobs_of):
+    exports = Exports(session, untidy_inputs(tmp_path / "in"))
+    restart = AnalysisRun(exports, Warehouse(session, f"{tmp_path}/out"), resume=True)
+    rows = small_table(session, [*ROWS, (None, None, None)], SCHEMA)
+    restart.warehouse.write(ACTIVITY, rows, stamp=restart._stamp)
+    restart.warehouse.write(FEATURES, rows.drop("note").limit(0), stamp=restart._stamp)
+    assert restart.publish_cleaned_tables() == [(ACTIVITY, "kept", 13, 3), (FEATURES, "kept", 0, 2)]
+    assert jobs_of(restart.publish_cleaned_tables) == 2
